@@ -1,0 +1,60 @@
+"""A drill for continuous mode: replay landed responses with a stop and a restart halfway."""
+
+from collections.abc import Mapping
+from datetime import timedelta
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from iocflow.feeds import FEEDS
+from iocflow.feeds.base import Feed
+from iocflow.operators.keyed import stack
+from iocflow.schema import ALERT
+from iocflow.session import run_together
+from iocflow.sources.tables import read_table, table_path
+from iocflow.streaming.feed_streams import FeedStreams
+from iocflow.workspace import Workspace
+
+# The drill keeps the proportions of the feeds' cadences, with an hour passing in 50 ms.
+_SPEED_UP = 72_000
+_POLL_INTERVAL = timedelta(milliseconds=100)
+
+
+def replay_with_restart(landing_dir: str, workspace: Workspace) -> Mapping[str, str]:
+    """Run continuously while the earlier half of each feed's responses has arrived, stop, and
+    start afresh from the saved positions once the rest has. Returns the errors by feed."""
+    inbox = (workspace.root / "inbox").create().path
+    cadences = {feed.name: feed.cadence / _SPEED_UP for feed in FEEDS}
+
+    def arrive(feed: Feed, is_last_half: bool) -> None:
+        responses = read_table(workspace.spark, landing_dir, feed.responses_table)
+        first, last = F.min("fetched_at"), F.max("fetched_at")
+        halfway = responses.agg(first + (last - first) / 2).scalar()
+        half = responses.where((F.col("fetched_at") > halfway) == is_last_half)
+        half.write.mode("append").parquet(table_path(inbox, feed.responses_table))
+
+    for is_last_half in (False, True):
+        run_together(workspace.spark, [partial(arrive, feed, is_last_half) for feed in FEEDS])
+        streams = FeedStreams(inbox, workspace)
+        try:
+            streams.start(cadences, _POLL_INTERVAL)
+            streams.catch_up()
+        finally:
+            streams.stop(flush=is_last_half)
+    return streams.errors
+
+
+def stored_and_alerted(workspace: Workspace) -> DataFrame:
+    """Per source and severity, the records in history beside the lines in the alert log."""
+    stored = workspace.store.history().select("source", "severity", "indicator_value", "row_id")
+    alerted = workspace.alert_log.read_json(ALERT).select("source", "severity", "alert_timestamp")
+    return (
+        stack([stored, alerted])
+        .groupBy("source", "severity")
+        .agg(
+            F.count("row_id").alias("stored"),
+            F.count_distinct("indicator_value").alias("indicators"),
+            F.count("alert_timestamp").alias("alerts"),
+        )
+    )
