@@ -10,6 +10,9 @@ from iocflow.functions.times import UTC_OFFSET, iso_time, seconds_between
 from iocflow.operators.ordering import last_rows, match_next, top
 from iocflow.schema import ALERT, APPLICATION, RECORD, Schema, ddl
 
+# How far back from the end of the log the latest alerts are looked for.
+ALERT_LINES_READ = 50
+
 
 def log_entries(lines: DataFrame, schema: Schema) -> DataFrame:
     """The ``line_no`` and declared fields of every line that is a complete JSON object."""
@@ -24,9 +27,9 @@ def alerts(alert_lines: DataFrame) -> DataFrame:
     return _alert_entries(alert_lines).select("line_no", *RECORD, alerted_at)
 
 
-def latest_alerts(alert_lines: DataFrame, count: int = 20, lines_read: int = 50) -> DataFrame:
+def latest_alerts(alert_lines: DataFrame, count: int = 20) -> DataFrame:
     """The last ``count`` readable alerts among the log's last lines, placed newest first."""
-    readable = _alert_entries(last_rows(alert_lines, lines_read, "line_no"))
+    readable = _alert_entries(last_rows(alert_lines, ALERT_LINES_READ, "line_no"))
     chosen = readable.orderBy(F.desc("line_no")).limit(count)
     shown = ["severity", "indicator_type", "indicator_value", "severity_score", "alert_timestamp"]
     placed = top(chosen, count, F.desc("alert_timestamp"), F.desc("line_no"))

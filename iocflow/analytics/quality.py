@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from iocflow.feeds.base import Feed
-from iocflow.functions.json_text import with_field_names
+from iocflow.functions.binding import once
+from iocflow.functions.json_text import field_names
 from iocflow.functions.numbers import or_zero
 from iocflow.functions.text import text_or
 from iocflow.functions.times import feed_time, seconds_between
@@ -26,11 +27,11 @@ def bad_responses(feed: Feed, responses: DataFrame) -> DataFrame:
 
 def field_census(messages: DataFrame) -> DataFrame:
     """Per topic and top-level payload field: how often it is present and missing, and when."""
-    readable = with_field_names(messages, "names", "payload").where(F.col("names").isNotNull())
-    # Every payload also counts under a null name, which gives its topic's total in the same pass.
+    named = messages.withColumn("names", once(field_names("payload")))
+    # A readable payload also counts under a null name, which gives its topic's total.
     names = F.explode(F.array_append("names", F.lit(None).cast("string"))).alias("field_name")
     counts = (
-        readable.select("topic", "sent_at", names)
+        named.select("topic", "sent_at", names)
         .groupBy("topic", "field_name")
         .agg(
             F.count("*").alias("present"),

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from iocflow.feeds import FEEDS
-from iocflow.feeds.base import Columns, Feed
-from iocflow.functions.json_text import json_object, with_object
+from iocflow.feeds.base import Feed
+from iocflow.functions.binding import let, once
+from iocflow.functions.json_text import json_object, parse_object
 from iocflow.functions.numbers import parse_decimal, parse_integer
 from iocflow.schema import RECORD, ddl
 
@@ -31,22 +32,12 @@ def decode(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     record only ``source`` has a meaning. All topics are handled in one pass, and each payload is
     parsed once, with the schema of its own topic.
     """
-    parsed = messages
-    reason = F.when(~F.col("topic").isin([feed.topic for feed in feeds]), "unknown_topic")
-    cases: dict[str, list[tuple[Column, Column]]] = {name: [] for name in RECORD}
-    for feed in feeds:
-        is_own, fields = F.col("topic") == feed.topic, f"_{feed.name}_fields"
-        text = F.when(is_own, F.col("payload"))
-        parsed = with_object(parsed, fields, text, _payload_fields(feed))
-        payload = F.col(fields)
-        flat = _typed(feed, payload)
-        reason = reason.when(is_own & payload.isNull(), "bad_payload")
-        for count in feed.text_counts:
-            reason = reason.when(payload[count].isNotNull() & flat[count].isNull(), "bad_count")
-        for name, value in feed.unified_columns(flat).items():
-            cases[name].append((is_own, value))
-    record = [_first_case(cases[name]).alias(name) for name in RECORD]
-    return parsed.select(*messages.columns, reason.alias("reason"), *record)
+    by_topic = [F.when(F.col("topic") == feed.topic, _decoded(feed)) for feed in feeds]
+    decoded = F.col("_decoded")
+    reason = F.when(decoded.isNull(), "unknown_topic").otherwise(decoded["reason"])
+    return messages.withColumn("_decoded", once(F.coalesce(*by_topic))).select(
+        *messages.columns, reason.alias("reason"), *(f"_decoded.{name}" for name in RECORD)
+    )
 
 
 def normalize(messages: DataFrame, *extra: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
@@ -60,19 +51,22 @@ def rejected(messages: DataFrame) -> DataFrame:
     return decode(messages).where(F.col("reason").isNotNull()).select(*messages.columns, "reason")
 
 
-def _payload_fields(feed: Feed) -> str:
-    return ddl({**feed.flat_schema, **dict.fromkeys(feed.text_scores + feed.text_counts, "string")})
+def _decoded(feed: Feed) -> Column:
+    """The ``reason`` and unified record of a payload on the feed's topic, as a struct."""
+    readers = dict.fromkeys(feed.text_scores, parse_decimal)
+    readers |= dict.fromkeys(feed.text_counts, parse_integer)
 
+    def unify(payload: Column, numbers: Column) -> Column:
+        reason = F.when(payload.isNull(), "bad_payload")
+        for count in feed.text_counts:
+            reason = reason.when(payload[count].isNotNull() & numbers[count].isNull(), "bad_count")
+        flat = {name: (numbers if name in readers else payload)[name] for name in feed.flat_schema}
+        record = feed.unified_columns(flat)
+        return F.struct(reason.alias("reason"), *(record[name].alias(name) for name in RECORD))
 
-def _typed(feed: Feed, payload: Column) -> Columns:
-    flat = {name: payload[name] for name in feed.flat_schema}
-    scores = {name: parse_decimal(flat[name]) for name in feed.text_scores}
-    counts = {name: parse_integer(flat[name]) for name in feed.text_counts}
-    return flat | scores | counts
-
+    def read_numbers_and_unify(payload: Column) -> Column:
+        read = [reader(payload[name]).alias(name) for name, reader in readers.items()]
+        return let(F.struct(*read), lambda numbers: unify(payload, numbers))
 
-def _first_case(cases: list[tuple[Column, Column]]) -> Column:
-    chosen = F.when(*cases[0])
-    for condition, value in cases[1:]:
-        chosen = chosen.when(condition, value)
-    return chosen
+    fields = ddl({**feed.flat_schema, **dict.fromkeys(readers, "string")})
+    return let(parse_object("payload", fields), read_numbers_and_unify)

@@ -12,6 +12,8 @@ exactly one value, which validates and decodes in a single pass.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from iocflow.functions.binding import let, once
+
 # Options under which JSON files keep nulls visible and times exact.
 JSON_OPTIONS = {
     "ignoreNullFields": "false",
@@ -21,19 +23,23 @@ JSON_OPTIONS = {
 _MARKER = "_end_of_json_text"
 
 
-def with_object(rows: DataFrame, name: str, text: Column | str, fields: str = "") -> DataFrame:
-    """Add ``name``: the text's ``fields`` (DDL) as a struct, null unless it is a complete object.
+def parse_object(text: Column | str, fields: str = "") -> Column:
+    """The text's ``fields`` (DDL) as a struct; null unless the text is a complete object.
 
-    Without fields the text is only validated, which is several times faster.
+    Without fields the text is only validated, which is faster.
     """
     declared = ", ".join(filter(None, [fields, f"{_MARKER} string"]))
-    return _with_parsed(rows, name, text, f"struct<{declared}>")
+    return _parse_complete(text, f"struct<{declared}>")
+
 
+def field_names(text: Column | str) -> Column:
+    """The text's distinct top-level keys; null unless it is a complete object."""
+    return F.array_distinct(F.map_keys(_parse_complete(text, "map<string, string>")))
 
-def with_field_names(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
-    """Add ``name``: the text's distinct top-level keys, null unless it is a complete object."""
-    parsed = _with_parsed(rows, name, text, "map<string, string>")
-    return parsed.withColumn(name, F.array_distinct(F.map_keys(name)))
+
+def with_object(rows: DataFrame, name: str, text: Column | str, fields: str = "") -> DataFrame:
+    """Add ``parse_object`` as the column ``name``, parsed once whatever is done with it later."""
+    return rows.withColumn(name, once(parse_object(text, fields)))
 
 
 def json_object(*columns: Column | str) -> Column:
@@ -41,13 +47,11 @@ def json_object(*columns: Column | str) -> Column:
     return F.to_json(F.struct(*columns), JSON_OPTIONS)
 
 
-def _with_parsed(rows: DataFrame, name: str, text: Column | str, sql_type: str) -> DataFrame:
+def _parse_complete(text: Column | str, sql_type: str) -> Column:
+    def if_complete(values: Column) -> Column:
+        marker_is_second = (F.size(values) == 2) & F.get(values, 1)[_MARKER].isNotNull()
+        return F.when(marker_is_second, F.get(values, 0))
+
     framed = F.concat(F.lit("["), text, F.lit(f',{{"{_MARKER}":""}}]'))
-    values = F.col(name)
-    complete = (F.size(values) == 2) & F.get(values, 1)[_MARKER].isNotNull()
-    parsed = F.from_json(framed, f"array<{sql_type}>", {"allowSingleQuotes": "false"})
-    # A filter can't be pushed below the one-element explode, so later filters on the object
-    # don't each get their own copy of the parse.
-    return rows.withColumn(name, parsed).withColumn(
-        name, F.explode(F.array(F.when(complete, F.get(values, 0))))
-    )
+    values = F.from_json(framed, f"array<{sql_type}>", {"allowSingleQuotes": "false"})
+    return let(values, if_complete)

@@ -129,11 +129,9 @@ def _collect(spark: SparkSession, landing_dir: str, feed: Feed) -> Delivery:
 def _save(
     records: DataFrame, workspace: Workspace, started: datetime, summary: dict[str, Any]
 ) -> None:
-    stamped = worst_first(records).withColumn("pipeline_timestamp", F.lit(started.isoformat()))
-    saved, stats = run_together(
-        workspace.spark,
-        [lambda: workspace.store.save(stamped, started), lambda: run_statistics(records)],
-    )
+    stamped = records.withColumn("pipeline_timestamp", F.lit(started.isoformat()))
+    save = partial(workspace.store.save, stamped, started, arrange=worst_first)
+    saved, stats = run_together(workspace.spark, [save, partial(run_statistics, records)])
     files = asdict(saved)
     if history_error := files.pop("history_error"):
         _note_error(summary, "history", _first_line(history_error))

@@ -109,20 +109,19 @@ class SeverityModel:
         shares = self.forest.featureImportances.toArray().tolist()
         return sorted(zip(self.features, shares, strict=True), key=lambda pair: -pair[1])
 
-    def predict(self, records: DataFrame) -> DataFrame:
-        """Add ``predicted_label`` and its ``probability`` to a table or stream of unified records.
+    def predict(self, records: DataFrame, scratch: Folder | None = None) -> DataFrame:
+        """Add ``predicted_label`` and its ``probability`` to a stored table of unified records.
 
-        A table's distinct cells go through the forest once and are then looked up.
+        The table's distinct cells go through the forest once and are then looked up.
         """
         rows = records.withColumn("cell", cell_of_record(self.features))
-        if records.isStreaming:
-            return self.predict_cells(rows).drop("cell")
-        answers = materialize(self.predict_cells(rows.select("cell").distinct()))
+        answers = materialize(self.predict_cells(rows.select("cell").distinct()), scratch)
         return lookup_join(rows, answers, ["cell"], "left").drop("cell")
 
     def predict_cells(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_label`` and its ``probability`` to rows that have a ``cell``."""
-        spread = rows if rows.isStreaming else rows.repartition(_tasks(rows), "cell")
+        # Cells are tiny but costly, so tasks that are sized by bytes would leave cores idle.
+        spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "cell")
         votes = self.forest.transform(
             spread.withColumn("features", vector_of_cell("cell", self.features))
         )
@@ -131,8 +130,3 @@ class SeverityModel:
             F.col("prediction").cast("int").alias("predicted_label"),
             F.array_max(vector_to_array(F.col("probability"))).alias("probability"),
         )
-
-
-def _tasks(rows: DataFrame) -> int:
-    """One task per core. Cells are tiny but costly, so sizing tasks by bytes would leave one."""
-    return rows.sparkSession.sparkContext.defaultParallelism

@@ -10,7 +10,7 @@ from iocflow.functions.severity import severity_of_label
 from iocflow.model import evaluation
 from iocflow.model.forest import SeverityModel
 from iocflow.schema import PREDICTION, SEVERE, SEVERITIES
-from iocflow.sources.files import Folder
+from iocflow.sources.files import Folder, empty_table
 from iocflow.sources.tables import read_records
 
 logger = logging.getLogger(__name__)
@@ -19,11 +19,11 @@ logger = logging.getLogger(__name__)
 PREDICTED_SCORES = {"info": 0.5, "low": 3.0, "medium": 5.5, "high": 8.0, "critical": 9.5}
 
 
-def score(model: SeverityModel, records: DataFrame) -> DataFrame:
-    """A table or stream of unified records with the four prediction columns appended."""
+def score(model: SeverityModel, records: DataFrame, scratch: Folder | None = None) -> DataFrame:
+    """A stored table of unified records with the four prediction columns appended."""
     severity = severity_of_label("predicted_label")
     scores = F.lit([PREDICTED_SCORES[name] for name in SEVERITIES])
-    return model.predict(records).select(
+    return model.predict(records, scratch).select(
         *(name for name in records.columns if name not in PREDICTION),
         severity.alias("predicted_severity"),
         F.get(scores, "predicted_label").alias("predicted_score"),
@@ -36,10 +36,14 @@ def score_table(data_path: str, models: Folder, out_path: str | None = None) ->
     """Score the table at ``data_path`` with the latest model and return a summary of the result.
 
     The scored rows are written as Parquet to ``out_path`` if one is given; it must not exist yet.
-    Raises ``ModelNotFoundError`` if nothing has been trained.
+    An empty table passes through; any other raises ``ModelNotFoundError`` if there is no model.
     """
     spark = models.spark
-    scored = score(SeverityModel.load_latest(models), read_records(spark, data_path))
+    records = read_records(spark, data_path)
+    if records.isEmpty():
+        scored = empty_table(spark, dict(records.dtypes) | PREDICTION)
+    else:
+        scored = score(SeverityModel.load_latest(models), records)
     if out_path is not None:
         scored.write.parquet(out_path)
         scored = spark.read.schema(scored.schema).parquet(out_path)

@@ -15,11 +15,12 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     """Every ``node`` with its ``component`` (named by its lowest node) and the component's counts
     of ``nodes`` and ``groups``. The memberships are read several times; pass a stored table.
     """
+    size = memberships.count()
     leaders = materialize(
         memberships.groupBy("group").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
     )
     shared = leaders.where(F.col("size") > 1)
-    spokes = salted_join(memberships, shared, ["group"], hot_keys(memberships, "group"))
+    spokes = salted_join(memberships, shared, ["group"], hot_keys(memberships, "group", size))
     roots = _contract(_edges(spokes, "node", "leader"))
 
     # Each group is counted once, at its leader.
@@ -37,8 +38,8 @@ def connected_components(memberships: DataFrame) -> DataFrame:
         F.count("*").alias("nodes"),
         F.sum("groups").alias("groups"),
     )
-    named = salted_join(members.drop("groups"), components, ["root"], hot_keys(members, "root"))
-    return named.drop("root")
+    giants = hot_keys(members, "root", size)
+    return salted_join(members.drop("groups"), components, ["root"], giants).drop("root")
 
 
 def nearest_seeds(memberships: DataFrame, seeds: DataFrame, max_hops: int) -> DataFrame:
@@ -47,7 +48,8 @@ def nearest_seeds(memberships: DataFrame, seeds: DataFrame, max_hops: int) -> Da
     ``seeds`` has a ``node`` column; seeds without a membership are left out. All hops are in one
     plan, so the memberships are shuffled once by node and once by group, not once per hop.
     """
-    hot_nodes, hot_groups = hot_keys(memberships, "node"), hot_keys(memberships, "group")
+    size = memberships.count()
+    hot_nodes, hot_groups = (hot_keys(memberships, key, size) for key in ("node", "group"))
     present = memberships.select("node").distinct().join(seeds, "node", "semi")
     start = materialize(
         present.withColumn("route", F.struct(F.lit(0).alias("hops"), F.col("node").alias("seed")))
@@ -78,7 +80,8 @@ def _contract(edges: DataFrame, depth: int = 0) -> DataFrame:
     average, whatever the graph's shape, so even a long chain takes logarithmically many steps
     (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    if edges.isEmpty():
+    edge_count = edges.count()
+    if edge_count == 0:
         return edges.toDF("node", "root")
     first_end = F.least(
         *(
@@ -88,7 +91,7 @@ def _contract(edges: DataFrame, depth: int = 0) -> DataFrame:
     )
     ends = edges.select(F.explode(F.array("low", "high")).alias("node"), first_end.alias("first"))
     moves = materialize(ends.groupBy("node").agg(F.min("first")["node"].alias("target")))
-    hubs = hot_keys(ends, "node")
+    hubs = hot_keys(ends, "node", 2 * edge_count)
 
     moved = edges
     for end in ("low", "high"):

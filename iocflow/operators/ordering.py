@@ -49,16 +49,18 @@ class Slices:
         cuts_type = ArrayType(places.schema["place"].dataType)
         return cls(order, F.from_json(F.lit(text), cuts_type, JSON_OPTIONS), cut_count)
 
-    def number(self) -> Column:
-        """A row's slice: the number of cuts at or before it, found by binary search."""
-        place = F.struct(*self.order)
-        steps = [1 << bit for bit in reversed(range(max(self.cut_count.bit_length(), 1)))]
+    def assign(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the row's slice as ``name``: the number of cuts at or before it.
 
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.get(self.cuts, passed + step - 1) <= place
-            return F.when(reached, passed + step).otherwise(passed)
-
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+        The binary search is one projection per step, which keeps it inside generated code.
+        """
+        place, passed = F.struct(*self.order), F.col(name)
+        rows = rows.withColumn(name, F.lit(0))
+        for bit in reversed(range(self.cut_count.bit_length())):
+            further = passed + (1 << bit)
+            reached = F.get(self.cuts, further - 1) <= place
+            rows = rows.withColumn(name, F.when(reached, further).otherwise(passed))
+        return rows
 
 
 def number_rows(
@@ -69,7 +71,7 @@ def number_rows(
     The rows are read several times, so pass a stored or materialized table.
     """
     amount = F.col(weight) if weight else F.lit(1)
-    sliced = rows.withColumn("_slice", Slices.of(rows, order).number())
+    sliced = Slices.of(rows, order).assign(rows, "_slice")
     earlier_slices = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         sliced.groupBy("_slice")
@@ -99,12 +101,8 @@ def match_next(events: DataFrame, marks: DataFrame, time: str, row_id: str) -> D
         )
     )
     order = [time, "_is_mark", row_id]
-    sliced = timeline.withColumns(
-        {
-            "_slice": Slices.of(timeline, order).number(),
-            "_mark": F.when(F.col("_is_mark"), F.struct(time, row_id)),
-        }
-    )
+    sliced = Slices.of(timeline, order).assign(timeline, "_slice")
+    sliced = sliced.withColumn("_mark", F.when(F.col("_is_mark"), F.struct(time, row_id)))
     later_slices = Window.orderBy(F.desc("_slice")).rowsBetween(Window.unboundedPreceding, -1)
     beyond = (
         sliced.groupBy("_slice")

@@ -39,7 +39,9 @@ def frequent_values(rows: DataFrame, column: str, count: int) -> DataFrame:
     )
     best = F.expr(f"approx_top_k_estimate(sketch, {count})")
     return (
-        sketches.agg(
+        # Grouping by a constant gives no row for no input, where combining no sketches would fail.
+        sketches.groupBy(F.lit(True))
+        .agg(
             F.expr(f"approx_top_k_combine(sketch, {_TRACKED_VALUES})").alias("sketch"),
             F.sum("total").alias("total"),
         )
@@ -47,9 +49,14 @@ def frequent_values(rows: DataFrame, column: str, count: int) -> DataFrame:
     )
 
 
-def hot_keys(rows: DataFrame, key: str) -> list[Any]:
-    """The values of ``key`` with too many rows for one task of a join; at most a thousand."""
+def hot_keys(rows: DataFrame, key: str, at_most: int | None = None) -> list[Any]:
+    """The values of ``key`` with too many rows for one task of a join; at most a thousand.
+
+    A table that is known to have ``at_most`` few rows is spared the scan.
+    """
     limit = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    if at_most is not None and at_most <= limit:
+        return []
     hot = frequent_values(rows, key, _MAX_HOT_KEYS).where(F.col("estimate") > limit)
     return [row[key] for row in hot.collect()]
 

@@ -24,7 +24,7 @@ def streaks(rows: DataFrame, keys: Sequence[str], time: str, row_id: str, value:
     cut_keys = rows.sparkSession.range(1).select(F.inline(slices.cuts)).select(*keys)
 
     def pieces_of(part: DataFrame) -> DataFrame:
-        return _pieces(part.withColumn("slice", slices.number()), keys, time, row_id, value)
+        return _pieces(slices.assign(part, "slice"), keys, time, row_id, value)
 
     seams = _seams(pieces_of(rows.join(F.broadcast(cut_keys), list(keys), "semi")), keys, value)
     is_head, is_tail = F.col("piece_no") == 1, F.col("ended").isNull()

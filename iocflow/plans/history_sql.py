@@ -30,9 +30,10 @@ WITH checked AS (
            count(DISTINCT indicator_value) OVER (PARTITION BY record_id) < 2 AS record_id
     FROM threats
 )
-SELECT check_name, count(*) FILTER (holds IS NOT TRUE) AS failed_rows,
+SELECT check_name, count(row_id) FILTER (holds IS NOT TRUE) AS failed_rows,
        min(row_id) FILTER (holds IS NOT TRUE) AS first_row_id
-FROM checked UNPIVOT INCLUDE NULLS (holds FOR check_name IN (COLUMNS(* EXCLUDE (row_id))))
+FROM (FROM checked UNION ALL BY NAME SELECT NULL AS row_id)
+     UNPIVOT INCLUDE NULLS (holds FOR check_name IN (COLUMNS(* EXCLUDE (row_id))))
 GROUP BY ALL
 """
 

@@ -62,6 +62,13 @@ class Folder:
         """Whether anything is at the path."""
         return self._system.exists(self._location)
 
+    def extent(self) -> tuple[int, int]:
+        """The number of files at or under the path, and their bytes."""
+        if not self.exists():
+            return 0, 0
+        content = self._system.getContentSummary(self._location)
+        return content.getFileCount(), content.getLength()
+
     def create(self) -> Folder:
         """Make the folder and its parents unless they exist."""
         self._system.mkdirs(self._location)

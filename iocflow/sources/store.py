@@ -12,6 +12,7 @@ at a time.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -63,27 +64,26 @@ class ThreatStore:
         return self._latest.folder.path
 
     def save(
-        self, records: DataFrame, saved_at: datetime | None = None, label: str = ""
+        self,
+        records: DataFrame,
+        saved_at: datetime | None = None,
+        label: str = "",
+        arrange: Callable[[DataFrame], DataFrame] = lambda records: records,
     ) -> SaveReport:
-        """Snapshot the records in their order, make them the latest table, add them to history.
+        """Snapshot the records, make them the latest table, and add them to history.
 
-        The stamp is the time of the save and the ``label``. An empty batch writes nothing. The
-        records are read more than once, so cache them if they are costly.
+        The stamp is the time of the save and the ``label``. ``arrange`` may sort the snapshots.
+        An empty batch writes nothing. The records are computed once, for the Parquet snapshot.
         """
         if records.isEmpty():
             return SaveReport()
         saved_at = saved_at or utc_now()
         stamp = stamp_of(saved_at) + label
-        snapshot, shared = self._parquet / f"stamp={stamp}", self._json / f"stamp={stamp}"
-        run_together(
-            records.sparkSession,
-            [
-                lambda: snapshot.write_once(records.write.parquet),
-                lambda: shared.write_once(json_snapshot_writer(records).save),
-            ],
-        )
-        self._latest.point_to(snapshot)
+        snapshot = self._parquet / f"stamp={stamp}"
+        snapshot.write_once(arrange(records).write.parquet)
         saved = snapshot.read_parquet(dict(records.dtypes))
+        (self._json / snapshot.name).write_once(json_snapshot_writer(arrange(saved)).save)
+        self._latest.point_to(snapshot)
         report = self._report(stamp, saved.count())
         try:
             self.append_history(saved, saved_at, label)

@@ -15,6 +15,11 @@ DEFAULT_BATCH_BYTES = 64 << 30
 # Spark's error conditions for missing and damaged input.
 _READ_FAILURES = ("PATH_NOT_FOUND", "FAILED_READ_FILE")
 
+# Stored JSON text is worth a task of its own from the first size on. From the second size per core
+# on, the scan's own splits keep all cores busy.
+_MIN_TASK_BYTES = 512 << 10
+_AMPLE_BYTES_PER_CORE = 32 << 20
+
 _FETCH = {"response_id": "bigint", "run_id": "bigint", "fetched_at": "timestamp_ntz"}
 _ANSWER = {"http_status": "int", "body": "string"}
 _LOOKUP = {"indicator": "string", "indicator_type": "string"}
@@ -53,12 +58,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, read with its declared schema."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+    rows = spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+    return _spread_for_parsing(rows, data_dir, name)
 
 
 def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table that may not exist yet, such as a log; no rows if it doesn't."""
-    return Folder(spark, table_path(data_dir, name)).read_parquet(TABLES[name])
+    rows = Folder(spark, table_path(data_dir, name)).read_parquet(TABLES[name])
+    return _spread_for_parsing(rows, data_dir, name)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -77,7 +84,8 @@ def is_read_failure(error: Exception) -> bool:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files, those there now and those that land later."""
     # A file stream takes a folder or a pattern, so a table in a single file is named by pattern.
-    return stream_files(Folder(spark, data_dir), f"{{{name}.parquet}}", TABLES[name])
+    rows = stream_files(Folder(spark, data_dir), f"{{{name}.parquet}}", TABLES[name])
+    return _spread_for_parsing(rows, data_dir, name)
 
 
 def stream_files(folder: Folder, pattern: str, schema: Schema) -> DataFrame:
@@ -91,3 +99,17 @@ def stream_files(folder: Folder, pattern: str, schema: Schema) -> DataFrame:
         .option("maxFileAge", "36500d")
         .parquet(posixpath.join(literal_path, pattern))
     )
+
+
+def _spread_for_parsing(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Deal out a table of JSON bodies or payloads whose few files would leave cores idle.
+
+    Such text is small on disk and costly to parse. A large table is left as it is.
+    """
+    if not {"body", "payload"}.intersection(TABLES[name]):
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    files, size = Folder(rows.sparkSession, table_path(data_dir, name)).extent()
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    is_coarse = files < tasks and size < cores * _AMPLE_BYTES_PER_CORE
+    return rows.repartition(tasks) if is_coarse else rows

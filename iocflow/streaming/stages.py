@@ -10,7 +10,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from iocflow.analytics.history import identified
@@ -25,6 +25,7 @@ from iocflow.model.scoring import score
 from iocflow.operators.keyed import stack
 from iocflow.operators.skew import fits_broadcast
 from iocflow.schema import RECORD_KEY, UNIFIED, Schema, ddl
+from iocflow.sources.scratch import materialize
 from iocflow.sources.tables import read_optional_table
 from iocflow.sources.topics import LIVE_FEED_TOPIC, NORMALIZED_TOPIC, REJECTED_TOPIC, Topics
 from iocflow.streaming.consumer import Consumer
@@ -40,12 +41,12 @@ WATCHLIST_HITS = "watchlist_hits"
 
 
 def publish_landed(
-    landing_dir: str, workspace: Workspace, topics: Topics, feeds: Sequence[Feed], keyed: bool
+    spark: SparkSession, landing_dir: str, topics: Topics, feeds: Sequence[Feed], keyed: bool
 ) -> dict[str, int]:
     """Publish all landed records in one batch, if ``keyed`` by their indicator; count by topic."""
 
     def messages_of(feed: Feed) -> DataFrame:
-        responses = read_optional_table(workspace.spark, landing_dir, feed.responses_table)
+        responses = read_optional_table(spark, landing_dir, feed.responses_table)
         return raw.to_messages(feed, feed.extract(responses), feed.key_field if keyed else None)
 
     counts = {feed.topic: 0 for feed in feeds} | topics.publish(stack(map(messages_of, feeds)))
@@ -100,7 +101,15 @@ def alerter(records: DataFrame, workspace: Workspace) -> Consumer:
 def live_scorer(records: DataFrame, workspace: Workspace) -> Consumer:
     """Scores each ``message_id`` once, with the model that is the latest now."""
     model = SeverityModel.load_latest(workspace.models)
-    return _appending(score(model, first_arrivals(records, ["message_id"])), workspace, LIVE_SCORES)
+    table = workspace.table(LIVE_SCORES)
+
+    def append(batch: DataFrame, delivery: str) -> None:
+        with table.staging() as scratch:
+            scored = score(model, materialize(batch, scratch), scratch)
+            (table / f"delivery={delivery}").write_once(scored.write.parquet)
+
+    new_records = first_arrivals(records, ["message_id"])
+    return Consumer.calling(new_records, append, workspace.position(LIVE_SCORES))
 
 
 def deduplicator(records: DataFrame, workspace: Workspace) -> Consumer:
