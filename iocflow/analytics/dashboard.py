@@ -11,6 +11,7 @@ from iocflow.functions.severity import mean_score, severe_counts
 from iocflow.schema import SEVERITIES, SOURCES
 
 PANELS = ("severity", "source", "threat_type", "country")
+ANY_TYPE = "all"
 
 _RESULT_COLUMNS = (
     "source",
@@ -41,12 +42,12 @@ class Search:
     """A regular expression found anywhere in the indicator, in any case, and an exact type."""
 
     pattern: str | None = None
-    indicator_type: str | None = None
+    indicator_type: str = ANY_TYPE
 
     def condition(self) -> Column:
-        """True for the records that match. A part that isn't given matches everything."""
+        """True for the records that match. No pattern, or the type ``all``, matches everything."""
         matches = F.lit(True)
-        if self.indicator_type:
+        if self.indicator_type != ANY_TYPE:
             matches &= F.col("indicator_type") == self.indicator_type
         if self.pattern:
             matches &= F.col("indicator_value").rlike(f"(?iu){self.pattern}")

@@ -12,6 +12,7 @@ from iocflow.functions.text import is_filled
 from iocflow.functions.times import MILLISECONDS, iso_time
 from iocflow.operators.keyed import last_per_key
 from iocflow.operators.ordering import top
+from iocflow.operators.skew import lookup_join
 
 
 def most_abusive(responses: DataFrame, min_confidence: float = 90, count: int = 100) -> DataFrame:
@@ -69,7 +70,7 @@ def newest_verdicts(responses: DataFrame, watchlist: DataFrame) -> DataFrame:
     """The newest answer about each watchlist entry that has one, and how many it has had."""
     asked = ["indicator", "indicator_type"]
     shown = ["response_id", "fetched_at", *ENGINE_COUNTS, "reputation"]
-    watched = responses.join(watchlist, asked, "semi").withColumn("asked", F.struct(*asked))
+    watched = lookup_join(responses, watchlist, asked, "semi").withColumn("asked", F.struct(*asked))
     answers = VERDICTS.extract(watched, "asked", "fetched_at").select("asked.*", *shown)
     newest = last_per_key(answers, asked, ["fetched_at", "response_id"], answers=F.count("*"))
     return newest.select(*asked, "answers", *shown)
@@ -79,12 +80,12 @@ def recently_changed_cves(responses: DataFrame, days: int = 7) -> DataFrame:
     """The newest version of each CVE that had changed within ``days`` before it was fetched."""
     shown = ["status", "cvss_score", "cvss_severity"]
     order = ["modified_at", "response_id", "entry_no"]
-    fetched_at = F.col("fetched_at")
+    fetched_at, window = F.col("fetched_at"), F.make_dt_interval(F.lit(days))
     recent = (
         CVES.extract(responses, "fetched_at")
         .where(is_filled("cve_id"))
         .withColumn("modified_at", iso_time("last_modified", MILLISECONDS))
-        .where(F.col("modified_at").between(fetched_at - F.make_dt_interval(F.lit(days)), fetched_at))
+        .where(F.col("modified_at").between(fetched_at - window, fetched_at))
         .select("cve_id", *order, *shown)
     )
     newest = last_per_key(recent, ["cve_id"], order, sightings=F.count("*"))

@@ -6,6 +6,7 @@ A row is newer than another by ``run_at``, then ``row_id``, so a run appended la
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from iocflow.functions.indicators import plain_spelling
 from iocflow.functions.numbers import finite, or_zero
 from iocflow.functions.severity import (
     is_severe,
@@ -15,6 +16,7 @@ from iocflow.functions.severity import (
     severity_of_label,
 )
 from iocflow.functions.text import sorted_names, text_or
+from iocflow.functions.times import seconds_between
 from iocflow.operators.keyed import last_per_key
 from iocflow.operators.streaks import streaks
 from iocflow.schema import RECORD, RECORD_KEY, SEVERITIES
@@ -142,6 +144,50 @@ def corroborated(history: DataFrame) -> DataFrame:
     )
 
 
+def lead_times(history: DataFrame) -> DataFrame:
+    """What each feed adds to the others: the indicators that it alone has, or has first.
+
+    ``first_to_report`` and ``avg_lag_hours`` are about the ``shared`` indicators. The lag is the
+    time since the earliest feed stored the indicator; feeds that tie are all first.
+    """
+    debuts = (
+        identified(history)
+        .where(F.col("indicator_value") != "")
+        .groupBy(*RECORD_KEY)
+        .agg(F.min("run_at").alias("debut"))
+    )
+    # By now an indicator has one row per feed.
+    across_feeds = Window.partitionBy("indicator_value")
+    hours_behind = seconds_between(F.min("debut").over(across_feeds), F.col("debut")) / 3600
+    lag = F.col("lag")
+    return (
+        debuts.withColumn("lag", F.when(F.count("*").over(across_feeds) > 1, hours_behind))
+        .groupBy("source")
+        .agg(
+            F.count_if(lag.isNull()).alias("exclusive"),
+            F.count(lag).alias("shared"),
+            F.count_if(lag == 0).alias("first_to_report"),
+            F.avg(lag).alias("avg_lag_hours"),
+        )
+    )
+
+
+def spelling_variants(records: DataFrame) -> DataFrame:
+    """The indicators that are stored in several spellings, which de-duplication can't match."""
+    spellings = records.where(F.col("indicator_value").isNotNull()).groupBy("indicator_value")
+    most_frequent_first = F.struct(-F.col("count"), "indicator_value")
+    return (
+        spellings.count()
+        .groupBy(plain_spelling("indicator_value").alias("indicator"))
+        .agg(
+            F.count("*").alias("spellings"),
+            F.sum("count").alias("sightings"),
+            F.min_by("indicator_value", most_frequent_first).alias("usual_spelling"),
+        )
+        .where(F.col("spellings") > 1)
+    )
+
+
 def tag_counts(records: DataFrame) -> DataFrame:
     """Per source and lower-cased tag: its records, its indicators and its severe records."""
     tags = F.array_distinct(F.transform(F.split(F.lower("tags"), ","), lambda tag: F.trim(tag)))

@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from iocflow.analytics import history
-from iocflow.analytics.dashboard import Filters, Search
+from iocflow.analytics.dashboard import ANY_TYPE, Filters, Search
 from iocflow.analytics.logs import ALERT_LINES_READ
 from iocflow.clock import utc_now
 from iocflow.feeds import choose_feeds
@@ -31,8 +31,10 @@ from iocflow.sources.files import Folder
 from iocflow.sources.tables import read_records
 from iocflow.sources.text_files import read_lines, read_log
 from iocflow.sources.topics import KafkaTopics, Topics
-from iocflow.streaming.feed_streams import FeedStreams
+from iocflow.streaming.extras import EXTRAS
+from iocflow.streaming.feed_streams import FeedStreams, stored_and_alerted
 from iocflow.streaming.flusher import FLUSH_SIZE
+from iocflow.streaming.rollups import ROLLUPS
 from iocflow.streaming.stages import publish_landed
 from iocflow.workspace import Workspace
 
@@ -60,8 +62,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(options: argparse.Namespace) -> Outcome:
     """Collect, unify, store and score the landed responses, and update the firewall files."""
-    stages = {"use_model": not options.skip_ml, "use_firewall": not options.skip_firewall}
-    return run_batch(options.landing, _workspace(options), options.sources, **stages).summary
+    return run_batch(
+        options.landing,
+        _workspace(options),
+        options.sources,
+        use_model=not options.skip_ml,
+        use_firewall=not options.skip_firewall,
+        strict=options.strict,
+        canonical_types=options.canonical_types,
+    ).summary
 
 
 def _catch_up(options: argparse.Namespace) -> Outcome:
@@ -86,19 +95,21 @@ def _firewall(options: argparse.Namespace) -> Outcome:
     """Write block lists, script, hosts file and rules for scored records."""
     workspace = _workspace(options)
     scored = read_records(workspace.spark, options.data or workspace.scored.folder.path)
-    return asdict(update.update_firewall(scored, workspace.firewall, options.dry_run))
+    report = update.update_firewall(scored, workspace.firewall, options.dry_run, options.strict)
+    return asdict(report)
 
 
 def _apply(options: argparse.Namespace) -> Outcome:
     """Plan and log what applying the rules would block. No host is changed."""
     workspace = _workspace(options)
-    source = Folder(workspace.spark, options.rules) if options.rules else workspace.firewall.current()
+    files = workspace.firewall
+    source = Folder(workspace.spark, options.rules) if options.rules else files.current()
     if source is None or not source.exists():
         raise FileNotFoundError("there are no rules to apply")
     if options.rules:
         plans = apply.plan_documents(read_lines(source, whole=True).toDF("rules_json"))
     else:
-        plans = apply.plan_rules(update.read_rules(workspace.firewall))
+        plans = apply.plan_rules(update.read_rules(files))
     return apply.log_plans(plans, workspace.apply_log, options.backend)
 
 
@@ -133,7 +144,9 @@ def _stream(options: argparse.Namespace) -> Outcome:
     """Publish, normalize, store and alert, once or until SIGINT or SIGTERM."""
     workspace = _workspace(options)
     topics = _topics(options, workspace)
-    streams = FeedStreams(options.landing, workspace, options.sources, topics, options.flush_size)
+    streams = FeedStreams(
+        options.landing, workspace, options.sources, topics, options.flush_size, options.extras
+    )
     if options.run_once:
         streams.run_once()
     else:
@@ -148,6 +161,16 @@ def _stream(options: argparse.Namespace) -> Outcome:
     return {"status": "success", "errors": streams.errors}
 
 
+def _reconcile(options: argparse.Namespace) -> Outcome:
+    """Count the records in history beside the lines in the alert log."""
+    return stored_and_alerted(_workspace(options))
+
+
+def _rollup(options: argparse.Namespace) -> Outcome:
+    """Read a table that the streaming job keeps current."""
+    return ROLLUPS[options.name].read(_workspace(options))
+
+
 def _sql(options: argparse.Namespace) -> Outcome:
     """Answer SQL on the workspace's history, which is named threats."""
     return history.ask(_workspace(options).store.history(), options.question)
@@ -202,6 +225,7 @@ def _parser() -> argparse.ArgumentParser:
     brokers = option("--brokers", help="Kafka servers; default: topics are workspace folders")
     out = option("--out", help="write the resulting table to this new Parquet folder")
     show = option("--show", type=int, default=20, help="rows to print when nothing is written")
+    strict = switch("--strict", "mend or leave out values that a firewall shouldn't load")
 
     command(
         "run",
@@ -211,6 +235,8 @@ def _parser() -> argparse.ArgumentParser:
         sources,
         switch("--skip-ml", "neither score nor update the firewall files"),
         switch("--skip-firewall", "don't update the firewall files"),
+        switch("--canonical-types", "store the indicator type ip_address as ip"),
+        strict,
     )
     command("catch-up", _catch_up, workspace, landing)
     command(
@@ -222,7 +248,8 @@ def _parser() -> argparse.ArgumentParser:
         switch("--skip-cv", "don't cross-validate"),
     )
     command("score", _score, workspace, data, out)
-    command("firewall", _firewall, workspace, data, switch("--dry-run", "report, but don't write"))
+    dry_run = switch("--dry-run", "report, but don't write")
+    command("firewall", _firewall, workspace, data, dry_run, strict)
     command(
         "apply",
         _apply,
@@ -241,7 +268,7 @@ def _parser() -> argparse.ArgumentParser:
         sources,
         option("--severities", nargs="+", choices=SEVERITIES, default=SEVERITIES),
         option("--search", help="a regular expression to find in the indicators"),
-        option("--type", help="the indicator type to search in"),
+        option("--type", default=ANY_TYPE, help="the indicator type to search in"),
     )
     keyed = switch("--keyed", "key the messages by their indicator")
     command("publish", _publish, workspace, landing, sources, brokers, keyed)
@@ -255,7 +282,10 @@ def _parser() -> argparse.ArgumentParser:
         switch("--run-once", "stop when everything that has landed is handled"),
         option("--flush-size", type=int, default=FLUSH_SIZE),
         option("--cadence", nargs="+", type=_cadence, default=[], metavar="SOURCE=SECONDS"),
+        option("--extras", nargs="+", choices=EXTRAS, default=[], help="further consumers to run"),
     )
+    command("reconcile", _reconcile, workspace, out, show)
+    command("rollup", _rollup, workspace, option("name", choices=ROLLUPS), out, show)
     question = option("question", nargs="?", default=history.CRITICAL_THREATS_QUESTION)
     command("sql", _sql, workspace, question, out, show)
     command(

@@ -41,9 +41,11 @@ class AbuseFeed(Feed):
     def flat_columns(self, entry: Column) -> Columns:
         return {field: entry[body_name] for field, (body_name, _) in _FIELDS.items()}
 
-    def unified_columns(self, flat: Columns) -> Columns:
+    def score(self, flat: Columns) -> Column:
+        return clean_score(flat["confidence_score"]) / 10
+
+    def unified_columns(self, flat: Columns, score: Column) -> Columns:
         address = text_or(flat["ip_address"])
-        score = clean_score(flat["confidence_score"]) / 10
         return {
             "record_id": F.concat(F.lit("abuse_"), address),
             "source": F.lit(self.name),

@@ -7,6 +7,7 @@ projection, so the same code serves tables and streams.
 
 from abc import ABC, abstractmethod
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,8 +60,12 @@ class Feed(ABC):
         """The fields of the flat record of an entry."""
 
     @abstractmethod
-    def unified_columns(self, flat: Columns) -> Columns:
-        """The fields of the unified record of a flat record."""
+    def score(self, flat: Columns) -> Column:
+        """How severe a flat record is, on the scale from 0 to 10."""
+
+    @abstractmethod
+    def unified_columns(self, flat: Columns, score: Column) -> Columns:
+        """The fields of the unified record of a flat record and its score."""
 
     def parse(self, responses: DataFrame, fields: str | None = None) -> DataFrame:
         """Add the body as ``document``, or else the reason in ``failure`` why it is unusable.
@@ -79,7 +84,7 @@ class Feed(ABC):
 
     def flatten(self, responses: DataFrame) -> DataFrame:
         """All rows of ``entries`` with the flat fields added."""
-        return self.entries(self.parse(responses)).withColumns(self.flat_columns(F.col("entry")))
+        return self.entries(self.parse(responses)).withColumns(self._flat_record)
 
     def extract(self, responses: DataFrame, *extra: Column | str) -> DataFrame:
         """The flat records of the usable responses, repeats included, with where they stood."""
@@ -88,8 +93,17 @@ class Feed(ABC):
 
     def unify(self, flat_records: DataFrame, *extra: Column | str) -> DataFrame:
         """Flat records as unified records, after the ``extra`` columns."""
-        unified = self.unified_columns({name: F.col(name) for name in self.flat_schema})
-        return flat_records.select(*extra, *(unified[name].alias(name) for name in RECORD))
+        return flat_records.select(*extra, *self._unified_record)
+
+    @cached_property
+    def _flat_record(self) -> Columns:
+        return self.flat_columns(F.col("entry"))
+
+    @cached_property
+    def _unified_record(self) -> list[Column]:
+        flat = {name: F.col(name) for name in self.flat_schema}
+        unified = self.unified_columns(flat, self.score(flat))
+        return [unified[name].alias(name) for name in RECORD]
 
 
 def unnest(rows: DataFrame, items: str, position: str, item: str) -> DataFrame:

@@ -83,8 +83,11 @@ class CveFeed(Feed):
             "affected_products": text_or(F.array_join(products, " | ", null_replacement="")),
         }
 
-    def unified_columns(self, flat: Columns) -> Columns:
-        cve_id, score = text_or(flat["cve_id"]), clean_score(flat["cvss_score"])
+    def score(self, flat: Columns) -> Column:
+        return clean_score(flat["cvss_score"])
+
+    def unified_columns(self, flat: Columns, score: Column) -> Columns:
+        cve_id = text_or(flat["cve_id"])
         label = F.upper(text_or(flat["cvss_severity"], "NONE"))
         labelled = (F.when(label == own, name) for own, name in _LABELS.items())
         return {

@@ -1,6 +1,7 @@
 """Flat feed records as messages on the raw topics: writing them, and reading them as unified."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,8 +52,13 @@ def rejected(messages: DataFrame) -> DataFrame:
     return decode(messages).where(F.col("reason").isNotNull()).select(*messages.columns, "reason")
 
 
+@cache
 def _decoded(feed: Feed) -> Column:
-    """The ``reason`` and unified record of a payload on the feed's topic, as a struct."""
+    """The ``reason`` and unified record of a payload on the feed's topic, as a struct.
+
+    It is one expression on purpose: as a chain of projections, the four feeds together would
+    generate a method too long for the JVM to compile.
+    """
     readers = dict.fromkeys(feed.text_scores, parse_decimal)
     readers |= dict.fromkeys(feed.text_counts, parse_integer)
 
@@ -61,8 +67,12 @@ def _decoded(feed: Feed) -> Column:
         for count in feed.text_counts:
             reason = reason.when(payload[count].isNotNull() & numbers[count].isNull(), "bad_count")
         flat = {name: (numbers if name in readers else payload)[name] for name in feed.flat_schema}
-        record = feed.unified_columns(flat)
-        return F.struct(reason.alias("reason"), *(record[name].alias(name) for name in RECORD))
+
+        def record_with(score: Column) -> Column:
+            record = feed.unified_columns(flat, score)
+            return F.struct(reason.alias("reason"), *(record[name].alias(name) for name in RECORD))
+
+        return let(feed.score(flat), record_with)
 
     def read_numbers_and_unify(payload: Column) -> Column:
         read = [reader(payload[name]).alias(name) for name, reader in readers.items()]

@@ -75,7 +75,10 @@ class PulseFeed(Feed):
             "description": text_or(entry["description"]),
         }
 
-    def unified_columns(self, flat: Columns) -> Columns:
+    def score(self, flat: Columns) -> Column:
+        return F.lit(5.0)
+
+    def unified_columns(self, flat: Columns, score: Column) -> Columns:
         indicator, tags = text_or(flat["indicator"]), text_or(flat["tags"])
         lower_tags = F.lower(tags)
         types = (F.when(flat["indicator_type"] == own, name) for own, name in _WANTED_TYPES.items())
@@ -89,7 +92,7 @@ class PulseFeed(Feed):
             "indicator_value": indicator,
             "threat_type": F.coalesce(*threats, F.lit("suspicious")),
             "severity": F.lit("medium"),
-            "severity_score": F.lit(5.0),
+            "severity_score": score,
             "country": F.lit(""),
             "tags": tags,
             "description": F.concat(F.lit("Pulse: "), text_or(flat["pulse_name"])),

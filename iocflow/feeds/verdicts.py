@@ -69,12 +69,15 @@ class VerdictFeed(Feed):
             "last_analysis_date": attributes["last_analysis_date"],
         }
 
-    def unified_columns(self, flat: Columns) -> Columns:
-        indicator = text_or(flat["indicator"])
-        malicious, suspicious, harmless, undetected = (or_zero(flat[n]) for n in ENGINE_COUNTS)
-        engines = malicious.cast("double") + suspicious + harmless + undetected
+    def score(self, flat: Columns) -> Column:
+        malicious, *others = (or_zero(flat[count]).cast("double") for count in ENGINE_COUNTS)
+        engines = sum(others, malicious)
         # Counted in hundredths, an exact half stays exact, and rint takes it to the even side.
-        score = F.when(engines > 0, F.rint(malicious * 1000.0 / engines) / 100).otherwise(0.0)
+        return F.when(engines > 0, F.rint(malicious * 1000 / engines) / 100).otherwise(0.0)
+
+    def unified_columns(self, flat: Columns, score: Column) -> Columns:
+        indicator = text_or(flat["indicator"])
+        malicious, suspicious = or_zero(flat["malicious_count"]), or_zero(flat["suspicious_count"])
         return {
             "record_id": F.concat(F.lit("vt_"), indicator),
             "source": F.lit(self.name),

@@ -8,19 +8,14 @@ from iocflow.firewall.blocklists import flagged
 from iocflow.functions.indicators import address_number, is_address, network_text, target_kind
 from iocflow.functions.text import lines_of, strip
 from iocflow.operators.keyed import stack
+from iocflow.operators.ordering import last_rows, number_rows
+from iocflow.sources.scratch import materialize
 
 
 def address_changes(scored: DataFrame, exports: DataFrame) -> DataFrame:
-    """What to ``add``, ``remove`` and ``keep`` to get from the last exported list to the new one."""
-    last_list = (
-        exports.where(F.col("block_ips_text").isNotNull()).orderBy(F.desc("export_id")).limit(1)
-    )
-    ip = F.col("ip")
-    old = (
-        last_list.select(F.explode(lines_of("block_ips_text")).alias("line"))
-        .select(strip("line").alias("ip"), F.lit("remove").alias("action"))
-        .where((ip != "") & ~ip.startswith("#"))
-    )
+    """What to ``add``, ``remove`` and ``keep`` to get from the last exported list to a new one."""
+    last_list = last_rows(exports.where(F.col("block_ips_text").isNotNull()), 1, "export_id")
+    old = last_list.select(F.explode(_listed()).alias("ip"), F.lit("remove").alias("action"))
     new = (
         flagged(scored)
         .where(is_address("indicator_value"))
@@ -28,7 +23,57 @@ def address_changes(scored: DataFrame, exports: DataFrame) -> DataFrame:
     )
     is_new = F.col("action") == "add"
     action = F.when(F.bool_and(is_new), "add").when(F.bool_or(is_new), "keep").otherwise("remove")
-    return old.union(new).groupBy(ip).agg(action.alias("action"))
+    return old.union(new).groupBy("ip").agg(action.alias("action"))
+
+
+def export_churn(exports: DataFrame) -> DataFrame:
+    """Per exported address list: its size, and how much was added and removed since the one before.
+
+    Every line counts once for its own list and once as the past of the next. So the lists meet in
+    an aggregation by list and address, and an address that is on all of them is no hot key.
+    """
+    lists = exports.where(F.col("block_ips_text").isNotNull())
+    numbered = number_rows(materialize(lists.select("export_id")), ["export_id"], "list_no")
+    is_listed, was_listed = F.col("is_listed"), F.col("was_listed")
+    figures = {
+        "listed": is_listed,
+        "added": is_listed & ~was_listed,
+        "removed": was_listed & ~is_listed,
+    }
+    changes = (
+        lists.join(numbered, "export_id")
+        .select("list_no", F.explode(_listed()).alias("ip"))
+        .withColumn("ahead", F.explode(F.lit([0, 1])))
+        .groupBy((F.col("list_no") + F.col("ahead")).alias("list_no"), "ip")
+        .agg((F.min("ahead") == 0).alias("is_listed"), (F.max("ahead") == 1).alias("was_listed"))
+        .groupBy("list_no")
+        .agg(*(F.count_if(holds).alias(name) for name, holds in figures.items()))
+    )
+    return numbered.join(changes, "list_no", "left").select("export_id", *figures).fillna(0)
+
+
+def network_cover(scored: DataFrame) -> DataFrame:
+    """The fewest CIDR networks that hold exactly the blocked addresses, with their sizes.
+
+    In a stretch of consecutive addresses, number minus place is constant. Of each size, a stretch
+    needs at most two networks: its lowest and highest, if their other halves lie outside it.
+    """
+    addresses = flagged(scored).select(address_number("indicator_value").alias("address"))
+    stretches = (
+        number_rows(materialize(addresses.distinct().dropna()), ["address"], "place")
+        .groupBy(F.col("address") - F.col("place"))
+        .agg(F.min("address").alias("low"), F.max("address").alias("high"))
+    )
+    sizes = F.lit([1 << bits for bits in range(33)])
+    lowest, highest = F.expr("(low + size - 1) DIV size"), F.expr("(high + 1) DIV size - 1")
+    unpaired = F.array(F.when(lowest % 2 == 1, lowest), F.when(highest % 2 == 0, highest))
+    subnet = network_text(F.col("network") * F.col("size"), 32 - F.col("bits"))
+    return (
+        stretches.select("low", "high", F.posexplode(sizes).alias("bits", "size"))
+        .where(lowest <= highest)
+        .withColumn("network", F.explode(F.array_compact(unpaired)))
+        .select(subnet.alias("subnet"), F.col("size").alias("addresses"))
+    )
 
 
 def subnet_rollup(scored: DataFrame) -> DataFrame:
@@ -80,6 +125,12 @@ def uncovered_alerts(alert_lines: DataFrame, scored: DataFrame) -> DataFrame:
     )
 
 
+def _listed() -> Column:
+    """The entries of an export's address list: its trimmed lines, less comments and empty ones."""
+    lines = F.transform(lines_of("block_ips_text"), strip)
+    return F.filter(lines, lambda line: (line != "") & ~line.startswith("#"))
+
+
 def _plain_target(value: str) -> Column:
     """An address or domain without padding and in lower case; null for any other value."""
     return F.when(target_kind(value).isNotNull(), F.lower(strip(value)))

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from iocflow.clock import utc_now
 from iocflow.firewall import rendering
 from iocflow.firewall.blocklists import BlockList, block_figures, flagged
+from iocflow.firewall.hazards import made_safe
 from iocflow.functions.json_text import JSON_OPTIONS
 from iocflow.functions.text import text_or
 from iocflow.session import run_together
 from iocflow.sources.files import Folder, Versioned, empty_table
+from iocflow.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -52,14 +54,19 @@ class UpdateReport:
     output_dir: str | None = None
 
 
-def update_firewall(scored: DataFrame, files: Versioned, dry_run: bool = False) -> UpdateReport:
+def update_firewall(
+    scored: DataFrame, files: Versioned, dry_run: bool = False, strict: bool = False
+) -> UpdateReport:
     """Replace all firewall files at once with those for the flagged records.
 
     The old files stay if the records aren't scored, if none is flagged, and in a dry run.
+    A ``strict`` update mends hazardous values, or leaves them out; see ``hazards``.
     """
     if "block_recommended" not in scored.columns:
         logger.error("the records have no block flag; score them first")
         return UpdateReport("failed")
+    if strict:
+        scored = materialize(made_safe(flagged(scored)))
     report = UpdateReport("dry_run" if dry_run else "success", utc_now().isoformat())
     for metric, label, amount in sorted(block_figures(scored).collect()):
         if metric.startswith("by_"):

@@ -10,6 +10,10 @@ from iocflow.functions.text import strip
 _ADDRESS = r"\A[0-9]{1,3}(?:\.[0-9]{1,3}){3}\z"
 _DOMAIN = r"\A(?:[a-zA-Z0-9-]++\.)++[a-zA-Z]{2,}+\z"
 
+# Reports defang indicators so that nobody clicks them, as in hxxp[:]//a[.]example/path.
+_BRACKETED = r"\[([.:])\]"
+_UP_TO_THE_PATH = r"(?s)\A((?:[^/]*+//)?+[^/?#]*+)(.*)"
+
 
 def is_address(value: Column | str) -> Column:
     """True for four dotted groups of 1 to 3 digits, padding aside. Groups over 255 pass."""
@@ -36,7 +40,18 @@ def address_number(value: Column | str) -> Column:
     return F.when(address.rlike(rf"\A{octet}(?:\.{octet}){{3}}\z"), number)
 
 
+def address_text(number: Column) -> Column:
+    """The dotted form of an address number."""
+    return F.concat_ws(".", *(F.shiftright(number, shift) % 256 for shift in (24, 16, 8, 0)))
+
+
 def network_text(first_address: Column, prefix_length: Column) -> Column:
     """A network in CIDR notation, from the number of its first address."""
-    octets = [F.shiftright(first_address, shift) % 256 for shift in (24, 16, 8, 0)]
-    return F.concat(F.concat_ws(".", *octets), F.lit("/"), prefix_length.cast("string"))
+    return F.concat(address_text(first_address), F.lit("/"), prefix_length.cast("string"))
+
+
+def plain_spelling(value: Column | str) -> Column:
+    """The indicator without padding or defanging, and in lower case except for a URL's path."""
+    armed = F.regexp_replace(strip(value), _BRACKETED, "$1")
+    authority, path = (F.regexp_extract(armed, _UP_TO_THE_PATH, group) for group in (1, 2))
+    return F.concat(F.regexp_replace(F.lower(authority), r"\Ahxxp(s?:)", "http$1"), path)

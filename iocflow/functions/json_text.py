@@ -3,16 +3,20 @@
 Feeds and logs deliver cut-off text, HTML, scalars and run-together lines. Only a *complete JSON
 object* is used: text that is one object and nothing else, a bare ``NaN`` allowed as a number.
 
-``from_json`` alone can't tell: it ignores whatever follows the first value, and its corrupt-record
-column also blames sound objects with one mistyped field. So the text is parsed as the first
-element of an array that ends in a marker. The marker arrives in second place only if the text was
-exactly one value, which validates and decodes in a single pass.
+``from_json`` alone can't tell, for two reasons:
+
+* It ignores whatever follows the first value. So the text is parsed as the first element of an
+  array that ends in a marker, which arrives in second place only if the text was one value.
+* It reads on after a fault inside a nested field, and reports broken syntax and a merely mistyped
+  field alike. So the few texts with a fault are checked again with no fields declared.
+
+Sound text is thus validated and decoded in a single pass.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from iocflow.functions.binding import let, once
+from iocflow.functions.binding import once
 
 # Options under which JSON files keep nulls visible and times exact.
 JSON_OPTIONS = {
@@ -20,7 +24,8 @@ JSON_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-_MARKER = "_end_of_json_text"
+_VALUES, _MARKER, _FAULT = "_json_values", "_end_of_json_text", "_json_fault"
+_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _FAULT}
 
 
 def parse_object(text: Column | str, fields: str = "") -> Column:
@@ -48,10 +53,14 @@ def json_object(*columns: Column | str) -> Column:
 
 
 def _parse_complete(text: Column | str, sql_type: str) -> Column:
-    def if_complete(values: Column) -> Column:
+    framed = F.concat(F.lit(f'{{"{_VALUES}":['), text, F.lit(f',{{"{_MARKER}":""}}]}}'))
+    decoded = F.from_json(framed, f"{_VALUES} array<{sql_type}>, {_FAULT} string", _STRICT)
+    skimmed = F.from_json(framed, f"{_MARKER} string, {_FAULT} string", _STRICT)
+
+    def is_complete(frame: Column) -> Column:
+        values = frame[_VALUES]
         marker_is_second = (F.size(values) == 2) & F.get(values, 1)[_MARKER].isNotNull()
-        return F.when(marker_is_second, F.get(values, 0))
+        return marker_is_second & (frame[_FAULT].isNull() | skimmed[_FAULT].isNull())
 
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_MARKER}":""}}]'))
-    values = F.from_json(framed, f"array<{sql_type}>", {"allowSingleQuotes": "false"})
-    return let(values, if_complete)
+    complete = F.get(F.filter(F.array(decoded), is_complete), 0)
+    return F.get(complete[_VALUES], 0)

@@ -75,11 +75,16 @@ def run_batch(
     sources: Iterable[str] | None = None,
     use_model: bool = True,
     use_firewall: bool = True,
+    strict: bool = False,
+    canonical_types: bool = False,
 ) -> BatchRun:
     """Treat all responses in ``landing_dir`` as one run, and enter it in the ledger.
 
     A bad response costs only its own records and an unreadable feed only that feed. Scoring and
     the firewall update may fail too. Only an error in unifying or saving fails the run.
+
+    ``strict`` keeps hazardous values off the block lists. ``canonical_types`` stores the verdict
+    feed's type ``ip_address`` as ``ip``, which is what the other feeds and the model call it.
     """
     feeds = choose_feeds(sources)
     started = utc_now()
@@ -89,11 +94,14 @@ def run_batch(
         for delivery in deliveries:
             for message in delivery.complaints():
                 _note_error(summary, delivery.feed.name, message)
-        _save(unified_records(deliveries), workspace, started, summary)
+        records = unified_records(deliveries)
+        if canonical_types:
+            records = records.replace("ip_address", "ip", ["indicator_type"])
+        _save(records, workspace, started, summary)
         if use_model and "files" in summary:
             _score(workspace, summary)
         if use_firewall and "ml" in summary:
-            _block(workspace, summary)
+            _block(workspace, strict, summary)
         summary["status"] = "success"
     except Exception as error:
         _note_error(summary, "run", _first_line(error))
@@ -146,10 +154,10 @@ def _score(workspace: Workspace, summary: dict[str, Any]) -> None:
         summary["ml"] = figures
 
 
-def _block(workspace: Workspace, summary: dict[str, Any]) -> None:
+def _block(workspace: Workspace, strict: bool, summary: dict[str, Any]) -> None:
     with _tolerated("firewall", summary):
-        report = update_firewall(workspace.scored.read_parquet(SCORED), workspace.firewall)
-        summary["firewall"] = asdict(report)
+        scored = workspace.scored.read_parquet(SCORED)
+        summary["firewall"] = asdict(update_firewall(scored, workspace.firewall, strict=strict))
 
 
 @contextmanager

@@ -4,7 +4,6 @@ All runs that have no summary yet are worked off together, with ``run_id`` as pa
 so a backlog of a million runs takes as many Spark jobs as a single run does.
 """
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -62,7 +61,7 @@ def catch_up(landing_dir: str, workspace: Workspace) -> int:
 
     sound_turns = turns.where(F.col("failure").isNull()).select("run_id", "source", "run_at")
     records = lookup_join(records_of(harvested, "run_id"), sound_turns, ["run_id", "source"])
-    records = records.withColumn("pipeline_timestamp", F.lit(now.isoformat()))
+    records = materialize(records.withColumn("pipeline_timestamp", F.lit(now.isoformat())))
     summaries = materialize(_summaries(turns, records))
 
     # An attempt that stopped early may have left some of these runs in history, each of them whole.
@@ -98,11 +97,12 @@ def _feed_turns(harvested: DataFrame) -> DataFrame:
 
 
 def _summaries(turns: DataFrame, records: DataFrame) -> DataFrame:
-    def in_feed_order(value: Column, sources: Sequence[str] = SOURCES) -> Column:
-        own = [F.max(F.when(F.col("source") == name, value)) for name in sources]
+    def in_feed_order(value: Column) -> Column:
+        own = [F.max(F.when(F.col("source") == name, value)) for name in SOURCES]
         return F.array_compact(F.array(*own))
 
-    error = F.when(F.col("failure").isNotNull(), F.struct("source", F.col("failure").alias("message")))
+    failure = F.col("failure")
+    error = F.when(failure.isNotNull(), F.struct("source", failure.alias("message")))
     runs = turns.groupBy("run_id").agg(
         F.min("run_at").alias("started_at"),
         in_feed_order(F.col("source")).alias("sources_run"),

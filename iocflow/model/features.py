@@ -68,10 +68,15 @@ def cell_of_record(names: Sequence[str] = FEATURE_NAMES) -> Column:
     return F.expr(" | ".join(parts))
 
 
+def bins_of_cell(cell: str, names: Sequence[str] = FEATURE_NAMES) -> Column:
+    """The list of bin numbers that is packed in a column of cells."""
+    bins = [f"shiftright({cell}, {first}) & {(1 << bits) - 1}" for _, first, bits in _layout(names)]
+    return F.expr(f"array({', '.join(bins)})")
+
+
 def vector_of_cell(cell: str, names: Sequence[str] = FEATURE_NAMES) -> Column:
     """The forest's input, unpacked from a column of cells."""
-    bins = [f"shiftright({cell}, {offset}) & {(1 << bits) - 1}" for _, offset, bits in _layout(names)]
-    return array_to_vector(F.expr(f"array({', '.join(bins)})"))
+    return array_to_vector(bins_of_cell(cell, names))
 
 
 def _layout(names: Sequence[str]) -> Iterator[tuple[str, int, int]]:

@@ -43,6 +43,26 @@ class ModelNotFoundError(FileNotFoundError):
     """No severity model has been trained yet."""
 
 
+class _Forest(RandomForestClassificationModel):
+    """Spark's model, except that it doesn't spend seconds on a Python handle for every tree.
+
+    PySpark evaluates all cached properties of a new model when it looks for its parameters.
+    """
+
+    trees = property(RandomForestClassificationModel.trees.func)
+
+    @classmethod
+    def load(cls, path: str) -> _Forest:
+        forest = cls(RandomForestClassificationModel.read()._jread.load(path))
+        forest._transfer_params_from_java()
+        return forest
+
+
+class _ForestClassifier(RandomForestClassifier):
+    def _create_model(self, java_model: object) -> _Forest:
+        return _Forest(java_model)
+
+
 def balanced_weights(tally: DataFrame) -> DataFrame:
     """Per ``label`` of a table of counted ``rows``: its ``records``, and the ``weight`` that gives
     every label the same total."""
@@ -85,7 +105,7 @@ class SeverityModel:
                 ).alias("weight"),
             )
         )
-        return cls(RandomForestClassifier(weightCol="weight", **_FOREST).fit(examples), features)
+        return cls(_ForestClassifier(weightCol="weight", **_FOREST).fit(examples), features)
 
     @classmethod
     def load_latest(cls, models: Folder) -> SeverityModel:
@@ -93,8 +113,7 @@ class SeverityModel:
         version = Versioned(models / "latest").current()
         if version is None:
             raise ModelNotFoundError(f"no trained model in {models.path}")
-        forest = RandomForestClassificationModel.load((version / "forest").path)
-        return cls(forest, version.read_note("features.json"))
+        return cls(_Forest.load((version / "forest").path), version.read_note("features.json"))
 
     def save(self, models: Folder, stamp: str) -> Folder:
         """Save the model under the stamp, make it the latest one, and return where it lies."""

@@ -4,10 +4,14 @@ Both work on *memberships*: distinct rows of ``node`` and ``group``, in which al
 are neighbours. The pairs within a group are never spelled out, so the work stays linear.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from iocflow.operators.skew import hot_keys, salted_join
+from iocflow.operators.skew import fits_broadcast, hot_keys, salted_join
 from iocflow.sources.scratch import materialize
 
 
@@ -78,11 +82,14 @@ def _contract(edges: DataFrame, depth: int = 0) -> DataFrame:
     Each node moves to the first of itself and its neighbours in a pseudo-random order, and the
     smaller graph that is left is contracted in turn. A step sheds a constant share of the nodes on
     average, whatever the graph's shape, so even a long chain takes logarithmically many steps
-    (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020). The steps end
+    once the remaining edges are measured to be too few for a further shuffle to pay.
     """
     edge_count = edges.count()
     if edge_count == 0:
         return edges.toDF("node", "root")
+    if fits_broadcast(edges):
+        return _roots_of_remainder(edges)
     first_end = F.least(
         *(
             F.struct(F.xxhash64(F.lit(depth), end).alias("draw"), F.col(end).alias("node"))
@@ -99,3 +106,22 @@ def _contract(edges: DataFrame, depth: int = 0) -> DataFrame:
     roots = _contract(_edges(moved, "moved_low", "moved_high"), depth + 1)
     rooted = salted_join(moves, roots.toDF("target", "root"), ["target"], hubs, "left")
     return rooted.select("node", F.coalesce("root", "target").alias("root"))
+
+
+def _roots_of_remainder(edges: DataFrame) -> DataFrame:
+    """Like ``_contract``, for edges that fit in a task's memory."""
+
+    def hook_and_compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(list(batches))
+        ends = pa.concat_arrays(table["low"].chunks + table["high"].chunks).dictionary_encode()
+        nodes, links = ends.dictionary, ends.indices.to_numpy().reshape(2, -1)
+        root = np.arange(len(nodes))
+        while links.size:
+            np.minimum.at(root, links.max(axis=0), links.min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+            links = root[links]
+            links = links[:, links[0] != links[1]]
+        yield pa.record_batch([nodes, nodes.take(root)], ["node", "root"])
+
+    return edges.coalesce(1).mapInArrow(hook_and_compress, edges.toDF("node", "root").schema)

@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType
 from iocflow.functions.json_text import JSON_OPTIONS
 from iocflow.functions.numbers import or_zero
 from iocflow.operators.keyed import stack
+from iocflow.settings import SHUFFLE_PARTITIONS
 from iocflow.sources.scratch import materialize
 
 # The bound on every table that has a row per slice, and so on what this module broadcasts.
@@ -38,7 +39,7 @@ class Slices:
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[str]) -> "Slices":
         """Choose cuts for the rows in ascending ``order``, whose columns should identify a row."""
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = SHUFFLE_PARTITIONS.of(rows.sparkSession)
         wanted = min(partitions * _SLICES_PER_PARTITION, MAX_SLICES // 2) * _SAMPLES_PER_SLICE
         places = rows.select(F.struct(*order).alias("place"))
         sample = places.sample(min(1.0, wanted / max(rows.count(), 1)), seed=0).limit(2 * wanted)
@@ -88,6 +89,18 @@ def number_rows(
     )
 
 
+def with_unique_ids(stored: DataFrame, name: str, lowest: int) -> DataFrame:
+    """Give the rows of a stored table distinct ids from ``lowest`` on, without a shuffle.
+
+    The tasks take turns, so the ids span about as many numbers as there are rows. Spark's own ids
+    skip billions per task, which would exhaust a bigint after some thousand large tables.
+    """
+    tasks = max(len(stored.inputFiles()), stored.sparkSession.sparkContext.defaultParallelism)
+    place_in_task = F.monotonically_increasing_id() % (1 << 33)
+    ids = place_in_task * tasks + F.spark_partition_id() + lowest
+    return stored.coalesce(tasks).withColumn(name, ids)
+
+
 def match_next(events: DataFrame, marks: DataFrame, time: str, row_id: str) -> DataFrame:
     """As-of join: give each event the earliest mark at or after its time, the lowest id on a tie.
 

@@ -7,14 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from iocflow.functions.numbers import or_zero
-
-# A lookup table of up to this size is sent to every executor.
-BROADCAST_BYTES_SETTING = "spark.iocflow.join.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
-
-# A join key with more rows than this is spread over all shuffle partitions.
-HOT_ROWS_SETTING = "spark.iocflow.join.hotKeyRows"
-DEFAULT_HOT_ROWS = 100_000
+from iocflow.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 
 _MAX_HOT_KEYS = 1_000
 # This many tracked values fill a sketch of 16,384 slots, which errs by at most 3.5 / 16,384.
@@ -52,9 +45,10 @@ def frequent_values(rows: DataFrame, column: str, count: int) -> DataFrame:
 def hot_keys(rows: DataFrame, key: str, at_most: int | None = None) -> list[Any]:
     """The values of ``key`` with too many rows for one task of a join; at most a thousand.
 
+    Any further key holds under a thousandth of the rows and joins unsalted, with the same result.
     A table that is known to have ``at_most`` few rows is spared the scan.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    limit = HOT_KEY_ROWS.of(rows.sparkSession)
     if at_most is not None and at_most <= limit:
         return []
     hot = frequent_values(rows, key, _MAX_HOT_KEYS).where(F.col("estimate") > limit)
@@ -71,7 +65,7 @@ def salted_join(
     """
     if not hot:
         return rows.join(lookup, list(keys), how)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    salts = SHUFFLE_PARTITIONS.of(rows.sparkSession) * 4
     spread = F.when(F.col(keys[0]).isin(*hot), salts).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), spread).cast("int"))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
@@ -80,11 +74,10 @@ def salted_join(
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table of flat columns, measured unpacked, is small enough for every executor."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     texts = [or_zero(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
     row_bytes = sum(texts, F.lit(8 * (len(table.columns) + 1)))
     (size,) = table.agg(or_zero(F.sum(row_bytes))).first()
-    return size <= limit
+    return size <= BROADCAST_BYTES.of(table.sparkSession)
 
 
 def lookup_join(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from iocflow.clock import utc_now
-from iocflow.firewall import apply, coverage, monitor, rendering, update
+from iocflow.firewall import apply, coverage, hazards, monitor, rendering, update
 from iocflow.firewall.blocklists import BlockList, block_figures, flagged
 from iocflow.sources.files import Versioned
 from iocflow.sources.tables import read_optional_table, read_records, read_table, table_path
@@ -86,6 +86,21 @@ def blocklist_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def blocklist_export_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many addresses each exported list added and removed, to spot runs that upset it."""
+    return coverage.export_churn(read_optional_table(spark, data_dir, "rule_exports"))
+
+
+def block_list_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values on the block lists that would break the script or cut off the own network."""
+    return hazards.list_hazards(read_table(spark, data_dir, "scored_threats"))
+
+
+def block_cidr_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blocked addresses as the fewest CIDR networks, for firewalls with a limit on rules."""
+    return coverage.network_cover(read_table(spark, data_dir, "scored_threats"))
+
+
 def block_subnet_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged addresses by /24 network, to show where blocking a whole range would pay."""
     return coverage.subnet_rollup(read_table(spark, data_dir, "scored_threats"))

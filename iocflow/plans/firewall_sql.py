@@ -2,19 +2,15 @@
 
 from iocflow.plans.dashboard_sql import ALERT_LOG_READ, readable_lines
 from iocflow.plans.feeds_sql import complete_object
+from iocflow.plans.history_sql import SPACE, stripped
 
-_SPACE = r"[\t-\r\x{85}\pZ]"
 _ADDRESS = r"\d{1,3}(\.\d{1,3}){3}"
 _DOMAIN = r"([a-zA-Z0-9-]+\.)+[a-zA-Z]{2,}"
 _LINES = r"unnest(regexp_split_to_array(block_ips_text, '\r\n|\r|\n'))"
 
 
-def _stripped(text: str) -> str:
-    return f"regexp_replace({text}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
-
-
 def _shaped(shape: str, text: str = "indicator_value") -> str:
-    return f"regexp_full_match({text}, '{_SPACE}*{shape}{_SPACE}*')"
+    return f"regexp_full_match({text}, '{SPACE}*{shape}{SPACE}*')"
 
 
 def _block_list(name: str, shape: str) -> str:
@@ -108,9 +104,9 @@ SELECT (SELECT count(*) FROM (SELECT {_LINES} AS line FROM last_export)
 """
 
 BLOCKLIST_DELTA = f"""
-WITH wanted AS (SELECT DISTINCT {_stripped("ip")} AS ip FROM ({BLOCK_IP_LIST})), in_force AS (
+WITH wanted AS (SELECT DISTINCT {stripped("ip")} AS ip FROM ({BLOCK_IP_LIST})), in_force AS (
     SELECT DISTINCT ip
-    FROM (SELECT {_stripped(_LINES)} AS ip
+    FROM (SELECT {stripped(_LINES)} AS ip
           FROM (FROM rule_exports WHERE block_ips_text IS NOT NULL ORDER BY export_id DESC LIMIT 1))
     WHERE ip <> '' AND ip NOT LIKE '#%'
 )
@@ -119,6 +115,17 @@ SELECT ip, CASE WHEN in_force.ip IS NULL THEN 'add' WHEN wanted.ip IS NULL THEN
 FROM wanted FULL JOIN in_force USING (ip)
 """
 
+BLOCKLIST_EXPORT_CHURN = f"""
+WITH lists AS (
+    SELECT export_id,
+           coalesce(list(DISTINCT ip) FILTER (ip <> '' AND ip NOT LIKE '#%'), []) AS ips
+    FROM (SELECT export_id, {stripped(_LINES)} AS ip FROM rule_exports) GROUP BY export_id
+)
+SELECT export_id, len(ips) AS listed, len(ips) - len(list_intersect(ips, earlier)) AS added,
+       len(earlier) - len(list_intersect(ips, earlier)) AS removed
+FROM (SELECT *, coalesce(lag(ips) OVER (ORDER BY export_id), []) AS earlier FROM lists)
+"""
+
 _ADDRESSES = rf"""(
 SELECT * FROM (SELECT *, regexp_extract_all(indicator_value, '\d{{1,3}}')::INT[] AS octets
                FROM scored_threats WHERE {_shaped(_ADDRESS)})
@@ -132,14 +139,53 @@ SELECT array_to_string(octets[1:3], '.') || '.0/24' AS subnet,
 FROM {_ADDRESSES} GROUP BY 1 HAVING flagged_rows > 0
 """
 
+BLOCK_CIDR_COVER = f"""
+WITH blocked AS (
+    SELECT DISTINCT list_reduce(octets::BIGINT[], lambda high, low: high * 256 + low) AS address
+    FROM {_ADDRESSES} WHERE block_recommended
+), filled AS (
+    SELECT bits, address >> bits AS network
+    FROM (SELECT address, unnest(range(33)) AS bits FROM blocked)
+    GROUP BY ALL HAVING count(*) = 1::BIGINT << bits
+)
+SELECT array_to_string([((network << bits) >> shift) % 256 FOR shift IN [24, 16, 8, 0]], '.')
+           || '/' || (32 - bits) AS subnet,
+       1::BIGINT << bits AS addresses
+FROM filled ANTI JOIN (SELECT bits - 1 AS half_bits, network AS whole FROM filled)
+    ON bits = half_bits AND network >> 1 = whole
+"""
+
+BLOCK_LIST_HAZARDS = f"""
+WITH listed AS (
+    SELECT indicator_value, {stripped("indicator_value")} AS bare, count(*) AS flagged_rows,
+           CASE WHEN {_shaped(_ADDRESS)} THEN 'ip' WHEN {_shaped(_DOMAIN)} THEN 'domain' END AS kind
+    FROM scored_threats WHERE block_recommended GROUP BY indicator_value HAVING kind IS NOT NULL
+), judged AS (
+    SELECT *, if(kind = 'ip', array_to_string(o, '.'), lower(bare)) AS plain,
+           CASE WHEN list_max(o) > 255 THEN 'impossible_address'
+                WHEN o[1] IN (0, 10, 127) OR o[1:2] IN ([169, 254], [192, 168])
+                    OR o[1] = 100 AND o[2] BETWEEN 64 AND 127
+                    OR o[1] = 172 AND o[2] BETWEEN 16 AND 31 THEN 'own_network'
+                WHEN length(bare) > 253 OR list_max([length(part) FOR part IN parts]) > 63
+                    THEN 'name_too_long'
+                WHEN kind = 'ip' AND plain <> bare THEN 'leading_zeros'
+                WHEN bare <> indicator_value THEN 'padded' END AS hazard
+    FROM (SELECT *, string_split(bare, '.') AS parts, if(kind = 'ip', parts::INT[], NULL) AS o
+          FROM listed)
+)
+SELECT indicator_value, kind, hazard,
+       if(hazard IN ('leading_zeros', 'padded'), plain, NULL) AS safe_form, flagged_rows
+FROM judged WHERE hazard IS NOT NULL
+"""
+
 UNBLOCKED_ALERTS = f"""
 WITH alerted AS (
-    SELECT lower({_stripped("indicator_value")}) AS target,
+    SELECT lower({stripped("indicator_value")}) AS target,
            if({_shaped(_ADDRESS)}, 'ip', 'domain') AS kind,
            count(*) AS alerts, max(line_no) AS last_line_no
     FROM ({ALERT_LOG_READ}) WHERE {_shaped(_ADDRESS)} OR {_shaped(_DOMAIN)} GROUP BY 1, 2
 ), scored AS (
-    SELECT lower({_stripped("indicator_value")}) AS target,
+    SELECT lower({stripped("indicator_value")}) AS target,
            bool_or(coalesce(block_recommended, false)) AS flagged
     FROM scored_threats WHERE {_shaped(_ADDRESS)} OR {_shaped(_DOMAIN)} GROUP BY 1
 )

@@ -46,6 +46,16 @@ def cross_source_corroboration(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.corroborated(read_table(spark, data_dir, "threats"))
 
 
+def feed_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feed is worth beside the others: indicators that it alone has, or has first."""
+    return history.lead_times(read_table(spark, data_dir, "threats"))
+
+
+def indicator_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indicators that are stored in several spellings: padded, defanged or in another case."""
+    return history.spelling_variants(read_table(spark, data_dir, "threats"))
+
+
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old each feed's records were when they were stored."""
     return quality.freshness(read_table(spark, data_dir, "threats"))

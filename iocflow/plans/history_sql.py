@@ -1,9 +1,16 @@
 """The results of the history queries, stated in DuckDB's SQL over the input tables."""
 
 FINITE_SCORE = "if(isfinite(severity_score), severity_score, NULL)"
+SPACE = r"[\t-\r\x{85}\pZ]"
 
 _IDENTIFIED = "(SELECT * FROM threats WHERE source IS NOT NULL AND indicator_value IS NOT NULL)"
 
+
+def stripped(text: str) -> str:
+    """The text without surrounding Unicode white space."""
+    return f"regexp_replace({text}, '^{SPACE}+|{SPACE}+$', '', 'g')"
+
+
 THREAT_STATS = f"""
 SELECT 'total' AS dimension, '' AS label, count(*) AS records,
        count(*) FILTER (severity = 'critical') AS critical_count,
@@ -103,6 +110,34 @@ FROM (SELECT indicator_value, source, count(*) AS sightings,
 GROUP BY indicator_value HAVING count(*) > 1
 """
 
+FEED_LEAD_TIMES = f"""
+WITH debuts AS (
+    SELECT source, indicator_value, min(run_at) AS debut
+    FROM {_IDENTIFIED} WHERE indicator_value <> '' GROUP BY ALL
+)
+SELECT source, count(*) FILTER (feeds = 1) AS exclusive, count(*) FILTER (feeds > 1) AS shared,
+       count(*) FILTER (feeds > 1 AND debut = earliest) AS first_to_report,
+       avg((epoch_us(debut) - epoch_us(earliest)) / 3.6e9) FILTER (feeds > 1) AS avg_lag_hours
+FROM debuts
+JOIN (SELECT indicator_value, count(*) AS feeds, min(debut) AS earliest FROM debuts GROUP BY ALL)
+    USING (indicator_value)
+GROUP BY source
+"""
+
+INDICATOR_VARIANTS = f"""
+WITH spellings AS (
+    SELECT indicator_value, count(*) AS sightings,
+           replace(replace({stripped("indicator_value")}, '[.]', '.'), '[:]', ':') AS armed
+    FROM threats WHERE indicator_value IS NOT NULL GROUP BY indicator_value
+)
+SELECT regexp_replace(lower(head), '^hxxp(s?:)', 'http\\1') || armed[length(head) + 1:]
+           AS indicator,
+       count(*) AS spellings, sum(sightings)::BIGINT AS sightings,
+       first(indicator_value ORDER BY sightings DESC, indicator_value) AS usual_spelling
+FROM (SELECT *, regexp_extract(armed, '^([^/]*//)?[^/?#]*') AS head FROM spellings)
+GROUP BY 1 HAVING count(*) > 1
+"""
+
 FEED_FRESHNESS = r"""
 WITH aged AS (
     SELECT source, (epoch_us(run_at) - CASE

@@ -1,5 +1,7 @@
 """The exact results among the model queries, stated in DuckDB's SQL over the input tables."""
 
+from iocflow.plans.feeds_sql import NORMALIZED_MESSAGES
+
 _CLASSES = "['info', 'low', 'medium', 'high', 'critical']"
 _LABEL = f"(coalesce(list_position({_CLASSES}, severity), 1) - 1)::INT"
 _COUNTRIES = "US CN RU DE NL FR GB KR BR IN UA IR"
@@ -22,16 +24,38 @@ _TAG_FLAGS = _flags(
     "tag", "tags ILIKE '%{}%'", "malware phishing botnet ransomware apt trojan spyware c2 exploit"
 )
 
-FEATURE_MATRIX = f"""
-SELECT row_id, coalesce(nullif(severity_score, 'NaN'::DOUBLE), 0) AS severity_score,
+_FEATURES = f"""
+       coalesce(nullif(severity_score, 'NaN'::DOUBLE), 0) AS severity_score,
        {_TYPE_FLAGS}, {_SOURCE_FLAGS}, {_THREAT_FLAGS}, {_COUNTRY_FLAGS},
        coalesce(country <> '' AND country NOT IN {tuple(_COUNTRIES.split())}, false)::INT
            AS country_other,
        coalesce(country <> '', false)::INT AS has_country,
        {_TAG_FLAGS},
-       least(coalesce(length(description), 0), 500) / 500 AS desc_length,
-       {_LABEL} AS label
-FROM threats
+       least(coalesce(length(description), 0), 500) / 500 AS desc_length
+"""
+
+FEATURE_MATRIX = f"SELECT row_id, {_FEATURES}, {_LABEL} AS label FROM threats"
+
+FEATURE_DRIFT = f"""
+WITH sides AS (
+    SELECT true AS is_history, {_FEATURES} FROM threats
+    UNION ALL SELECT false, {_FEATURES} FROM ({NORMALIZED_MESSAGES})
+), bins AS (
+    SELECT feature, count(*) FILTER (is_history) AS trained,
+           count(*) FILTER (NOT is_history) AS arriving
+    FROM sides UNPIVOT (x FOR feature IN (COLUMNS(* EXCLUDE (is_history))))
+    GROUP BY feature, CASE feature
+        WHEN 'severity_score' THEN if(x > 0, floor(least(x, 10.1) * 10 + 1e-9), -1)
+        WHEN 'desc_length' THEN round(x * 500)::INT // 20 ELSE x END
+), shares AS (
+    SELECT *, (trained + 0.5) / sum(trained + 0.5) OVER (PARTITION BY feature) AS p,
+           (arriving + 0.5) / sum(arriving + 0.5) OVER (PARTITION BY feature) AS q
+    FROM bins
+)
+SELECT feature, round(sum((q - p) * ln(q / p)), 6) AS stability_index,
+       CASE WHEN stability_index >= 0.25 THEN 'drifted' WHEN stability_index >= 0.1 THEN 'shifted'
+            ELSE 'stable' END AS verdict
+FROM shares GROUP BY feature HAVING sum(trained) > 0 AND sum(arriving) > 0
 """
 
 CLASS_WEIGHTS = f"""

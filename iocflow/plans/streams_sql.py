@@ -18,12 +18,6 @@ GROUP BY 1, 2
 
 STREAM_FEEDS_ONCE = f"SELECT * EXCLUDE (run_id, place) FROM ({LANDED_RECORDS})"
 
-STREAM_FEEDS_CONTINUOUS = f"""
-SELECT source, severity, count(*) AS stored, count(DISTINCT indicator_value) AS indicators,
-       count(*) FILTER (severity IN ('critical', 'high')) AS alerts
-FROM ({LANDED_RECORDS}) GROUP BY ALL
-"""
-
 STREAM_NORMALIZE = feeds_sql.NORMALIZED_MESSAGES
 
 STREAM_ALERTS = """
@@ -31,6 +25,8 @@ SELECT * EXCLUDE (run_id, run_at, pipeline_timestamp) FROM threats
 WHERE severity IN ('critical', 'high')
 """
 
+STREAM_ALERT_TOPIC = STREAM_ALERTS
+
 STREAM_WATCHLIST_HITS = """
 SELECT row_id, run_at, source, indicator_value, severity,
        string_agg(DISTINCT w.indicator_type, ',' ORDER BY w.indicator_type) AS watched_as

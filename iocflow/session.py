@@ -9,14 +9,19 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+# No result depends on these, so the library also runs in a session that someone else has built.
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Noting the Python call site of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job generates several hundred classes, and a stream needs the same ones in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(app_name: str = "iocflow") -> SparkSession:
     """The running session, or a new one. Master and sizing are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from iocflow.clock import stamp_of, utc_now
 from iocflow.functions.json_text import JSON_OPTIONS
 from iocflow.functions.numbers import finite
+from iocflow.operators.ordering import with_unique_ids
 from iocflow.schema import HISTORY, UNIFIED, Schema
 from iocflow.session import run_together
 from iocflow.sources.files import Folder, Versioned
@@ -29,6 +30,7 @@ from iocflow.sources.files import Folder, Versioned
 logger = logging.getLogger(__name__)
 
 _STAMP = {"stamp": "string"}
+_LAST_ROW_ID = "_last_row_id.json"
 
 
 @dataclass
@@ -118,7 +120,7 @@ class ThreatStore:
             ],
         )
         self._latest.point_to(self._parquet / names[-1])
-        reports = [self._report(stamp, rows) for stamp, rows in counts]
+        reports = [self._report(str(stamp), rows) for stamp, rows in counts]
         try:
             write(history_rows.write.format("parquet"), self._history)
         except Exception as error:
@@ -128,7 +130,7 @@ class ThreatStore:
         return reports
 
     def append_history(self, records: DataFrame, saved_at: datetime, label: str = "") -> None:
-        """Add records to history in one step, giving them the history columns that they lack.
+        """Add a stored table to history in one step, with the history columns that it lacks.
 
         By default ``run_at`` is the time of the save, ``run_id`` is that time in microseconds, and
         ``row_id`` rises from save to save.
@@ -136,18 +138,18 @@ class ThreatStore:
         target = self._history / f"stamp={stamp_of(saved_at)}{label}"
         if target.exists():
             return
-        last_row_id = self._folder.read_note("_last_row_id.json") or 0
+        last_row_id = self._folder.read_note(_LAST_ROW_ID) or 0
         defaults = {
-            "row_id": F.monotonically_increasing_id() + (last_row_id + 1),
             "run_id": F.lit(round(saved_at.timestamp() * 1e6)),
             "run_at": F.lit(f"{saved_at:%Y-%m-%d %H:%M:%S}").cast("timestamp_ntz"),
         }
         missing = {name: value for name, value in defaults.items() if name not in records.columns}
+        if "row_id" not in records.columns:
+            records = with_unique_ids(records, "row_id", last_row_id + 1)
         with self._history.staging() as staged:
             records.withColumns(missing).select(*HISTORY).write.parquet(staged.path)
-            if "row_id" in missing:
-                (highest,) = staged.read_parquet(HISTORY).agg(F.max("row_id")).first()
-                self._folder.write_note("_last_row_id.json", highest or last_row_id)
+            (highest,) = staged.read_parquet(HISTORY).agg(F.max("row_id")).first()
+            self._folder.write_note(_LAST_ROW_ID, max(highest or 0, last_row_id))
             target.adopt(staged)
 
     def replace_latest(self, records: DataFrame) -> None:

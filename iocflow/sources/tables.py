@@ -6,12 +6,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from iocflow.schema import HISTORY, LOG_LINE, RUN_SUMMARY, SCORED, Schema, ddl
+from iocflow.settings import BATCH_BYTES
 from iocflow.sources.files import Folder, Versioned
 
-# The most that a file stream reads in one micro-batch, so that a backlog is worked off in steps.
-BATCH_BYTES_SETTING = "spark.iocflow.stream.maxBytesPerTrigger"
-DEFAULT_BATCH_BYTES = 64 << 30
-
 # Spark's error conditions for missing and damaged input.
 _READ_FAILURES = ("PATH_NOT_FOUND", "FAILED_READ_FILE")
 
@@ -94,7 +91,7 @@ def stream_files(folder: Folder, pattern: str, schema: Schema) -> DataFrame:
     literal_path = re.sub(r"([{}\[\]*?\\])", r"\\\1", str(folder.path))
     return (
         spark.readStream.schema(ddl(schema))
-        .option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+        .option("maxBytesPerTrigger", BATCH_BYTES.of(spark))
         # By default Spark skips a new file that is a week older than the newest one it has seen.
         .option("maxFileAge", "36500d")
         .parquet(posixpath.join(literal_path, pattern))

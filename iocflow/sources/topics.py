@@ -14,11 +14,13 @@ from pyspark.sql.streaming import DataStreamReader
 
 from iocflow.functions.times import utc_time
 from iocflow.schema import ddl
+from iocflow.settings import BATCH_MESSAGES
 from iocflow.sources.files import Folder
 from iocflow.sources.tables import stream_files
 
 NORMALIZED_TOPIC = "threat.normalized"
 LIVE_FEED_TOPIC = "threat.live"
+ALERT_TOPIC = "threat.alerts"
 REJECTED_TOPIC = "threat.rejected"
 
 _STORED = {
@@ -94,7 +96,8 @@ class KafkaTopics:
             outgoing.unpersist()
 
     def subscribe(self, topics: Sequence[str]) -> DataFrame:
-        return self._load(self._spark.readStream, topics)
+        limit = BATCH_MESSAGES.of(self._spark)
+        return self._load(self._spark.readStream.option("maxOffsetsPerTrigger", limit), topics)
 
     def read(self, topics: Sequence[str]) -> DataFrame:
         return self._load(self._spark.read, topics)

@@ -7,13 +7,18 @@ from collections.abc import Iterable, Mapping
 from datetime import timedelta
 
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from iocflow.feeds import choose_feeds
 from iocflow.feeds.messages import RAW_TOPICS
+from iocflow.operators.keyed import stack
+from iocflow.schema import ALERT
 from iocflow.sources.tables import stream_table
 from iocflow.sources.topics import NORMALIZED_TOPIC, Topics
 from iocflow.streaming import stages
+from iocflow.streaming.extras import extra_consumers
 from iocflow.streaming.flusher import FLUSH_SIZE, Flusher
 from iocflow.workspace import Workspace
 
@@ -26,7 +31,7 @@ STOP_GRACE = timedelta(minutes=5)
 
 
 class FeedStreams:
-    """One query per feed and one each for normalizing, storing and alerting.
+    """One query per feed, one each for normalizing, storing and alerting, and the ``extras``.
 
     A feed that fails is noted in ``errors`` and doesn't stop the others. An error in one of the
     shared stages is raised.
@@ -39,6 +44,7 @@ class FeedStreams:
         sources: Iterable[str] | None = None,
         topics: Topics | None = None,
         flush_size: int = FLUSH_SIZE,
+        extras: Iterable[str] = (),
     ):
         spark, topics = workspace.spark, topics or workspace.topics
         feeds = choose_feeds(sources)
@@ -55,7 +61,11 @@ class FeedStreams:
         self._steps = [
             self._publishers,
             {"normalizer": stages.normalizer(topics.subscribe(RAW_TOPICS), workspace, topics)},
-            {"flusher": self._flusher.fed_by(records), "alerter": stages.alerter(records, workspace)},
+            {
+                "flusher": self._flusher.fed_by(records),
+                "alerter": stages.alerter(records, workspace),
+                **extra_consumers(extras, landing_dir, workspace, topics),
+            },
         ]
         self._cadences = {feed.name: feed.cadence for feed in feeds}
         self._running: dict[str, StreamingQuery] = {}
@@ -112,7 +122,7 @@ class FeedStreams:
         """
         for query in self._running.values():
             deadline = time.monotonic() + STOP_GRACE.total_seconds()
-            while query.isActive and query.status["isTriggerActive"] and time.monotonic() < deadline:
+            while _is_busy(query) and time.monotonic() < deadline:
                 time.sleep(0.01)
             query.stop()
         self._running = {}
@@ -124,3 +134,22 @@ class FeedStreams:
             raise error
         self.errors[name] = str(error).partition("\n")[0]
         logger.error("feed %s failed: %s", name, self.errors[name])
+
+
+def stored_and_alerted(workspace: Workspace) -> DataFrame:
+    """Per source and severity, the records in history beside the lines in the alert log."""
+    stored = workspace.store.history().select("source", "severity", "indicator_value", "row_id")
+    alerted = workspace.alert_log.read_json(ALERT).select("source", "severity", "alert_timestamp")
+    return (
+        stack([stored, alerted])
+        .groupBy("source", "severity")
+        .agg(
+            F.count("row_id").alias("stored"),
+            F.count_distinct("indicator_value").alias("indicators"),
+            F.count("alert_timestamp").alias("alerts"),
+        )
+    )
+
+
+def _is_busy(query: StreamingQuery) -> bool:
+    return query.isActive and query.status["isTriggerActive"]

@@ -1,6 +1,7 @@
 """A table that a stream keeps current at a cost that follows the batch, not the table."""
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -8,41 +9,44 @@ from iocflow.schema import Schema, ddl
 from iocflow.sources.files import Folder, empty_table
 from iocflow.streaming.consumer import Consumer
 
+_SCHEMA = "_schema.json"
 _CONTENTS = "_contents.json"
 
 
 class MergedTable:
     """Upserts on plain Parquet, for rows that can be combined in any order and grouping.
 
-    ``merge`` combines rows of the schema into as few as possible. Each batch is merged by itself
-    and stored as one part, and reading merges the parts. Whenever ``fan_in`` parts of one tier
-    have gathered they become one part of the next tier, so the parts stay few and a row is
-    rewritten only logarithmically often. A part counts once the contents file names it.
+    ``merge`` combines rows into as few as possible. Each batch is merged by itself and stored as
+    one part, and reading merges the parts. Whenever ``fan_in`` parts of one tier have gathered
+    they become one part of the next tier, so the parts stay few and a row is rewritten only
+    logarithmically often. A part counts once the contents file names it.
     """
 
-    def __init__(
-        self,
-        folder: Folder,
-        schema: Schema,
-        merge: Callable[[DataFrame], DataFrame],
-        fan_in: int = 8,
-    ):
+    def __init__(self, folder: Folder, merge: Callable[[DataFrame], DataFrame], fan_in: int = 8):
         self._folder = folder
-        self._schema = schema
         self._merge = merge
         self._fan_in = fan_in
 
     def fed_by(self, changes: DataFrame, position: Folder) -> Consumer:
-        """The consumer that merges a stream of rows into the table."""
-        return Consumer.calling(changes, self.apply, position)
+        """The consumer that merges a stream of rows into the table, which takes their columns."""
+        self._folder.write_note(_SCHEMA, dict(changes.dtypes))
+        return Consumer.calling(changes, self._apply, position)
 
-    def apply(self, changes: DataFrame, delivery: str) -> None:
+    def read(self) -> DataFrame:
+        """The table as of the last batch that was merged."""
+        parts = [part for tier in self._contents()["tiers"] for part in tier]
+        if not parts:
+            return empty_table(self._folder.spark, self._schema)
+        rows = self._read(parts)
+        return rows if len(parts) == 1 else self._merge(rows).select(*self._schema)
+
+    def _apply(self, changes: DataFrame, delivery: str) -> None:
         """Merge one batch into the table, unless it is the replay of the last one."""
+        part = self._write(changes, delivery)
         contents = self._contents()
         if contents["delivery"] == delivery:
             return
         tiers = contents["tiers"]
-        part = self._write(changes, delivery)
         for height, tier in enumerate(tiers, start=1):
             tier.append(part)
             if len(tier) < self._fan_in:
@@ -53,13 +57,12 @@ class MergedTable:
             tiers.append([part])
         self._folder.write_note(_CONTENTS, {"delivery": delivery, "tiers": tiers})
 
-    def read(self) -> DataFrame:
-        """The table as of the last batch that was merged."""
-        parts = [part for tier in self._contents()["tiers"] for part in tier]
-        if not parts:
-            return empty_table(self._folder.spark, self._schema)
-        rows = self._read(parts)
-        return rows if len(parts) == 1 else self._merge(rows).select(*self._schema)
+    @cached_property
+    def _schema(self) -> Schema:
+        schema = self._folder.read_note(_SCHEMA)
+        if schema is None:
+            raise FileNotFoundError(f"no stream has fed {self._folder.path} yet")
+        return schema
 
     def _contents(self) -> dict:
         return self._folder.read_note(_CONTENTS) or {"delivery": None, "tiers": []}

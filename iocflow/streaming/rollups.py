@@ -1,9 +1,11 @@
 """Tables that streams keep current: newest state, hourly volume and alert bursts.
 
-Each is a pair of functions. One turns the stream into rows of the table, and the other merges such
-rows. Because merging doesn't care about order, a late row is no special case.
+Their rows can be merged in any order, so a late row is no special case.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,11 +13,34 @@ from iocflow.functions.severity import is_severe
 from iocflow.functions.times import floor_hours
 from iocflow.operators.keyed import last_per_key
 from iocflow.schema import RECORD, RECORD_KEY
+from iocflow.streaming.consumer import Consumer
 from iocflow.streaming.dedup import first_arrivals
+from iocflow.streaming.merged_table import MergedTable
+from iocflow.workspace import Workspace
 
 BURST_GAP_HOURS = 6
 
 
+@dataclass(frozen=True)
+class Rollup:
+    """A workspace table: how records become ``changes`` to it, and how its rows ``merge``."""
+
+    name: str
+    changes: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame]
+
+    def consumer(self, records: DataFrame, workspace: Workspace) -> Consumer:
+        """Merges every batch of a stream of records into the table."""
+        return self._table(workspace).fed_by(self.changes(records), workspace.position(self.name))
+
+    def read(self, workspace: Workspace) -> DataFrame:
+        """The table as of the last batch. Its consumer must have been set up before."""
+        return self._table(workspace).read()
+
+    def _table(self, workspace: Workspace) -> MergedTable:
+        return MergedTable(workspace.table(self.name), self.merge)
+
+
 def state_changes(records: DataFrame) -> DataFrame:
     """Each record of a message as one delivery of a state of its indicator."""
     deliveries = F.lit(1).cast("bigint").alias("deliveries")
@@ -50,12 +75,12 @@ def merge_volumes(volumes: DataFrame) -> DataFrame:
     )
 
 
-def burst_changes(records: DataFrame, time: str = "run_at") -> DataFrame:
-    """Each alert as a burst of its own."""
+def burst_changes(records: DataFrame) -> DataFrame:
+    """Each alert as a burst of its own, at the time ``run_at`` when it was collected."""
     return records.where(is_severe() & (F.col("indicator_value") != "")).select(
         "indicator_value",
-        F.col(time).alias("burst_start"),
-        F.col(time).alias("burst_end"),
+        F.col("run_at").alias("burst_start"),
+        F.col("run_at").alias("burst_end"),
         F.lit(1).cast("bigint").alias("alerts"),
         (F.col("severity") == "critical").cast("bigint").alias("critical_alerts"),
     )
@@ -86,3 +111,9 @@ def merge_bursts(bursts: DataFrame) -> DataFrame:
         .agg(*totals)
         .drop("burst_no")
     )
+
+
+NEWEST_STATES = Rollup("newest_states", state_changes, merge_states)
+HOURLY_VOLUME = Rollup("hourly_volume", volume_changes, merge_volumes)
+ALERT_BURSTS = Rollup("alert_bursts", burst_changes, merge_bursts)
+ROLLUPS = {rollup.name: rollup for rollup in (NEWEST_STATES, HOURLY_VOLUME, ALERT_BURSTS)}

@@ -3,7 +3,7 @@
 ::
 
     responses -> publisher -> raw topics -> normalizer -> normalized topic -> flusher, alerter
-                                                       -> live feed        -> live scorer
+                                                       -> live feed        -> optional consumers
                                                        -> rejected topic
 """
 
@@ -27,14 +27,21 @@ from iocflow.operators.skew import fits_broadcast
 from iocflow.schema import RECORD_KEY, UNIFIED, Schema, ddl
 from iocflow.sources.scratch import materialize
 from iocflow.sources.tables import read_optional_table
-from iocflow.sources.topics import LIVE_FEED_TOPIC, NORMALIZED_TOPIC, REJECTED_TOPIC, Topics
+from iocflow.sources.topics import (
+    ALERT_TOPIC,
+    LIVE_FEED_TOPIC,
+    NORMALIZED_TOPIC,
+    REJECTED_TOPIC,
+    Topics,
+)
 from iocflow.streaming.consumer import Consumer
 from iocflow.streaming.dedup import first_arrivals
 from iocflow.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
-# The workspace tables that the appending stages write.
+# The optional stages. Each name is also that of the stage's position, and of its table if any.
+ALERT_MESSAGES = "alert_messages"
 LIVE_SCORES = "live_scores"
 FIRST_SIGHTINGS = "first_sightings"
 WATCHLIST_HITS = "watchlist_hits"
@@ -61,12 +68,12 @@ def publisher(feed: Feed, responses: DataFrame, workspace: Workspace, topics: To
 
 
 def normalizer(messages: DataFrame, workspace: Workspace, topics: Topics) -> Consumer:
-    """Unifies raw messages onto the normalized topic and the live feed, with their message id.
+    """Unifies raw messages onto the normalized topic and the live feed, with their id and time.
 
     A message that can't be unified is logged and goes to the rejected topic with the reason.
     """
     accepted = F.col("reason").isNull()
-    payload = F.when(accepted, json_object("message_id", *UNIFIED)).otherwise(
+    payload = F.when(accepted, json_object("message_id", "sent_at", *UNIFIED)).otherwise(
         json_object("message_id", "topic", "reason", "payload")
     )
     destinations = F.when(accepted, F.lit([NORMALIZED_TOPIC, LIVE_FEED_TOPIC])).otherwise(
@@ -94,8 +101,18 @@ def unified_in(messages: DataFrame, schema: Schema = UNIFIED) -> DataFrame:
 
 def alerter(records: DataFrame, workspace: Workspace) -> Consumer:
     """Appends every critical or high record to the alert log, with the time of handling."""
-    alerts = records.where(is_severe()).withColumn("alert_timestamp", processing_time_text())
-    return Consumer.appending(alerts, workspace.alert_log, workspace.position("alerter"), "json")
+    position = workspace.position("alerter")
+    return Consumer.appending(_alerts(records), workspace.alert_log, position, "json")
+
+
+def alert_publisher(records: DataFrame, workspace: Workspace, topics: Topics) -> Consumer:
+    """Publishes the same alerts on a topic of their own, keyed by their indicator."""
+    messages = _alerts(records).select(
+        F.lit(ALERT_TOPIC).alias("topic"),
+        F.col("indicator_value").alias("message_key"),
+        json_object("*").alias("payload"),
+    )
+    return Consumer.calling(messages, topics.publish, workspace.position(ALERT_MESSAGES))
 
 
 def live_scorer(records: DataFrame, workspace: Workspace) -> Consumer:
@@ -118,7 +135,11 @@ def deduplicator(records: DataFrame, workspace: Workspace) -> Consumer:
 
 
 def watcher(records: DataFrame, watchlist: DataFrame, workspace: Workspace) -> Consumer:
-    """Appends every record whose indicator is on the watchlist, with the types it is watched as."""
+    """Appends every record whose indicator is on the watchlist, with the types it is watched as.
+
+    A watchlist that is too large to broadcast is joined by shuffle. The query has no state, so
+    adaptive execution then splits the partition of a flooding indicator.
+    """
     watched = watchlist.groupBy(F.col("indicator").alias("indicator_value")).agg(
         sorted_names("indicator_type").alias("watched_as")
     )
@@ -126,5 +147,9 @@ def watcher(records: DataFrame, watchlist: DataFrame, workspace: Workspace) -> C
     return _appending(records.join(watched, "indicator_value"), workspace, WATCHLIST_HITS)
 
 
+def _alerts(records: DataFrame) -> DataFrame:
+    return records.where(is_severe()).withColumn("alert_timestamp", processing_time_text())
+
+
 def _appending(stream: DataFrame, workspace: Workspace, table: str) -> Consumer:
     return Consumer.appending(stream, workspace.table(table), workspace.position(table))

@@ -117,4 +117,5 @@ def test_filters_do_not_repeat_the_parse(spark):
     rows = spark.range(3).select(F.col("id").cast("string").alias("text"))
     parsed = with_object(rows, "doc", "text", "a int, b array<int>")
     used = parsed.where("doc.a > 1 AND doc IS NOT NULL").select("doc.a", F.explode("doc.b"))
-    assert plan_of(used).count("from_json") == 1
+    assert plan_of(used).count("StructField(b,") == 1
+    assert plan_of(used).count("from_json") == plan_of(parsed).count("from_json")

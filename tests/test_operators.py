@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from iocflow.operators import graph, ordering, skew, stratify
 from iocflow.operators.keyed import first_per_key, last_per_key
 from iocflow.operators.streaks import streaks
+from iocflow.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from iocflow.sources.scratch import materialize
 from tests.support import assert_same_rows, column_of, plan_of, rows_of
 
@@ -24,8 +25,8 @@ def join_path(request, configure):
     """Runs a test as small data goes, and again as large and skewed data would."""
     if request.param == "salted":
         configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-        configure(skew.BROADCAST_BYTES_SETTING, "0")
-        configure(skew.HOT_ROWS_SETTING, "20")
+        configure(BROADCAST_BYTES.name, "0")
+        configure(HOT_KEY_ROWS.name, "20")
     return request.param
 
 
@@ -60,6 +61,14 @@ def test_slices_stay_even_when_one_key_and_time_hold_most_rows(spark):
     assert max(column_of(sliced.groupBy("slice").count(), "count")) < 5_000
 
 
+def test_unique_ids_use_up_few_numbers(spark):
+    table = materialize(spark.range(3000, numPartitions=20))
+    ids = column_of(ordering.with_unique_ids(table, "no", lowest=101), "no")
+    assert len(set(ids)) == 3000
+    assert ids[0] == 101
+    assert ids[-1] < 20_000
+
+
 @pytest.mark.parametrize("mark_count", [0, 3, 400])
 def test_each_event_gets_the_next_mark(stored, mark_count):
     draw = random.Random(mark_count)
@@ -107,7 +116,7 @@ def test_a_lookup_join_is_a_plain_join(spark, join_path, how):
 
 
 def test_long_text_counts_against_the_broadcast_limit(spark, configure):
-    configure(skew.BROADCAST_BYTES_SETTING, "10000")
+    configure(BROADCAST_BYTES.name, "10000")
     assert skew.fits_broadcast(spark.range(10).selectExpr("repeat('x', 10) AS text"))
     assert not skew.fits_broadcast(spark.range(10).selectExpr("repeat('x', 5000) AS text"))
 
@@ -145,7 +154,11 @@ def _distances(memberships, start):
     return distances
 
 
-def test_components_match_a_search(stored, join_path):
+@pytest.mark.parametrize("task_bytes", [0, 5_000, 1 << 20], ids=["by joins", "mixed", "in a task"])
+def test_components_match_a_search(stored, configure, task_bytes):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure(BROADCAST_BYTES.name, task_bytes)
+    configure(HOT_KEY_ROWS.name, "20")
     memberships, expected = _memberships(), {}
     for lowest, _ in memberships:
         if lowest not in expected:
