@@ -6,17 +6,26 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from iocflow.model.training import train
+from iocflow.session import SESSION_SETTINGS
+from iocflow.sources.files import Folder, Versioned
+from iocflow.sources.tables import table_path
 from iocflow.workspace import Workspace
 from tests.odd_tables import write_odd_tables
 from tests.support import Tables
 
+# The tests' tiny jobs are over before the JVM's optimizing compiler could pay off.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
         # A zone with daylight saving time shows any result that depends on the session's zone.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -61,6 +70,19 @@ def workspace(spark, tmp_path):
     return Workspace.at(spark, tmp_path / "workspace")
 
 
+@pytest.fixture(scope="session")
+def saved_model(spark, tiny_dir, tmp_path_factory):
+    models = Folder(spark, str(tmp_path_factory.mktemp("models")))
+    report = train(table_path(tiny_dir, "threats"), models, cross_validate=False)
+    return Folder(spark, report.model_path)
+
+
+@pytest.fixture
+def trained_workspace(workspace, saved_model):
+    Versioned(workspace.models / "latest").point_to(saved_model)
+    return workspace
+
+
 @pytest.fixture
 def configure(spark):
     """Sets session options for one test."""

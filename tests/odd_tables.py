@@ -19,7 +19,7 @@ VALUES = [
     *[f"240.1.2.{last}" for last in (0, 1, 2, 3, 9, 10, 255)],
     *["240.1.3.0", "240.001.02.3", "240.1.2.256", " 240.1.2.9", "240.1.2.9\n", "240.1.2.9\xa0"],
     *["240.1.2.9:80", "2001:db8::1", "١.2.3.4", "http://a.example/?q=\"\\"],
-    *["a.example", "A.Example", "www.a.example", "　b.test\t", "a_b.example", "a.example."],
+    *["a.example", "A.Example", "www.a.example", "\u3000b.test\t", "a_b.example", "a.example."],
     *["b\xfccher.example", "CVE-2024-1", "cve-2024-2", "", "None", "\U0001f600" * 25],
     "x." * 3000 + "example",
 ]

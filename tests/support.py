@@ -54,6 +54,11 @@ class Tables:
         hidden.rename(folder / hidden.name[1:])
         return read_table(self.spark, self.path, name)
 
+    def damage(self, name):
+        """Land a file that isn't Parquet."""
+        self.add(name)
+        Path(self.path, f"{name}.parquet", "damaged.parquet").write_text("made-up damage")
+
     def with_all(self):
         """Make every table exist, also those without rows."""
         for name in TABLES:
@@ -120,6 +125,12 @@ def local_path(folder):
     return Path(folder.path.removeprefix("file:"))
 
 
+def obstruct(folder):
+    """Put a file where a folder belongs, so that writing there fails."""
+    local_path(folder).parent.mkdir(parents=True, exist_ok=True)
+    local_path(folder).write_text("in the way")
+
+
 def text_of(folder):
     """The text of a folder of parts."""
     parts = sorted(local_path(folder).glob("part-*"))

@@ -119,3 +119,9 @@ def test_filters_do_not_repeat_the_parse(spark):
     used = parsed.where("doc.a > 1 AND doc IS NOT NULL").select("doc.a", F.explode("doc.b"))
     assert plan_of(used).count("StructField(b,") == 1
     assert plan_of(used).count("from_json") == plan_of(parsed).count("from_json")
+
+
+def test_plain_spelling_keeps_only_the_case_of_a_path(evaluate):
+    plain = {" A[.]Example\n": "a.example", "240.0.0[.]1": "240.0.0.1", "": "", None: None}
+    plain |= {"hXXps[:]//A[.]example/Path?Q": "https://a.example/Path?Q", "A.test/B": "a.test/B"}
+    assert evaluate(indicators.plain_spelling, plain) == plain

@@ -12,7 +12,7 @@ from iocflow.sources.scratch import materialize, shared_folder
 from iocflow.sources.tables import read_records
 from iocflow.sources.text_files import read_log, write_text
 from iocflow.sources.topics import KafkaTopics
-from tests.support import NOON, column_of, local_path, rows_of, text_of, threat
+from tests.support import NOON, column_of, local_path, obstruct, rows_of, text_of, threat
 
 FIRST = datetime(2025, 4, 1, tzinfo=timezone.utc)
 SECOND = FIRST + timedelta(days=1)
@@ -23,12 +23,6 @@ def batch(spark):
     return lambda *values: small_table(spark, UNIFIED, [threat(value) for value in values])
 
 
-def _break(folder):
-    """Put a file where a folder belongs, so that writing there fails."""
-    local_path(folder).parent.mkdir(parents=True, exist_ok=True)
-    local_path(folder).write_text("in the way")
-
-
 def test_a_failed_write_leaves_nothing_and_a_repeated_one_changes_nothing(spark, workspace):
     table = workspace.table("numbers")
 
@@ -101,7 +95,7 @@ def test_an_empty_batch_writes_nothing(workspace, batch):
 
 
 def test_a_history_failure_leaves_snapshots_and_latest(workspace, batch, tables):
-    _break(workspace.root / "threats" / "history")
+    obstruct(workspace.root / "threats" / "history")
     assert workspace.store.save(batch("a"), FIRST).history_error
     dated = tables.add("threats", [threat("b")]).withColumn("stamp", F.lit("20250402"))
     assert workspace.store.save_many(dated)[0].history_error
