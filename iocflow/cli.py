@@ -21,6 +21,7 @@ from iocflow.feeds import choose_feeds
 from iocflow.firewall import apply, monitor, update
 from iocflow.jobs.batch import run_batch
 from iocflow.jobs.dashboard import refresh_dashboard
+from iocflow.jobs.landing import land_files
 from iocflow.jobs.scheduled import catch_up
 from iocflow.model import training
 from iocflow.model.scoring import score_table
@@ -60,6 +61,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _land(options: argparse.Namespace) -> Outcome:
+    """Add a feed's answers, saved as one JSON file each, to the landed responses."""
+    (feed,), answers = choose_feeds([options.source]), Folder(build_session(), options.answers)
+    return {"responses": land_files(feed, answers, options.landing, options.run_id)}
+
+
 def _run(options: argparse.Namespace) -> Outcome:
     """Collect, unify, store and score the landed responses, and update the firewall files."""
     return run_batch(
@@ -227,6 +234,14 @@ def _parser() -> argparse.ArgumentParser:
     show = option("--show", type=int, default=20, help="rows to print when nothing is written")
     strict = switch("--strict", "mend or leave out values that a firewall shouldn't load")
 
+    command(
+        "land",
+        _land,
+        option("source", choices=SOURCES),
+        option("answers", help="a JSON file, or a folder of them"),
+        landing,
+        option("--run-id", type=int, required=True, help="the collection run; the feeds share it"),
+    )
     command(
         "run",
         _run,

@@ -46,10 +46,10 @@ def state_of_workspace(workspace: Workspace) -> DataFrame:
 def _state(
     address_lines: DataFrame, rules: DataFrame, last_alerts: DataFrame, last_applies: DataFrame
 ) -> DataFrame:
-    line = F.col("line_text")
+    is_entry = (F.col("line_text") != "") & ~F.col("line_text").startswith("#")
     parts = stack(
         [
-            address_lines.agg(F.count_if((line != "") & ~line.startswith("#")).alias("blocked_ips")),
+            address_lines.agg(F.count_if(is_entry).alias("blocked_ips")),
             _rule_figures(rules),
             _alert_figures(last_alerts),
             _last_application(last_applies),

@@ -57,7 +57,7 @@ def write_ipset_script(addresses: BlockList, folder: Folder, generated_at: str)
 
 def write_hosts_file(domains: BlockList, folder: Folder, generated_at: str) -> None:
     """Write entries that send each domain and its www name nowhere."""
-    header = [f"# Sink-holed domains, generated {generated_at}", "# Add these lines to a hosts file"]
+    header = [f"# Sink-holed domains, generated {generated_at}", "# Lines to add to a hosts file"]
     _write(domains, folder / HOSTS_FILE, [*header, ""], F.array_join(_hosts_entries(), "\n"))
 
 
@@ -68,7 +68,8 @@ def script_commands(addresses: BlockList) -> DataFrame:
         *enumerate(_closing(addresses), start=len(_OPENING) + addresses.size + 1),
     ]
     numbers, commands = (F.lit(list(part)) for part in zip(*fixed, strict=True))
-    frame = addresses.targets.sparkSession.range(1).select(F.inline(F.arrays_zip(numbers, commands)))
+    spark = addresses.targets.sparkSession
+    frame = spark.range(1).select(F.inline(F.arrays_zip(numbers, commands)))
     additions = addresses.numbered().select(
         (F.col("place") + len(_OPENING)).alias("command_no"), _add_command().alias("command")
     )
@@ -95,7 +96,11 @@ def _hosts_entries() -> Column:
 
 
 def _write(
-    blocked: BlockList, file: Folder, header: Sequence[str], line: Column, footer: Sequence[str] = ()
+    blocked: BlockList,
+    file: Folder,
+    header: Sequence[str],
+    line: Column,
+    footer: Sequence[str] = (),
 ) -> None:
     body = blocked.targets.select(F.col("target").alias("sort_key"), line.alias("line"))
     write_text(file, header, body, blocked.size, footer)

@@ -53,11 +53,12 @@ class Slices:
     def assign(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the row's slice as ``name``: the number of cuts at or before it.
 
-        The binary search is one projection per step, which keeps it inside generated code.
+        The binary search is one projection per step, which keeps it inside generated code. There
+        is a step even without cuts: a join on a constant slice would become a nested loop.
         """
         place, passed = F.struct(*self.order), F.col(name)
         rows = rows.withColumn(name, F.lit(0))
-        for bit in reversed(range(self.cut_count.bit_length())):
+        for bit in reversed(range(self.cut_count.bit_length() or 1)):
             further = passed + (1 << bit)
             reached = F.get(self.cuts, further - 1) <= place
             rows = rows.withColumn(name, F.when(reached, further).otherwise(passed))

@@ -69,7 +69,9 @@ def watchlist_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.related_to_watched(pairs, read_table(spark, data_dir, "watchlist"))
 
 
-def response_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def response_quarantine(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Set the unusable responses of all feeds aside, and list them with their reasons."""
     return quarantine_responses(data_dir, Workspace.at(spark, out_dir)).drop("body")
 
@@ -118,4 +120,5 @@ def message_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _normalized(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return messages.normalize(read_table(spark, data_dir, "raw_messages"), "message_id", feeds=[feed])
+    raw_messages = read_table(spark, data_dir, "raw_messages")
+    return messages.normalize(raw_messages, "message_id", feeds=[feed])

@@ -66,7 +66,9 @@ def hosts_sinkhole(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return rendering.hosts_entries(domains)
 
 
-def firewall_apply_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def firewall_apply_plan(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Plan, as a logged dry run, what applying each exported rules file would block."""
     plans = apply.plan_documents(read_table(spark, data_dir, "rule_exports"), "export_id")
     return apply.log_plans(plans, Workspace.at(spark, out_dir).apply_log)

@@ -27,8 +27,8 @@ def materialize(rows: DataFrame, within: Folder | None = None) -> DataFrame:
     """Compute the rows once into a shared Parquet table.
 
     This cuts the lineage in a way that survives lost executors. Later steps read only the columns
-    they need, and Spark picks their join strategies from the table's true size. The table lasts until
-    the application ends, or as long as the folder ``within``.
+    they need, and Spark picks their join strategies from the table's true size. The table lasts
+    until the application ends, or as long as the folder ``within``.
     """
     spark = rows.sparkSession
     table = (within or _scratch_in(shared_folder(spark))) / uuid.uuid4().hex

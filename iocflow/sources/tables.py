@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from iocflow.schema import HISTORY, LOG_LINE, RUN_SUMMARY, SCORED, Schema, ddl
+from iocflow.schema import HISTORY, LOG_LINE, RUN_SUMMARY, SCORED, UNIFIED, Schema, ddl
 from iocflow.settings import BATCH_BYTES
 from iocflow.sources.files import Folder, Versioned
 
@@ -66,10 +66,15 @@ def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFr
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Any Parquet table with the columns it has; of a replaceable table, the current version."""
+    """Any Parquet table with the columns it has; of a replaceable table, the current version.
+
+    A path that ends in ``.json`` is read as documents that each hold an array of unified records.
+    """
     folder = Folder(spark, path)
     if not folder.exists():
         raise FileNotFoundError(f"no table at {path}")
+    if folder.name.endswith(".json"):
+        return folder.read_json(UNIFIED, multiLine="true", mode="FAILFAST")
     return spark.read.parquet((Versioned(folder).current() or folder).path)
 
 

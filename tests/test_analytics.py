@@ -27,7 +27,8 @@ def test_distinct_estimates_are_close_at_every_level(spark, data_dir):
               WHERE source IS NOT NULL AND indicator_value IS NOT NULL)
         GROUP BY ROLLUP (feed, day)""")
     expected = {row[:4]: row[4] for row in exact.fetchall()}
-    found = {row[:4]: row[4] for row in rows_of(queries.approx_distinct_indicators(spark, data_dir))}
+    estimates = queries.approx_distinct_indicators(spark, data_dir)
+    found = {row[:4]: row[4] for row in rows_of(estimates)}
     assert found == pytest.approx(expected, rel=0.05, abs=2)
 
 
@@ -76,7 +77,8 @@ def test_heavy_indicators_are_all_found_and_closely_counted(spark, data_dir):
 def test_critical_threats_come_worst_first_and_history_stays_open_to_sql(spark, tables):
     scores = [9.0, None, 10.0, float("nan"), 2.0]
     tables.add("threats", [threat(str(s), "critical", severity_score=s) for s in scores])
-    found = [row.indicator_value for row in queries.critical_threats_sql(spark, tables.path).collect()]
+    answer = queries.critical_threats_sql(spark, tables.path)
+    found = [row.indicator_value for row in answer.collect()]
     assert found[:3] == ["10.0", "9.0", "2.0"]
     assert spark.sql("SELECT * FROM threats").count() == len(found) == 5
 

@@ -1,5 +1,7 @@
 """Flattening and unifying the feeds, on hand-written responses and messages."""
 
+import json
+import random
 from datetime import timedelta
 
 import pytest
@@ -79,7 +81,8 @@ def test_a_pulse_record_id_holds_twenty_code_points(tables):
 def test_verdict_scores_take_halves_to_even(tables):
     counts = [(1, 15), (3, 13), (1, 399), (6, "0"), (5, 0), (0, 0), (4, -9)]
     payloads = [{"malicious_count": bad, "harmless_count": good} for bad, good in counts]
-    scores, threats = zip(*_unified(tables, "virustotal", payloads, "severity_score", "threat_type"))
+    found = _unified(tables, "virustotal", payloads, "severity_score", "threat_type")
+    scores, threats = zip(*found, strict=True)
     assert scores == (0.62, 1.88, 0.02, 10.0, 10.0, 0.0, 0.0)
     assert threats[3:5] == ("malware", "suspicious")
 
@@ -153,6 +156,25 @@ def test_a_mistyped_field_costs_no_other_response(tables):
     assert column_of(ABUSE.parse(responses), "failure") == [None] * 3
 
 
+def _mistyped(content, draw):
+    """The JSON content with some of its values replaced by made-up ones of any type."""
+    if draw.random() < 0.1:
+        return draw.choice([7, 1.5, 1e99, True, "", "x", [], [1, [2], {}], {}, {"data": [None]}])
+    if isinstance(content, dict):
+        return {name: _mistyped(value, draw) for name, value in content.items()}
+    return [_mistyped(item, draw) for item in content] if isinstance(content, list) else content
+
+
+@pytest.mark.parametrize("feed", FEEDS, ids=SOURCES)
+def test_no_mistyped_field_fails_a_response_or_the_job(spark, tiny_dir, tables, feed):
+    usable = feed.parse(read_table(spark, tiny_dir, feed.responses_table)).where("failure IS NULL")
+    bodies, draw = list(map(json.loads, column_of(usable, "body"))), random.Random(1)
+    altered = [_mistyped(body, draw) for body in draw.choices(bodies, k=400)]
+    objects = [response(body) for body in altered if isinstance(body, dict)]
+    harvested = unify.harvest(feed, tables.add(feed.responses_table, objects)).collect()
+    assert {row.failure for row in harvested} == {None}
+
+
 @pytest.mark.parametrize("feed", FEEDS, ids=SOURCES)
 def test_a_record_is_the_same_directly_and_by_way_of_a_message(spark, odd_dir, feed):
     flat = feed.extract(read_table(spark, odd_dir, feed.responses_table))

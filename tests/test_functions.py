@@ -62,7 +62,8 @@ def test_shapes_of_blockable_values(evaluate):
     kinds = dict.fromkeys(["1.2.3.4", "999.0.0.1", "\t1.2.3.4\xa0", "1.2.3.4\n"], "ip")
     kinds |= dict.fromkeys(["a.bc", "-1.A.Example ", "x." * 20_000 + "test"], "domain")
     kinds |= dict.fromkeys(["1.2.3", "1.2.3.4.5", "1.2.3.4:80", "1.2.3.0/24", "1234.1.1.1", "::1"])
-    kinds |= dict.fromkeys(["a.b", "a..bc", "a.bc.", "*.a.bc", "a_b.cd", "\xe9.fr", "a.b1", "", None])
+    kinds |= dict.fromkeys(["a.b", "a..bc", "a.bc.", "*.a.bc", "a_b.cd", "\xe9.fr", "a.b1"])
+    kinds |= dict.fromkeys(["", None])
     assert evaluate(indicators.target_kind, kinds) == kinds
 
 
@@ -103,7 +104,8 @@ def test_complete_objects_are_those_that_a_strict_parser_accepts(evaluate, field
     texts |= {'{"a": [1], "n": "x", "items": 3}', '{"items": [1, {"c": "x"}], "n": {}}', "[{}]"}
     for _ in range(4000):
         place = draw.randrange(len(sound))
-        texts.add(sound[:place] + draw.choice('{}[]",:\\\n0x ') + sound[place + draw.randint(0, 2) :])
+        stray = draw.choice('{}[]",:\\\n0x ')
+        texts.add(sound[:place] + stray + sound[place + draw.randint(0, 2) :])
     found = evaluate(lambda value: parse_object(value, fields).isNotNull(), texts)
     assert [each for each in texts if found[each] != _is_one_object(each)] == []
 

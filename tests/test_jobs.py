@@ -1,6 +1,7 @@
 """The batch jobs: what they write, which failures they survive, and how they resume."""
 
 import json
+import os
 import statistics
 from datetime import datetime, timedelta
 
@@ -8,22 +9,26 @@ import pytest
 
 from iocflow.analytics.dashboard import Filters, Search
 from iocflow.clock import utc_now
+from iocflow.feeds import PULSES, VERDICTS
 from iocflow.firewall import rendering
 from iocflow.jobs import quarantine, scheduled
 from iocflow.jobs.batch import run_batch
 from iocflow.jobs.current_state import CurrentState
 from iocflow.jobs.dashboard import refresh_dashboard
+from iocflow.jobs.landing import land_files
 from iocflow.plans import batch as queries
 from iocflow.plans.batch_sql import FEED_ETL_RUN
 from iocflow.schema import RECORD, RECORD_KEY
 from iocflow.sources.files import Folder, Versioned, small_table
 from iocflow.sources.store import ThreatStore
+from iocflow.sources.tables import read_table
 from tests.support import (
     abuse_response,
     assert_same_rows,
     column_of,
     cve_response,
     database,
+    local_path,
     obstruct,
     response,
     rows_of,
@@ -43,6 +48,24 @@ def _failed_stages(summary):
     return [error["source"] for error in summary["errors"]]
 
 
+def test_saved_answers_land_once_and_oldest_first(spark, tables, tmp_path):
+    saved = Folder(spark, str(tmp_path / "saved")).create()
+    bodies = {"b.json": '{\n "data": {"id": "\xe9.example", "type": "domain"}\n}', "a.json": "<p>"}
+    for second, (name, body) in enumerate(bodies.items()):
+        (local_path(saved) / name).write_bytes(body.encode())
+        os.utime(local_path(saved) / name, (second, second))
+
+    assert [land_files(PULSES, saved, tables.path, run_id) for run_id in (7, 7, 8)] == [2, 0, 2]
+    pages = read_table(spark, tables.path, "pulse_responses")
+    places = rows_of(pages, "response_id", "run_id", "page_no")
+    assert places == [(1, 7, 1), (2, 7, 2), (3, 8, 1), (4, 8, 2)]
+    land_files(VERDICTS, saved, tables.path, 7)
+    assert rows_of(read_table(spark, tables.path, "verdict_responses")) == [
+        (1, 7, datetime(1970, 1, 1), "\xe9.example", "domain", 200, bodies["b.json"]),
+        (2, 7, datetime(1970, 1, 1, second=1), "", "unknown", 200, "<p>"),
+    ]
+
+
 def test_a_run_outlives_missing_and_damaged_feeds(landing, workspace):
     landing.damage("cve_responses")
     landing.add("verdict_responses", [response(None, http_status=404)])

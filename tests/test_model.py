@@ -116,7 +116,8 @@ def test_the_loaded_model_scores_odd_records_as_the_fitted_forest_does(
     for (row_id, shares), found in zip(votes, rows_of(scored, "row_id", *PREDICTION), strict=True):
         severity = SEVERITIES[shares.toArray().argmax()]
         confidence = pytest.approx(max(shares), abs=0.00051)
-        assert found == (row_id, severity, PREDICTED_SCORES[severity], confidence, severity in SEVERE)
+        prediction = severity, PREDICTED_SCORES[severity], confidence, severity in SEVERE
+        assert found == (row_id, *prediction)
 
 
 def test_scoring_history_mostly_gives_its_labels(spark, tiny_dir):

@@ -92,7 +92,8 @@ def test_streaks_are_whole_across_slices(stored, change_rate):
     draw, rows, value = random.Random(7), [], 0
     for n in range(4000):
         value = draw.randrange(3) if draw.random() < change_rate else value
-        rows.append((draw.choice(["busy", "busy", "warm", f"k{draw.randrange(300)}"]), n // 700, n, value))
+        key = draw.choice(["busy", "busy", "warm", f"k{draw.randrange(300)}"])
+        rows.append((key, n // 700, n, value))
     expected = []
     for key, of_key in groupby(sorted(rows), key=lambda row: row[0]):
         runs = [list(run) for _, run in groupby(of_key, key=lambda row: row[3])]
@@ -189,7 +190,9 @@ def _labelled(spark, size):
     return spark.range(size).selectExpr("id * 100 AS row_id", f"{label} AS label")
 
 
-@pytest.mark.parametrize(("size", "bits"), [(1, 10), (7, 10), (1003, 10), (40_001, 10), (40_001, 3)])
+@pytest.mark.parametrize(
+    ("size", "bits"), [(1, 10), (7, 10), (1003, 10), (40_001, 10), (40_001, 3)]
+)
 def test_splits_and_folds_are_exact(spark, monkeypatch, size, bits):
     # With few bits a small table needs as many counting passes as a huge one does otherwise.
     monkeypatch.setattr(stratify, "_BITS", bits)
@@ -208,7 +211,8 @@ def test_splits_and_folds_are_exact(spark, monkeypatch, size, bits):
 
 def test_a_split_depends_on_ids_and_seed_but_not_on_layout(spark):
     def held_ids(rows, seed):
-        return column_of(rows.where(stratify.Strata(rows, "row_id", "label", seed).held_out(5)), "row_id")
+        is_held = stratify.Strata(rows, "row_id", "label", seed).held_out(5)
+        return column_of(rows.where(is_held), "row_id")
 
     rows = _labelled(spark, 2000)
     held = held_ids(rows, 42)

@@ -1,5 +1,6 @@
 """Folders, the threat store, the ledger, text files and topics."""
 
+import json
 from datetime import datetime, timedelta, timezone
 from types import SimpleNamespace
 
@@ -58,6 +59,14 @@ def test_a_workspace_can_be_moved(spark, workspace, batch, tmp_path):
     assert read_records(spark, str(moved / "threats" / "latest")).count() == 1
 
 
+def test_a_json_array_of_records_is_a_table(spark, tmp_path):
+    records = [threat("a", severity_score=7), threat("b", severity_score=None)]
+    (tmp_path / "export.json").write_text(json.dumps(records, indent=2))
+    table = read_records(spark, str(tmp_path / "export.json"))
+    assert dict(table.dtypes) == UNIFIED
+    assert rows_of(table, "indicator_value", "severity_score") == [("a", 7.0), ("b", None)]
+
+
 def test_scratch_tables_lie_in_the_folder_that_the_session_names(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert all(str(local_path(shared_folder(spark))) in path for path in files)

@@ -98,13 +98,13 @@ def test_each_pair_passes_once_and_is_never_retracted(spark, odd_dir, tables, wo
     assert rows_of(found, "source", "indicator_value") == sorted(pairs)
 
 
-def test_live_scores_are_those_of_the_batch_after_a_crash(spark, odd_dir, tables, trained_workspace):
+def test_live_scores_equal_batch_scores_after_a_crash(spark, odd_dir, tables, trained_workspace):
     for _ in _land_in_turn(odd_dir, tables, "raw_messages"):
         records = messages.normalize(stream_table(spark, tables.path, "raw_messages"), "message_id")
         stages.live_scorer(records, trained_workspace).drain()
         forget_last_commit(trained_workspace.position(stages.LIVE_SCORES))
-    records = messages.normalize(read_table(spark, odd_dir, "raw_messages"), "message_id").distinct()
-    expected = score(SeverityModel.load_latest(trained_workspace.models), records)
+    records = messages.normalize(read_table(spark, odd_dir, "raw_messages"), "message_id")
+    expected = score(SeverityModel.load_latest(trained_workspace.models), records.distinct())
     found = trained_workspace.table(stages.LIVE_SCORES).read_parquet(dict(expected.dtypes))
     assert_same_rows(found.select(*expected.columns).collect(), expected.collect())
 
