@@ -21,7 +21,7 @@ from iocflow.operators.keyed import last_per_key
 from iocflow.operators.streaks import streaks
 from iocflow.schema import RECORD, RECORD_KEY, SEVERITIES
 
-_RECENCY = ("run_at", "row_id")
+RECENCY = ("run_at", "row_id")
 
 CRITICAL_THREATS_QUESTION = """
     SELECT indicator_value, severity, severity_score, country
@@ -45,8 +45,8 @@ def identified(records: DataFrame) -> DataFrame:
 
 def current_records(history: DataFrame) -> DataFrame:
     """The newest record of each source and indicator."""
-    records = identified(history).select(*_RECENCY, *RECORD)
-    return last_per_key(records, RECORD_KEY, _RECENCY).select(*RECORD)
+    records = identified(history).select(*RECENCY, *RECORD)
+    return last_per_key(records, RECORD_KEY, RECENCY).select(*RECORD)
 
 
 def lifetimes(history: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def lifetimes(history: DataFrame) -> DataFrame:
             F.min("run_at").alias("first_run_at"),
             F.max("run_at").alias("last_run_at"),
             F.max(finite("severity_score")).alias("max_score"),
-            F.max_by("severity", F.struct(*_RECENCY)).alias("last_severity"),
+            F.max_by("severity", F.struct(*RECENCY)).alias("last_severity"),
         )
     )
 
@@ -73,7 +73,7 @@ def periods(history: DataFrame) -> DataFrame:
         .when(F.col("level") > F.col("previous"), "up")
         .otherwise("down")
     )
-    return streaks(rated.withColumn("level", label_of()), RECORD_KEY, *_RECENCY, "level").select(
+    return streaks(rated.withColumn("level", label_of()), RECORD_KEY, *RECENCY, "level").select(
         *RECORD_KEY,
         F.col("streak_no").alias("period_no"),
         severity_of_label("level").alias("severity"),
@@ -126,9 +126,9 @@ def corroborated(history: DataFrame) -> DataFrame:
     """The indicators that several sources report, with the range of their current scores."""
     reported = identified(history).where(F.col("indicator_value") != "")
     current = last_per_key(
-        reported.select(*RECORD_KEY, *_RECENCY, finite("severity_score").alias("score")),
+        reported.select(*RECORD_KEY, *RECENCY, finite("severity_score").alias("score")),
         RECORD_KEY,
-        _RECENCY,
+        RECENCY,
         sightings=F.count("*"),
     )
     return (

@@ -9,7 +9,9 @@ from iocflow.functions.json_text import field_names
 from iocflow.functions.numbers import or_zero
 from iocflow.functions.text import text_or
 from iocflow.functions.times import feed_time, seconds_between
+from iocflow.operators.ordering import running_max
 from iocflow.schema import INDICATOR_TYPES, SEVERITIES, SOURCES, THREAT_TYPES, UNIFIED
+from iocflow.sources.scratch import materialize
 
 
 def bad_responses(feed: Feed, responses: DataFrame) -> DataFrame:
@@ -50,6 +52,28 @@ def field_census(messages: DataFrame) -> DataFrame:
     ).where(F.col("field_name").isNotNull())
 
 
+def lateness(messages: DataFrame) -> DataFrame:
+    """Per topic, how many messages came late and by how much: what a watermark would have lost.
+
+    A message is late by the time between its own sending and the latest sending among all messages
+    that had arrived. One that was delivered twice counts once.
+    """
+    arrivals = materialize(messages.select("message_id", "topic", "sent_at").distinct())
+    hours = F.col("hours_late")
+    return (
+        running_max(arrivals, ["message_id"], "sent_at", "latest")
+        .withColumn("hours_late", seconds_between(F.col("sent_at"), F.col("latest")) / 3600)
+        .groupBy("topic")
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if(hours > 0).alias("late"),
+            F.count_if(hours > 1).alias("over_an_hour"),
+            F.count_if(hours > 24).alias("over_a_day"),
+            F.max(hours).alias("max_hours_late"),
+        )
+    )
+
+
 def require_unified_columns(records: DataFrame) -> None:
     """Raise ``ValueError`` unless the table has the unified columns, in order and rightly typed."""
     found = [(name, kind) for name, kind in records.dtypes if name in UNIFIED]

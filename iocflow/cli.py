@@ -19,6 +19,7 @@ from iocflow.analytics.logs import ALERT_LINES_READ
 from iocflow.clock import utc_now
 from iocflow.feeds import choose_feeds
 from iocflow.firewall import apply, monitor, update
+from iocflow.jobs.archive import archive_history
 from iocflow.jobs.batch import run_batch
 from iocflow.jobs.dashboard import refresh_dashboard
 from iocflow.jobs.landing import land_files
@@ -85,6 +86,13 @@ def _catch_up(options: argparse.Namespace) -> Outcome:
     return {"runs": catch_up(options.landing, _workspace(options))}
 
 
+def _archive(options: argparse.Namespace) -> Outcome:
+    """Rewrite history by day and without replayed rows, for fast reading."""
+    workspace = _workspace(options)
+    archived = archive_history(workspace.store.history(), workspace.archive)
+    return {"output_dir": workspace.archive.current().path, "records": archived.count()}
+
+
 def _train(options: argparse.Namespace) -> Outcome:
     """Train, evaluate and save the severity classifier."""
     workspace = _workspace(options)
@@ -254,6 +262,7 @@ def _parser() -> argparse.ArgumentParser:
         strict,
     )
     command("catch-up", _catch_up, workspace, landing)
+    command("archive", _archive, workspace)
     command(
         "train",
         _train,

@@ -1,6 +1,6 @@
 """Flat feed records as messages on the raw topics: writing them, and reading them as unified."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -26,35 +26,44 @@ def to_messages(feed: Feed, flat_records: DataFrame, key_column: str | None = No
     )
 
 
-def decode(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """Add to every message its unified record and ``reason``, which is null if it is accepted.
+def decode(
+    messages: DataFrame, feeds: Sequence[Feed] = FEEDS, fields: Collection[str] = RECORD
+) -> DataFrame:
+    """Add to every message ``reason``, which is null if it is accepted, and its unified ``fields``.
 
     The reasons are ``unknown_topic``, ``bad_payload`` and ``bad_count``. Of a rejected message's
-    record only ``source`` has a meaning. All topics are handled in one pass, and each payload is
-    parsed once, with the schema of its own topic.
+    fields only ``source`` has a meaning. All topics are handled in one pass, and each payload is
+    parsed once, with the schema of its own topic. The optimizer can't prune the fields, so ask
+    only for those that are used.
     """
-    by_topic = [F.when(F.col("topic") == feed.topic, _decoded(feed)) for feed in feeds]
+    fields = tuple(fields)
+    by_topic = [F.when(F.col("topic") == feed.topic, _decoded(feed, fields)) for feed in feeds]
     decoded = F.col("_decoded")
     reason = F.when(decoded.isNull(), "unknown_topic").otherwise(decoded["reason"])
     return messages.withColumn("_decoded", once(F.coalesce(*by_topic))).select(
-        *messages.columns, reason.alias("reason"), *(f"_decoded.{name}" for name in RECORD)
+        *messages.columns, reason.alias("reason"), *(f"_decoded.{name}" for name in fields)
     )
 
 
-def normalize(messages: DataFrame, *extra: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+def normalize(
+    messages: DataFrame,
+    *extra: str,
+    feeds: Sequence[Feed] = FEEDS,
+    fields: Collection[str] = RECORD,
+) -> DataFrame:
     """The unified record of every accepted message, after the message's ``extra`` columns."""
     wanted = messages.where(F.col("topic").isin([feed.topic for feed in feeds]))
-    return decode(wanted, feeds).where(F.col("reason").isNull()).select(*extra, *RECORD)
+    return decode(wanted, feeds, fields).where(F.col("reason").isNull()).select(*extra, *fields)
 
 
 def rejected(messages: DataFrame) -> DataFrame:
     """The messages that give no record, unchanged and with the ``reason``."""
-    return decode(messages).where(F.col("reason").isNotNull()).select(*messages.columns, "reason")
+    return decode(messages, fields=()).where(F.col("reason").isNotNull())
 
 
 @cache
-def _decoded(feed: Feed) -> Column:
-    """The ``reason`` and unified record of a payload on the feed's topic, as a struct.
+def _decoded(feed: Feed, fields: tuple[str, ...]) -> Column:
+    """The ``reason`` and unified fields of a payload on the feed's topic, as a struct.
 
     It is one expression on purpose: as a chain of projections, the four feeds together would
     generate a method too long for the JVM to compile.
@@ -70,7 +79,7 @@ def _decoded(feed: Feed) -> Column:
 
         def record_with(score: Column) -> Column:
             record = feed.unified_columns(flat, score)
-            return F.struct(reason.alias("reason"), *(record[name].alias(name) for name in RECORD))
+            return F.struct(reason.alias("reason"), *(record[name].alias(name) for name in fields))
 
         return let(feed.score(flat), record_with)
 
@@ -78,5 +87,5 @@ def _decoded(feed: Feed) -> Column:
         read = [reader(payload[name]).alias(name) for name, reader in readers.items()]
         return let(F.struct(*read), lambda numbers: unify(payload, numbers))
 
-    fields = ddl({**feed.flat_schema, **dict.fromkeys(readers, "string")})
-    return let(parse_object("payload", fields), read_numbers_and_unify)
+    declared = ddl({**feed.flat_schema, **dict.fromkeys(readers, "string")})
+    return let(parse_object("payload", declared), read_numbers_and_unify)

@@ -72,7 +72,7 @@ def stage_counts(messages: DataFrame) -> DataFrame:
     """Per feed, how many of its messages were rejected, dropped as duplicates, and kept."""
     accepted_value = F.when(F.col("reason").isNull(), F.col("indicator_value"))
     values = (
-        raw.decode(messages.where(F.col("topic").isin(*raw.RAW_TOPICS)))
+        raw.decode(messages.where(F.col("topic").isin(*raw.RAW_TOPICS)), fields=RECORD_KEY)
         .groupBy("source", accepted_value.alias("value"))
         .count()
     )

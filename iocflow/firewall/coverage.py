@@ -7,6 +7,7 @@ from iocflow.analytics.logs import log_entries
 from iocflow.firewall.blocklists import flagged
 from iocflow.functions.indicators import address_number, is_address, network_text, target_kind
 from iocflow.functions.text import lines_of, strip
+from iocflow.functions.times import iso_time, seconds_between
 from iocflow.operators.keyed import stack
 from iocflow.operators.ordering import last_rows, number_rows
 from iocflow.sources.scratch import materialize
@@ -125,6 +126,30 @@ def uncovered_alerts(alert_lines: DataFrame, scored: DataFrame) -> DataFrame:
     )
 
 
+def time_to_block(alert_lines: DataFrame, exports: DataFrame) -> DataFrame:
+    """Per alerted address, the hours from its first alert until an exported list first held it.
+
+    The ``outcome`` is ``listed_before`` the alert, ``listed_after`` it, or ``never_listed``.
+    """
+    alerted = log_entries(alert_lines, {"indicator_value": "string", "alert_timestamp": "string"})
+    events = [
+        alerted.where(is_address("indicator_value")).select(
+            strip("indicator_value").alias("ip"), iso_time("alert_timestamp").alias("alerted_at")
+        ),
+        exports.select(F.explode(_listed()).alias("ip"), F.col("written_at").alias("listed_at")),
+    ]
+    hours = seconds_between(F.col("alerted_at"), F.col("listed_at")) / 3600
+    outcome = F.when(hours < 0, "listed_before").when(hours >= 0, "listed_after")
+    return (
+        stack(events)
+        .groupBy("ip")
+        .agg(F.min("alerted_at").alias("alerted_at"), F.min("listed_at").alias("listed_at"))
+        .where(F.col("alerted_at").isNotNull())
+        .withColumn("outcome", outcome.otherwise("never_listed"))
+        .withColumn("hours_to_block", F.when(hours >= 0, hours))
+    )
+
+
 def _listed() -> Column:
     """The entries of an export's address list: its trimmed lines, less comments and empty ones."""
     lines = F.transform(lines_of("block_ips_text"), strip)

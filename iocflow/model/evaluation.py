@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from iocflow.functions.numbers import finite, ratio, sum_if
 from iocflow.functions.severity import is_severe, label_of, severity_of_label
-from iocflow.schema import SEVERITIES
+from iocflow.schema import SEVERE, SEVERITIES
 
 _SCORES = ("precision_score", "recall_score", "f1_score")
 
@@ -25,6 +25,15 @@ def accuracy() -> Column:
     return ratio(sum_if(F.col("label") == F.col("predicted_label"), "rows"), F.sum("rows"))
 
 
+def block_errors() -> list[Column]:
+    """Aggregates over outcomes: severe rows that wouldn't be blocked, and others that would."""
+    is_due, is_blocked = (severity_of_label(n).isin(*SEVERE) for n in ("label", "predicted_label"))
+    return [
+        sum_if(is_due & ~is_blocked, "rows").alias("missed_blocks"),
+        sum_if(is_blocked & ~is_due, "rows").alias("wrong_blocks"),
+    ]
+
+
 def confusion(outcomes: DataFrame) -> DataFrame:
     """Every pair of true and predicted severity with its records and its share of the true one."""
     of_true_class = F.sum("rows").over(Window.partitionBy("label"))

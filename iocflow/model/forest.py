@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -35,8 +36,6 @@ _FOREST = {
 # The rows of a cell are shared out among this many training examples. Rare cells thus keep one
 # example per row, and a common cell is hardly ever missing from a tree's bootstrap sample.
 _EXAMPLES_PER_CELL = 4
-_CELLS_PER_PARTITION = 10_000
-_MIN_PARTITIONS = 4
 
 
 class ModelNotFoundError(FileNotFoundError):
@@ -91,9 +90,11 @@ class SeverityModel:
         class_weight = F.get(F.lit([weights.get(n, 0.0) for n in range(len(SEVERITIES))]), "label")
         copies = F.least("rows", F.lit(_EXAMPLES_PER_CELL))
         classes = {"ml_attr": {"type": "nominal", "vals": list(SEVERITIES)}}
-        # A fixed layout makes the fit repeatable, also when a lost partition is computed again.
+        # Each partition adds a set of histograms to merge, so their number grows with the root of
+        # the cells. A fixed layout makes the fit repeatable, also when a lost one is made again.
+        partitions = math.isqrt(tally.count()) // 16 + 1
         examples = (
-            tally.repartition(max(tally.count() // _CELLS_PER_PARTITION, _MIN_PARTITIONS), "cell")
+            tally.repartition(partitions, "cell")
             .groupBy("cell", "label")
             .agg(F.sum("rows").alias("rows"))
             .sortWithinPartitions("cell", "label")
@@ -129,7 +130,7 @@ class SeverityModel:
         return sorted(zip(self.features, shares, strict=True), key=lambda pair: -pair[1])
 
     def predict(self, records: DataFrame, scratch: Folder | None = None) -> DataFrame:
-        """Add ``predicted_label`` and its ``probability`` to a stored table of unified records.
+        """Add ``predicted_label`` and its ``confidence`` to a stored table of unified records.
 
         The table's distinct cells go through the forest once and are then looked up.
         """
@@ -138,14 +139,14 @@ class SeverityModel:
         return lookup_join(rows, answers, ["cell"], "left").drop("cell")
 
     def predict_cells(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted_label`` and its ``probability`` to rows that have a ``cell``."""
+        """Add ``predicted_label`` and its ``confidence`` to rows that have a ``cell``."""
         # Cells are tiny but costly, so tasks that are sized by bytes would leave cores idle.
-        spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "cell")
+        spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
         votes = self.forest.transform(
             spread.withColumn("features", vector_of_cell("cell", self.features))
         )
         return votes.select(
             *rows.columns,
             F.col("prediction").cast("int").alias("predicted_label"),
-            F.array_max(vector_to_array(F.col("probability"))).alias("probability"),
+            F.round(F.array_max(vector_to_array(F.col("probability"))), 3).alias("confidence"),
         )

@@ -27,7 +27,7 @@ def score(model: SeverityModel, records: DataFrame, scratch: Folder | None = Non
         *(name for name in records.columns if name not in PREDICTION),
         severity.alias("predicted_severity"),
         F.get(scores, "predicted_label").alias("predicted_score"),
-        F.round("probability", 3).alias("confidence"),
+        "confidence",
         severity.isin(*SEVERE).alias("block_recommended"),
     )
 

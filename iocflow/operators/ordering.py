@@ -4,7 +4,7 @@ The order is cut into slices of about equal size. Windows run inside each slice,
 slice needs to know about the others travels in a table with one row per slice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -47,18 +47,20 @@ class Slices:
             F.sort_array(F.collect_list("place")), lambda _, i: i % _SAMPLES_PER_SLICE == 1
         )
         text, cut_count = sample.agg(F.to_json(cuts, JSON_OPTIONS), F.size(cuts)).first()
+        if cut_count == 0:
+            # One cut of nulls, before all rows: a join on a constant slice would be a nested loop.
+            text, cut_count = "[{}]", 1
         cuts_type = ArrayType(places.schema["place"].dataType)
         return cls(order, F.from_json(F.lit(text), cuts_type, JSON_OPTIONS), cut_count)
 
     def assign(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the row's slice as ``name``: the number of cuts at or before it.
 
-        The binary search is one projection per step, which keeps it inside generated code. There
-        is a step even without cuts: a join on a constant slice would become a nested loop.
+        The binary search is one projection per step, which keeps it inside generated code.
         """
         place, passed = F.struct(*self.order), F.col(name)
         rows = rows.withColumn(name, F.lit(0))
-        for bit in reversed(range(self.cut_count.bit_length() or 1)):
+        for bit in reversed(range(self.cut_count.bit_length())):
             further = passed + (1 << bit)
             reached = F.get(self.cuts, further - 1) <= place
             rows = rows.withColumn(name, F.when(reached, further).otherwise(passed))
@@ -73,33 +75,26 @@ def number_rows(
     The rows are read several times, so pass a stored or materialized table.
     """
     amount = F.col(weight) if weight else F.lit(1)
-    sliced = Slices.of(rows, order).assign(rows, "_slice")
-    earlier_slices = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        sliced.groupBy("_slice")
-        .agg(F.sum(amount).alias("_total"))
-        .select("_slice", or_zero(F.sum("_total").over(earlier_slices)).alias("_offset"))
-    )
-    earlier_rows = (
-        Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return (
-        sliced.join(F.broadcast(offsets), "_slice")
-        .withColumn(name, F.col("_offset") + or_zero(F.sum(amount).over(earlier_rows)) + 1)
-        .drop("_slice", "_offset")
-    )
+    number = or_zero("_in_earlier_slices") + or_zero("_earlier_in_slice") + 1
+    return _looking_back(rows, order, F.sum, amount).select(*rows.columns, number.alias(name))
+
 
+def running_max(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the highest ``value`` up to and including this row. Pass a stored table."""
+    highest = F.greatest("_in_earlier_slices", "_earlier_in_slice", value).alias(name)
+    return _looking_back(rows, order, F.max, F.col(value)).select(*rows.columns, highest)
 
-def with_unique_ids(stored: DataFrame, name: str, lowest: int) -> DataFrame:
-    """Give the rows of a stored table distinct ids from ``lowest`` on, without a shuffle.
+
+def with_unique_ids(rows: DataFrame, name: str, lowest: int) -> DataFrame:
+    """Give rows that are about to be written distinct ids from ``lowest`` on, without a shuffle.
 
     The tasks take turns, so the ids span about as many numbers as there are rows. Spark's own ids
     skip billions per task, which would exhaust a bigint after some thousand large tables.
     """
-    tasks = max(len(stored.inputFiles()), stored.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(len(rows.inputFiles()), rows.sparkSession.sparkContext.defaultParallelism)
     place_in_task = F.monotonically_increasing_id() % (1 << 33)
     ids = place_in_task * tasks + F.spark_partition_id() + lowest
-    return stored.coalesce(tasks).withColumn(name, ids)
+    return rows.coalesce(tasks).withColumn(name, ids)
 
 
 def match_next(events: DataFrame, marks: DataFrame, time: str, row_id: str) -> DataFrame:
@@ -151,3 +146,20 @@ def last_rows(rows: DataFrame, count: int, sequence: str) -> DataFrame:
     newest_first = F.desc(sequence)
     threshold = rows.select(sequence).orderBy(newest_first).limit(count).agg(F.min(sequence))
     return rows.where(F.col(sequence) >= threshold.scalar()).orderBy(newest_first).limit(count)
+
+
+def _looking_back(
+    rows: DataFrame, order: Sequence[str], combine: Callable[[Column | str], Column], value: Column
+) -> DataFrame:
+    """Add the aggregate of all earlier rows' values, in two parts that are null if empty:
+    ``_in_earlier_slices`` and ``_earlier_in_slice``."""
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    sliced = Slices.of(rows, order).assign(rows, "_slice")
+    in_earlier_slices = combine("_whole").over(earlier.orderBy("_slice"))
+    carried = (
+        sliced.groupBy("_slice")
+        .agg(combine(value).alias("_whole"))
+        .select("_slice", in_earlier_slices.alias("_in_earlier_slices"))
+    )
+    within = combine(value).over(earlier.partitionBy("_slice").orderBy(*order))
+    return sliced.withColumn("_earlier_in_slice", within).join(F.broadcast(carried), "_slice")

@@ -51,7 +51,8 @@ def hot_keys(rows: DataFrame, key: str, at_most: int | None = None) -> list[Any]
     limit = HOT_KEY_ROWS.of(rows.sparkSession)
     if at_most is not None and at_most <= limit:
         return []
-    hot = frequent_values(rows, key, _MAX_HOT_KEYS).where(F.col("estimate") > limit)
+    too_many = F.greatest(F.lit(limit), F.col("total") / _salts(rows))
+    hot = frequent_values(rows, key, _MAX_HOT_KEYS).where(F.col("estimate") > too_many)
     return [row[key] for row in hot.collect()]
 
 
@@ -60,14 +61,14 @@ def salted_join(
 ) -> DataFrame:
     """Join rows to a ``lookup`` that has one row per key (inner, left, semi or anti).
 
-    Rows whose first key is ``hot`` are spread by a hash of their content, and the lookup rows of
+    Rows whose first key is ``hot`` are salted by the partition that they come from, which also
+    spreads identical copies and stays the same when a lost task runs again. The lookup rows of
     those keys are repeated to meet them. All other keys join as usual.
     """
     if not hot:
         return rows.join(lookup, list(keys), how)
-    salts = SHUFFLE_PARTITIONS.of(rows.sparkSession) * 4
-    spread = F.when(F.col(keys[0]).isin(*hot), salts).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), spread).cast("int"))
+    spread = F.when(F.col(keys[0]).isin(*hot), _salts(rows)).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % spread)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
@@ -87,3 +88,7 @@ def lookup_join(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, hot_keys(rows, keys[0]), how)
+
+
+def _salts(rows: DataFrame) -> int:
+    return 4 * SHUFFLE_PARTITIONS.of(rows.sparkSession)

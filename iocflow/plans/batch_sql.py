@@ -72,6 +72,11 @@ UNION ALL
 SELECT 'latest', * FROM days WHERE save_date = (SELECT max(save_date) FROM days)
 """
 
+HISTORY_ARCHIVE = """
+SELECT run_at::DATE AS run_date, count(DISTINCT t) AS records, count(*) - records AS replayed
+FROM (SELECT * EXCLUDE (row_id) FROM threats) t GROUP BY 1
+"""
+
 JSON_SNAPSHOT_RELOAD = """
 SELECT * EXCLUDE (run_id, run_at, pipeline_timestamp)
          REPLACE (if(isfinite(severity_score), severity_score, NULL) AS severity_score)

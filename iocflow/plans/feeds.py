@@ -119,6 +119,11 @@ def message_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.field_census(read_table(spark, data_dir, "raw_messages"))
 
 
+def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each topic's messages arrive, to see what a consumer with a watermark would lose."""
+    return quality.lateness(read_table(spark, data_dir, "raw_messages"))
+
+
 def _normalized(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     raw_messages = read_table(spark, data_dir, "raw_messages")
     return messages.normalize(raw_messages, "message_id", feeds=[feed])

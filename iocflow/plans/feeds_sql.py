@@ -225,7 +225,8 @@ SELECT * EXCLUDE (fetched_at) FROM ({CHECKED_RESPONSES}) WHERE reason IS NOT NUL
 """
 
 
-def _band(score: str) -> str:
+def band(score: str) -> str:
+    """The severity of a score."""
     return f"""CASE WHEN {score} >= 9 THEN 'critical' WHEN {score} >= 7 THEN 'high'
         WHEN {score} >= 4 THEN 'medium' WHEN {score} > 0 THEN 'low' ELSE 'info' END"""
 
@@ -259,7 +260,7 @@ UNIFIED_COLUMNS = {
         'abuse_' || {_text("ip_address")} AS record_id, 'abuseipdb' AS source,
         'ip' AS indicator_type, {_text("ip_address")} AS indicator_value,
         'suspicious' AS threat_type,
-        {_band(_ABUSE_SCORE)} AS severity, {_ABUSE_SCORE} AS severity_score,
+        {band(_ABUSE_SCORE)} AS severity, {_ABUSE_SCORE} AS severity_score,
         {_text("country_code")} AS country, 'malicious-ip' AS tags,
         'Reported ' || {_text("total_reports", "N/A")} || ' times. ISP: ' || {_text("isp", "N/A")}
             AS description,
@@ -284,7 +285,7 @@ UNIFIED_COLUMNS = {
         {_text("indicator_type", "unknown")} AS indicator_type,
         {_text("indicator")} AS indicator_value,
         if({_count("malicious")} > 5, 'malware', 'suspicious') AS threat_type,
-        {_band(_VERDICT_SCORE)} AS severity, {_VERDICT_SCORE} AS severity_score,
+        {band(_VERDICT_SCORE)} AS severity, {_VERDICT_SCORE} AS severity_score,
         {_text("country")} AS country, {_text("tags")} AS tags,
         'Flagged by ' || {_count("malicious")} || ' engines as malicious, '
             || {_count("suspicious")} || ' suspicious.' AS description,
@@ -294,7 +295,7 @@ UNIFIED_COLUMNS = {
         {_text("cve_id")} AS indicator_value, 'vulnerability' AS threat_type,
         CASE upper({_text("cvss_severity", "NONE")}) WHEN 'CRITICAL' THEN 'critical'
             WHEN 'HIGH' THEN 'high' WHEN 'MEDIUM' THEN 'medium' WHEN 'LOW' THEN 'low'
-            WHEN 'NONE' THEN 'info' ELSE {_band(_score("cvss_score"))} END AS severity,
+            WHEN 'NONE' THEN 'info' ELSE {band(_score("cvss_score"))} END AS severity,
         {_score("cvss_score")} AS severity_score, '' AS country, {_text("cwe")} AS tags,
         left({_text("description")}, 300) AS description,
         {_text("published")} AS first_seen, {_text("last_modified")} AS last_seen""",
@@ -348,3 +349,12 @@ FROM (SELECT topic, sent_at, count(*) OVER (PARTITION BY topic) AS payloads,
       WHERE doc IS NOT NULL)
 GROUP BY topic, field_name
 """
+
+MESSAGE_LATENESS = """
+SELECT topic, count(*) AS messages, count(*) FILTER (hours > 0) AS late,
+       count(*) FILTER (hours > 1) AS over_an_hour, count(*) FILTER (hours > 24) AS over_a_day,
+       max(hours) AS max_hours_late
+FROM (SELECT topic, (max(sent) OVER (ORDER BY message_id) - sent) / 3.6e9 AS hours
+      FROM (SELECT DISTINCT message_id, topic, epoch_us(sent_at) AS sent FROM raw_messages))
+GROUP BY topic
+"""

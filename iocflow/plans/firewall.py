@@ -116,5 +116,13 @@ def unblocked_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def alert_time_to_block(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each alerted address took to appear on an exported block list, if it ever did."""
+    return coverage.time_to_block(
+        read_optional_table(spark, data_dir, "alert_lines"),
+        read_optional_table(spark, data_dir, "rule_exports"),
+    )
+
+
 def _output(spark: SparkSession, out_dir: str | None, name: str) -> Versioned:
     return Versioned(Workspace.at(spark, out_dir).table(name))

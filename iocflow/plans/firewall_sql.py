@@ -192,3 +192,18 @@ WITH alerted AS (
 SELECT alerted.*, if(flagged IS NULL, 'not_scored', 'not_flagged') AS reason
 FROM alerted LEFT JOIN scored USING (target) WHERE flagged IS NOT TRUE
 """
+
+ALERT_TIME_TO_BLOCK = f"""
+WITH alerted AS (
+    SELECT {stripped("indicator_value")} AS ip, min(alerted_at) AS alerted_at
+    FROM ({ALERT_LOG_READ}) WHERE {_shaped(_ADDRESS)} AND alerted_at IS NOT NULL GROUP BY 1
+), listed AS (
+    SELECT ip, min(written_at) AS listed_at
+    FROM (SELECT written_at, {stripped(_LINES)} AS ip FROM rule_exports) GROUP BY ip
+)
+SELECT *, CASE WHEN listed_at IS NULL THEN 'never_listed'
+               WHEN listed_at < alerted_at THEN 'listed_before' ELSE 'listed_after' END AS outcome,
+       if(outcome = 'listed_after', (epoch_us(listed_at) - epoch_us(alerted_at)) / 3.6e9, NULL)
+           AS hours_to_block
+FROM alerted LEFT JOIN listed USING (ip)
+"""

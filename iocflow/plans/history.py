@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from iocflow.analytics import history, quality, statistics
+from iocflow.analytics import history, quality, reputation, statistics
 from iocflow.sources.tables import read_records, read_table, table_path
 
 
@@ -51,6 +51,11 @@ def feed_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.lead_times(read_table(spark, data_dir, "threats"))
 
 
+def indicator_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One score per indicator over all feeds that fades with age, to retire stale blocks."""
+    return reputation.reputations(read_table(spark, data_dir, "threats"))
+
+
 def indicator_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicators that are stored in several spellings: padded, defanged or in another case."""
     return history.spelling_variants(read_table(spark, data_dir, "threats"))

@@ -1,5 +1,7 @@
 """The results of the history queries, stated in DuckDB's SQL over the input tables."""
 
+from iocflow.plans.feeds_sql import band
+
 FINITE_SCORE = "if(isfinite(severity_score), severity_score, NULL)"
 SPACE = r"[\t-\r\x{85}\pZ]"
 
@@ -124,6 +126,22 @@ JOIN (SELECT indicator_value, count(*) AS feeds, min(debut) AS earliest FROM deb
 GROUP BY source
 """
 
+INDICATOR_REPUTATION = f"""
+WITH newest AS (
+    SELECT *, (epoch_us(last_run) - epoch_us(run_at)) / 864e8 AS days,
+           CASE indicator_type WHEN 'ip' THEN 7 WHEN 'ip_address' THEN 7 WHEN 'url' THEN 14
+               WHEN 'domain' THEN 30 ELSE 'infinity'::DOUBLE END AS half_life,
+           least(greatest(severity_score, 0), 10) / 10 * pow(0.5, days / half_life) AS chance
+    FROM (SELECT *, (SELECT max(run_at) FROM threats) AS last_run FROM {_IDENTIFIED})
+    WHERE indicator_value <> '' AND isfinite(severity_score)
+    QUALIFY row_number() OVER (PARTITION BY source, indicator_value
+                               ORDER BY run_at DESC, row_id DESC) = 1
+)
+SELECT indicator_value, count(*) AS feeds, max(run_at) AS last_run_at,
+       round(10 * (1 - product(1 - chance)), 8) AS reputation, {band("reputation")} AS severity
+FROM newest GROUP BY indicator_value
+"""
+
 INDICATOR_VARIANTS = f"""
 WITH spellings AS (
     SELECT indicator_value, count(*) AS sightings,

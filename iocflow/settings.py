@@ -1,5 +1,7 @@
 """The tuning knobs. Each is a Spark setting, so ``--conf`` sets it. None changes a result."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -29,3 +31,24 @@ BATCH_MESSAGES = Setting("spark.iocflow.stream.maxOffsetsPerTrigger", 100_000_00
 
 # Spark's own setting, from which salts and slices take their number.
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
+
+# Streaming state that is never dropped outgrows the heap, so it goes to RocksDB.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the Spark settings that the session has no value for."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

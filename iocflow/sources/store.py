@@ -100,7 +100,6 @@ class ThreatStore:
         The outcome is that of calling ``save`` for each stamp in turn, but every store is written
         in one pass over the rows instead of one pass per save.
         """
-        spark = history_rows.sparkSession
         counts = sorted(history_rows.groupBy("stamp").count().collect())
         names = [f"stamp={stamp}" for stamp, _ in counts]
         if not names:
@@ -113,7 +112,7 @@ class ThreatStore:
                     (table / name).adopt(staged / name)
 
         run_together(
-            spark,
+            history_rows.sparkSession,
             [
                 lambda: write(history_rows.write.format("parquet"), self._parquet),
                 lambda: write(json_snapshot_writer(history_rows), self._json),
@@ -130,7 +129,7 @@ class ThreatStore:
         return reports
 
     def append_history(self, records: DataFrame, saved_at: datetime, label: str = "") -> None:
-        """Add a stored table to history in one step, with the history columns that it lacks.
+        """Add records to history in one step, giving them the history columns that they lack.
 
         By default ``run_at`` is the time of the save, ``run_id`` is that time in microseconds, and
         ``row_id`` rises from save to save.

@@ -2,25 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from iocflow.functions.json_text import JSON_OPTIONS
+from iocflow.settings import STATE_ON_DISK, unless_set
 from iocflow.sources.files import Folder
 
-# State that is never dropped outgrows the heap, so it goes to RocksDB unless the session chooses.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class Consumer:
@@ -59,22 +51,10 @@ class Consumer:
         else:
             milliseconds = every // timedelta(milliseconds=1)
             writer = self.writer.trigger(processingTime=f"{milliseconds} milliseconds")
-        with _state_defaults(self.position.spark):
+        # A query copies the session's settings when it starts.
+        with unless_set(self.position.spark, STATE_ON_DISK):
             return writer.option("checkpointLocation", self.position.path).start()
 
     def drain(self) -> None:
         """Take everything that has arrived, then return."""
         self.start().awaitTermination()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Hold the defaults while a query starts and copies the session's settings."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

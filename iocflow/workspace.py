@@ -37,6 +37,11 @@ class Workspace:
         """Snapshots, the latest table and history."""
         return ThreatStore(self.root / "threats")
 
+    @property
+    def archive(self) -> Versioned:
+        """History by day, without replayed rows."""
+        return Versioned(self.root / "archive")
+
     @property
     def ledger(self) -> Ledger:
         """The summaries of the most recent batch runs."""

@@ -12,17 +12,19 @@ from iocflow.clock import utc_now
 from iocflow.feeds import PULSES, VERDICTS
 from iocflow.firewall import rendering
 from iocflow.jobs import quarantine, scheduled
+from iocflow.jobs.archive import archive_history
 from iocflow.jobs.batch import run_batch
 from iocflow.jobs.current_state import CurrentState
 from iocflow.jobs.dashboard import refresh_dashboard
 from iocflow.jobs.landing import land_files
 from iocflow.plans import batch as queries
 from iocflow.plans.batch_sql import FEED_ETL_RUN
-from iocflow.schema import RECORD, RECORD_KEY
+from iocflow.schema import HISTORY, RECORD, RECORD_KEY
 from iocflow.sources.files import Folder, Versioned, small_table
 from iocflow.sources.store import ThreatStore
 from iocflow.sources.tables import read_table
 from tests.support import (
+    NOON,
     abuse_response,
     assert_same_rows,
     column_of,
@@ -178,6 +180,15 @@ def test_a_merge_can_be_repeated_and_a_failed_one_changes_nothing(spark, workspa
     assert rows_of(state.records(), *RECORD_KEY, "severity", "tags") == merged
 
 
+def test_the_archive_keeps_the_first_copy_of_each_row_under_its_day(tables, workspace):
+    odd = threat(None, severity_score=float("nan"))
+    history = tables.add("threats", [odd, threat("a", run_at=NOON + timedelta(days=1)), odd])
+    archived = archive_history(history, workspace.archive)
+    assert_same_rows(archived.select(*HISTORY).collect(), history.where("row_id < 3").collect())
+    assert rows_of(archived, "row_id", "copies") == [(1, 2), (2, 1)]
+    assert (workspace.archive.current() / "run_date=2025-04-02").exists()
+
+
 def test_the_quarantine_keeps_bodies_and_counts(landing, workspace):
     landing.add("cve_responses", [response("<html>"), response("{}")])
     stored = quarantine.quarantine_responses(landing.path, workspace)

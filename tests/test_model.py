@@ -3,6 +3,7 @@
 import math
 import statistics
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from iocflow.model.scoring import PREDICTED_SCORES, score, score_table
 from iocflow.plans import model as queries
 from iocflow.schema import HISTORY, PREDICTION, SEVERE, SEVERITIES
 from iocflow.sources.tables import read_table, table_path
-from tests.support import assert_same_rows, column_of, rows_of, threat
+from tests.support import NOON, assert_same_rows, column_of, rows_of, threat
 
 
 @pytest.fixture(scope="module")
@@ -147,6 +148,23 @@ def test_without_the_score_the_forest_still_beats_chance(spark, sample_dir, work
     assert reported["recall_score"] == pytest.approx(mean_recall)
 
 
+def test_a_backtest_learns_nothing_from_the_days_that_it_measures(tables):
+    def day(number, count, score, severity):
+        run_at = NOON + timedelta(days=number)
+        return [threat(None, severity, severity_score=score, run_at=run_at)] * count
+
+    earlier = day(0, 30, 9.5, "critical") + day(1, 30, 1.0, "low") + day(1, 30, None, "HIGH")
+    later = day(2, 3, 9.5, "critical") + day(2, 1, 1.0, "high") + day(8, 500, 9.5, "low")
+    found = training.backtest(tables.add("threats", earlier + later))
+    assert [row[1:] for row in rows_of(found)] == [(4, 0.75, 1, 0), (500, 0.0, 0, 500)]
+
+
+def test_a_model_from_a_week_ago_is_still_accurate(spark, tiny_dir):
+    days = queries.severity_model_backtest(spark, tiny_dir).collect()
+    accuracies, records = [day.accuracy for day in days], [day.records for day in days]
+    assert statistics.fmean(accuracies, records) >= 0.8
+
+
 def test_the_score_is_the_most_important_feature(spark, tiny_dir):
     places, names, shares = zip(*rows_of(queries.feature_importances(spark, tiny_dir)), strict=True)
     assert places == tuple(range(1, 11))

@@ -61,6 +61,13 @@ def test_slices_stay_even_when_one_key_and_time_hold_most_rows(spark):
     assert max(column_of(sliced.groupBy("slice").count(), "count")) < 5_000
 
 
+def test_a_running_maximum_is_carried_over_all_slices(stored):
+    draw = random.Random(4)
+    values = [n + draw.choice([0] * 200 + [900]) for n in range(3000)]
+    found = ordering.running_max(stored(enumerate(values), "n int, v int"), ["n"], "v", "top")
+    assert rows_of(found, "n", "top") == list(enumerate(accumulate(values, max)))
+
+
 def test_unique_ids_use_up_few_numbers(spark):
     table = materialize(spark.range(3000, numPartitions=20))
     ids = column_of(ordering.with_unique_ids(table, "no", lowest=101), "no")
@@ -116,6 +123,15 @@ def test_a_lookup_join_is_a_plain_join(spark, join_path, how):
     assert_same_rows(joined.collect(), rows.join(lookup, "key", how).collect())
 
 
+def test_identical_copies_of_a_row_are_joined_by_many_tasks(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure(BROADCAST_BYTES.name, "0")
+    rows = spark.range(400_000, numPartitions=40).selectExpr("if(id % 2 = 0, 1, id) AS key")
+    joined = skew.lookup_join(rows, spark.range(400_000).toDF("key"), ["key"])
+    assert max(column_of(joined.groupBy(F.spark_partition_id()).count(), "count")) < 100_000
+
+
 def test_long_text_counts_against_the_broadcast_limit(spark, configure):
     configure(BROADCAST_BYTES.name, "10000")
     assert skew.fits_broadcast(spark.range(10).selectExpr("repeat('x', 10) AS text"))
