@@ -14,6 +14,9 @@ from iocflow.operators.keyed import last_per_key
 from iocflow.operators.ordering import top
 from iocflow.operators.skew import lookup_join
 
+# The fourth and fifth fields of criteria like cpe:2.3:a:vendor:product:version.
+_VENDOR_PRODUCT = r"\A(?:[^:]*+:){3}([^:]*+:[^:]*+)"
+
 
 def most_abusive(responses: DataFrame, min_confidence: float = 90, count: int = 100) -> DataFrame:
     """The addresses whose newest report is surest, then most often reported, with their place."""
@@ -76,8 +79,13 @@ def newest_verdicts(responses: DataFrame, watchlist: DataFrame) -> DataFrame:
     return newest.select(*asked, "answers", *shown)
 
 
-def recently_changed_cves(responses: DataFrame, days: int = 7) -> DataFrame:
-    """The newest version of each CVE that had changed within ``days`` before it was fetched."""
+def recently_changed_cves(
+    responses: DataFrame, days: int = 7, count: int | None = None
+) -> DataFrame:
+    """The newest version of each CVE that had changed within ``days`` before it was fetched.
+
+    With a ``count``, only that many of the most recently changed ones.
+    """
     shown = ["status", "cvss_score", "cvss_severity"]
     order = ["modified_at", "response_id", "entry_no"]
     fetched_at, window = F.col("fetched_at"), F.make_dt_interval(F.lit(days))
@@ -89,27 +97,30 @@ def recently_changed_cves(responses: DataFrame, days: int = 7) -> DataFrame:
         .select("cve_id", *order, *shown)
     )
     newest = last_per_key(recent, ["cve_id"], order, sightings=F.count("*"))
-    return newest.select("cve_id", "modified_at", *shown, "sightings")
+    changed = newest.select("cve_id", "modified_at", *shown, "sightings")
+    if count is None:
+        return changed
+    return changed.orderBy(F.desc("modified_at"), "cve_id").limit(count)
 
 
 def product_exposure(responses: DataFrame, severe_from: float = 7) -> DataFrame:
     """Per vendor and product, the CVEs whose last entry names it as vulnerable."""
-    cpe_fields = F.transform(vulnerable_products(F.col("entry")), lambda cpe: F.split(cpe, ":"))
-    products = F.transform(
-        F.filter(cpe_fields, lambda fields: F.array_size(fields) >= 5),
-        lambda fields: F.struct(fields[3].alias("vendor"), fields[4].alias("product")),
+    named = F.transform(
+        vulnerable_products(F.col("entry")), lambda cpe: F.regexp_extract(cpe, _VENDOR_PRODUCT, 1)
     )
+    # They are kept as text until the end, since Spark de-duplicates structs in quadratic time.
+    products = F.array_remove(F.array_distinct(named), "").alias("products")
     order = ["response_id", "entry_no"]
     entries = (
-        CVES.extract(responses, F.array_distinct(products).alias("products"))
+        CVES.extract(responses, products)
         .where(is_filled("cve_id"))
         .select("cve_id", *order, "cvss_score", "products")
     )
-    score = F.col("cvss_score")
+    score, names = F.col("cvss_score"), F.split("vendor_product", ":")
     return (
         last_per_key(entries, ["cve_id"], order)
-        .select(F.inline("products"), score)
-        .groupBy("vendor", "product")
+        .select(F.explode("products").alias("vendor_product"), score)
+        .groupBy(names[0].alias("vendor"), names[1].alias("product"))
         .agg(
             F.count("*").alias("cves"),
             F.count_if(score >= severe_from).alias("severe_cves"),

@@ -12,7 +12,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from iocflow.functions.json_text import with_object
+from iocflow.functions.binding import once
+from iocflow.functions.json_text import parse_object
 from iocflow.functions.numbers import finite, or_zero
 from iocflow.schema import RECORD, Schema
 
@@ -72,15 +73,9 @@ class Feed(ABC):
 
         ``fields`` reads less than the whole declared body; empty text only validates it.
         """
-        status = F.col("http_status")
-        failure = F.when(status.isNull(), "no_answer")
-        for code, reason in self.status_reasons.items():
-            failure = failure.when(status == code, reason)
-        failure = failure.when(status != 200, "http_error")
-        failure = failure.when(F.col("document").isNull(), "bad_body")
-        body = F.when(status == 200, F.col("body"))
-        declared = self.body_fields if fields is None else fields
-        return with_object(responses, "document", body, declared).withColumn("failure", failure)
+        body = parse_object("body", self.body_fields if fields is None else fields)
+        document = once(F.when(F.col("http_status") == 200, body))
+        return responses.withColumn("document", document).withColumn("failure", self._failure)
 
     def flatten(self, responses: DataFrame) -> DataFrame:
         """All rows of ``entries`` with the flat fields added."""
@@ -95,6 +90,14 @@ class Feed(ABC):
         """Flat records as unified records, after the ``extra`` columns."""
         return flat_records.select(*extra, *self._unified_record)
 
+    @cached_property
+    def _failure(self) -> Column:
+        status = F.col("http_status")
+        reason = F.when(status.isNull(), "no_answer")
+        for code, name in self.status_reasons.items():
+            reason = reason.when(status == code, name)
+        return reason.when(status != 200, "http_error").when(F.col("document").isNull(), "bad_body")
+
     @cached_property
     def _flat_record(self) -> Columns:
         return self.flat_columns(F.col("entry"))

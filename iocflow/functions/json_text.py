@@ -13,6 +13,8 @@ object* is used: text that is one object and nothing else, a bare ``NaN`` allowe
 Sound text is thus validated and decoded in a single pass.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +30,8 @@ _VALUES, _MARKER, _FAULT = "_json_values", "_end_of_json_text", "_json_fault"
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _FAULT}
 
 
-def parse_object(text: Column | str, fields: str = "") -> Column:
-    """The text's ``fields`` (DDL) as a struct; null unless the text is a complete object.
+def parse_object(text: str, fields: str = "") -> Column:
+    """The ``fields`` (DDL) in the column ``text`` as a struct; null unless it is a complete object.
 
     Without fields the text is only validated, which is faster.
     """
@@ -37,12 +39,12 @@ def parse_object(text: Column | str, fields: str = "") -> Column:
     return _parse_complete(text, f"struct<{declared}>")
 
 
-def field_names(text: Column | str) -> Column:
-    """The text's distinct top-level keys; null unless it is a complete object."""
+def field_names(text: str) -> Column:
+    """The distinct top-level keys in the column ``text``; null unless it is a complete object."""
     return F.array_distinct(F.map_keys(_parse_complete(text, "map<string, string>")))
 
 
-def with_object(rows: DataFrame, name: str, text: Column | str, fields: str = "") -> DataFrame:
+def with_object(rows: DataFrame, name: str, text: str, fields: str = "") -> DataFrame:
     """Add ``parse_object`` as the column ``name``, parsed once whatever is done with it later."""
     return rows.withColumn(name, once(parse_object(text, fields)))
 
@@ -52,7 +54,8 @@ def json_object(*columns: Column | str) -> Column:
     return F.to_json(F.struct(*columns), JSON_OPTIONS)
 
 
-def _parse_complete(text: Column | str, sql_type: str) -> Column:
+@cache
+def _parse_complete(text: str, sql_type: str) -> Column:
     framed = F.concat(F.lit(f'{{"{_VALUES}":['), text, F.lit(f',{{"{_MARKER}":""}}]}}'))
     decoded = F.from_json(framed, f"{_VALUES} array<{sql_type}>, {_FAULT} string", _STRICT)
     skimmed = F.from_json(framed, f"{_MARKER} string, {_FAULT} string", _STRICT)

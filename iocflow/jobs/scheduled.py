@@ -79,7 +79,10 @@ def catch_up(landing_dir: str, workspace: Workspace) -> int:
 
 def _pending(landing_dir: str, finished: DataFrame, feed: Feed) -> DataFrame:
     responses = read_optional_table(finished.sparkSession, landing_dir, feed.responses_table)
-    pending = lookup_join(responses, finished.select("run_id"), ["run_id"], "anti")
+    # This bound costs a scan of the ids, and lets the reader skip the bodies of all older runs.
+    unfinished = responses.select("run_id").distinct().join(finished, "run_id", "anti")
+    recent = responses.where(F.col("run_id") >= unfinished.agg(F.min("run_id")).scalar())
+    pending = lookup_join(recent, finished.select("run_id"), ["run_id"], "anti")
     return materialize(harvest(feed, pending, within=["run_id"]))
 
 

@@ -85,4 +85,4 @@ RUN_SUMMARY = {
 
 def ddl(schema: Schema) -> str:
     """The schema as Spark DDL text."""
-    return ", ".join(f"{name} {sql_type}" for name, sql_type in schema.items())
+    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in schema.items())

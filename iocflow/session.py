@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
@@ -12,6 +12,8 @@ Result = TypeVar("Result")
 # No result depends on these, so the library also runs in a session that someone else has built.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Query plans show indicator values, so they are served only if the operator asks for it.
+    "spark.ui.enabled": "false",
     # Noting the Python call site of every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One job generates several hundred classes, and a stream needs the same ones in every batch.
@@ -20,8 +22,13 @@ SESSION_SETTINGS = {
 
 
 def build_session(app_name: str = "iocflow") -> SparkSession:
-    """The running session, or a new one. Master and sizing are left to ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
+    """The running session, or a new one. Whatever ``spark-submit`` was told takes precedence."""
+    # SparkConf sees the submitted settings only once it is connected to the JVM.
+    SparkContext._ensure_initialized()
+    conf = SparkConf()
+    for name, value in SESSION_SETTINGS.items():
+        conf.setIfMissing(name, value)
+    return SparkSession.builder.config(conf=conf).appName(app_name).getOrCreate()
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -28,8 +28,8 @@ from iocflow.schema import Schema, ddl
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     """A table with the schema and no rows."""
-    columns = [F.lit(None).cast(sql_type).alias(name) for name, sql_type in schema.items()]
-    return spark.range(0).select(*columns).limit(0)
+    columns = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items())
+    return spark.sql(f"SELECT {columns} LIMIT 0")
 
 
 def small_table(spark: SparkSession, schema: Schema, rows: list[dict[str, Any]]) -> DataFrame:
@@ -55,7 +55,7 @@ class Folder:
 
     def resolve(self, relative: str) -> Folder:
         """The folder at a relative path, which may lead upwards."""
-        resolved = self._hadoop.Path(self._system.makeQualified(self._location), relative)
+        resolved = self._hadoop("Path")(self._system.makeQualified(self._location), relative)
         return Folder(self.spark, resolved.toString())
 
     def exists(self) -> bool:
@@ -112,7 +112,7 @@ class Folder:
             stream.write(json.dumps(content, indent=2).encode() + b"\n")
         finally:
             stream.close()
-        rename = self._hadoop.Options.Rename
+        rename = self._hadoop("Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
         self._context.rename(draft._location, (self / name)._location, options)
@@ -142,13 +142,12 @@ class Folder:
             write(staged.path)
             self.adopt(staged)
 
-    @cached_property
-    def _hadoop(self) -> Any:
-        return self.spark._jvm.org.apache.hadoop.fs
+    def _hadoop(self, class_name: str) -> Any:
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{class_name}")
 
     @cached_property
     def _location(self) -> Any:
-        return self._hadoop.Path(self.path)
+        return self._hadoop("Path")(self.path)
 
     @cached_property
     def _system(self) -> Any:
@@ -156,7 +155,7 @@ class Folder:
 
     @cached_property
     def _context(self) -> Any:
-        return self._hadoop.FileContext.getFileContext(
+        return self._hadoop("FileContext").getFileContext(
             self._system.getUri(), self._system.getConf()
         )
 

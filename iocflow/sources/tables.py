@@ -83,24 +83,24 @@ def is_read_failure(error: Exception) -> bool:
     return any(condition in str(error) for condition in _READ_FAILURES)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, in_steps: bool = True) -> DataFrame:
     """An input table as a stream of its files, those there now and those that land later."""
     # A file stream takes a folder or a pattern, so a table in a single file is named by pattern.
-    rows = stream_files(Folder(spark, data_dir), f"{{{name}.parquet}}", TABLES[name])
+    rows = stream_files(Folder(spark, data_dir), f"{{{name}.parquet}}", TABLES[name], in_steps)
     return _spread_for_parsing(rows, data_dir, name)
 
 
-def stream_files(folder: Folder, pattern: str, schema: Schema) -> DataFrame:
-    """The Parquet files that match a glob pattern in the folder, as a stream, oldest first."""
-    spark = folder.spark
+def stream_files(folder: Folder, pattern: str, schema: Schema, in_steps: bool = True) -> DataFrame:
+    """The Parquet files that match a glob pattern in the folder, as a stream, oldest first.
+
+    A backlog is taken ``in_steps`` of a limited size, or else in a single batch.
+    """
     literal_path = re.sub(r"([{}\[\]*?\\])", r"\\\1", str(folder.path))
-    return (
-        spark.readStream.schema(ddl(schema))
-        .option("maxBytesPerTrigger", BATCH_BYTES.of(spark))
-        # By default Spark skips a new file that is a week older than the newest one it has seen.
-        .option("maxFileAge", "36500d")
-        .parquet(posixpath.join(literal_path, pattern))
-    )
+    # By default Spark skips a new file that is a week older than the newest one it has seen.
+    reader = folder.spark.readStream.schema(ddl(schema)).option("maxFileAge", "36500d")
+    if in_steps:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES.of(folder.spark))
+    return reader.parquet(posixpath.join(literal_path, pattern))
 
 
 def _spread_for_parsing(rows: DataFrame, data_dir: str, name: str) -> DataFrame:

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from iocflow.feeds import choose_feeds
+from iocflow.feeds.base import Feed
 from iocflow.feeds.messages import RAW_TOPICS
 from iocflow.operators.keyed import stack
 from iocflow.schema import ALERT
 from iocflow.sources.tables import stream_table
 from iocflow.sources.topics import NORMALIZED_TOPIC, Topics
 from iocflow.streaming import stages
+from iocflow.streaming.consumer import Consumer
 from iocflow.streaming.extras import extra_consumers
 from iocflow.streaming.flusher import FLUSH_SIZE, Flusher
 from iocflow.workspace import Workspace
@@ -46,20 +48,18 @@ class FeedStreams:
         flush_size: int = FLUSH_SIZE,
         extras: Iterable[str] = (),
     ):
-        spark, topics = workspace.spark, topics or workspace.topics
-        feeds = choose_feeds(sources)
-        records = stages.unified_in(topics.subscribe([NORMALIZED_TOPIC]))
         self.errors: dict[str, str] = {}
+        self._landing_dir = landing_dir
+        self._workspace = workspace
+        self._topics = topics = topics or workspace.topics
+        self._feeds = {feed.name: feed for feed in choose_feeds(sources)}
+        self._cadences = {name: feed.cadence for name, feed in self._feeds.items()}
         self._flusher = Flusher(workspace.store, workspace.position("flusher"), flush_size)
-        self._publishers = {
-            feed.name: stages.publisher(
-                feed, stream_table(spark, landing_dir, feed.responses_table), workspace, topics
-            )
-            for feed in feeds
-        }
-        # Each step reads what the one before it wrote.
-        self._steps = [
-            self._publishers,
+        self._running: dict[str, StreamingQuery] = {}
+
+        records = stages.unified_in(topics.subscribe([NORMALIZED_TOPIC]))
+        # The steps behind the publishers. Each reads what the one before it wrote.
+        self._shared_steps = [
             {"normalizer": stages.normalizer(topics.subscribe(RAW_TOPICS), workspace, topics)},
             {
                 "flusher": self._flusher.fed_by(records),
@@ -67,13 +67,11 @@ class FeedStreams:
                 **extra_consumers(extras, landing_dir, workspace, topics),
             },
         ]
-        self._cadences = {feed.name: feed.cadence for feed in feeds}
-        self._running: dict[str, StreamingQuery] = {}
 
     def run_once(self) -> None:
         """Take all that has landed through every stage, flush the remainder, and return."""
         try:
-            for step in self._steps:
+            for step in [self._publishers(in_steps=True), *self._shared_steps]:
                 self._running = {name: consumer.start() for name, consumer in step.items()}
                 for name, query in self._running.items():
                     try:
@@ -89,7 +87,8 @@ class FeedStreams:
     ) -> None:
         """Start all queries from their saved positions. ``cadences`` overrides those of feeds."""
         self._cadences.update(cadences or {})
-        for step in self._steps:
+        # A feed takes its whole backlog on each turn, since the next one may be hours away.
+        for step in [self._publishers(in_steps=False), *self._shared_steps]:
             for name, consumer in step.items():
                 self._running[name] = consumer.start(self._cadences.get(name, poll))
 
@@ -113,7 +112,8 @@ class FeedStreams:
                     retry_at[name] = time.monotonic() + self._cadences[name].total_seconds()
             for name in [name for name, due in retry_at.items() if due <= time.monotonic()]:
                 del retry_at[name]
-                self._running[name] = self._publishers[name].start(self._cadences[name])
+                publisher = self._publishers(in_steps=False)[name]
+                self._running[name] = publisher.start(self._cadences[name])
 
     def stop(self, flush: bool = False) -> None:
         """Stop the queries between batches, sources first.
@@ -129,8 +129,16 @@ class FeedStreams:
         if flush:
             self._flusher.flush_remainder()
 
+    def _publishers(self, in_steps: bool) -> dict[str, Consumer]:
+        def publisher_of(feed: Feed) -> Consumer:
+            spark, table = self._workspace.spark, feed.responses_table
+            responses = stream_table(spark, self._landing_dir, table, in_steps)
+            return stages.publisher(feed, responses, self._workspace, self._topics)
+
+        return {name: publisher_of(feed) for name, feed in self._feeds.items()}
+
     def _failed(self, name: str, error: StreamingQueryException) -> None:
-        if name not in self._publishers:
+        if name not in self._feeds:
             raise error
         self.errors[name] = str(error).partition("\n")[0]
         logger.error("feed %s failed: %s", name, self.errors[name])

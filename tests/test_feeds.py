@@ -1,4 +1,4 @@
-"""Flattening and unifying the feeds, on hand-written responses and messages."""
+"""Flattening and unifying the feeds, on responses and messages made up for the tests."""
 
 import json
 import random
@@ -250,5 +250,13 @@ def test_the_change_window_includes_both_ends(tables):
     week, instant = timedelta(days=7), timedelta(milliseconds=1)
     times = {"a": NOON - week - instant, "b": NOON - week, "c": NOON, "d": NOON + instant}
     cves = [{"id": k, "lastModified": t.isoformat("T", "milliseconds")} for k, t in times.items()]
-    found = feed_reports.recently_changed_cves(tables.add("cve_responses", [cve_response(*cves)]))
-    assert column_of(found, "cve_id") == ["b", "c"]
+    responses = tables.add("cve_responses", [cve_response(*cves)])
+    assert column_of(feed_reports.recently_changed_cves(responses), "cve_id") == ["b", "c"]
+    assert column_of(feed_reports.recently_changed_cves(responses, count=1), "cve_id") == ["c"]
+
+
+def test_a_cve_counts_once_for_each_of_very_many_products(tables):
+    matches = [{"vulnerable": True, "criteria": f"cpe:2.3:a:v:{n // 2}:{n}"} for n in range(80_000)]
+    cve = {"id": "CVE-1", "configurations": [{"nodes": [{"cpeMatch": matches}]}]}
+    found = feed_reports.product_exposure(tables.add("cve_responses", [cve_response(cve)]))
+    assert rows_of(found.groupBy("vendor", "cves").count()) == [("v", 1, 40_000)]

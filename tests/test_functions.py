@@ -106,13 +106,13 @@ def test_complete_objects_are_those_that_a_strict_parser_accepts(evaluate, field
         place = draw.randrange(len(sound))
         stray = draw.choice('{}[]",:\\\n0x ')
         texts.add(sound[:place] + stray + sound[place + draw.randint(0, 2) :])
-    found = evaluate(lambda value: parse_object(value, fields).isNotNull(), texts)
+    found = evaluate(lambda _: parse_object("value", fields).isNotNull(), texts)
     assert [each for each in texts if found[each] != _is_one_object(each)] == []
 
 
 def test_field_names_are_distinct_and_top_level(evaluate):
     names = {'{"a": null, "A": NaN, "a": {"b": 1}}': ["a", "A"], "{}": [], "{} {}": None, "7": None}
-    assert evaluate(field_names, names) == names
+    assert evaluate(lambda _: field_names("value"), names) == names
 
 
 def test_filters_do_not_repeat_the_parse(spark):

@@ -1,4 +1,7 @@
-"""The batch jobs: what they write, which failures they survive, and how they resume."""
+"""The batch jobs: what they write, which failures they survive, and how they resume.
+
+The broken bodies and files are made up for the tests.
+"""
 
 import json
 import os

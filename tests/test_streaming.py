@@ -1,4 +1,4 @@
-"""The streams across batches, stops and replays."""
+"""The streams across batches, stops and replays. Damaged input is made up for the tests."""
 
 import json
 import threading
