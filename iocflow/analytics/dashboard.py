@@ -79,6 +79,7 @@ def charts(
 ) -> DataFrame:
     """The bars of the four charts, most frequent first; of the countries only the top ones."""
     combinations = records.where(filters.condition()).groupBy(*PANELS).count()
+    # The window sees one row per label, not the records.
     most_frequent_first = Window.partitionBy("panel").orderBy(F.desc("records"), "label")
     return (
         combinations.withColumn("country", F.nullif("country", F.lit("")))
@@ -113,6 +114,7 @@ def search(
         nan_to_null("severity_score").desc(), *columns
     )
     worst = matches.withColumn("place", F.row_number().over(worst_first))
+    # One row per search, which is what makes it safe to broadcast.
     total_per_search = matches.groupBy("search_no").agg(F.count("*").alias("total_matches"))
     return (
         worst.where(F.col("place") <= count)

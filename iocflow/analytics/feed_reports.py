@@ -109,7 +109,7 @@ def product_exposure(responses: DataFrame, severe_from: float = 7) -> DataFrame:
         vulnerable_products(F.col("entry")), lambda cpe: F.regexp_extract(cpe, _VENDOR_PRODUCT, 1)
     )
     # They are kept as text until the end, since Spark de-duplicates structs in quadratic time.
-    products = F.array_remove(F.array_distinct(named), "").alias("products")
+    products = F.array_distinct(F.filter(named, is_filled)).alias("products")
     order = ["response_id", "entry_no"]
     entries = (
         CVES.extract(responses, products)

@@ -41,6 +41,7 @@ def field_census(messages: DataFrame) -> DataFrame:
             F.max("sent_at").alias("last_sent_at"),
         )
     )
+    # The window sees one row per field name, not the messages.
     payloads = F.max("present").over(Window.partitionBy("topic"))
     return counts.select(
         "topic",

@@ -25,7 +25,7 @@ from iocflow.jobs.dashboard import refresh_dashboard
 from iocflow.jobs.landing import land_files
 from iocflow.jobs.scheduled import catch_up
 from iocflow.model import training
-from iocflow.model.scoring import score_table
+from iocflow.model.scoring import replace_scored, score_table
 from iocflow.plans import named_queries
 from iocflow.schema import SEVERITIES, SOURCES
 from iocflow.session import build_session
@@ -103,7 +103,10 @@ def _train(options: argparse.Namespace) -> Outcome:
 def _score(options: argparse.Namespace) -> Outcome:
     """Score a table of unified records with the latest model."""
     workspace = _workspace(options)
-    return score_table(options.data or workspace.store.latest_path, workspace.models, options.out)
+    data = options.data or workspace.store.latest_path
+    if options.keep:
+        return replace_scored(data, workspace)
+    return score_table(data, workspace.models, options.out)
 
 
 def _firewall(options: argparse.Namespace) -> Outcome:
@@ -236,7 +239,7 @@ def _parser() -> argparse.ArgumentParser:
     workspace = option("--workspace", required=True, help="the folder that the jobs write to")
     landing = option("--landing", required=True, help="the folder of the response tables")
     sources = option("--sources", nargs="+", choices=SOURCES, help="default: all")
-    data = option("--data", help="a Parquet table to read instead of the workspace's latest one")
+    data = option("--data", help="a Parquet table or .json export to read instead of the latest")
     brokers = option("--brokers", help="Kafka servers; default: topics are workspace folders")
     out = option("--out", help="write the resulting table to this new Parquet folder")
     show = option("--show", type=int, default=20, help="rows to print when nothing is written")
@@ -271,7 +274,11 @@ def _parser() -> argparse.ArgumentParser:
         option("--min-records", type=int, default=training.MIN_RECORDS),
         switch("--skip-cv", "don't cross-validate"),
     )
-    command("score", _score, workspace, data, out)
+    destination = argparse.ArgumentParser(add_help=False)
+    either = destination.add_mutually_exclusive_group()
+    either.add_argument("--out", help="write the scored records to this new Parquet folder")
+    either.add_argument("--keep", action="store_true", help="keep them for the firewall update")
+    command("score", _score, workspace, data, destination)
     dry_run = switch("--dry-run", "report, but don't write")
     command("firewall", _firewall, workspace, data, dry_run, strict)
     command(

@@ -27,7 +27,7 @@ def iso_time(text: Column | str, fraction: str = ANY_FRACTION, suffix: str = "")
 
 def feed_time(text: Column) -> Column:
     """A feed's own time in UTC, from epoch seconds or from ISO text with an optional offset."""
-    hours, minutes = F.substring(text, -5, 2).cast("int"), F.substring(text, -2, 2).cast("int")
+    hours, minutes = (F.substring(text, start, 2).try_cast("int") for start in (-5, -2))
     sign = F.substring(text, -6, 1)
     offset = (
         F.when(sign == "+", hours * 60 + minutes)
@@ -38,7 +38,7 @@ def feed_time(text: Column) -> Column:
     return F.when(
         text.rlike(r"\A[0-9]{1,10}\z"),
         F.expr(_EPOCH) + F.expr("INTERVAL 1 SECOND") * text.cast("bigint"),
-    ).when(written.isNotNull(), written - F.expr("INTERVAL 1 MINUTE") * offset)
+    ).otherwise(written - F.expr("INTERVAL 1 MINUTE") * offset)
 
 
 def seconds_between(start: Column, end: Column) -> Column:

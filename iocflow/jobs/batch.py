@@ -20,7 +20,7 @@ from iocflow.firewall.update import update_firewall
 from iocflow.functions.numbers import or_zero
 from iocflow.functions.severity import mean_score, severe_counts
 from iocflow.model.forest import ModelNotFoundError
-from iocflow.model.scoring import score_table
+from iocflow.model.scoring import replace_scored
 from iocflow.operators.keyed import stack
 from iocflow.schema import SCORED
 from iocflow.session import run_together
@@ -149,9 +149,7 @@ def _save(
 
 def _score(workspace: Workspace, summary: dict[str, Any]) -> None:
     with _tolerated("model", summary):
-        with workspace.scored.replacing() as version:
-            figures = score_table(workspace.store.latest_path, workspace.models, version.path)
-        summary["ml"] = figures
+        summary["ml"] = replace_scored(workspace.store.latest_path, workspace)
 
 
 def _block(workspace: Workspace, strict: bool, summary: dict[str, Any]) -> None:

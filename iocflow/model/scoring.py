@@ -12,6 +12,7 @@ from iocflow.model.forest import SeverityModel
 from iocflow.schema import PREDICTION, SEVERE, SEVERITIES
 from iocflow.sources.files import Folder, empty_table
 from iocflow.sources.tables import read_records
+from iocflow.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
@@ -50,3 +51,9 @@ def score_table(data_path: str, models: Folder, out_path: str | None = None) ->
     summary = evaluation.summary(scored).first().asDict()
     logger.info("scored %s: %s", data_path, summary)
     return summary
+
+
+def replace_scored(data_path: str, workspace: Workspace) -> dict[str, Any]:
+    """Like ``score_table``, making the result the table that the firewall update reads."""
+    with workspace.scored.replacing() as version:
+        return score_table(data_path, workspace.models, version.path)

@@ -109,7 +109,7 @@ def _contract(edges: DataFrame, depth: int = 0) -> DataFrame:
 
 
 def _roots_of_remainder(edges: DataFrame) -> DataFrame:
-    """Like ``_contract``, for edges that fit in a task's memory."""
+    """Like ``_contract``, for edges that were measured to fit in a task's memory."""
 
     def hook_and_compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches))

@@ -17,7 +17,8 @@ def streaks(rows: DataFrame, keys: Sequence[str], time: str, row_id: str, value:
     (the value before, null for the first). Keys and value must not be null.
 
     Streaks are found within slices of the whole order, so a busy key is spread over many tasks.
-    Only the keys that a cut runs through need mending, and there is at most one per cut.
+    Only the keys that a cut runs through need mending, and there is at most one per cut. That
+    bounds both tables that are broadcast.
     """
     rows = rows.select(*keys, time, row_id, value)
     slices = Slices.of(rows, [*keys, time, row_id])

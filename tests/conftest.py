@@ -14,9 +14,6 @@ from iocflow.workspace import Workspace
 from tests.odd_tables import write_odd_tables
 from tests.support import Tables
 
-# The tests' tiny jobs are over before the JVM's optimizing compiler could pay off.
-_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -25,7 +22,6 @@ def spark(tmp_path_factory):
         .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", _QUICK_START)
         # A zone with daylight saving time shows any result that depends on the session's zone.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

@@ -108,7 +108,8 @@ def assert_same_rows(found, expected):
         return value
 
     found, expected = (Counter(tuple(map(plain, r)) for r in rows) for rows in (found, expected))
-    assert (list(found - expected)[:3], list(expected - found)[:3]) == ([], [])
+    surplus, missing = list(found - expected), list(expected - found)
+    assert not surplus and not missing, f"surplus rows {surplus[:3]}, missing rows {missing[:3]}"
 
 
 def database(data_dir):

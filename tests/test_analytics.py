@@ -1,15 +1,16 @@
 """Reports on history and logs: estimates against exact counts, and rules on hand-written rows."""
 
 import json
+import re
 from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from iocflow.analytics import dashboard, history, logs, quality, statistics
+from iocflow.analytics import dashboard, history, logs, quality, reputation, statistics
 from iocflow.plans import dashboard as dashboard_queries
 from iocflow.plans import history as queries
-from tests.support import NOON, column_of, database, rows_of, threat
+from tests.support import NOON, column_of, database, plan_of, rows_of, threat
 
 DAY = timedelta(days=1)
 
@@ -148,6 +149,23 @@ def test_a_search_counts_all_matches_but_shows_the_worst(tables):
         (1, "xCve-3", 3),
         (2, "CVE-1", 3),
     ]
+    assert re.search("WindowGroupLimit .*, 2, Partial", plan_of(found))
+
+
+def test_reports_fade_by_type_and_feeds_add_up_as_witnesses(tables):
+    def report(value, kind, days_ago, score, source="otx"):
+        columns = {"indicator_type": kind, "severity_score": score, "source": source}
+        return threat(value, run_at=NOON - days_ago * DAY, **columns)
+
+    rows = [
+        *(report("address", "ip", 20, 10.0), report("address", "ip", 14, 8.0)),
+        *(report("file", "file_hash", 300, 5.0), report("file", "file_hash", 0, 5.0, "nvd")),
+    ]
+    found = reputation.reputations(tables.add("threats", rows))
+    assert rows_of(found, "indicator_value", "reputation", "severity") == [
+        ("address", 2.0, "low"),
+        ("file", 7.5, "high"),
+    ]
 
 
 def test_the_log_order_chooses_the_latest_alerts_and_their_times_place_them(tables):

@@ -257,6 +257,7 @@ def test_the_change_window_includes_both_ends(tables):
 
 def test_a_cve_counts_once_for_each_of_very_many_products(tables):
     matches = [{"vulnerable": True, "criteria": f"cpe:2.3:a:v:{n // 2}:{n}"} for n in range(80_000)]
+    matches += [{"vulnerable": True}, {"vulnerable": True, "criteria": "cpe:2.3:a:v"}]
     cve = {"id": "CVE-1", "configurations": [{"nodes": [{"cpeMatch": matches}]}]}
     found = feed_reports.product_exposure(tables.add("cve_responses", [cve_response(cve)]))
     assert rows_of(found.groupBy("vendor", "cves").count()) == [("v", 1, 40_000)]
