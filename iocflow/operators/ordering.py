@@ -4,12 +4,14 @@ The order is cut into slices of about equal size. Windows run inside each slice,
 slice needs to know about the others travels in a table with one row per slice.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from iocflow.functions.json_text import JSON_OPTIONS
 from iocflow.functions.numbers import or_zero
@@ -18,7 +20,7 @@ from iocflow.settings import SHUFFLE_PARTITIONS
 from iocflow.sources.scratch import materialize
 
 # The bound on every table that has a row per slice, and so on what this module broadcasts.
-MAX_SLICES = 32_768
+MAX_SLICES = 32_000
 
 _SLICES_PER_PARTITION = 8
 _SAMPLES_PER_SLICE = 16
@@ -32,40 +34,44 @@ class Slices:
     a lost task runs again. The sample behind them decides the balance, never a result.
     """
 
-    order: Sequence[str]
-    cuts: Column
-    cut_count: int
+    place_type: StructType
+    cuts: list[dict[str, Any]]
 
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[str]) -> "Slices":
         """Choose cuts for the rows in ascending ``order``, whose columns should identify a row."""
         partitions = SHUFFLE_PARTITIONS.of(rows.sparkSession)
         wanted = min(partitions * _SLICES_PER_PARTITION, MAX_SLICES // 2) * _SAMPLES_PER_SLICE
-        places = rows.select(F.struct(*order).alias("place"))
+        places = rows.select(*order)
         sample = places.sample(min(1.0, wanted / max(rows.count(), 1)), seed=0).limit(2 * wanted)
-        cuts = F.filter(
-            F.sort_array(F.collect_list("place")), lambda _, i: i % _SAMPLES_PER_SLICE == 1
-        )
-        text, cut_count = sample.agg(F.to_json(cuts, JSON_OPTIONS), F.size(cuts)).first()
-        if cut_count == 0:
-            # One cut of nulls, before all rows: a join on a constant slice would be a nested loop.
-            text, cut_count = "[{}]", 1
-        cuts_type = ArrayType(places.schema["place"].dataType)
-        return cls(order, F.from_json(F.lit(text), cuts_type, JSON_OPTIONS), cut_count)
+        in_order = F.sort_array(F.collect_list(F.struct(*order)))
+        cuts = F.filter(in_order, lambda _, index: index % _SAMPLES_PER_SLICE == 1)
+        (text,) = sample.agg(F.to_json(cuts, JSON_OPTIONS)).first()
+        # A join on a constant slice would be a nested loop, so there is at least one cut, of nulls.
+        return cls(places.schema, json.loads(text) or [{}])
 
     def assign(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the row's slice as ``name``: the number of cuts at or before it.
 
-        The binary search is one projection per step, which keeps it inside generated code.
+        The binary search is one projection per step, which keeps it inside generated code. A step
+        holds only the cuts that it can meet and names the step before only twice; with thousands
+        of cuts, anything more takes the optimizer minutes.
         """
-        place, passed = F.struct(*self.order), F.col(name)
+        place, branch = F.struct(*self.place_type.names), F.col(name)
         rows = rows.withColumn(name, F.lit(0))
-        for bit in reversed(range(self.cut_count.bit_length())):
-            further = passed + (1 << bit)
-            reached = F.get(self.cuts, further - 1) <= place
-            rows = rows.withColumn(name, F.when(reached, further).otherwise(passed))
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            middles = self._constant(self.cuts[(1 << bit) - 1 :: 2 << bit])
+            is_past_middle = (F.get(middles, branch) <= place).eqNullSafe(True)
+            rows = rows.withColumn(name, 2 * branch + is_past_middle.cast("int"))
         return rows
 
+    def table(self, spark: SparkSession) -> DataFrame:
+        """One row per cut."""
+        return spark.range(1, numPartitions=1).select(F.inline(self._constant(self.cuts)))
+
+    def _constant(self, cuts: list[dict[str, Any]]) -> Column:
+        return F.from_json(F.lit(json.dumps(cuts)), ArrayType(self.place_type), JSON_OPTIONS)
+
 
 def number_rows(
     rows: DataFrame, order: Sequence[str], name: str, weight: str | None = None

@@ -22,7 +22,7 @@ def streaks(rows: DataFrame, keys: Sequence[str], time: str, row_id: str, value:
     """
     rows = rows.select(*keys, time, row_id, value)
     slices = Slices.of(rows, [*keys, time, row_id])
-    cut_keys = rows.sparkSession.range(1).select(F.inline(slices.cuts)).select(*keys)
+    cut_keys = slices.table(rows.sparkSession).select(*keys)
 
     def pieces_of(part: DataFrame) -> DataFrame:
         return _pieces(slices.assign(part, "slice"), keys, time, row_id, value)

@@ -354,7 +354,7 @@ MESSAGE_LATENESS = """
 SELECT topic, count(*) AS messages, count(*) FILTER (hours > 0) AS late,
        count(*) FILTER (hours > 1) AS over_an_hour, count(*) FILTER (hours > 24) AS over_a_day,
        max(hours) AS max_hours_late
-FROM (SELECT topic, (max(sent) OVER (ORDER BY message_id) - sent) / 3.6e9 AS hours
+FROM (SELECT topic, (max(sent) OVER (ORDER BY message_id) - sent) / 1e6 / 3600 AS hours
       FROM (SELECT DISTINCT message_id, topic, epoch_us(sent_at) AS sent FROM raw_messages))
 GROUP BY topic
 """

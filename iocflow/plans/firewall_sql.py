@@ -203,7 +203,7 @@ WITH alerted AS (
 )
 SELECT *, CASE WHEN listed_at IS NULL THEN 'never_listed'
                WHEN listed_at < alerted_at THEN 'listed_before' ELSE 'listed_after' END AS outcome,
-       if(outcome = 'listed_after', (epoch_us(listed_at) - epoch_us(alerted_at)) / 3.6e9, NULL)
+       if(outcome = 'listed_after', (epoch_us(listed_at) - epoch_us(alerted_at)) / 1e6 / 3600, NULL)
            AS hours_to_block
 FROM alerted LEFT JOIN listed USING (ip)
 """

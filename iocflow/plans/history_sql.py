@@ -119,7 +119,7 @@ WITH debuts AS (
 )
 SELECT source, count(*) FILTER (feeds = 1) AS exclusive, count(*) FILTER (feeds > 1) AS shared,
        count(*) FILTER (feeds > 1 AND debut = earliest) AS first_to_report,
-       avg((epoch_us(debut) - epoch_us(earliest)) / 3.6e9) FILTER (feeds > 1) AS avg_lag_hours
+       avg((epoch_us(debut) - epoch_us(earliest)) / 1e6 / 3600) FILTER (feeds > 1) AS avg_lag_hours
 FROM debuts
 JOIN (SELECT indicator_value, count(*) AS feeds, min(debut) AS earliest FROM debuts GROUP BY ALL)
     USING (indicator_value)
@@ -164,7 +164,7 @@ WITH aged AS (
             THEN epoch_us(TRY_CAST(last_seen AS TIMESTAMP))
         WHEN regexp_full_match(last_seen, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?'
                                           || '(Z|[+-]([01]\d|2[0-3]):[0-5]\d)')
-            THEN epoch_us(TRY_CAST(last_seen AS TIMESTAMPTZ)) END) / 3.6e9 AS age
+            THEN epoch_us(TRY_CAST(last_seen AS TIMESTAMPTZ)) END) / 1e6 / 3600 AS age
     FROM threats
 )
 SELECT coalesce(source, 'unknown') AS source,

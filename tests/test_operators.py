@@ -61,6 +61,15 @@ def test_slices_stay_even_when_one_key_and_time_hold_most_rows(spark):
     assert max(column_of(sliced.groupBy("slice").count(), "count")) < 5_000
 
 
+def test_the_plan_holds_the_cuts_of_a_large_cluster_only_once(spark, configure):
+    configure("spark.sql.shuffle.partitions", "8000")
+    rows = spark.range(300_000, numPartitions=2)
+    slices = ordering.Slices.of(rows, ["id"])
+    sliced = slices.assign(rows, "slice")
+    assert sliced.agg(F.max("slice")).first()[0] == len(slices.cuts) > 15_000
+    assert len(plan_of(sliced)) < 15 * len(slices.cuts)
+
+
 def test_a_running_maximum_is_carried_over_all_slices(stored):
     draw = random.Random(4)
     values = [n + draw.choice([0] * 200 + [900]) for n in range(3000)]
