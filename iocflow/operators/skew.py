@@ -51,7 +51,10 @@ def hot_keys(rows: DataFrame, key: str, at_most: int | None = None) -> list[Any]
     limit = HOT_KEY_ROWS.of(rows.sparkSession)
     if at_most is not None and at_most <= limit:
         return []
-    too_many = F.greatest(F.lit(limit), F.col("total") / _salts(rows))
+    # Salting repeats a key's lookup row once per salt, so it pays only for a key with more rows
+    # than that, and with a fair part of an average partition.
+    salts = _salts(rows)
+    too_many = F.greatest(F.lit(max(limit, salts)), F.col("total") / salts)
     hot = frequent_values(rows, key, _MAX_HOT_KEYS).where(F.col("estimate") > too_many)
     return [row[key] for row in hot.collect()]
 

@@ -22,7 +22,7 @@ class Setting:
 # A table that is measured to be at most this large may be held whole by a task.
 BROADCAST_BYTES = Setting("spark.iocflow.join.broadcastBytes", 64 << 20)
 
-# A join key with more rows than this is spread over all shuffle partitions.
+# A join key is spread over all shuffle partitions only if it has more rows than this.
 HOT_KEY_ROWS = Setting("spark.iocflow.join.hotKeyRows", 100_000)
 
 # The most that a stream reads in one micro-batch, so that a backlog is worked off in steps.
