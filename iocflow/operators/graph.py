@@ -4,14 +4,10 @@ Both work on *memberships*: distinct rows of ``node`` and ``group``, in which al
 are neighbours. The pairs within a group are never spelled out, so the work stays linear.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from iocflow.operators.skew import fits_broadcast, hot_keys, salted_join
+from iocflow.operators.skew import hot_keys, salted_join
 from iocflow.sources.scratch import materialize
 
 
@@ -25,7 +21,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     )
     shared = leaders.where(F.col("size") > 1)
     spokes = salted_join(memberships, shared, ["group"], hot_keys(memberships, "group", size))
-    roots = _contract(_edges(spokes, "node", "leader"))
+    roots = component_roots(spokes, "node", "leader")
 
     # Each group is counted once, at its leader.
     groups_led = (
@@ -46,6 +42,13 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     return salted_join(members.drop("groups"), components, ["root"], giants).drop("root")
 
 
+def component_roots(links: DataFrame, one: str, other: str) -> DataFrame:
+    """Give every ``node`` that is linked to another a ``root``: one node of its component, the same
+    for all of them. The links run between the columns ``one`` and ``other`` and are read once.
+    """
+    return _contract(_edges(links, one, other))
+
+
 def nearest_seeds(memberships: DataFrame, seeds: DataFrame, max_hops: int) -> DataFrame:
     """Every ``node`` within ``max_hops`` of a seed: its ``hops`` and the lowest ``seed`` that near.
 
@@ -77,25 +80,18 @@ def _edges(pairs: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def _contract(edges: DataFrame, depth: int = 0) -> DataFrame:
-    """Give every ``node`` that has an edge a ``root`` that is the same throughout its component.
+    """The ``node`` and ``root`` of every end of an edge.
 
-    Each node moves to the first of itself and its neighbours in a pseudo-random order, and the
-    smaller graph that is left is contracted in turn. A step sheds a constant share of the nodes on
-    average, whatever the graph's shape, so even a long chain takes logarithmically many steps
-    (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020). The steps end
-    once the remaining edges are measured to be too few for a further shuffle to pay.
+    Each node moves to the first of itself and its neighbours in some order, and the smaller graph
+    that is left is contracted in turn, until it has no edge. With a fresh random order a step sheds
+    a constant share of the nodes on average, whatever the graph's shape, so even a long chain takes
+    logarithmically many steps (Boegeholz, Brand and Todor, "In-database connected component
+    analysis", 2020).
     """
     edge_count = edges.count()
     if edge_count == 0:
-        return edges.toDF("node", "root")
-    if fits_broadcast(edges):
-        return _roots_of_remainder(edges)
-    first_end = F.least(
-        *(
-            F.struct(F.xxhash64(F.lit(depth), end).alias("draw"), F.col(end).alias("node"))
-            for end in ("low", "high")
-        )
-    )
+        return edges.toDF("node", "root").limit(0)
+    first_end = F.least(_place("low", depth), _place("high", depth))
     ends = edges.select(F.explode(F.array("low", "high")).alias("node"), first_end.alias("first"))
     moves = materialize(ends.groupBy("node").agg(F.min("first")["node"].alias("target")))
     hubs = hot_keys(ends, "node", 2 * edge_count)
@@ -108,20 +104,11 @@ def _contract(edges: DataFrame, depth: int = 0) -> DataFrame:
     return rooted.select("node", F.coalesce("root", "target").alias("root"))
 
 
-def _roots_of_remainder(edges: DataFrame) -> DataFrame:
-    """Like ``_contract``, for edges that were measured to fit in a task's memory."""
-
-    def hook_and_compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        ends = pa.concat_arrays(table["low"].chunks + table["high"].chunks).dictionary_encode()
-        nodes, links = ends.dictionary, ends.indices.to_numpy().reshape(2, -1)
-        root = np.arange(len(nodes))
-        while links.size:
-            np.minimum.at(root, links.max(axis=0), links.min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-            links = root[links]
-            links = links[:, links[0] != links[1]]
-        yield pa.record_batch([nodes, nodes.take(root)], ["node", "root"])
+def _place(node: str, depth: int) -> Column:
+    """A node's place in the order of a contraction step.
 
-    return edges.coalesce(1).mapInArrow(hook_and_compress, edges.toDF("node", "root").schema)
+    A step leaves stars around the nodes that came first, so each order serves twice and the second
+    step folds them. The nodes' own order begins, as links mostly come as stars around the lowest.
+    """
+    draw = F.xxhash64(F.lit(depth // 2), node) if depth >= 2 else F.lit(0)
+    return F.struct(draw.alias("draw"), F.col(node).alias("node"))
