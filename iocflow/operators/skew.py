@@ -76,12 +76,32 @@ def salted_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def counted_join(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to stored ``groups``, one per key, whose column ``size`` counts the key's rows."""
+    return salted_join(rows, groups, [key], largest_groups(groups, key), how)
+
+
+def largest_groups(groups: DataFrame, key: str) -> list[Any]:
+    """Like ``hot_keys``, from a table that already holds each key's ``size``."""
+    too_many = max(HOT_KEY_ROWS.of(groups.sparkSession), _salts(groups))
+    hot = groups.where(F.col("size") > too_many).orderBy(F.desc("size")).limit(_MAX_HOT_KEYS)
+    return [row[key] for row in hot.select(key).collect()]
+
+
+def unpacked_bytes(table: DataFrame) -> int:
+    """About how much memory a table takes. A nested value counts four times its length as JSON."""
+    row_bytes = F.lit(8 * (len(table.columns) + 1)).cast("bigint")
+    for name, kind in table.dtypes:
+        if kind in ("string", "binary"):
+            row_bytes += or_zero(F.octet_length(name))
+        elif kind.startswith(("array", "map", "struct")):
+            row_bytes += 4 * or_zero(F.octet_length(F.to_json(name))).cast("bigint")
+    return table.agg(or_zero(F.sum(row_bytes))).first()[0]
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table of flat columns, measured unpacked, is small enough for every executor."""
-    texts = [or_zero(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(8 * (len(table.columns) + 1)))
-    (size,) = table.agg(or_zero(F.sum(row_bytes))).first()
-    return size <= BROADCAST_BYTES.of(table.sparkSession)
+    """Whether a table, measured unpacked, is small enough for every executor."""
+    return unpacked_bytes(table) <= BROADCAST_BYTES.of(table.sparkSession)
 
 
 def lookup_join(

@@ -23,6 +23,11 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, path)
 
 
+def scratch_folder(spark: SparkSession) -> Folder:
+    """A new path in the shared folder. Whatever is put there lasts until the application ends."""
+    return _scratch_in(shared_folder(spark)) / uuid.uuid4().hex
+
+
 def materialize(rows: DataFrame, within: Folder | None = None) -> DataFrame:
     """Compute the rows once into a shared Parquet table.
 
@@ -31,7 +36,7 @@ def materialize(rows: DataFrame, within: Folder | None = None) -> DataFrame:
     until the application ends, or as long as the folder ``within``.
     """
     spark = rows.sparkSession
-    table = (within or _scratch_in(shared_folder(spark))) / uuid.uuid4().hex
+    table = within / uuid.uuid4().hex if within else scratch_folder(spark)
     rows.write.parquet(table.path)
     return spark.read.schema(rows.schema).parquet(table.path)
 
