@@ -36,9 +36,10 @@ from iocflow.sources.scratch import materialize
 # The label model holds a count for every pattern of votes that occurs.
 MAX_VOTERS = 20
 
-# A term is toxic if this share of its texts is, and chance explains that about once in a million.
+# A term is toxic if this share of its uses is, and chance explains that once in some 30,000 terms.
 _MIN_PRECISION, _MIN_LOG_LIKELIHOOD_RATIO = 0.7, 8.0
-_PENALTY = 0.2
+_POOLED, _WORDS_PER_TERM_WHEN_DENSE = 2, 100
+_POOLED_PENALTY, _TERM_PENALTY = 0.02, 1.0
 _STEPS = 400
 
 
@@ -189,16 +190,17 @@ def _toxic_terms(examples: DataFrame, at_most: int) -> tuple[str, ...]:
 def _features(texts: pa.Array, lexicon: tuple[str, ...]) -> tuple[np.ndarray, ...]:
     """The ``(text, feature, value)`` of each feature that isn't 0, in order.
 
-    Feature 0 is the text's length and the others count the terms, all on a logarithmic scale.
+    The first two pool all terms, which lends rare ones the weight of their kind: how dense they are
+    in the text, and how many. Each further feature counts one term.
     """
     terms = Terms(texts)
     text, entry = terms.occurrences(lexicon)
-    width = len(lexicon) + 1
-    cells = np.append(np.arange(len(texts)) * width, text * width + entry + 1)
-    cells, counts = np.unique(cells, return_counts=True)
+    width = _POOLED + len(lexicon)
+    cells = [text * width + feature for feature in (*range(_POOLED), _POOLED + entry)]
+    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     text, feature = np.divmod(cells, width)
-    counts[feature == 0] = terms.words.counts
-    return text, feature, np.log1p(counts)
+    density = np.tanh(counts / (1 + terms.words.counts[text] / _WORDS_PER_TERM_WHEN_DENSE))
+    return text, feature, np.where(feature == 0, density, np.log1p(counts))
 
 
 def _logits(
@@ -223,16 +225,22 @@ def _regress(examples: DataFrame, terms: tuple[str, ...]) -> Weights:
         .toArrow()
         .sort_by("doc_id")
     )
-    targets, cells = rows["label"].to_numpy(), rows["cells"].combine_chunks()
-    text = cells.value_parent_indices().to_numpy()
+    cells = rows["cells"].combine_chunks()
     feature, value = (field.to_numpy() for field in cells.flatten().flatten())
-    weights = {"features": np.zeros(len(terms) + 1), "bias": np.array([prior_logit(targets)])}
+    features = cells.value_parent_indices().to_numpy(), feature, value
+    return _fit_weights(features, rows["label"].to_numpy(), _POOLED + len(terms))
+
+
+def _fit_weights(features: tuple[np.ndarray, ...], targets: np.ndarray, width: int) -> Weights:
+    text, feature, value = features
+    weights = {"features": np.zeros(width), "bias": np.array([prior_logit(targets)])}
+    penalties = np.where(np.arange(width) < _POOLED, _POOLED_PENALTY, _TERM_PENALTY)
 
     def gradients() -> Weights:
-        errors = sigmoid(_logits(weights, len(targets), text, feature, value)) - targets
-        by_feature = np.bincount(feature, errors[text] * value, len(terms) + 1)
-        return {"features": by_feature + _PENALTY * weights["features"], "bias": errors.sum()}
+        errors = sigmoid(_logits(weights, len(targets), *features)) - targets
+        by_feature = np.bincount(feature, errors[text] * value, width)
+        return {"features": by_feature + penalties * weights["features"], "bias": errors.sum()}
 
-    if terms:
+    if len(feature):
         descend(weights, gradients, _STEPS, rate=0.3)
     return weights

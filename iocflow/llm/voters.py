@@ -1,6 +1,6 @@
 """Cheap, fallible voters that call a text toxic or say nothing, and the terms that they look for.
 
-A *term* is a word in lower case, or the stem of a longer word: its first five letters and a star.
+A *term* is a word in lower case, or a stem: the first three to five letters of one, and a star.
 """
 
 from collections.abc import Sequence
@@ -16,47 +16,54 @@ import pyarrow.compute as pc
 from iocflow.llm.batches import run_starts
 from iocflow.llm.words import Words, distinct, letters_and_digits
 
-STEM_LETTERS = 5
+STEM_LETTERS = (3, 4, 5)
 STEM_MARK = "*"
 
 
 class Terms:
-    """The terms of some texts."""
+    """The terms of some texts. Each distinct word has a few *forms*: itself and its stems."""
 
     def __init__(self, texts: pa.Array):
         self.texts = texts
         self.words = words = Words(texts.to_pylist(), letters_and_digits())
-        self._stemmed = np.flatnonzero(words.ends - words.starts > STEM_LETTERS)
-        stem_starts = words.starts[self._stemmed]
-        stems = ~words.hash_characters(stem_starts, stem_starts + STEM_LETTERS)
-        hashes = np.concatenate([words.hashes, stems])
-        self._owners = np.concatenate([words.owners, words.owners[self._stemmed]])
-        self._numbers, self._places = distinct(hashes)
-        self._distinct = pd.Index(hashes[self._places])
+        self._word_at, places = distinct(words.hashes)
+        starts, letters = words.starts[places], words.ends[places] - words.starts[places]
+        size, stemmed = np.nonzero(np.array(STEM_LETTERS)[:, None] <= letters)
+        self._vocabulary = len(places)
+        self._word_of_form = np.append(np.arange(len(places)), stemmed)
+        self._starts = starts[self._word_of_form]
+        self._ends = self._starts + np.append(letters, np.take(STEM_LETTERS, size))
+        hashes = words.hash_characters(self._starts, self._ends)
+        hashes[len(places) :] = ~hashes[len(places) :]
+        self._term_of_form, self._form_of_term = distinct(hashes)
+        self._terms = pd.Index(hashes[self._form_of_term])
 
     def occurrences(self, lexicon: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
-        """For every occurrence of a term of the lexicon: its text, and its place in the lexicon."""
-        entries = np.full(len(self._distinct) + 1, -1, np.int32)
-        entries[self._distinct.get_indexer(_hashes_of(lexicon))] = np.arange(len(lexicon))
-        hits = np.flatnonzero((entries >= 0).take(self._numbers))
-        return self._owners[hits], entries[self._numbers[hits]]
+        """For every word that the lexicon knows: its text, and the first entry that it matches."""
+        absent = len(lexicon)
+        of_term = np.full(len(self._terms) + 1, absent)
+        of_term[self._terms.get_indexer(_hashes_of(lexicon))] = np.arange(len(lexicon))
+        of_word = np.full(self._vocabulary, absent)
+        np.minimum.at(of_word, self._word_of_form, of_term[self._term_of_form])
+        hits = np.flatnonzero((of_word < absent).take(self._word_at))
+        return self.words.owners[hits], of_word[self._word_at[hits]]
 
     def spellings(self) -> list[str]:
         """The distinct terms."""
-        words, is_stem = self.words, self._places >= len(self.words.starts)
-        word = np.concatenate([np.arange(len(words.starts)), self._stemmed])[self._places]
-        ends = np.where(is_stem, words.starts[word] + STEM_LETTERS, words.ends[word])
-        spelled = words.spell(words.starts[word], ends)
-        return [term + STEM_MARK * mark for term, mark in zip(spelled, is_stem.tolist())]
+        forms = self._form_of_term
+        spelled = self.words.spell(self._starts[forms], self._ends[forms])
+        stems = spelled[self._vocabulary :]
+        return spelled[: self._vocabulary] + [stem + STEM_MARK for stem in stems]
 
     def totals(self, amounts: np.ndarray) -> np.ndarray:
-        """For each of the ``spellings``, the sum of the amounts of the texts that have it."""
-        term, text = self._presences
-        return np.bincount(term, amounts[text], len(self._places)).astype(np.float64)
+        """For each of the ``spellings``: a text's amount for each distinct word of it that fits."""
+        word, text = self._presences
+        of_word = np.bincount(word, amounts[text], self._vocabulary)
+        return np.bincount(self._term_of_form, of_word[self._word_of_form], len(self._terms))
 
     @cached_property
     def _presences(self) -> tuple[np.ndarray, np.ndarray]:
-        pairs = np.sort(self._numbers * len(self.texts) + self._owners)
+        pairs = np.sort(self._word_at * len(self.texts) + self.words.owners)
         return np.divmod(pairs[run_starts(pairs)], len(self.texts))
 
 
@@ -123,14 +130,18 @@ ENGLISH_VOTERS: Sequence[Voter] = (
 
 
 def mined_voters(lexicon: Sequence[str]) -> list[Voter]:
-    """Voters of several strictnesses over mined terms. They overlap; the label model sees that."""
+    """Voters of several strictnesses over mined terms. They overlap; the label model sees that.
+
+    None fires on a single hit, since a term is mined although clean texts have it now and then.
+    """
     words = tuple(term for term in lexicon if not term.endswith(STEM_MARK))
     stems = tuple(term for term in lexicon if term.endswith(STEM_MARK))
     return [
-        *(LexiconVoter(f"mined words, list {no + 1}", words[no::3]) for no in range(3)),
-        LexiconVoter("repeated mined words", words, min_hits=2, min_share=0.005),
-        LexiconVoter("mined stems", stems),
-        LexiconVoter("repeated mined stems", stems, min_hits=2, min_share=0.005),
+        LexiconVoter("mined words", words, min_hits=2, min_share=0.002),
+        LexiconVoter("mined stems", stems, min_hits=2, min_share=0.002),
+        LexiconVoter("surest mined terms", tuple(lexicon[: len(lexicon) // 2]), min_hits=3),
+        LexiconVoter("many mined terms", tuple(lexicon), min_hits=5),
+        LexiconVoter("dense mined terms", tuple(lexicon), min_hits=2, min_share=0.01),
     ]
 
 
