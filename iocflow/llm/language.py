@@ -80,9 +80,7 @@ class Profiles:
         """From the counts of the n-grams, followed by those of the scripts' words."""
         grams, scripts = (part / np.maximum(part.sum(0), 1) for part in np.split(counts, [_BUCKETS]))
         smoothed = 0.99 * grams + 0.01 * grams.mean(axis=1, keepdims=True) + 1e-12
-        uses_script = scripts >= _MIN_SCRIPT_SHARE
-        uses_script[~uses_script.any(axis=1)] = True
-        return cls(languages, np.log(smoothed).astype(np.float32), uses_script)
+        return cls(languages, np.log(smoothed).astype(np.float32), scripts >= _MIN_SCRIPT_SHARE)
 
     def word_scores(self, words: Words) -> np.ndarray:
         """By word and language, how far its log likelihood falls short of the best candidate's."""
@@ -94,6 +92,7 @@ class Profiles:
         is_candidate = self.uses_script[words.classes[places]]
         scores -= scores.max(axis=1, where=is_candidate, initial=-np.inf, keepdims=True)
         scores = np.where(is_candidate, np.maximum(scores, _WORST_OWN_WORD), _FOREIGN_SCRIPT)
+        scores[~is_candidate.any(axis=1)] = 0
         return scores.take(numbers, axis=0)
 
     def verdicts(self, texts: pa.Array, switch_penalty: float) -> pa.Array:
