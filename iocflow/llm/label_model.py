@@ -1,9 +1,9 @@
 """A generative model of noisy voters, which infers the label that they vote on.
 
-Given the label, each voter fires with a probability that depends on one other voter, its parent in
-the tree of the strongest dependencies (Chow and Liu, 1968). Voters that merely echo each other thus
-count once. Tree and probabilities are estimated by expectation maximisation, from how often each
-pattern of votes occurs; labels that are known hold their rows in place.
+Given the label, each voter fires with a probability that depends on at most one other voter, its
+parent in the forest of the strongest dependencies (Chow and Liu, 1968). Voters that merely echo
+each other thus count once. Forest and probabilities are estimated by expectation maximisation, from
+how often each pattern of votes occurs; labels that are known hold their rows in place.
 """
 
 from dataclasses import dataclass
@@ -13,13 +13,15 @@ import numpy as np
 from iocflow.llm.fitting import sigmoid
 
 _ROUNDS = 25
+# Weaker dependencies are left out, or they would come to explain what the label should.
+_MIN_CORRELATION = 0.3
 
 
 @dataclass(frozen=True)
 class LabelModel:
     """``joint[y, i, j, a, b]`` is the probability of label y with votes a and b of voters i and j.
 
-    ``parents`` gives each voter's parent; the root is its own.
+    ``parents`` gives each voter's parent; a root is its own.
     """
 
     joint: np.ndarray
@@ -42,9 +44,10 @@ class LabelModel:
         voters = np.arange(len(self.parents))
         with_parent = self.joint[:, voters, self.parents]
         given_parent = with_parent / with_parent.sum(axis=2, keepdims=True)
-        given_parent[:, voters == self.parents] = with_parent[:, voters == self.parents]
+        priors, is_root = with_parent[:, 0].sum(axis=(1, 2)), voters == self.parents
+        given_parent[:, is_root] = with_parent[:, is_root] / priors[:, None, None, None]
         likelihoods = np.log(given_parent)[:, voters, votes, votes[:, self.parents]].sum(axis=2)
-        return sigmoid(likelihoods[1] - likelihoods[0])
+        return sigmoid(likelihoods[1] - likelihoods[0] + np.log(priors[1] / priors[0]))
 
     @property
     def accuracies(self) -> np.ndarray:
@@ -74,7 +77,10 @@ class LabelModel:
 
         apart = joint.sum(axis=4, keepdims=True) * joint.sum(axis=3, keepdims=True)
         lift = joint * joint.sum(axis=(3, 4), keepdims=True) / apart
-        return cls(joint, _heaviest_tree((joint * np.log(lift)).sum(axis=(0, 3, 4))))
+        tree = cls(joint, _heaviest_tree((joint * np.log(lift)).sum(axis=(0, 3, 4))))
+        own = np.arange(voters)
+        is_strong = np.abs(tree.correlations[own, tree.parents]) >= _MIN_CORRELATION
+        return cls(joint, np.where(is_strong, tree.parents, own))
 
 
 def _heaviest_tree(weights: np.ndarray) -> np.ndarray:

@@ -67,7 +67,7 @@ class ToxicityModel:
         Mining reads every labelled document and the label model counts every document. Only the
         regression is fitted on a seeded sample, of at most ``max_training_rows``, with the
         ``max_terms`` most telling terms. Rows without an id vote, but aren't sampled. If nothing
-        looks toxic, every text scores the smoothed share of toxic ones.
+        looks toxic, all texts get the same score, below one half.
         """
         docs, labels = docs.select("doc_id", "text"), materialize(known_labels(labels))
         labelled = lookup_join(docs, labels, ["doc_id"])
@@ -233,7 +233,8 @@ def _regress(examples: DataFrame, terms: tuple[str, ...]) -> Weights:
 
 def _fit_weights(features: tuple[np.ndarray, ...], targets: np.ndarray, width: int) -> Weights:
     text, feature, value = features
-    weights = {"features": np.zeros(width), "bias": np.array([prior_logit(targets)])}
+    # One more clean example makes texts clean until there is evidence.
+    weights = {"features": np.zeros(width), "bias": np.array([prior_logit(np.append(targets, 0))])}
     penalties = np.where(np.arange(width) < _POOLED, _POOLED_PENALTY, _TERM_PENALTY)
 
     def gradients() -> Weights:
