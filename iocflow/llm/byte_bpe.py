@@ -27,18 +27,11 @@ from iocflow.llm.batches import (
     small_batches,
 )
 from iocflow.llm.columns import whole_text
-from iocflow.llm.tokenizing import SPACE_KEEPING_PATTERN, Encoder
+from iocflow.llm.tokenizing import SPACE_KEEPING_PATTERN, Encoder, byte_characters
 
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 
 
-def byte_characters() -> list[str]:
-    """The character that spells each byte: itself if visible in Latin-1, else one from U+0100."""
-    stand_ins = map(chr, range(0x100, 0x200))
-    is_visible = [chr(byte).isprintable() and byte != 0x20 for byte in range(256)]
-    return [chr(byte) if is_visible[byte] else next(stand_ins) for byte in range(256)]
-
-
 def definition_of_ranks(ranks: dict[bytes, int], pattern: str = SPACE_KEEPING_PATTERN) -> str:
     """The library's JSON for a tokenizer that joins the neighbours whose bytes have the lowest
     rank, within each match of ``pattern``. A token's id is its rank.

@@ -2,15 +2,15 @@
 
 A folder of token files holds
 
-* ``frames/``: one file per *shard*, a range of ids. A file is a run of *frames* of whole documents:
-  their ``doc_ids`` and ``lengths``, the coded ``bits``, a bit offset per block (``checkpoints``),
-  and the ``offset`` of the frame's first token in its shard. Parquet is only the envelope, so that
-  Spark commits the files on any file system, also when tasks are lost and run again.
+* ``frames/shard=N/``: the Nth range of ids, as *frames* of whole documents: their ``doc_ids`` and
+  ``lengths``, the coded ``bits``, a bit offset per block (``checkpoints``), and the ``offset`` of
+  the frame's first token in its shard. Parquet is only the envelope, so that Spark commits the
+  files on any file system, also when tasks are lost and run again.
 * ``manifest.json``: the length of every id's code word, the ids per block, and the tokens per
   shard. It is written last, so a folder with a manifest is complete.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -19,32 +19,37 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from iocflow.llm.batches import SLICE_BYTES, binary_array, bounds_of, list_array, small_batches
+from iocflow.llm.batches import (
+    SLICE_BYTES,
+    binary_array,
+    bounds_of,
+    list_array,
+    small_batches,
+    struct_array,
+)
 from iocflow.llm.columns import whole_text
 from iocflow.llm.huffman import HuffmanCode
 from iocflow.llm.tokenizing import Encoder
 from iocflow.schema import ddl
 from iocflow.sources.files import Folder
 
-Tokenize = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
-
-FRAME = {
+_CONTENTS = {
     "shard": "int",
     "offset": "bigint",
     "doc_ids": "array<bigint>",
     "lengths": "array<bigint>",
-    "checkpoints": "array<bigint>",
-    "bits": "binary",
 }
+FRAME = _CONTENTS | {"checkpoints": "array<bigint>", "bits": "binary"}
+_UNCODED_FRAME = _CONTENTS | {"counts": "array<struct<id bigint, count bigint>>", "ids": "binary"}
 
 _MANIFEST = "manifest.json"
-_FRAME_TEXT_BYTES = 2 * SLICE_BYTES
-# The bits don't compress further, and small row groups keep a reader's memory small.
+_FRAME_TEXT_BYTES = 4 * SLICE_BYTES
+# Frames are large values, so row groups must be few rows for a reader's memory to stay small.
 _ENVELOPE = {
-    "compression": "none",
     "parquet.enable.dictionary": "false",
     "parquet.block.size": str(8 << 20),
     "parquet.page.size.row.check.min": "1",
+    "parquet.compression.codec.zstd.level": "1",
 }
 
 
@@ -58,29 +63,30 @@ def write_token_files(
 ) -> None:
     """Tokenize the documents, end each with ``end_id``, and write them to a new folder.
 
-    One pass counts the ids of all documents and a second codes them, so raw ids are never stored.
+    The code needs the counts of all ids, so these wait in a hidden folder until they are known.
     A null or empty text is just the end id. Rows without an id come first, rows with the same id in
     the order of their texts, and repeated rows are written as often as they occur.
     """
     folder = Folder(docs.sparkSession, path)
     if (folder / "frames").exists():
         raise FileExistsError(f"{path} already holds token files")
-    tokenize = partial(_ended_ids, encoder, end_id)
-    text = whole_text().alias("text")
-
-    counts = docs.select(text).mapInArrow(partial(_count, tokenize), "id int, count bigint")
-    code = HuffmanCode.for_counts(_totals(counts, "id", "count"), max_code_bits)
-
     in_order = (
         docs.select(F.col("doc_id").cast("bigint"), "text")
-        # The further keys let rows that share an id, or lack one, spread over several shards.
-        .withColumn("opening", F.substring("text", 1, 64))
-        .repartitionByRange("doc_id", "opening")
+        # The second key lets rows that share an id, or lack one, spread over several shards.
+        .repartitionByRange("doc_id", F.substring("text", 1, 64))
         .sortWithinPartitions("doc_id", "text")
-        .select("doc_id", text)
+        .withColumn("text", whole_text())
     )
-    frames = in_order.mapInArrow(partial(_frames, tokenize, code, block_ids), ddl(FRAME))
-    frames.write.options(**_ENVELOPE).parquet((folder / "frames").path)
+    with folder.staging() as staged:
+        uncoded = in_order.mapInArrow(partial(_tokenize, encoder, end_id), ddl(_UNCODED_FRAME))
+        uncoded.write.options(**_ENVELOPE).parquet(staged.path, compression="zstd")
+        uncoded = staged.read_parquet(_UNCODED_FRAME)
+
+        counts = _totals(uncoded.select(F.inline("counts")), "id", "count")
+        code = HuffmanCode.for_counts(counts, max_code_bits)
+        frames = uncoded.drop("counts").mapInArrow(partial(_code, code, block_ids), ddl(FRAME))
+        writer = frames.sortWithinPartitions("shard", "offset").write.options(**_ENVELOPE)
+        writer.parquet((folder / "frames").path, partitionBy="shard", compression="none")
 
     written = (folder / "frames").read_parquet(FRAME)
     lengths = written.select("shard", F.explode("lengths").alias("length"))
@@ -127,36 +133,45 @@ def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> Da
     return (folder / "frames").read_parquet(FRAME).mapInArrow(decode_partition, schema)
 
 
-def _ended_ids(encoder: Encoder, end_id: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    ids, bounds = encoder(texts)
-    return np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
-
-
-def _count(tokenize: Tokenize, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0, np.int64)
-    for batch in small_batches(batches, _FRAME_TEXT_BYTES):
-        earlier, counts = counts, np.bincount(tokenize(batch["text"])[0], minlength=len(counts))
-        counts[: len(earlier)] += earlier
-    ids = np.flatnonzero(counts)
-    yield pa.record_batch({"id": ids.astype(np.int32), "count": counts[ids]})
-
-
-def _frames(
-    tokenize: Tokenize, code: HuffmanCode, block_ids: int, batches: Iterator[pa.RecordBatch]
+def _tokenize(
+    encoder: Encoder, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """A shard's documents as frames with their id ``counts``, and ``ids`` as narrow as they fit."""
     shard, offset = TaskContext.get().partitionId(), 0
     for batch in small_batches(batches, _FRAME_TEXT_BYTES):
-        ids, lengths = tokenize(batch["text"])
-        bits, checkpoints = code.encode(ids, block_ids)
-        lists = {"doc_ids": batch["doc_id"], "lengths": lengths, "checkpoints": checkpoints}
+        ids, bounds = encoder(batch["text"])
+        ids = ids.astype(np.min_scalar_type(ids.max(initial=end_id)))
+        ids = np.insert(ids, bounds[1:], end_id)
+        counts = np.bincount(ids)
+        used = np.flatnonzero(counts)
         yield pa.record_batch(
-            {"shard": pa.array([shard], pa.int32()), "offset": [offset]}
-            | {name: list_array(items, np.array([0, len(items)])) for name, items in lists.items()}
-            | {"bits": [bits]}
+            {
+                "shard": pa.array([shard], pa.int32()),
+                "offset": [offset],
+                "doc_ids": _one_list(batch["doc_id"]),
+                "lengths": _one_list(np.diff(bounds) + 1),
+                "counts": _one_list(struct_array(id=used, count=counts[used])),
+                "ids": [ids.tobytes()],
+            }
         )
         offset += len(ids)
 
 
+def _code(
+    code: HuffmanCode, block_ids: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for frame in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+        packed = frame["ids"][0].as_buffer()
+        width = len(packed) // frame["lengths"].flatten().to_numpy().sum()
+        bits, checkpoints = code.encode(np.frombuffer(packed, f"u{width}"), block_ids)
+        contents = {name: frame[name] for name in _CONTENTS}
+        yield pa.record_batch(contents | {"checkpoints": _one_list(checkpoints), "bits": [bits]})
+
+
+def _one_list(items: np.ndarray | pa.Array) -> pa.Array:
+    return list_array(items, np.array([0, len(items)]))
+
+
 def _totals(rows: DataFrame, index: str, amount: str) -> np.ndarray:
     """The sum of ``amount`` at each ``index``: a token id or a shard, so there are few."""
     sums = rows.groupBy(index).agg(F.sum(amount).alias(amount)).toArrow()

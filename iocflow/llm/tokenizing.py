@@ -1,13 +1,16 @@
 """Running a tokenizer of the ``tokenizers`` library over Arrow arrays, once per distinct piece.
 
-The library spends microseconds on every word, and a corpus repeats its words. So texts are cut at
-places where the tokenizer's own split pattern is certain to cut, and each Python worker remembers
-the ids of the pieces that it has met. The ids are those of encoding the whole texts.
+The library spends some twenty microseconds on a word, and a corpus repeats its words. So texts are
+cut at places where the tokenizer's own split pattern is certain to cut, and each Python worker
+remembers the ids of the pieces that it has met. The ids are those of encoding the whole texts.
 """
 
 import hashlib
 import json
 import os
+import re
+from array import array
+from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
@@ -25,15 +28,17 @@ SPACE_KEEPING_PATTERN = (
 SPACE_DROPPING_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
 
 # Normalizers that never look across such a cut.
+_LOWERCASE = {"type": "Lowercase"}
 _LOCAL_NORMALIZERS = (
+    _LOWERCASE,
     {"type": "NFC"},
-    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
+# Letters of ASCII and Latin-1 in UTF-8, which both patterns take as one match.
+_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]+|\xc3[^\x97\xb7])++")
 
-_MEMO_BYTES = 96 << 20
-_BYTES_PER_MEMO_ENTRY = 120
-_PIECES_PER_CALL = 4096
+_GENERATION_BYTES = 80 << 20
+_BYTES_PER_ENTRY = 110
 
 # The tokenizer that this Python worker used last, by the digest of its definition.
 _loaded: dict[str, "_Memo"] = {}
@@ -44,6 +49,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def byte_characters() -> list[str]:
+    """The character that spells each byte: itself if visible in Latin-1, else one from U+0100."""
+    stand_ins = map(chr, range(0x100, 0x200))
+    is_visible = [chr(byte).isprintable() and byte != 0x20 for byte in range(256)]
+    return [chr(byte) if is_visible[byte] else next(stand_ins) for byte in range(256)]
+
+
 class Encoder:
     """A tokenizer for use in tasks. Its JSON definition is broadcast, so executors need no file.
 
@@ -54,7 +66,7 @@ class Encoder:
     def __init__(self, spark: SparkSession, definition: str):
         self._digest = hashlib.sha256(definition.encode()).hexdigest()
         self._definition = spark.sparkContext.broadcast(definition)
-        self._may_cut = _has_known_cuts(json.loads(definition))
+        self._family = _Family.of(json.loads(definition))
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str | Path) -> "Encoder":
@@ -64,80 +76,114 @@ class Encoder:
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts that aren't null, end to end, and the bounds of each text's ids."""
         data, bounds = flat_bytes(texts)
-        is_cut = _certain_cuts(data) if self._may_cut else np.zeros(len(data) + 1, bool)
+        if self._family:
+            data = self._family.simplified(data)
+            is_cut = _certain_cuts(data, bounds)
+        else:
+            is_cut = np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = binary_array(data, cuts).dictionary_encode()
-        packed = self._memo().packed_ids(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
+        packed = list(map(self._memo().__getitem__, pieces.dictionary.to_numpy(False)))
         ids, id_bounds = flat_bytes(pa.array(packed, pa.large_binary()).take(pieces.indices))
         return ids.view(np.int32), id_bounds[np.searchsorted(cuts, bounds)] // 4
 
     def _memo(self) -> "_Memo":
         if self._digest not in _loaded:
             _loaded.clear()
-            _loaded[self._digest] = _Memo(self._definition.value)
+            _loaded[self._digest] = _Memo(self._definition.value, self._family)
         return _loaded[self._digest]
 
 
-class _Memo:
-    """A loaded tokenizer and the ids of the pieces it has met, in a bounded amount of memory."""
+@dataclass(frozen=True)
+class _Family:
+    """A byte-level tokenizer whose cuts are known, and what it does to a text before them."""
+
+    drops_space: bool
+    lowers: bool
+
+    @classmethod
+    def of(cls, definition: dict) -> "_Family | None":
+        def steps(part: str, plural: str) -> list[dict]:
+            return definition[part].get(plural, [definition[part]]) if definition.get(part) else []
+
+        match steps("pre_tokenizer", "pretokenizers"):
+            case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
+                pattern = SPACE_KEEPING_PATTERN
+            case [
+                {"type": "Split", "behavior": "Removed", "invert": True} as split,
+                {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+            ]:
+                pattern = split["pattern"].get("Regex")
+            case _:
+                return None
+        normalizers = steps("normalizer", "normalizers")
+        allowed = {SPACE_KEEPING_PATTERN: (), SPACE_DROPPING_PATTERN: _LOCAL_NORMALIZERS}
+        if (
+            pattern not in allowed
+            or any(step not in allowed[pattern] for step in normalizers)
+            or any(not token["special"] for token in definition["added_tokens"])
+        ):
+            return None
+        return cls(pattern == SPACE_DROPPING_PATTERN, _LOWERCASE in normalizers)
+
+    def simplified(self, data: np.ndarray) -> np.ndarray:
+        """The bytes in a spelling that gives the same ids, but fewer distinct pieces."""
+        if not self.lowers:
+            return data
+        is_capital = data - np.uint8(ord("A")) < 26
+        is_capital[1:] |= (data[:-1] == 0xC3) & (data[1:] < 0x9F) & (data[1:] != 0x97)
+        return data | is_capital.view(np.uint8) << 5
+
+
+class _Memo(dict):
+    """The ids of each piece as 32-bit integers, looked up in the tokenizer when first asked for.
+
+    When it is full it starts anew, and only pieces that soon come again are carried over.
+    """
 
-    def __init__(self, definition: str):
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    def __init__(self, definition: str, family: _Family | None):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._merge = self._tokenizer.model.tokenize
+        self._characters = byte_characters()
+        self._family = family
+        self._earlier: dict[bytes, bytes] = {}
         self._bytes = 0
 
-    def packed_ids(self, pieces: list[bytes]) -> list[bytes]:
-        """For each of some distinct pieces, its ids as 32-bit integers."""
-        if self._bytes > _MEMO_BYTES:
-            self._known, self._bytes = {}, 0
-        packed = list(map(self._known.get, pieces))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(unknown), _PIECES_PER_CALL):
-            places = unknown[start : start + _PIECES_PER_CALL]
-            texts = [pieces[place].decode() for place in places]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                ids = np.array(encoding.ids, np.int32).tobytes()
-                packed[place] = self._known[pieces[place]] = ids
-                self._bytes += len(pieces[place]) + len(ids) + _BYTES_PER_MEMO_ENTRY
-        return packed
-
-
-def _certain_cuts(data: np.ndarray) -> np.ndarray:
+    def __missing__(self, piece: bytes) -> bytes:
+        ids = self._earlier.get(piece) or array("i", self._encode(piece)).tobytes()
+        self._bytes += len(piece) + len(ids) + _BYTES_PER_ENTRY
+        if self._bytes > _GENERATION_BYTES:
+            self._earlier, self._bytes = dict(self), 0
+            self.clear()
+        self[piece] = ids
+        return ids
+
+    def _encode(self, piece: bytes) -> list[int]:
+        if not (self._family and _PLAIN_WORD.fullmatch(piece)):
+            return self._tokenizer.encode(piece.decode(), add_special_tokens=False).ids
+        # There is nothing to normalize or split, which takes four times as long as merging.
+        word = (piece.lstrip() if self._family.drops_space else piece).decode("latin-1")
+        return [token.id for token in self._merge(word.translate(self._characters))]
+
+
+def _certain_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For the place before each byte and for the end, whether both known patterns cut there.
 
-    They do after an ASCII letter that another kind of ASCII character follows, and before a space
-    that no white space follows. Beyond ASCII, white space begins with the byte C2, E1, E2 or E3.
+    They do between a letter and an ASCII character of another kind. Where more text follows white
+    space, they do before its last character, and after that too unless it is a space. Letters are
+    recognised in ASCII and Latin-1. Beyond ASCII, white space begins with C2, E1, E2 or E3.
     """
     is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
-    may_be_space = (data <= 0x20) | (data == 0xC2) | (data - np.uint8(0xE1) < 3)
+    is_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
+    is_break = data - np.uint8(ord("\t")) < 5
+    goes_on = np.append((data > 0x20) & (data != 0xC2) & (data - np.uint8(0xE1) >= 3), False)
+    goes_on[bounds] = False
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
-    is_cut[:-2] |= (data[:-1] == 0x20) & ~may_be_space[1:]
+    is_cut[:-1] |= (is_break | (data == 0x20)) & goes_on[1:]
+    is_cut[1:] |= is_break & goes_on[1:]
     return is_cut
-
-
-def _has_known_cuts(definition: dict) -> bool:
-    def steps(part: str, plural: str) -> list[dict]:
-        return definition[part].get(plural, [definition[part]]) if definition.get(part) else []
-
-    patterns = []
-    for step in steps("pre_tokenizer", "pretokenizers"):
-        match step:
-            case {"type": "ByteLevel", "add_prefix_space": False}:
-                patterns += [SPACE_KEEPING_PATTERN] if step.get("use_regex", True) else []
-            case {"type": "Split", "behavior": "Removed", "invert": True}:
-                patterns.append(step["pattern"].get("Regex"))
-            case _:
-                return False
-    return (
-        patterns in ([SPACE_KEEPING_PATTERN], [SPACE_DROPPING_PATTERN])
-        and all(step in _LOCAL_NORMALIZERS for step in steps("normalizer", "normalizers"))
-        and all(token["special"] for token in definition.get("added_tokens", []))
-    )
