@@ -1,9 +1,10 @@
-"""Folders on any Hadoop file system, and the two ways in which output becomes visible.
+"""Folders on any Hadoop file system, and the three ways in which output becomes visible.
 
 * Adding: data is written to a hidden folder and renamed into place (``Folder.write_once``).
 * Replacing: data is written beside the old version, then a pointer is switched (``Versioned``).
+* Swapping: the old folder is renamed away and the new one into its place (``FixedTable``).
 
-Either way a reader sees all of a write or none of it, a repeated write is harmless, and nothing
+Each way a reader sees all of a write or none of it, a repeated write is harmless, and nothing
 that an earlier run wrote is removed. Like streaming checkpoints, this needs atomic renames.
 """
 
@@ -69,6 +70,12 @@ class Folder:
         content = self._system.getContentSummary(self._location)
         return content.getFileCount(), content.getLength()
 
+    def children(self) -> list[Folder]:
+        """What lies in the folder, by name and without what is hidden; nothing if it is missing."""
+        entries = self._system.listStatus(self._location) if self.exists() else []
+        names = sorted(entry.getPath().getName() for entry in entries)
+        return [self / name for name in names if not name.startswith(("_", "."))]
+
     def create(self) -> Folder:
         """Make the folder and its parents unless they exist."""
         self._system.mkdirs(self._location)
@@ -106,10 +113,14 @@ class Folder:
 
     def write_note(self, name: str, content: Any) -> None:
         """Set a small JSON file in the folder, in one step."""
+        self.write_file(name, json.dumps(content, indent=2).encode() + b"\n")
+
+    def write_file(self, name: str, content: bytes) -> None:
+        """Set a small file in the folder, in one step."""
         draft = self / f"_draft-{uuid.uuid4().hex}"
         stream = self._system.create(draft._location, False)
         try:
-            stream.write(json.dumps(content, indent=2).encode() + b"\n")
+            stream.write(content)
         finally:
             stream.close()
         rename = self._hadoop("Options$Rename")
@@ -131,7 +142,7 @@ class Folder:
         if self.exists():
             return
         self._system.mkdirs(self._location.getParent())
-        if not self._system.rename(staged._location, self._location):
+        if not self._system.rename(staged._location, self._location) and not self.exists():
             raise OSError(f"could not rename {staged.path} to {self.path}")
 
     def write_once(self, write: Callable[[str], None]) -> None:
@@ -183,9 +194,66 @@ class Versioned:
         here, there = self.folder.resolve(".").path, version.resolve(".").path
         self.folder.write_note(self._POINTER, {"path": posixpath.relpath(there, here)})
 
+    def superseded(self) -> list[Folder]:
+        """The versions before the current one, which no job reads again."""
+        current = self.current()
+        return [each for each in self.folder.children() if current and each.name < current.name]
+
     @contextmanager
     def replacing(self) -> Iterator[Folder]:
         """A new folder that becomes the current version if the block ends without an error."""
         version = self.folder / stamp_of(utc_now())
         yield version
         self.point_to(version)
+
+
+@dataclass(frozen=True)
+class FixedTable:
+    """A plain Parquet folder at a fixed path, which any reader can open. It is replaced whole.
+
+    A finished draft first becomes the table's successor, and only then are the two swapped. A stop
+    between those two renames leaves the path empty until the next reader or writer finishes them.
+    """
+
+    folder: Folder
+
+    def settled(self) -> Folder:
+        """The table's folder, after finishing a swap that was cut off halfway."""
+        if not self.folder.exists() and self._successor.exists():
+            self.folder.adopt(self._successor)
+        return self.folder
+
+    def read_parquet(self, schema: Schema) -> DataFrame:
+        """The table; no rows before the first."""
+        return self.settled().read_parquet(schema)
+
+    def superseded(self) -> list[Folder]:
+        """The tables that were swapped out, oldest first. No job reads them again."""
+        return self._attic.children()
+
+    def swap_in(self, draft: Folder) -> None:
+        """Make a finished folder on the same file system the table."""
+        self._promote_successor()
+        self._successor.adopt(draft)
+        self._promote_successor()
+
+    @contextmanager
+    def replacing(self) -> Iterator[Folder]:
+        """A new folder that becomes the table if the block ends without an error."""
+        with self.folder.resolve("..").staging() as draft:
+            yield draft
+            self.swap_in(draft)
+
+    def _promote_successor(self) -> None:
+        if self._successor.exists():
+            if self.folder.exists():
+                (self._attic / stamp_of(utc_now())).adopt(self.folder)
+            self.folder.adopt(self._successor)
+
+    @cached_property
+    def _successor(self) -> Folder:
+        return self.folder.resolve("..") / "_successors" / self.folder.name
+
+    @cached_property
+    def _attic(self) -> Folder:
+        return self.folder.resolve("..") / "_superseded" / self.folder.name
