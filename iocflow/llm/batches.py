@@ -1,15 +1,15 @@
 """Working on Arrow batches with NumPy, a slice at a time so that memory stays bounded."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from iocflow.llm.columns import whole_text
+from iocflow.llm.shipping import Batches, map_values
 
 SLICE_BYTES = 1 << 20
 
@@ -25,9 +25,7 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
     return slices(pc.binary_length(texts).to_numpy() + 16, limit)
 
 
-def small_batches(
-    batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
-) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Batches, limit: int = SLICE_BYTES) -> Batches:
     """The same rows in batches whose column ``text`` has about ``limit`` bytes."""
     for batch in batches:
         for part in text_slices(batch["text"], limit):
@@ -45,7 +43,7 @@ def map_text(
     def by_slice(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part]) for part in text_slices(texts, limit)])
 
-    return F.arrow_udf(by_slice, result_type)(whole_text(text))
+    return map_values(whole_text(text), by_slice, result_type)
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

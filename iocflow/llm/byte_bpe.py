@@ -7,7 +7,6 @@ row's tokens are joined before they are read as text.
 
 import base64
 import json
-from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +26,7 @@ from iocflow.llm.batches import (
     small_batches,
 )
 from iocflow.llm.columns import whole_text
+from iocflow.llm.shipping import Batches, map_batches
 from iocflow.llm.tokenizing import SPACE_KEEPING_PATTERN, Encoder, byte_characters
 
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
@@ -91,7 +91,7 @@ class ByteBpe:
         into the bytes ``decoded``.
         """
 
-        def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def encode_partition(batches: Batches) -> Batches:
             for batch in small_batches(batches, 2 * SLICE_BYTES):
                 ids, bounds = self._encoder(batch["text"])
                 data, token_bounds = self._spell(ids)
@@ -105,7 +105,7 @@ class ByteBpe:
 
         schema = "doc_id bigint, ids array<int>, starts array<int>, ends array<int>"
         texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-        return texts.mapInArrow(encode_partition, schema + ", decoded binary" * round_trip)
+        return map_batches(texts, encode_partition, schema + ", decoded binary" * round_trip)
 
     def decode(self, tokens: DataFrame) -> DataFrame:
         """Per row of ``doc_id`` and ``ids``: the id, the bytes ``decoded``, and those as ``text``.
@@ -114,7 +114,7 @@ class ByteBpe:
         character, ``decoded`` keeps the loose bytes and ``text`` shows U+FFFD.
         """
 
-        def decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def decode_partition(batches: Batches) -> Batches:
             for batch in batches:
                 counts = pc.list_value_length(batch["ids"]).fill_null(0).to_numpy()
                 for part in slices(counts, SLICE_BYTES):
@@ -124,7 +124,7 @@ class ByteBpe:
                     yield pa.record_batch({"doc_id": batch["doc_id"][part], "decoded": decoded})
 
         lists = tokens.select(F.col("doc_id").cast("bigint"), "ids")
-        decoded = lists.mapInArrow(decode_partition, "doc_id bigint, decoded binary")
+        decoded = map_batches(lists, decode_partition, "doc_id bigint, decoded binary")
         return decoded.withColumn("text", whole_text("decoded"))
 
     def _spell(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

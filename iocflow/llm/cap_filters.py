@@ -62,7 +62,8 @@ class CapFilters:
         step = max(_SCORES_AT_ONCE // (_BLOCKS * self.words), 1)
         for first in range(0, len(vectors), step):
             for code in range(self.codes):
-                row, number = _list_decode(self.scores(vectors[first : first + step], code), self.height)
+                scores = self.scores(vectors[first : first + step], code)
+                row, number = _list_decode(scores, self.height)
                 rows.append(first + row)
                 filters.append(code * self.words**_BLOCKS + number)
         rows, filters = np.concatenate(rows), np.concatenate(filters)

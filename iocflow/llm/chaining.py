@@ -168,7 +168,7 @@ def _extend(
     room: int,
     edit_cost: float,
 ) -> _Extension:
-    """The best alignment from two places on, in the direction ``step``, over at most ``room`` words.
+    """The best alignment from two places on, in direction ``step``, over at most ``room`` words.
 
     For each number of edits in turn, ``front`` holds how far every diagonal gets with that many. So
     equal stretches cost one comparison per word (Zhang, Schwartz, Wagner and Miller, 2000).
@@ -189,7 +189,8 @@ def _extend(
             if score > best_score:
                 best, best_score = _Extension(words, words - shift, edits), score
             if score > best_score - _DROP_EDITS * edit_cost:
-                for diagonal, reach in ((shift - 1, words), (shift, words + 1), (shift + 1, words + 1)):
+                after_edit = (shift - 1, words), (shift, words + 1), (shift + 1, words + 1)
+                for diagonal, reach in after_edit:
                     if following.get(diagonal, -1) < reach:
                         following[diagonal] = reach
         front, edits = following, edits + 1

@@ -5,7 +5,6 @@ only to filters that it shares. A pair counts at the first filter that both pass
 and pairs are never listed.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -17,6 +16,7 @@ from iocflow.functions.numbers import or_zero
 from iocflow.llm.batches import list_array
 from iocflow.llm.cap_filters import CapFilters
 from iocflow.llm.linking import Tiles, lowest_linked, map_tiles, shared_buckets, with_components
+from iocflow.llm.shipping import Batches, map_values
 from iocflow.operators.skew import largest_groups, salted_join
 from iocflow.sources.scratch import materialize
 
@@ -32,8 +32,9 @@ def near_duplicate_vectors(
     band_rows: int = 512,
     seed: int = 0,
 ) -> DataFrame:
-    """Per row of ``vec_id`` and ``embedding``: the id, ``n_links`` (the other rows whose cosine with
-    it reaches ``min_cosine``), and ``component_id`` (the lowest id that a chain of links leads to).
+    """Per row of ``vec_id`` and ``embedding``: the id, ``n_links`` (the other rows whose cosine
+    with it reaches ``min_cosine``), and ``component_id`` (the lowest id that a chain of links leads
+    to).
 
     Cosines are computed in double precision, so no link is false. A link at exactly the threshold
     is found with probability ``recall``, a closer one more surely, and equal vectors always link.
@@ -69,18 +70,15 @@ def near_duplicate_vectors(
 
 def _links(nodes: DataFrame, filters: CapFilters, min_cosine: float, band_rows: int) -> DataFrame:
     """Rows that each tie a ``node`` to an ``other`` of its component, and add to its ``links``."""
-
-    def buckets_of(vectors: pa.Array) -> pa.Array:
-        return _buckets(filters, vectors)
-
-    buckets = F.arrow_udf(buckets_of, "array<bigint>")("embedding").alias("buckets")
+    buckets = map_values("embedding", partial(_buckets, filters), "array<bigint>").alias("buckets")
     passed = materialize(nodes.select("node", buckets).select("node", F.explode_outer("buckets")))
     shared = shared_buckets(passed.toDF("node", "bucket"))
     members = (
         shared.groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("bucket", "size"))).alias("shared"))
         .join(nodes.select("node", "embedding", F.col("size").alias("copies")), "node")
-        .select("node", "embedding", "copies", F.col("shared.bucket").alias("buckets"), F.inline("shared"))
+        .withColumn("buckets", F.col("shared.bucket"))
+        .select("node", "embedding", "copies", "buckets", F.inline("shared"))
     )
     return map_tiles(members, partial(_verify, min_cosine), _LINKS, band_rows)
 
@@ -105,7 +103,7 @@ def _unit_rows(vectors: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _verify(min_cosine: float, tiles: Tiles) -> Iterator[pa.RecordBatch]:
+def _verify(min_cosine: float, tiles: Tiles) -> Batches:
     """The links within the tiles: their number per node, and a spanning forest."""
     copies = tiles.rows["copies"].to_numpy()
     nodes, node_at = np.unique(tiles.rows["node"].to_numpy(), return_inverse=True)
@@ -127,8 +125,8 @@ def _verify(min_cosine: float, tiles: Tiles) -> Iterator[pa.RecordBatch]:
         np.add.at(links, places[one], copies[start + other])
         np.add.at(links, places[other], copies[start + one])
         forest.append(np.stack([places, places[lowest_linked(len(places), one, other)]]))
-    root, found = lowest_linked(len(nodes), *np.concatenate(forest, axis=1)), links > 0
-    yield pa.record_batch({"node": nodes[found], "other": nodes[root][found], "links": links[found]})
+    root = lowest_linked(len(nodes), *np.concatenate(forest, axis=1))
+    yield pa.record_batch({"node": nodes, "other": nodes[root], "links": links}).filter(links > 0)
 
 
 def _memberships_before(buckets: pa.Array, bucket: int) -> np.ndarray:

@@ -20,9 +20,7 @@ def prior_logit(targets: np.ndarray) -> float:
     return float(np.log((targets.sum() + 0.5) / ((1 - targets).sum() + 0.5)))
 
 
-def descend(
-    weights: Weights, gradients: Callable[[], Weights], steps: int, rate: float
-) -> None:
+def descend(weights: Weights, gradients: Callable[[], Weights], steps: int, rate: float) -> None:
     """Improve the weights in place by Adam, at a rate that falls to nothing over the steps."""
     means = {name: np.zeros_like(values) for name, values in weights.items()}
     squares = {name: np.zeros_like(values) for name, values in weights.items()}

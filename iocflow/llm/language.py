@@ -26,13 +26,12 @@ from iocflow.llm.batches import (
     unroll,
 )
 from iocflow.llm.columns import whole_text
+from iocflow.llm.shipping import Batches, map_batches
 from iocflow.llm.words import Words, distinct, letters
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
-VERDICT = (
-    "language string, score double, spans array<struct<start int, end int, language string>>"
-)
+VERDICT = "language string, score double, spans array<struct<start int, end int, language string>>"
 
 # The Unicode blocks of the major scripts. Letters outside them count as one further script.
 SCRIPTS = {
@@ -78,7 +77,8 @@ class Profiles:
     @classmethod
     def from_counts(cls, languages: list[str], counts: np.ndarray) -> "Profiles":
         """From the counts of the n-grams, followed by those of the scripts' words."""
-        grams, scripts = (part / np.maximum(part.sum(0), 1) for part in np.split(counts, [_BUCKETS]))
+        parts = np.split(counts, [_BUCKETS])
+        grams, scripts = (part / np.maximum(part.sum(axis=0), 1) for part in parts)
         smoothed = 0.99 * grams + 0.01 * grams.mean(axis=1, keepdims=True) + 1e-12
         return cls(languages, np.log(smoothed).astype(np.float32), scripts >= _MIN_SCRIPT_SHARE)
 
@@ -144,7 +144,7 @@ class LanguageModel:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
         shape = (_BUCKETS + _SCRIPT_CLASSES, len(languages))
 
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def count(batches: Batches) -> Batches:
             counts = np.zeros(shape, np.int64)
             for batch in small_batches(batches, 2 * SLICE_BYTES):
                 _count_grams(counts, batch["text"], batch["language"].to_numpy())
@@ -153,20 +153,20 @@ class LanguageModel:
 
         language = (F.array_position(F.lit(languages), F.col("lang")) - 1).alias("language")
         totals = (
-            examples.select("text", language)
-            .mapInArrow(count, "cell bigint, count bigint")
+            map_batches(examples.select("text", language), count, "cell bigint, count bigint")
             .groupBy("cell")
             .agg(F.sum("count").alias("count"))
             .toArrow()
         )
         counts = np.zeros(shape, np.float32)
         counts.ravel()[totals["cell"].to_numpy()] = totals["count"].to_numpy()
-        return cls(docs.sparkSession.sparkContext.broadcast(Profiles.from_counts(languages, counts)))
+        profiles = Profiles.from_counts(languages, counts)
+        return cls(docs.sparkSession.sparkContext.broadcast(profiles))
 
     def identify(self, text: Column | str = "text", switch_penalty: float = 12.0) -> Column:
         """A text's ``spans`` by language, in code points with the end exclusive, and the
-        ``language`` that has most of its letters. The ``score`` is that share, times the probability
-        that those words are in this language rather than in another.
+        ``language`` that has most of its letters. The ``score`` is that share, times the
+        probability that those words are in this language rather than in another.
 
         A text that is null or has no letter is ``und``, with score 0 and no spans. A tie, such as
         on an unknown script, goes to the language with the most training rows.

@@ -4,7 +4,7 @@ A bucket is cut into bands of bounded size, and every two bands meet in one *til
 any size is compared in full, by many tasks. A tile reports only a spanning forest of its links.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from iocflow.llm.batches import run_starts
+from iocflow.llm.shipping import Batches, map_batches
 from iocflow.operators.graph import component_roots
 from iocflow.operators.skew import counted_join
 from iocflow.sources.scratch import materialize
@@ -40,10 +41,7 @@ def shared_buckets(members: DataFrame) -> DataFrame:
 
 
 def map_tiles(
-    members: DataFrame,
-    compare: Callable[[Tiles], Iterable[pa.RecordBatch]],
-    schema: str,
-    band_rows: int,
+    members: DataFrame, compare: Callable[[Tiles], Batches], schema: str, band_rows: int
 ) -> DataFrame:
     """Show ``compare`` every pair of each of the ``shared_buckets`` exactly once."""
     bands = F.ceil(F.col("size") / band_rows)
@@ -55,12 +53,12 @@ def map_tiles(
         .drop("other", "size")
     )
 
-    def compare_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare_partition(batches: Batches) -> Batches:
         for rows in _whole_tiles(batches):
             yield from compare(_tiles_of(rows))
 
     in_order = tiled.repartition(*_TILE).sortWithinPartitions(*_TILE, "band")
-    return in_order.mapInArrow(compare_partition, schema)
+    return map_batches(in_order, compare_partition, schema)
 
 
 def lowest_linked(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -97,7 +95,7 @@ def _tile_starts(rows: pa.RecordBatch) -> np.ndarray:
     return run_starts(*(rows[name].to_numpy() for name in _TILE))
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_tiles(batches: Batches) -> Batches:
     """The same sorted rows in batches that no tile straddles."""
     unfinished = []
     for batch in batches:

@@ -10,7 +10,6 @@
 Texts are shuffled once at most; everything else that moves is hashes.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +22,7 @@ from pyspark.sql.types import StructType
 from iocflow.llm.batches import binary_array, map_text, small_batches
 from iocflow.llm.chaining import Anchor, align, chains
 from iocflow.llm.columns import whole_text
+from iocflow.llm.shipping import Batches, map_batches
 from iocflow.llm.words import SpanHasher, Words, all_but_space
 from iocflow.operators.skew import counted_join, lookup_join
 from iocflow.settings import unless_set
@@ -48,9 +48,9 @@ class PassageSearch:
     """A search for passages of at least ``min_words`` that are ``min_similarity`` alike.
 
     Words stand between white space and are compared in lower case. Similarity is the share of words
-    that need no edit. ``seeds`` are pairs of the words in a seed and the seeds of which one is kept.
-    By default, two texts surely share a seed if they share 20 successive words, and mostly if they
-    share several shorter runs. The longer seeds are for corpora so large that five words have
+    that need no edit. ``seeds`` are pairs of the words in a seed and the seeds of which one is
+    kept. By default, two texts surely share a seed if they share 20 successive words, and mostly if
+    they share several shorter runs. The longer seeds are for corpora so large that five words have
     usually been said before. A passage is missed only if it shares no seed with an earlier copy, or
     if each of its seeds occurs first in some document that lacks the passage.
     """
@@ -71,31 +71,32 @@ class PassageSearch:
         """
         docs = docs.select(F.col("doc_id").cast("bigint"), "text")
         with unless_set(docs.sparkSession, _TIDY_SHUFFLES):
-            chained = materialize(self._matches(docs).mapInArrow(self._chain, _CHAIN))
+            chained = materialize(map_batches(self._matches(docs), self._chain, _CHAIN))
             leads = materialize(self._with_excerpts(docs, chained))
         rows = docs.join(leads, "doc_id", "left").select(
             "doc_id", "leads", F.isnull("text").alias("is_null"), whole_text().alias("text")
         )
         schema = to_arrow_schema(StructType.fromDDL(RESULT))
-        return rows.mapInArrow(lambda batches: self._cut(batches, schema), RESULT)
+        return map_batches(rows, lambda batches: self._cut(batches, schema), RESULT)
 
     def _matches(self, docs: DataFrame) -> DataFrame:
-        """For each ``doc_id`` and earlier ``source_id``, their ``matches`` as triples of numbers."""
+        """For each ``doc_id`` and earlier ``source_id``, their ``matches``, three numbers each."""
         texts = docs.where(F.col("doc_id").isNotNull()).withColumn("text", whole_text())
-        seeds = texts.mapInArrow(self._seed, _SEED)
+        seeds = map_batches(texts, self._seed, _SEED)
         firsts = materialize(
             seeds.groupBy("seed")
             .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("size"))
             .where(F.col("size") > 1)
         )
+        match = F.array("start", "first.start", "length")
         return (
             counted_join(seeds, firsts, "seed")
             .where(F.col("doc_id") > F.col("first.doc_id"))
             .groupBy("doc_id", F.col("first.doc_id").alias("source_id"))
-            .agg(F.flatten(F.collect_list(F.array("start", "first.start", "length"))).alias("matches"))
+            .agg(F.flatten(F.collect_list(match)).alias("matches"))
         )
 
-    def _seed(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _seed(self, batches: Batches) -> Batches:
         for batch in small_batches(batches):
             words = Words(batch["text"].to_pylist(), all_but_space())
             hasher = SpanHasher(words.hashes)
@@ -112,8 +113,8 @@ class PassageSearch:
                     }
                 )
 
-    def _chain(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The chains of each pair of documents, with the source's words from ``first`` to ``last``."""
+    def _chain(self, batches: Batches) -> Batches:
+        """The chains of each pair of documents; each spans the source's ``first`` to ``last``."""
         shortest_seed = min(length for length, _ in self.seeds)
         for batch in batches:
             pairs, found = [], []
@@ -159,7 +160,7 @@ class PassageSearch:
             .agg(F.sort_array(F.collect_list(lead)).alias("leads"))
         )
 
-    def _cut(self, batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    def _cut(self, batches: Batches, schema: pa.Schema) -> Batches:
         for batch in small_batches(batches):
             rows = batch.to_pylist()
             words = Words([row["text"] for row in rows], all_but_space())
@@ -182,8 +183,8 @@ class PassageSearch:
         for lead in sorted(leads, key=lambda lead: -len(lead["excerpt"])):
             triples = zip(*(lead["anchors"][field::3] for field in range(3)))
             chain = [Anchor(at, there - lead["first"], length) for at, there, length in triples]
-            around = slice(max(chain[0].start - self.min_words, 0), chain[-1].start + chain[-1].length + self.min_words)
-            if is_removed[around].all():
+            first, last = chain[0].start, chain[-1].start + chain[-1].length
+            if is_removed[max(first - self.min_words, 0) : last + self.min_words].all():
                 continue
             source = memoryview(lead["excerpt"]).cast("I").tolist()
             for match in align(words, source, chain, self.min_similarity):

@@ -238,9 +238,9 @@ def _running(numbers: Column, count: Column, combine: Callable[..., Column]) ->
     Appending to an array one number at a time would take quadratic time.
     """
 
-    def widen(partial: Column, doublings: Column) -> Column:
+    def widen(sums: Column, doublings: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), doublings)
-        return F.transform(partial, lambda own, at: combine(own, or_zero(F.get(partial, at - reach))))
+        return F.transform(sums, lambda own, at: combine(own, or_zero(F.get(sums, at - reach))))
 
     return F.aggregate(F.sequence(F.lit(0), F.log2(count + 1).cast("int")), numbers, widen)
 

@@ -1,8 +1,8 @@
 """Each operator applied, with its production parameters, to the tables of a data folder.
 
-The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic), ``benchmark``
-(item_id, text) and ``embeddings`` (vec_id, embedding). A query returns one row per input row, with
-digests in place of long values so that two runs are cheap to compare.
+The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic),
+``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding). A query returns one row per
+input row, with digests in place of long values so that two runs are cheap to compare.
 """
 
 from typing import NamedTuple
@@ -120,7 +120,9 @@ def language_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def huffman_token_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def huffman_token_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write the corpus as token files, and read back each document's place, length and checksum.
 
     Without ``out_dir`` the files last until the application ends.

@@ -10,7 +10,6 @@ A folder of token files holds
   shard. It is written last, so a folder with a manifest is complete.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -29,6 +28,7 @@ from iocflow.llm.batches import (
 )
 from iocflow.llm.columns import whole_text
 from iocflow.llm.huffman import HuffmanCode
+from iocflow.llm.shipping import Batches, map_batches
 from iocflow.llm.tokenizing import Encoder
 from iocflow.schema import ddl
 from iocflow.sources.files import Folder
@@ -78,13 +78,13 @@ def write_token_files(
         .withColumn("text", whole_text())
     )
     with folder.staging() as staged:
-        uncoded = in_order.mapInArrow(partial(_tokenize, encoder, end_id), ddl(_UNCODED_FRAME))
+        uncoded = map_batches(in_order, partial(_tokenize, encoder, end_id), ddl(_UNCODED_FRAME))
         uncoded.write.options(**_ENVELOPE).parquet(staged.path, compression="zstd")
         uncoded = staged.read_parquet(_UNCODED_FRAME)
 
         counts = _totals(uncoded.select(F.inline("counts")), "id", "count")
         code = HuffmanCode.for_counts(counts, max_code_bits)
-        frames = uncoded.drop("counts").mapInArrow(partial(_code, code, block_ids), ddl(FRAME))
+        frames = map_batches(uncoded.drop("counts"), partial(_code, code, block_ids), ddl(FRAME))
         writer = frames.sortWithinPartitions("shard", "offset").write.options(**_ENVELOPE)
         writer.parquet((folder / "frames").path, partitionBy="shard", compression="none")
 
@@ -113,7 +113,7 @@ def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> Da
     shard_starts = bounds_of(np.array(manifest["shard_tokens"], np.int64))
     block_ids = manifest["block_ids"]
 
-    def decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode_partition(batches: Batches) -> Batches:
         for frame in (frame for batch in batches for frame in batch.to_struct_array()):
             checkpoints = frame["checkpoints"].values.to_numpy()
             ids = code.decode(frame["bits"].as_py(), checkpoints, block_ids).ravel()
@@ -130,12 +130,10 @@ def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> Da
 
     ids_type = "binary" if packed else "array<int>"
     schema = f"doc_id bigint, start bigint, n_tokens bigint, ids {ids_type}"
-    return (folder / "frames").read_parquet(FRAME).mapInArrow(decode_partition, schema)
+    return map_batches((folder / "frames").read_parquet(FRAME), decode_partition, schema)
 
 
-def _tokenize(
-    encoder: Encoder, end_id: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _tokenize(encoder: Encoder, end_id: int, batches: Batches) -> Batches:
     """A shard's documents as frames with their id ``counts``, and ``ids`` as narrow as they fit."""
     shard, offset = TaskContext.get().partitionId(), 0
     for batch in small_batches(batches, _FRAME_TEXT_BYTES):
@@ -157,9 +155,7 @@ def _tokenize(
         offset += len(ids)
 
 
-def _code(
-    code: HuffmanCode, block_ids: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _code(code: HuffmanCode, block_ids: int, batches: Batches) -> Batches:
     for frame in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
         packed = frame["ids"][0].as_buffer()
         width = len(packed) // frame["lengths"].flatten().to_numpy().sum()

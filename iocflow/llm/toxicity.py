@@ -10,7 +10,7 @@ Copies and near copies of a text form a *family* that counts once wherever terms
 much-copied rant would make all of its words look toxic.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,16 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from iocflow.llm.batches import (
-    SLICE_BYTES,
-    list_array,
-    map_text,
-    small_batches,
-    struct_array,
-)
+from iocflow.llm.batches import SLICE_BYTES, list_array, map_text, small_batches, struct_array
 from iocflow.llm.columns import bounded_sample, known_labels, whole_text
 from iocflow.llm.fitting import Weights, descend, prior_logit, sigmoid
 from iocflow.llm.label_model import LabelModel
+from iocflow.llm.shipping import Batches, map_batches, map_values
 from iocflow.llm.voters import ENGLISH_VOTERS, Terms, Voter, mined_voters
 from iocflow.llm.words import SpanHasher, Words, letters_and_digits
 from iocflow.operators.skew import lookup_join
@@ -36,8 +31,9 @@ from iocflow.sources.scratch import materialize
 # The label model holds a count for every pattern of votes that occurs.
 MAX_VOTERS = 20
 
-# A term is toxic if this share of its uses is, and chance explains that once in some 30,000 terms.
-_MIN_PRECISION, _MIN_LOG_LIKELIHOOD_RATIO = 0.7, 8.0
+# A term is toxic if this share of its uses is, with a log likelihood ratio against the usual share
+# that chance reaches once in some 30,000 terms.
+_MIN_PRECISION, _MIN_EVIDENCE = 0.7, 8.0
 _POOLED, _WORDS_PER_TERM_WHEN_DENSE = 2, 100
 _POOLED_PENALTY, _TERM_PENALTY = 0.02, 1.0
 _STEPS = 400
@@ -79,16 +75,15 @@ class ToxicityModel:
 
         ballots = docs.select("doc_id", _ballot(voters).alias("ballot"))
         ballots = materialize(ballots.select("doc_id", "ballot.*"))
-        label_model = _fit_label_model(lookup_join(ballots, labels, ["doc_id"], "left"), len(voters))
+        label_model = _fit_label_model(ballots, labels, len(voters))
 
         def posterior(patterns: pa.Array) -> pa.Array:
             return pa.array(label_model.posterior(_votes(patterns, len(voters))))
 
         candidates = materialize(_one_per_family(ballots))
         sample = bounded_sample(candidates, "doc_id", max_training_rows, seed)
-        examples = _with_texts(
-            docs, sample.select("doc_id", F.arrow_udf(posterior, "double")("votes").alias("label"))
-        )
+        soft_label = map_values("votes", posterior, "double").alias("label")
+        examples = _with_texts(docs, sample.select("doc_id", soft_label))
         terms = _toxic_terms(examples, max_terms)
         return cls(terms, _regress(examples, terms), voters, label_model)
 
@@ -138,9 +133,9 @@ def _votes(patterns: pa.Array, voters: int) -> np.ndarray:
     return patterns.to_numpy()[:, None] >> np.arange(voters) & 1
 
 
-def _fit_label_model(ballots: DataFrame, voters: int) -> LabelModel:
-    tally = ballots.groupBy("votes", "label").count().toArrow()
-    tally = tally.sort_by([("votes", "ascending"), ("label", "ascending")])
+def _fit_label_model(ballots: DataFrame, labels: DataFrame, voters: int) -> LabelModel:
+    counts = lookup_join(ballots, labels, ["doc_id"], "left").groupBy("votes", "label").count()
+    tally = counts.toArrow().sort_by([("votes", "ascending"), ("label", "ascending")])
     votes = _votes(tally["votes"], voters)
     return LabelModel.fit(votes, tally["count"].to_numpy(), tally["label"].to_numpy())
 
@@ -157,7 +152,7 @@ def _with_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def _toxic_terms(examples: DataFrame, at_most: int) -> tuple[str, ...]:
     """The terms that go with a high ``label``, the most telling first."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         for batch in small_batches(batches, 2 * SLICE_BYTES):
             terms, toxic = Terms(batch["text"]), batch["label"].to_numpy()
             # Every text has the empty term, so its row holds the totals.
@@ -171,9 +166,9 @@ def _toxic_terms(examples: DataFrame, at_most: int) -> tuple[str, ...]:
 
     toxic, clean, is_total = F.col("toxic"), F.col("clean"), F.col("term") == ""
     precision = toxic / (toxic + clean)
+    texts = examples.select("text", "label")
     counts = materialize(
-        examples.select("text", "label")
-        .mapInArrow(count, "term string, toxic double, clean double")
+        map_batches(texts, count, "term string, toxic double, clean double")
         .groupBy("term")
         .agg(*(F.round(F.sum(name), 6).alias(name) for name in ("toxic", "clean")))
         .where(is_total | ((precision >= _MIN_PRECISION) & (toxic > 1)))
@@ -183,7 +178,7 @@ def _toxic_terms(examples: DataFrame, at_most: int) -> tuple[str, ...]:
     evidence = toxic * F.log(precision / usual) + F.when(
         clean > 0, clean * F.log((1 - precision) / (1 - usual))
     ).otherwise(0)
-    telling = counts.where(~is_total & (precision > usual) & (evidence >= _MIN_LOG_LIKELIHOOD_RATIO))
+    telling = counts.where(~is_total & (precision > usual) & (evidence >= _MIN_EVIDENCE))
     return tuple(row.term for row in telling.orderBy(evidence.desc(), "term").take(at_most))
 
 
