@@ -5,6 +5,8 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 the last return the columns of the documents, extra ones included. An empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from iocflow.llm.decontamination import drop_contaminated
@@ -12,11 +14,12 @@ from iocflow.llm.pii import sanitise
 from iocflow.llm.queries import TOXICITY_FOLD, byte_bpe_tokens, read, training_labels
 from iocflow.llm.simhash import drop_near_duplicates
 from iocflow.llm.toxicity import ToxicityModel, drop_toxic
+from iocflow.session import build_session
 from iocflow.sources.scratch import materialize
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that a classifier, trained on these documents, finds more likely toxic than not.
+    """Drop the rows that a classifier, trained on these documents, finds probably toxic.
 
     A row is judged by its text alone, so repeats share their fate. Null and empty texts have no
     toxic term.
@@ -75,3 +78,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("--data", required=True, help="the folder of the input tables")
+    parser.add_argument("--out", required=True, help="a new folder for the tokens")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.out)
