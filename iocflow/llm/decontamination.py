@@ -10,6 +10,7 @@ broadcasts of a bounded size; a benchmark too large for one takes further passes
 """
 
 import math
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +23,7 @@ from iocflow.settings import BROADCAST_BYTES
 from iocflow.sources.scratch import materialize
 
 # Words are made of ASCII letters and digits, and of any character beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 
 
 def contamination(
@@ -37,7 +37,7 @@ def contamination(
     listed, and a repeated id is listed once. ``shingle_words`` changes no result.
     """
     windows = _windows(benchmark, window_words)
-    found = _occurrences(docs, windows, shingle_words)
+    sizes, found = _search(docs, windows, shingle_words)
     covered = F.sequence("start", F.col("start") + F.col("length") - 1)
     words = (
         found.select("digest", F.explode(covered).alias("place"))
@@ -51,11 +51,6 @@ def contamination(
         .groupBy("digest")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
-    sizes = docs.select(
-        "doc_id",
-        text_digest().alias("digest"),
-        F.regexp_count(whole_text(), F.lit(_WORD)).cast("bigint").alias("n_words"),
-    )
     hits = materialize(words.join(items, "digest"))
     return lookup_join(sizes, hits, ["digest"], "left").select(
         "doc_id",
@@ -68,15 +63,16 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, shingle_words: int = 3
 ) -> DataFrame:
     """The rows in which ``contamination`` hits no word."""
-    found = _occurrences(docs, _windows(benchmark, window_words), shingle_words)
+    _, found = _search(docs, _windows(benchmark, window_words), shingle_words)
     key = spare_name()
     leaks = materialize(found.select(F.col("digest").alias(key)).distinct())
     return lookup_join(docs.withColumn(key, text_digest()), leaks, [key], "anti").drop(key)
 
 
 def _words() -> Column:
-    lowered = F.translate(whole_text(), _CAPITALS, _CAPITALS.lower())
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words")
+    # This takes a third of the time of a regular expression.
+    old, new = ascii_uppercase + _SEPARATORS, ascii_lowercase + " " * len(_SEPARATORS)
+    return F.array_remove(F.split(F.translate(whole_text(), old, new), " "), "").alias("words")
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -90,20 +86,23 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return materialize(windows.distinct().withColumn("window_id", window_id))
 
 
-def _occurrences(docs: DataFrame, windows: DataFrame, shingle_words: int) -> DataFrame:
-    """Every occurrence of a window in a text: ``digest``, ``start``, ``length``, ``window_id``."""
-    texts = docs.select(text_digest().alias("digest"), _words())
-    windows = windows.select("window_id", "words").distinct()
-    windows = materialize(windows.withColumn("span", F.least(F.size("words"), F.lit(shingle_words))))
+def _search(docs: DataFrame, windows: DataFrame, shingle_words: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``doc_id``, ``digest`` and ``n_words``; and every occurrence of a window in a text
+    as ``digest``, ``start``, ``length`` and ``window_id``.
+    """
+    texts = docs.select("doc_id", text_digest().alias("digest"), _words())
+    span = F.least(F.size("words"), F.lit(shingle_words)).alias("span")
+    windows = materialize(windows.select("window_id", "words", span).distinct())
     spans = sorted(span for (span,) in windows.select("span").distinct().collect()) or [1]
     passes = math.ceil(unpacked_bytes(windows) / BROADCAST_BYTES.of(docs.sparkSession)) or 1
-    turn = F.pmod(F.xxhash64("window_id"), F.lit(passes))
-    found = (_probe(texts, windows.where(turn == no), spans) for no in range(passes))
-    return materialize(stack(found).distinct())
+    turn, is_hit = F.pmod(F.xxhash64("window_id"), F.lit(passes)), F.isnotnull("window_id")
+    first, *further = (_probe(texts, windows.where(turn == no), spans) for no in range(passes))
+    found = materialize(stack([first, *(each.where(is_hit) for each in further)]))
+    return found.where(~is_hit).select("doc_id", "digest", "n_words"), found.where(is_hit)
 
 
 def _probe(texts: DataFrame, windows: DataFrame, spans: list[int]) -> DataFrame:
-    """The occurrences of windows that are few enough to broadcast."""
+    """The occurrences of windows that are few enough to broadcast, and one more row per text."""
     in_texts = _shingles(texts, spans)
     fits_window = (F.col("shingle_span") == F.col("span")) & (
         F.col("place") + F.col("span") <= F.size("words")
@@ -119,26 +118,27 @@ def _probe(texts: DataFrame, windows: DataFrame, spans: list[int]) -> DataFrame:
         .groupBy("window_id", F.col("words").alias("window"))
         .agg(F.min(rarity).alias("rarest"))
         .where(F.col("rarest.count") > 0)
-        .select("window_id", "window", "rarest.shingle", "rarest.offset")
+        .select("window_id", "window", F.col("rarest.shingle").alias("prefix"), "rarest.offset")
     )
-    start, length = F.col("place") - F.col("offset"), F.size("window")
-    is_in_bounds = (length <= F.size("words")) & start.between(0, F.size("words") - length)
+    start, length, n_words = F.col("place") - F.col("offset"), F.size("window"), F.size("words")
+    is_in_bounds = (length <= n_words) & start.between(0, n_words - length)
     is_contained = F.when(is_in_bounds, F.slice("words", start + 1, length) == F.col("window"))
+    is_end = (F.col("place") == n_words) & (F.col("shingle_span") == spans[0])
     return (
-        in_texts.join(F.broadcast(prefixes), "shingle")
-        .where(is_contained)
-        .select("digest", start.alias("start"), length.alias("length"), "window_id")
+        in_texts.join(F.broadcast(prefixes), F.expr("shingle = prefix") & is_contained, "left")
+        .where(F.isnotnull("window_id") | is_end)
+        .withColumns({"n_words": n_words.cast("bigint"), "start": start, "length": length})
+        .select("doc_id", "digest", "n_words", "start", "length", "window_id")
     )
 
 
 def _shingles(rows: DataFrame, spans: list[int]) -> DataFrame:
-    """A row for each ``place`` in ``words`` and each ``shingle_span``, with the hash ``shingle``."""
+    """The hash ``shingle`` of each ``shingle_span``, at each ``place`` in ``words`` and after."""
 
     def shingle(span: int) -> Column:
-        words = (F.get("words", F.col("place") + step) for step in range(1, span))
-        hashed = F.xxhash64(F.lit(span), "word", *words)
+        words = (F.get("words", F.col("place") + step) for step in range(span))
+        hashed = F.xxhash64(F.lit(span), *words)
         return F.struct(F.lit(span).alias("shingle_span"), hashed.alias("shingle"))
 
-    # Before a plain explode the optimizer puts a filter, which would split every text twice.
-    places = rows.select("*", F.posexplode_outer("words").alias("place", "word"))
+    places = rows.withColumn("place", F.explode(F.sequence(F.lit(0), F.size("words"))))
     return places.select("*", F.inline(F.array(*map(shingle, spans))))
