@@ -104,7 +104,10 @@ def recently_changed_cves(
 
 
 def product_exposure(responses: DataFrame, severe_from: float = 7) -> DataFrame:
-    """Per vendor and product, the CVEs whose last entry names it as vulnerable."""
+    """Per vendor and product, the CVEs whose last entry names it as vulnerable.
+
+    A score of NaN is neither severe nor the highest, but only a missing score counts as unscored.
+    """
     named = F.transform(
         vulnerable_products(F.col("entry")), lambda cpe: F.regexp_extract(cpe, _VENDOR_PRODUCT, 1)
     )
@@ -123,8 +126,8 @@ def product_exposure(responses: DataFrame, severe_from: float = 7) -> DataFrame:
         .groupBy(names[0].alias("vendor"), names[1].alias("product"))
         .agg(
             F.count("*").alias("cves"),
-            F.count_if(score >= severe_from).alias("severe_cves"),
+            F.count_if(nan_to_null(score) >= severe_from).alias("severe_cves"),
             F.count_if(score.isNull()).alias("unscored_cves"),
-            F.max(score).alias("max_score"),
+            F.max(nan_to_null(score)).alias("max_score"),
         )
     )

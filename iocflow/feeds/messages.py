@@ -10,7 +10,7 @@ from iocflow.feeds import FEEDS
 from iocflow.feeds.base import Feed
 from iocflow.functions.binding import let, once
 from iocflow.functions.json_text import json_object, parse_object
-from iocflow.functions.numbers import parse_decimal, parse_integer
+from iocflow.functions.numbers import is_integer, parse_decimal, parse_integer
 from iocflow.schema import RECORD, ddl
 
 RAW_TOPICS = tuple(feed.topic for feed in FEEDS)
@@ -74,7 +74,7 @@ def _decoded(feed: Feed, fields: tuple[str, ...]) -> Column:
     def unify(payload: Column, numbers: Column) -> Column:
         reason = F.when(payload.isNull(), "bad_payload")
         for count in feed.text_counts:
-            reason = reason.when(payload[count].isNotNull() & numbers[count].isNull(), "bad_count")
+            reason = reason.when(~is_integer(payload[count]), "bad_count")
         flat = {name: (numbers if name in readers else payload)[name] for name in feed.flat_schema}
 
         def record_with(score: Column) -> Column:

@@ -6,13 +6,15 @@ object* is used: text that is one object and nothing else, a bare ``NaN`` allowe
 ``from_json`` alone can't tell, for two reasons:
 
 * It ignores whatever follows the first value. So the text is parsed as the first element of an
-  array that ends in a marker, which arrives in second place only if the text was one value.
+  array that ends in a marker, which arrives in second place only if the text was one value. The
+  marker holds a random secret, so no text can bring its own.
 * It reads on after a fault inside a nested field, and reports broken syntax and a merely mistyped
   field alike. So the few texts with a fault are checked again with no fields declared.
 
 Sound text is thus validated and decoded in a single pass.
 """
 
+import secrets
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +29,7 @@ JSON_OPTIONS = {
 }
 
 _VALUES, _MARKER, _FAULT = "_json_values", "_end_of_json_text", "_json_fault"
+_SECRET = secrets.token_hex(8)
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _FAULT}
 
 
@@ -56,13 +59,14 @@ def json_object(*columns: Column | str) -> Column:
 
 @cache
 def _parse_complete(text: str, sql_type: str) -> Column:
-    framed = F.concat(F.lit(f'{{"{_VALUES}":['), text, F.lit(f',{{"{_MARKER}":""}}]}}'))
+    ending = f',{{"{_MARKER}":"{_SECRET}"}}]}}'
+    framed = F.concat(F.lit(f'{{"{_VALUES}":['), text, F.lit(ending))
     decoded = F.from_json(framed, f"{_VALUES} array<{sql_type}>, {_FAULT} string", _STRICT)
     skimmed = F.from_json(framed, f"{_MARKER} string, {_FAULT} string", _STRICT)
 
     def is_complete(frame: Column) -> Column:
         values = frame[_VALUES]
-        marker_is_second = (F.size(values) == 2) & F.get(values, 1)[_MARKER].isNotNull()
+        marker_is_second = (F.size(values) == 2) & (F.get(values, 1)[_MARKER] == _SECRET)
         return marker_is_second & (frame[_FAULT].isNull() | skimmed[_FAULT].isNull())
 
     complete = F.get(F.filter(F.array(decoded), is_complete), 0)

@@ -23,9 +23,14 @@ def parse_decimal(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
 
 
+def is_integer(text: Column) -> Column:
+    """Whether text is an integer of any size; null for null."""
+    return text.rlike(_INTEGER_TEXT)
+
+
 def parse_integer(text: Column) -> Column:
-    """Integer text as a bigint; null for anything else."""
-    return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("bigint"))
+    """Integer text of up to 38 digits as a number; null for anything else."""
+    return F.when(is_integer(text), text.try_cast("decimal(38, 0)"))
 
 
 def or_zero(number: Column | str) -> Column:

@@ -43,7 +43,8 @@ def test_numbers_in_text(evaluate):
     decimals = {"7": 7.0, " -0.5 ": -0.5, ".5": 0.5, "1e2": 100.0}
     decimals |= dict.fromkeys(["", "n/a", "NaN", "Infinity", "7d", "0x1p3", "1_0", None])
     assert evaluate(numbers.parse_decimal, decimals) == decimals
-    integers = {"7": 7, "-3": -3, "+04": 4} | dict.fromkeys(["", "1.0", "many", "9" * 30, None])
+    integers = {"7": 7, "-3": -3, "+04": 4, " 5\t": 5, "9" * 30: 10**30 - 1}
+    integers |= dict.fromkeys(["", "1.0", "many", "9" * 39, None])
     assert evaluate(numbers.parse_integer, integers) == integers
 
 
