@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from iocflow.feeds import messages as raw
 from iocflow.feeds.base import Feed
 from iocflow.functions.numbers import or_zero, sum_if
 from iocflow.operators.keyed import first_per_key, stack
-from iocflow.operators.ordering import number_rows
 from iocflow.operators.skew import lookup_join
 from iocflow.schema import RECORD, RECORD_KEY, SOURCES
 from iocflow.sources.scratch import materialize
@@ -59,13 +58,21 @@ def first_messages(messages: DataFrame) -> DataFrame:
 def with_score_rank(records: DataFrame) -> DataFrame:
     """Add ``score_rank``: 1 plus the number of records with a higher score.
 
-    Only the distinct scores are ranked. They are compared as decimals, so that 87.3 / 10 from one
-    feed ties with 8.73 from another.
+    Only the distinct scores are ranked, within bands of about 1% width and then across the bands,
+    of which the range of a double allows only so many. They are compared as decimals, so that 87.3
+    / 10 from one feed ties with 8.73 from another.
     """
     graded = materialize(records.withColumn("_grade", 0.0 - F.rint(F.col("severity_score") * 1e6)))
-    grades = materialize(graded.groupBy("_grade").count())
-    ranks = number_rows(grades, ["_grade"], "score_rank", weight="count").drop("count")
-    return lookup_join(graded, materialize(ranks), ["_grade"]).drop("_grade")
+    band = (F.signum("_grade") * F.rint(100 * F.log1p(F.abs("_grade")))).alias("band")
+    grades = graded.groupBy("_grade", band).count()
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    bands = grades.groupBy("band").agg(
+        F.sum(F.sum("count")).over(earlier.orderBy("band")).alias("in_earlier_bands")
+    )
+    in_band = F.sum("count").over(earlier.partitionBy("band").orderBy("_grade"))
+    rank = (or_zero("in_earlier_bands") + or_zero(in_band) + 1).alias("score_rank")
+    ranks = grades.join(F.broadcast(bands), "band").select("_grade", rank)
+    return lookup_join(graded, ranks, ["_grade"]).drop("_grade")
 
 
 def stage_counts(messages: DataFrame) -> DataFrame:

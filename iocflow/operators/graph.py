@@ -52,25 +52,22 @@ def component_roots(links: DataFrame, one: str, other: str) -> DataFrame:
 def nearest_seeds(memberships: DataFrame, seeds: DataFrame, max_hops: int) -> DataFrame:
     """Every ``node`` within ``max_hops`` of a seed: its ``hops`` and the lowest ``seed`` that near.
 
-    ``seeds`` has a ``node`` column; seeds without a membership are left out. All hops are in one
-    plan, so the memberships are shuffled once by node and once by group, not once per hop.
+    ``seeds`` has a ``node`` column; seeds without a membership are left out. Each hop starts only
+    from the nodes that the hop before reached for the first time.
     """
     size = memberships.count()
     hot_nodes, hot_groups = (hot_keys(memberships, key, size) for key in ("node", "group"))
     present = memberships.select("node").distinct().join(seeds, "node", "semi")
-    start = materialize(
-        present.withColumn("route", F.struct(F.lit(0).alias("hops"), F.col("node").alias("seed")))
-    )
-    shortest = F.min("route").alias("route")
-    one_further = F.col("route").withField("hops", F.col("route.hops") + 1).alias("route")
-
-    reached = start
-    for _ in range(max_hops):
-        entered = salted_join(memberships, reached, ["node"], hot_nodes)
-        groups = entered.groupBy("group").agg(shortest)
+    reached = frontier = materialize(present.selectExpr("node", "0 AS hops", "node AS seed"))
+    lowest_seed = F.min("seed").alias("seed")
+    for hops in range(1, max_hops + 1):
+        entered = salted_join(memberships, frontier, ["node"], hot_nodes)
+        groups = entered.groupBy("group").agg(lowest_seed)
         neighbours = salted_join(memberships, groups, ["group"], hot_groups)
-        reached = neighbours.select("node", one_further).union(start).groupBy("node").agg(shortest)
-    return reached.select("node", "route.*")
+        nearest = neighbours.groupBy("node").agg(F.lit(hops).alias("hops"), lowest_seed)
+        frontier = materialize(nearest.join(reached, "node", "anti"))
+        reached = reached.union(frontier)
+    return reached
 
 
 def _edges(pairs: DataFrame, one: str, other: str) -> DataFrame:

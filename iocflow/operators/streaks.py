@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from iocflow.functions.numbers import or_zero
 from iocflow.operators.ordering import Slices
+from iocflow.sources.scratch import materialize
 
 
 def streaks(rows: DataFrame, keys: Sequence[str], time: str, row_id: str, value: str) -> DataFrame:
@@ -23,15 +24,11 @@ def streaks(rows: DataFrame, keys: Sequence[str], time: str, row_id: str, value:
     rows = rows.select(*keys, time, row_id, value)
     slices = Slices.of(rows, [*keys, time, row_id])
     cut_keys = slices.table(rows.sparkSession).select(*keys)
-
-    def pieces_of(part: DataFrame) -> DataFrame:
-        return _pieces(slices.assign(part, "slice"), keys, time, row_id, value)
-
-    seams = _seams(pieces_of(rows.join(F.broadcast(cut_keys), list(keys), "semi")), keys, value)
+    pieces = materialize(_pieces(slices.assign(rows, "slice"), keys, time, row_id, value))
+    seams = _seams(pieces.join(F.broadcast(cut_keys), list(keys), "semi"), keys, value)
     is_head, is_tail = F.col("piece_no") == 1, F.col("ended").isNull()
     return (
-        pieces_of(rows)
-        .join(F.broadcast(seams), [*keys, "slice"], "left")
+        pieces.join(F.broadcast(seams), [*keys, "slice"], "left")
         .where(~(is_head & F.col(value).eqNullSafe(F.col("value_before"))))
         .select(
             *keys,
