@@ -6,8 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from iocflow.functions.numbers import nan_to_null, or_zero
-from iocflow.functions.severity import mean_score, severe_counts
+from iocflow.functions.numbers import finite, nan_to_null, or_zero, ratio, sum_if
 from iocflow.schema import SEVERITIES, SOURCES
 
 PANELS = ("severity", "source", "threat_type", "country")
@@ -58,27 +57,36 @@ DEFAULT_FILTERS = Filters()
 EVERYTHING = Search()
 
 
-def headline_figures(records: DataFrame, filters: Filters = DEFAULT_FILTERS) -> DataFrame:
-    """One row of totals under the filters, with how many records they hide."""
-    passes = filters.condition()
-    shown = records.select(
-        *(F.when(passes, F.col(n)).alias(n) for n in ("source", "severity", "severity_score"))
+def tally(records: DataFrame) -> DataFrame:
+    """The records counted by all ``PANELS`` together: all that figures and charts need of them."""
+    score = finite("severity_score")
+    return records.groupBy(*PANELS).agg(
+        F.count("*").alias("count"), F.count(score).alias("scores"), F.sum(score).alias("score_sum")
     )
-    active = [(F.count_if(F.col("source") == name) > 0).cast("int") for name in {*filters.sources}]
-    return shown.agg(
-        F.count("source").alias("total_threats"),
-        (F.count("source") - F.count("*")).alias("filtered_delta"),
-        *severe_counts(),
-        or_zero(F.round(mean_score(), 2)).alias("avg_score"),
-        sum(active, F.lit(0)).alias("active_sources"),
+
+
+def headline_figures(counted: DataFrame, filters: Filters = DEFAULT_FILTERS) -> DataFrame:
+    """From a ``tally``, one row of totals under the filters, with how many records they hide."""
+    passes = filters.condition()
+    shown = sum_if(passes, "count")
+    mean = ratio(sum_if(passes, "score_sum"), sum_if(passes, "scores"))
+    return counted.agg(
+        shown.alias("total_threats"),
+        (shown - or_zero(F.sum("count"))).alias("filtered_delta"),
+        *(
+            sum_if(passes & (F.col("severity") == name), "count").alias(f"{name}_count")
+            for name in ("critical", "high")
+        ),
+        F.round(mean, 2).alias("avg_score"),
+        F.size(F.collect_set(F.when(passes, F.col("source")))).alias("active_sources"),
     )
 
 
 def charts(
-    records: DataFrame, filters: Filters = DEFAULT_FILTERS, countries: int = 10
+    counted: DataFrame, filters: Filters = DEFAULT_FILTERS, countries: int = 10
 ) -> DataFrame:
-    """The bars of the four charts, most frequent first; of the countries only the top ones."""
-    combinations = records.where(filters.condition()).groupBy(*PANELS).count()
+    """From a ``tally``, the bars of the four charts, most frequent first; top countries only."""
+    combinations = counted.where(filters.condition())
     # The window sees one row per label, not the records.
     most_frequent_first = Window.partitionBy("panel").orderBy(F.desc("records"), "label")
     return (

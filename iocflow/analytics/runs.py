@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from iocflow.functions.numbers import or_zero
 from iocflow.functions.times import iso_time
-from iocflow.operators.ordering import top
+from iocflow.operators.ordering import top, with_preceding
 from iocflow.sources.ledger import KEPT_ENTRIES
+from iocflow.sources.scratch import materialize
 
 
 def ledger_overview(summaries: DataFrame, count: int = KEPT_ENTRIES) -> DataFrame:
@@ -34,18 +35,7 @@ def latest_runs(summaries: DataFrame, count: int = 10) -> DataFrame:
 
 def reliability(summaries: DataFrame) -> DataFrame:
     """Per feed: its runs, how many failed and with what message most, and what it delivered."""
-    source = F.col("source")
-    own_tallies = F.filter("stats.by_source", lambda tally: tally["name"] == source)
-    own_records = F.aggregate(
-        own_tallies["records"], F.lit(0).cast("bigint"), lambda total, part: total + or_zero(part)
-    )
-    turns = summaries.withColumn(
-        "source", F.explode(F.array_distinct(F.array_compact("sources_run")))
-    ).select(
-        source,
-        F.filter("errors", lambda error: error["source"] == source)["message"].alias("messages"),
-        own_records.alias("records"),
-    )
+    source, turns = F.col("source"), _turns(summaries)
     totals = turns.groupBy("source").agg(
         F.count("*").alias("runs"),
         F.count_if(F.array_size("messages") > 0).alias("failures"),
@@ -62,3 +52,41 @@ def reliability(summaries: DataFrame) -> DataFrame:
     return totals.join(top_errors, "source", "left").select(
         "source", "runs", "failures", failure_rate, "records", "top_error"
     )
+
+
+def volume_anomalies(
+    summaries: DataFrame, recent: int = 30, at_least: int = 5, factor: float = 3
+) -> DataFrame:
+    """The deliveries with ``more`` or ``fewer`` records, by a ``factor``, than the feed's usual.
+
+    A delivery is a feed's part in a run that reported no error of it. Usual is the median of its
+    ``recent`` deliveries before, of which there must be ``at_least`` some.
+    """
+    deliveries = _turns(summaries).where(or_zero(F.array_size("messages")) == 0).drop("messages")
+    count, records, usual = F.size("before"), F.col("records"), F.col("usual_records")
+    low, high = (F.get("before", F.shiftright(count - step, 1)).cast("double") for step in (1, 0))
+    direction = F.when(records > usual * factor, "more").when(records < usual / factor, "fewer")
+    return (
+        with_preceding(materialize(deliveries), "source", ["entry_no"], "records", recent, "before")
+        .where(count >= at_least)
+        .withColumn("before", F.sort_array("before"))
+        .withColumn("usual_records", (low + high) / 2)
+        .select("entry_no", "source", records, usual, direction.alias("direction"))
+        .where(F.col("direction").isNotNull())
+    )
+
+
+def _turns(summaries: DataFrame) -> DataFrame:
+    """One row per entry and feed that it ran, with its error ``messages`` and ``records``."""
+    source = F.col("source")
+    own_tallies = F.filter("stats.by_source", lambda tally: tally["name"] == source)
+    own_records = F.aggregate(
+        own_tallies["records"], F.lit(0).cast("bigint"), lambda total, part: total + or_zero(part)
+    )
+    sources = F.explode(F.array_distinct(F.array_compact("sources_run")))
+    return summaries.withColumn("source", sources).select(
+        "entry_no",
+        source,
+        F.filter("errors", lambda error: error["source"] == source)["message"].alias("messages"),
+        or_zero(own_records).alias("records"),
+    )

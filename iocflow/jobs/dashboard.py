@@ -25,10 +25,11 @@ def refresh_dashboard(
 
     They are ``kpis``, ``matches``, ``alerts``, ``runs`` and a ``chart_<panel>`` for each panel.
     """
-    bars = materialize(dashboard.charts(records, filters))
+    counted = materialize(dashboard.tally(records))
+    bars = dashboard.charts(counted, filters)
     tables = {
         **{f"chart_{panel}": bars.where(F.col("panel") == panel) for panel in dashboard.PANELS},
-        "kpis": dashboard.headline_figures(records, filters),
+        "kpis": dashboard.headline_figures(counted, filters),
         "matches": dashboard.search(records, [search], filters).drop("search_no"),
         "alerts": latest_alerts(alert_lines),
         "runs": latest_runs(run_summaries),

@@ -24,6 +24,7 @@ MAX_SLICES = 32_000
 
 _SLICES_PER_PARTITION = 8
 _SAMPLES_PER_SLICE = 16
+_BLOCK_IN_COUNTS = 32
 
 
 @dataclass(frozen=True)
@@ -91,6 +92,67 @@ def running_max(rows: DataFrame, order: Sequence[str], value: str, name: str) ->
     return _looking_back(rows, order, F.max, F.col(value)).select(*rows.columns, highest)
 
 
+def with_earlier(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    sums: Sequence[str] = (),
+    minima: Sequence[str] = (),
+    maxima: Sequence[str] = (),
+) -> DataFrame:
+    """Replace the named columns by their sum, minimum or maximum over the key's earlier rows.
+
+    A busy key is spread over many slices. Only keys that a cut runs through carry anything from
+    slice to slice, which bounds what is broadcast. Pass a stored table.
+    """
+    rows = rows.withColumn("_key", F.xxhash64(key))
+    slices = Slices.of(rows, ["_key", *order])
+    sliced = slices.assign(rows, "_slice")
+    kinds = (
+        (sums, F.sum, lambda one, other: or_zero(one) + or_zero(other)),
+        (minima, F.min, F.least),
+        (maxima, F.max, F.greatest),
+    )
+    totals = [(name, total, combine) for names, total, combine in kinds for name in names]
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    in_earlier_slices = earlier.partitionBy(key).orderBy("_slice")
+    cut_keys = F.broadcast(slices.table(rows.sparkSession).select("_key"))
+    carried = (
+        sliced.join(cut_keys, "_key", "semi")
+        .groupBy(key, "_slice")
+        .agg(*(total(name).alias(name) for name, total, _ in totals))
+        .select(
+            key,
+            "_slice",
+            *(total(name).over(in_earlier_slices).alias(f"_{name}") for name, total, _ in totals),
+        )
+    )
+    within = earlier.partitionBy(key, "_slice").orderBy(*order)
+    both = {name: combine(f"_{name}", total(name).over(within)) for name, total, combine in totals}
+    joined = sliced.join(F.broadcast(carried), [key, "_slice"], "left")
+    return joined.withColumns(both).select(*rows.columns).drop("_key")
+
+
+def with_preceding(
+    rows: DataFrame, key: str, order: Sequence[str], value: str, count: int, name: str
+) -> DataFrame:
+    """Add ``name``: the list of ``value`` in the key's ``count`` preceding rows, or all if fewer.
+
+    The rows are numbered and cut into blocks. Each block also gets a copy of the rows just before
+    it, so no window spans a whole key. Pass a stored table.
+    """
+    size = _BLOCK_IN_COUNTS * count
+    own, reached = (F.expr(f"(_no + {ahead}) DIV {size}") for ahead in (0, count))
+    preceding = Window.partitionBy(key, "_block").orderBy("_no").rowsBetween(-count, -1)
+    return (
+        number_rows(rows, [key, *order], "_no")
+        .withColumn("_block", F.explode(F.sequence(own, reached)))
+        .withColumn(name, F.collect_list(value).over(preceding))
+        .where(F.col("_block") == own)
+        .select(*rows.columns, name)
+    )
+
+
 def with_unique_ids(rows: DataFrame, name: str, lowest: int) -> DataFrame:
     """Give rows that are about to be written distinct ids from ``lowest`` on, without a shuffle.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from iocflow.analytics import dashboard, logs, runs
+from iocflow.analytics import dashboard, dossiers, logs, runs
 from iocflow.analytics.dashboard import Search
 from iocflow.jobs.dashboard import refresh_dashboard
 from iocflow.operators.keyed import stack
@@ -29,7 +29,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures under its default filters."""
-    return dashboard.headline_figures(read_table(spark, data_dir, "threats"))
+    return dashboard.headline_figures(dashboard.tally(read_table(spark, data_dir, "threats")))
 
 
 def indicator_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +47,12 @@ def alert_log_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.alerts(read_optional_table(spark, data_dir, "alert_lines"))
 
 
+def alert_history_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each alert with its indicator's history up to then, to tell new threats from known ones."""
+    alerts = logs.alerts(read_optional_table(spark, data_dir, "alert_lines"))
+    return dossiers.alert_contexts(alerts, read_table(spark, data_dir, "threats"))
+
+
 def apply_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Firewall applications by backend and status, with the last one of each."""
     return logs.application_summary(read_optional_table(spark, data_dir, "apply_lines"))
@@ -68,3 +74,8 @@ def run_history_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each feed fails, why, and how much it delivers."""
     return runs.reliability(read_optional_table(spark, data_dir, "run_summaries"))
+
+
+def feed_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs in which a feed delivered over thrice, or under a third of, its usual records."""
+    return runs.volume_anomalies(read_optional_table(spark, data_dir, "run_summaries"))

@@ -73,6 +73,17 @@ SELECT line_no, doc->>'record_id' AS record_id, doc->>'source' AS source,
 FROM {readable_lines("alert_lines")}
 """
 
+ALERT_HISTORY_CONTEXT = f"""
+SELECT line_no, a.indicator_value, alerted_at, count(row_id) AS prior_sightings,
+       count(*) FILTER (t.severity IN ('critical', 'high')) AS prior_severe,
+       count(*) FILTER (run_at >= alerted_at - INTERVAL 24 HOUR) AS sightings_24h,
+       count(DISTINCT t.source)::INT AS prior_sources, min(run_at) AS known_since,
+       first(t.severity ORDER BY run_at DESC, row_id DESC) AS last_severity
+FROM ({ALERT_LOG_READ}) a
+LEFT JOIN threats t ON nullif(t.indicator_value, '') = a.indicator_value AND run_at < alerted_at
+WHERE alerted_at IS NOT NULL GROUP BY ALL
+"""
+
 APPLY_LOG_SUMMARY = f"""
 SELECT coalesce(doc->>'backend', 'unknown') AS backend, coalesce(doc->>'status', 'n/a') AS status,
        count(*) AS applies, coalesce(sum((doc->>'ips')::BIGINT), 0)::BIGINT AS ips,
@@ -121,3 +132,19 @@ FROM (SELECT source, count(*) AS runs,
              (SELECT count(DISTINCT entry_no) FROM faults f WHERE f.source = t.source) AS failures
       FROM turns t GROUP BY source) feeds
 """
+
+FEED_VOLUME_ANOMALIES = """
+WITH deliveries AS (
+    SELECT entry_no, source,
+           coalesce(list_sum([t.records FOR t IN stats.by_source IF t.name = source]), 0)::BIGINT
+               AS records
+    FROM (SELECT *, unnest(list_distinct(sources_run)) AS source FROM run_summaries)
+    WHERE coalesce(len([e FOR e IN errors IF e.source = source]), 0) = 0
+)
+SELECT *, (median(records) OVER recent)::DOUBLE AS usual_records,
+       CASE WHEN records > 3 * usual_records THEN 'more'
+            WHEN 3 * records < usual_records THEN 'fewer' END AS direction
+FROM deliveries
+WINDOW recent AS (PARTITION BY source ORDER BY entry_no ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING)
+QUALIFY count(*) OVER recent >= 5 AND direction IS NOT NULL
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from iocflow.analytics import campaigns, feed_reports, quality
+from iocflow.analytics import campaigns, dossiers, feed_reports, quality
 from iocflow.feeds import ABUSE, CVES, PULSES, VERDICTS, messages, unify
 from iocflow.feeds.base import Feed
 from iocflow.jobs.quarantine import quarantine_messages, quarantine_responses
@@ -57,6 +57,12 @@ def cve_product_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_reports.product_exposure(read_table(spark, data_dir, "cve_responses"))
 
 
+def indicator_dossier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the feeds know about each indicator, with the details that unification drops."""
+    tables = (feed.responses_table for feed in (ABUSE, VERDICTS, PULSES))
+    return dossiers.dossiers(*(read_table(spark, data_dir, name) for name in tables))
+
+
 def pulse_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pulses grouped into campaigns by chains of shared indicators."""
     pairs = campaigns.pulse_indicators(read_table(spark, data_dir, "pulse_responses"))

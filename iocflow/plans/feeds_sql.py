@@ -165,9 +165,33 @@ WITH last_entries AS (
           FROM last_entries)
     WHERE len(fields) >= 5
 )
-SELECT vendor, product, count(*) AS cves, count(*) FILTER (cvss_score >= 7) AS severe_cves,
-       count(*) FILTER (cvss_score IS NULL) AS unscored_cves, max(cvss_score) AS max_score
-FROM named GROUP BY ALL
+SELECT vendor, product, count(*) AS cves, count(*) FILTER (score >= 7) AS severe_cves,
+       count(*) FILTER (cvss_score IS NULL) AS unscored_cves, max(score) AS max_score
+FROM (SELECT *, nullif(cvss_score, 'NaN'::DOUBLE) AS score FROM named) GROUP BY ALL
+"""
+
+INDICATOR_DOSSIER = f"""
+WITH abuse AS (
+    SELECT ip_address AS indicator, confidence_score, total_reports, distinct_reporters, isp,
+           usage_type, max(fetched_at) OVER own AS abuse_at
+    FROM ({EXTRACT_ABUSE}) JOIN abuse_responses USING (response_id)
+    WINDOW own AS (PARTITION BY ip_address)
+    QUALIFY row_number() OVER (own ORDER BY response_id DESC, entry_no DESC) = 1
+), verdicts AS (
+    SELECT v.indicator, malicious_count, reputation, as_owner,
+           max(fetched_at) OVER own AS verdict_at
+    FROM ({EXTRACT_VERDICTS}) v JOIN verdict_responses USING (response_id)
+    WINDOW own AS (PARTITION BY v.indicator)
+    QUALIFY row_number() OVER (own ORDER BY response_id DESC) = 1
+), reports AS (
+    SELECT indicator, arg_max(pulse_name, [response_id, pulse_no]) AS pulse_name,
+           count(DISTINCT nullif(pulse_id, '')) AS named, max(fetched_at) AS pulse_at
+    FROM ({EXTRACT_PULSES}) JOIN pulse_responses USING (response_id) GROUP BY indicator
+)
+SELECT * EXCLUDE (abuse_at, verdict_at, named, pulse_at), coalesce(named, 0) AS pulses,
+       greatest(abuse_at, verdict_at, pulse_at) AS last_fetched_at
+FROM abuse FULL JOIN verdicts USING (indicator) FULL JOIN reports USING (indicator)
+WHERE indicator <> ''
 """
 
 _PULSE_INDICATORS = f"""
@@ -241,7 +265,7 @@ def _text(field: str, default: str = "") -> str:
 
 
 def _count(opinion: str) -> str:
-    return f"TRY_CAST({_text(f'{opinion}_count', '0')} AS BIGINT)"
+    return f"TRY_CAST({_text(f'{opinion}_count', '0')} AS HUGEINT)"
 
 
 _OPINIONS = ("malicious", "suspicious", "harmless", "undetected")

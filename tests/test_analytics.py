@@ -132,7 +132,7 @@ def test_filters_narrow_every_view(tables):
         threat("b", "critical", severity_score=10.0, source="nvd"),
         threat("c", "low", severity_score=1.0),
     ]
-    stored = tables.add("threats", rows)
+    stored = dashboard.tally(tables.add("threats", rows))
     filters = dashboard.Filters(["high", "critical"], ["otx"])
     assert rows_of(dashboard.headline_figures(stored, filters)) == [(1, -2, 0, 1, 7.0, 1)]
     assert column_of(dashboard.charts(stored, filters), "label") == ["DE", "high", "otx"]
