@@ -8,7 +8,7 @@ import signal
 import threading
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import timedelta
+from datetime import time, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -19,19 +19,21 @@ from iocflow.analytics.logs import ALERT_LINES_READ
 from iocflow.clock import utc_now
 from iocflow.feeds import choose_feeds
 from iocflow.firewall import apply, monitor, update
-from iocflow.jobs.archive import archive_history
+from iocflow.jobs import housekeeping, nightly
+from iocflow.jobs.archive import archive_history, read_archive
 from iocflow.jobs.batch import run_batch
 from iocflow.jobs.dashboard import refresh_dashboard
 from iocflow.jobs.landing import land_files
 from iocflow.jobs.scheduled import catch_up
 from iocflow.model import training
+from iocflow.model.forest import MAX_TRAINING_ROWS
 from iocflow.model.scoring import replace_scored, score_table
 from iocflow.plans import named_queries
 from iocflow.schema import SEVERITIES, SOURCES
 from iocflow.session import build_session
 from iocflow.sources.files import Folder
 from iocflow.sources.tables import read_records
-from iocflow.sources.text_files import read_lines, read_log
+from iocflow.sources.text_files import read_log
 from iocflow.sources.topics import KafkaTopics, Topics
 from iocflow.streaming.extras import EXTRAS
 from iocflow.streaming.feed_streams import FeedStreams, stored_and_alerted
@@ -83,52 +85,61 @@ def _run(options: argparse.Namespace) -> Outcome:
 
 def _catch_up(options: argparse.Namespace) -> Outcome:
     """Work off every collection run that isn't finished, each on its own."""
-    return {"runs": catch_up(options.landing, _workspace(options))}
+    return asdict(catch_up(options.landing, _workspace(options)))
+
+
+def _nightly(options: argparse.Namespace) -> Outcome:
+    """Make a full run for each day that is due and not finished, oldest first."""
+    runs = nightly.run_nights(
+        options.landing, _workspace(options), options.at, utc_now(), strict=options.strict
+    )
+    return {"status": "failed" if "failed" in runs.values() else "success", "runs": runs}
 
 
 def _archive(options: argparse.Namespace) -> Outcome:
-    """Rewrite history by day and without replayed rows, for fast reading."""
+    """Rewrite the days of history that changed, without replayed rows, for fast reading."""
     workspace = _workspace(options)
-    archived = archive_history(workspace.store.history(), workspace.archive)
-    return {"output_dir": workspace.archive.current().path, "records": archived.count()}
+    days = archive_history(workspace.store.history(), workspace.archive)
+    return {"rewritten": list(map(str, days)), "records": read_archive(workspace.archive).count()}
+
+
+def _superseded(options: argparse.Namespace) -> Outcome:
+    """List the folders that no job will read again. Nothing is deleted."""
+    folders = housekeeping.superseded(_workspace(options), options.keep)
+    return {"folders": [folder.path for folder in folders]}
 
 
 def _train(options: argparse.Namespace) -> Outcome:
     """Train, evaluate and save the severity classifier."""
     workspace = _workspace(options)
     data = options.data or workspace.store.latest_path
-    return asdict(training.train(data, workspace.models, options.min_records, not options.skip_cv))
+    limits = {"min_records": options.min_records, "max_training_rows": options.max_training_rows}
+    report = training.train(data, workspace.models, cross_validate=not options.skip_cv, **limits)
+    return asdict(report)
 
 
 def _score(options: argparse.Namespace) -> Outcome:
-    """Score a table of unified records with the latest model."""
+    """Score a table of unified records with the latest model, or a chosen one."""
     workspace = _workspace(options)
     data = options.data or workspace.store.latest_path
     if options.keep:
-        return replace_scored(data, workspace)
-    return score_table(data, workspace.models, options.out)
+        return replace_scored(data, workspace, options.model)
+    return score_table(data, workspace.models, options.out, options.model)
 
 
 def _firewall(options: argparse.Namespace) -> Outcome:
     """Write block lists, script, hosts file and rules for scored records."""
     workspace = _workspace(options)
-    scored = read_records(workspace.spark, options.data or workspace.scored.folder.path)
-    report = update.update_firewall(scored, workspace.firewall, options.dry_run, options.strict)
-    return asdict(report)
+    data = options.data or workspace.scored.folder.path
+    switches = {"dry_run": options.dry_run, "strict": options.strict}
+    return asdict(update.update_from_table(data, workspace.firewall, **switches))
 
 
 def _apply(options: argparse.Namespace) -> Outcome:
     """Plan and log what applying the rules would block. No host is changed."""
     workspace = _workspace(options)
-    files = workspace.firewall
-    source = Folder(workspace.spark, options.rules) if options.rules else files.current()
-    if source is None or not source.exists():
-        raise FileNotFoundError("there are no rules to apply")
-    if options.rules:
-        plans = apply.plan_documents(read_lines(source, whole=True).toDF("rules_json"))
-    else:
-        plans = apply.plan_rules(update.read_rules(files))
-    return apply.log_plans(plans, workspace.apply_log, options.backend)
+    path = Folder(workspace.spark, options.rules) if options.rules else workspace.firewall.folder
+    return asdict(apply.apply_rules(apply.RulesFile.at(path), workspace.apply_log, options.backend))
 
 
 def _monitor(options: argparse.Namespace) -> Outcome:
@@ -190,8 +201,10 @@ def _rollup(options: argparse.Namespace) -> Outcome:
 
 
 def _sql(options: argparse.Namespace) -> Outcome:
-    """Answer SQL on the workspace's history, which is named threats."""
-    return history.ask(_workspace(options).store.history(), options.question)
+    """Answer SQL on the workspace's history, named threats, and its archive, named archive."""
+    workspace = _workspace(options)
+    read_archive(workspace.archive).createOrReplaceTempView("archive")
+    return history.ask(workspace.store.history(), options.question)
 
 
 def _query(options: argparse.Namespace) -> Outcome:
@@ -265,30 +278,34 @@ def _parser() -> argparse.ArgumentParser:
         strict,
     )
     command("catch-up", _catch_up, workspace, landing)
+    at = option("--at", type=time.fromisoformat, default=nightly.DUE_AT, help="UTC; default 02:00")
+    command("nightly", _nightly, workspace, landing, at, strict)
     command("archive", _archive, workspace)
+    keep = option("--keep", type=int, default=1, help="replaced versions of each table to spare")
+    command("superseded", _superseded, workspace, keep)
     command(
         "train",
         _train,
         workspace,
         data,
         option("--min-records", type=int, default=training.MIN_RECORDS),
+        option("--max-training-rows", type=int, default=MAX_TRAINING_ROWS),
         switch("--skip-cv", "don't cross-validate"),
     )
     destination = argparse.ArgumentParser(add_help=False)
     either = destination.add_mutually_exclusive_group()
     either.add_argument("--out", help="write the scored records to this new Parquet folder")
     either.add_argument("--keep", action="store_true", help="keep them for the firewall update")
-    command("score", _score, workspace, data, destination)
+    model = option("--model", help="a model's stamp or path; default: the latest")
+    command("score", _score, workspace, data, model, destination)
     dry_run = switch("--dry-run", "report, but don't write")
     command("firewall", _firewall, workspace, data, dry_run, strict)
     command(
         "apply",
         _apply,
         workspace,
-        option("--rules", help="a whole rules document instead of the workspace's rules"),
+        option("--rules", help="a rules file, or its folder, instead of the workspace's"),
         option("--backend", choices=apply.BACKENDS, default="dry_run"),
-        out,
-        show,
     )
     command("monitor", _monitor, workspace)
     command(

@@ -1,30 +1,112 @@
 """Planning what applying rules would block. Plans are logged; no host is ever changed."""
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from iocflow.functions.indicators import is_address, is_domain
+from iocflow.firewall.update import RULES_HEADER
+from iocflow.functions.indicators import is_address, is_domain, target_kind
 from iocflow.functions.json_text import JSON_OPTIONS, with_object
 from iocflow.functions.numbers import or_zero
 from iocflow.functions.text import joined
 from iocflow.functions.times import processing_time_text
 from iocflow.schema import APPLICATION
-from iocflow.sources.files import Folder
+from iocflow.sources.files import Folder, Versioned
 from iocflow.sources.scratch import materialize
+from iocflow.sources.text_files import read_lines
 
 BACKENDS = ("iptables", "hosts", "dry_run")
 PREVIEW_LENGTH = 10
 
+_INLINE_RULES = "rules array<struct<indicator_value string>>"
+
+
+@dataclass(frozen=True)
+class ApplyReport:
+    """A plan with status ``dry_run``, or the ``reason`` why planning ``failed``."""
+
+    status: str
+    reason: str | None = None
+    ips: int | None = None
+    domains: int | None = None
+    ip_preview: str | None = None
+    domain_preview: str | None = None
+    more_ips: int | None = None
+
+
+@dataclass(frozen=True)
+class RulesFile:
+    """A JSON document that holds its ``rules``, or names the ``rules_folder`` in which they lie."""
+
+    file: Folder
+
+    @classmethod
+    def at(cls, path: Folder) -> "RulesFile":
+        """The file at the path, or the current one in that folder of firewall files."""
+        if path.name.endswith(".json"):
+            return cls(path)
+        return cls((Versioned(path).current() or path) / RULES_HEADER)
+
+    @cached_property
+    def header(self) -> Row | None:
+        """Its ``total_rules`` and ``rules_folder``; None unless the file is a complete object."""
+        fields = "total_rules bigint, rules_folder string"
+        parsed = with_object(self.document(), "header", "rules_json", fields)
+        found = parsed.select("header").first()
+        return found and found.header
+
+    def document(self) -> DataFrame:
+        """The file's text as ``rules_json``."""
+        return read_lines(self.file, whole=True).toDF("rules_json")
+
+    def rules(self) -> DataFrame:
+        """The ``indicator_value`` of every rule; no rows if the file is missing or unreadable."""
+        if self.header and self.header.rules_folder:
+            folder = self.file.resolve("..").resolve(self.header.rules_folder)
+            return folder.read_json({"indicator_value": "string"}, mode="DROPMALFORMED")
+        parsed = with_object(self.document(), "document", "rules_json", _INLINE_RULES)
+        return parsed.select(F.inline("document.rules"))
+
+    def targets(self) -> DataFrame:
+        """Everything that applying the file would block: ``kind``, ``target`` and its ``rules``."""
+        value = F.col("indicator_value")
+        return (
+            self.rules()
+            .groupBy(target_kind(value).alias("kind"), value.alias("target"))
+            .agg(F.count("*").alias("rules"))
+            .where(F.col("kind").isNotNull())
+        )
+
+
+def apply_rules(source: RulesFile, log: Folder, backend: str = "dry_run") -> ApplyReport:
+    """Plan what a rules file would block, and log the plan. A failure leaves no line in the log.
+
+    Rules in a folder must be as many as the file states, so that a partial copy is never applied.
+    """
+    if not source.file.exists():
+        return ApplyReport("failed", "rules file missing")
+    if source.header is None:
+        return ApplyReport("failed", "rules file unreadable")
+    if source.header.rules_folder is None:
+        plan = plan_documents(source.document())
+    else:
+        rules = materialize(source.rules())
+        if rules.count() != source.header.total_rules:
+            return ApplyReport("failed", "rules incomplete")
+        plan = plan_rules(rules)
+    return ApplyReport(**log_plans(plan, log, backend).first().asDict())
+
 
 def plan_documents(documents: DataFrame, *extra: str) -> DataFrame:
     """One plan per whole rules document in ``rules_json``, with previews in file order.
 
     Repeated rules each count. A document that can't be read has status ``failed`` and no figures.
     """
-    fields = "rules array<struct<indicator_value string>>"
     values = F.col("document.rules.indicator_value")
     addresses, domains = F.col("addresses"), F.col("domain_names")
-    sorted_out = with_object(documents, "document", "rules_json", fields).withColumns(
+    sorted_out = with_object(documents, "document", "rules_json", _INLINE_RULES).withColumns(
         {"addresses": F.filter(values, is_address), "domain_names": F.filter(values, is_domain)}
     )
     figures = _figures(F.array_size(addresses), F.array_size(domains), addresses, domains)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from iocflow.functions.indicators import is_address, is_domain, target_kind
 from iocflow.functions.numbers import or_zero
+from iocflow.operators.keyed import stack
 from iocflow.operators.ordering import number_rows
+from iocflow.operators.skew import lookup_join
 from iocflow.sources.scratch import materialize
 
 
@@ -46,6 +48,15 @@ class BlockList:
         return cls(targets, targets.count())
 
 
+def with_places(rules: DataFrame) -> DataFrame:
+    """Add the list that each rule's value is ``listed_as``, and its ``place`` there from 1."""
+    blocked = rules.withColumn("block_recommended", F.lit(True))
+    lists = BlockList.of_addresses(blocked), BlockList.of_domains(blocked)
+    places = materialize(stack(each.numbered() for each in lists).toDF("indicator_value", "place"))
+    listed = rules.withColumn("listed_as", target_kind("indicator_value"))
+    return lookup_join(listed, places, ["indicator_value"], "left")
+
+
 def block_figures(scored: DataFrame) -> DataFrame:
     """What an update would block, as rows of ``metric``, ``label`` and ``amount``. Writes nothing.
 

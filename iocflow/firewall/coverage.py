@@ -10,6 +10,7 @@ from iocflow.functions.text import lines_of, strip
 from iocflow.functions.times import iso_time, seconds_between
 from iocflow.operators.keyed import stack
 from iocflow.operators.ordering import last_rows, number_rows
+from iocflow.operators.skew import lookup_join
 from iocflow.sources.scratch import materialize
 
 
@@ -127,26 +128,35 @@ def uncovered_alerts(alert_lines: DataFrame, scored: DataFrame) -> DataFrame:
 
 
 def time_to_block(alert_lines: DataFrame, exports: DataFrame) -> DataFrame:
-    """Per alerted address, the hours from its first alert until an exported list first held it.
+    """Per alerted address, the hours from its first alert until the list in force held it.
 
-    The ``outcome`` is ``listed_before`` the alert, ``listed_after`` it, or ``never_listed``.
+    Each exported list is in force until the next is written. The ``outcome`` is ``listed_before``
+    if the list in force at the alert held the address, ``listed_after`` if a later one did, and
+    otherwise ``never_listed``. ``listed_at`` is when that list was written.
     """
-    alerted = log_entries(alert_lines, {"indicator_value": "string", "alert_timestamp": "string"})
-    events = [
-        alerted.where(is_address("indicator_value")).select(
-            strip("indicator_value").alias("ip"), iso_time("alert_timestamp").alias("alerted_at")
-        ),
-        exports.select(F.explode(_listed()).alias("ip"), F.col("written_at").alias("listed_at")),
-    ]
+    alerts = log_entries(alert_lines, {"indicator_value": "string", "alert_timestamp": "string"})
+    first_alerts = materialize(
+        alerts.where(is_address("indicator_value"))
+        .groupBy(strip("indicator_value").alias("ip"))
+        .agg(F.min(iso_time("alert_timestamp")).alias("alerted_at"))
+        .where(F.col("alerted_at").isNotNull())
+    )
+    lists = exports.where(F.col("block_ips_text").isNotNull())
+    order = ["written_at", "export_id"]
+    numbered = number_rows(materialize(lists.select(*order)), order, "list_no")
+    successors = numbered.selectExpr("list_no - 1 AS list_no", "written_at AS replaced_at")
+    terms = numbered.join(successors, "list_no", "left").select("export_id", "replaced_at")
+    entries = lists.join(terms, "export_id").withColumn("ip", F.explode(_listed()))
+    listings = (
+        lookup_join(entries.select("ip", "written_at", "replaced_at"), first_alerts, ["ip"])
+        .where(~(F.col("replaced_at") <= F.col("alerted_at")).eqNullSafe(True))
+        .groupBy("ip")
+        .agg(F.min("written_at").alias("listed_at"))
+    )
     hours = seconds_between(F.col("alerted_at"), F.col("listed_at")) / 3600
     outcome = F.when(hours < 0, "listed_before").when(hours >= 0, "listed_after")
-    return (
-        stack(events)
-        .groupBy("ip")
-        .agg(F.min("alerted_at").alias("alerted_at"), F.min("listed_at").alias("listed_at"))
-        .where(F.col("alerted_at").isNotNull())
-        .withColumn("outcome", outcome.otherwise("never_listed"))
-        .withColumn("hours_to_block", F.when(hours >= 0, hours))
+    return first_alerts.join(listings, "ip", "left").withColumns(
+        {"outcome": outcome.otherwise("never_listed"), "hours_to_block": F.when(hours >= 0, hours)}
     )
 
 

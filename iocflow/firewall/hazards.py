@@ -4,25 +4,29 @@ The block lists take such values as they are. One impossible address then stops
 halfway, leading zeros are read as octal, and a private address cuts off the own network.
 """
 
+import operator
+from collections.abc import Sequence
+from functools import reduce
 from ipaddress import IPv4Network
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from iocflow.firewall.blocklists import flagged
 from iocflow.functions.indicators import address_number, address_text, target_kind
 from iocflow.functions.text import strip
 
-# This host, private, shared, loopback and link-local addresses (RFC 6890).
+# This host, private, loopback and link-local addresses (RFC 6890).
 OWN_NETWORKS = (
     "0.0.0.0/8",
     "10.0.0.0/8",
-    "100.64.0.0/10",
     "127.0.0.0/8",
     "169.254.0.0/16",
     "172.16.0.0/12",
     "192.168.0.0/16",
 )
+# Carrier-grade NAT, which is the own network only behind some providers (RFC 6598).
+SHARED_NETWORK = "100.64.0.0/10"
 
 # The longest name and label that DNS allows (RFC 1035).
 _NAME_LENGTH = 253
@@ -37,28 +41,41 @@ def list_hazards(scored: DataFrame) -> DataFrame:
 
 
 def made_safe(scored: DataFrame) -> DataFrame:
-    """The records with addresses and domains in safe form. Those without one lose their flag."""
-    beyond_repair = F.col("kind").isNotNull() & F.col("safe_form").isNull()
+    """The records with their values mended: without padding, addresses without leading zeros, and
+    domains in lower case. Impossible addresses and those of ``OWN_NETWORKS`` lose their flag.
+
+    Shared addresses and overlong names, which break no load, are only reported by ``list_hazards``.
+    """
+    kind, number = F.col("kind"), F.col("number")
+    is_fatal = kind.eqNullSafe("ip") & (number.isNull() | _is_in(number, OWN_NETWORKS))
     mended = {
-        "indicator_value": F.coalesce("safe_form", "indicator_value"),
-        "block_recommended": F.col("block_recommended") & ~beyond_repair,
+        "indicator_value": F.coalesce(F.when(~is_fatal, _plain_form()), "bare"),
+        "block_recommended": F.col("block_recommended") & ~is_fatal,
     }
     return _inspected(scored).withColumns(mended).select(*scored.columns)
 
 
+def _is_in(number: Column, networks: Sequence[str]) -> Column:
+    bounds = [(int(each[0]), int(each[-1])) for each in map(IPv4Network, networks)]
+    return reduce(operator.or_, (number.between(*ends) for ends in bounds))
+
+
+def _plain_form() -> Column:
+    address, domain = address_text(F.col("number")), F.lower("bare")
+    return F.when(F.col("kind") == "ip", address).when(F.col("kind") == "domain", domain)
+
+
 def _inspected(rows: DataFrame) -> DataFrame:
     """Add the ``kind``, first ``hazard`` and ``safe_form`` of each ``indicator_value``."""
     value, kind, bare, number = map(F.col, ("indicator_value", "kind", "bare", "number"))
-    is_own = F.lit(False)
-    for network in map(IPv4Network, OWN_NETWORKS):
-        is_own |= number.between(int(network[0]), int(network[-1]))
+    is_own = _is_in(number, [*OWN_NETWORKS, SHARED_NETWORK])
     is_too_long = (F.length(bare) > _NAME_LENGTH) | bare.rlike(f"[^.]{{{_LABEL_LENGTH + 1}}}")
     fatal = (
         F.when((kind == "ip") & number.isNull(), "impossible_address")
         .when(is_own, "own_network")
         .when((kind == "domain") & is_too_long, "name_too_long")
     )
-    plain = F.when(kind == "ip", address_text(number)).when(kind == "domain", F.lower(bare))
+    plain = _plain_form()
     mendable = F.when((kind == "ip") & (plain != bare), "leading_zeros").when(
         kind.isNotNull() & (bare != value), "padded"
     )

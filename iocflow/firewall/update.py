@@ -12,14 +12,16 @@ from iocflow.firewall.blocklists import BlockList, block_figures, flagged
 from iocflow.firewall.hazards import made_safe
 from iocflow.functions.json_text import JSON_OPTIONS
 from iocflow.functions.text import text_or
+from iocflow.schema import SCORED
 from iocflow.session import run_together
 from iocflow.sources.files import Folder, Versioned, empty_table
 from iocflow.sources.scratch import materialize
+from iocflow.sources.tables import read_records
 
 logger = logging.getLogger(__name__)
 
 # The rules are JSON lines, which can be written and read in parallel. Their time stamp and totals
-# stand beside them in a document of their own.
+# stand in a document of their own, which names their folder and is what the applier is given.
 RULES = "firewall_rules"
 RULES_HEADER = "firewall_rules.json"
 REPORT = "last_update.json"
@@ -38,11 +40,13 @@ RULE = {
     "generated_at": "string",
 }
 _DESCRIPTION_LENGTH = 200
+# Sources and severities are free text, so a report names only the most frequent of them.
+_REPORTED_FIGURES = 1_000
 
 
 @dataclass
 class UpdateReport:
-    """How an update went: ``success``, ``dry_run``, ``no_action`` or ``failed``."""
+    """How an update went: ``success``, ``dry_run``, ``no_action``, or ``failed`` and why."""
 
     status: str
     generated_at: str | None = None
@@ -52,6 +56,18 @@ class UpdateReport:
     by_severity: dict[str, int] = field(default_factory=dict)
     by_source: dict[str, int] = field(default_factory=dict)
     output_dir: str | None = None
+    rules_left_out: int = 0
+    reason: str | None = None
+
+
+def update_from_table(data_path: str, files: Versioned, **options: bool) -> UpdateReport:
+    """``update_firewall`` with the records at ``data_path``; it fails if there is no such table."""
+    try:
+        scored = read_records(files.folder.spark, data_path)
+    except FileNotFoundError:
+        logger.error("no scored records at %s", data_path)
+        return UpdateReport("failed", reason="data file missing")
+    return update_firewall(scored, files, **options)
 
 
 def update_firewall(
@@ -64,21 +80,29 @@ def update_firewall(
     """
     if "block_recommended" not in scored.columns:
         logger.error("the records have no block flag; score them first")
-        return UpdateReport("failed")
-    if strict:
-        scored = materialize(made_safe(flagged(scored)))
+        return UpdateReport("failed", reason="missing predictions")
+    # The scored table is read once; everything else works on its flagged rows.
+    candidates = flagged(scored).select(*(n for n in (*RULE, "block_recommended") if n in SCORED))
+    candidates = candidates if dry_run else materialize(candidates)
+    blocked = flagged(made_safe(candidates)) if strict else candidates
+    blocked = materialize(blocked) if strict and not dry_run else blocked
+
     report = UpdateReport("dry_run" if dry_run else "success", utc_now().isoformat())
-    for metric, label, amount in sorted(block_figures(scored).collect()):
+    totals_first = [F.col("metric").startswith("by_"), F.desc("amount"), "label"]
+    figures = block_figures(blocked).orderBy(*totals_first).take(_REPORTED_FIGURES)
+    for metric, label, amount in sorted(figures):
         if metric.startswith("by_"):
             getattr(report, metric)[label] = amount
         else:
             setattr(report, metric, amount)
+    if strict:
+        report.rules_left_out = candidates.count() - report.total_blocked
     if report.total_blocked == 0:
-        return UpdateReport("no_action")
+        return UpdateReport("no_action", rules_left_out=report.rules_left_out)
     if not dry_run:
         with files.replacing() as folder:
             report.output_dir = folder.path
-            _write_files(scored, folder, report)
+            _write_files(blocked, folder, report)
     logger.info("firewall update: %s", report)
     return report
 
@@ -121,6 +145,7 @@ def _write_files(scored: DataFrame, folder: Folder, report: UpdateReport) -> Non
         "total_rules": report.total_blocked,
         "ips_blocked": report.ips_blocked,
         "domains_blocked": report.domains_blocked,
+        "rules_folder": RULES,
     }
     folder.write_note(RULES_HEADER, header)
     folder.write_note(REPORT, asdict(report))

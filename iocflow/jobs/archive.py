@@ -4,30 +4,54 @@ History has one folder per save, and a stream saves thousands of times a day. Th
 folder per day, of well-sized files that are sorted by indicator, and it holds no replayed rows.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from iocflow.schema import HISTORY
-from iocflow.sources.files import Versioned
+from iocflow.sources.files import FixedTable, Folder
 
 ARCHIVED = HISTORY | {"copies": "bigint", "run_date": "date"}
 
+_ROWS_PER_DAY = "_rows_per_day.json"
+
 
-def archive_history(history: DataFrame, archive: Versioned) -> DataFrame:
-    """Replace the archive with one of the given rows, and return it as stored.
+def archive_history(history: DataFrame, archive: Folder) -> list[date]:
+    """Bring the archive up to date with history, and return the days that were rewritten.
 
     Rows that differ only in ``row_id`` become one, with the lowest id and their number of
-    ``copies``. History itself is left as it is.
+    ``copies``. History only grows, so a day has changed if its number of rows has. Finding those
+    days reads one column, and only their rows are shuffled, once.
     """
+    dated = history.select(*HISTORY, F.to_date("run_at").alias("run_date"))
+    rows_now = dict(dated.groupBy("run_date").count().collect())
+    rows_before = archive.read_note(_ROWS_PER_DAY) or {}
+    days = sorted(day for day, rows in rows_now.items() if rows_before.get(str(day)) != rows)
+    if not days:
+        return []
+
     content = [name for name in HISTORY if name != "row_id"]
+    # The last key spreads an indicator that floods a single run.
+    order = ["run_date", "indicator_value", "run_id", "content_hash"]
+    is_recent = F.col("run_at") >= F.lit(days[0]).cast("timestamp_ntz")
     rows = (
-        history.groupBy(*content)
+        dated.where(is_recent & F.col("run_date").isin(days))
+        .withColumn("content_hash", F.xxhash64(*content))
+        .repartitionByRange(*order)
+        .groupBy(*dict.fromkeys(order + content))
         .agg(F.min("row_id").alias("row_id"), F.count("*").alias("copies"))
-        .withColumn("run_date", F.to_date("run_at"))
         .select(*ARCHIVED)
+        .sortWithinPartitions("run_date", "indicator_value")
     )
-    # Unlike a repartition, a rebalance splits a large day among many tasks.
-    days = rows.hint("rebalance", "run_date").sortWithinPartitions("run_date", "indicator_value")
-    with archive.replacing() as version:
-        days.write.partitionBy("run_date").parquet(version.path)
+    with archive.staging() as staged:
+        rows.write.partitionBy("run_date").parquet(staged.path)
+        for day in staged.children():
+            FixedTable(archive / day.name).swap_in(day)
+    archive.write_note(_ROWS_PER_DAY, rows_before | {str(day): rows_now[day] for day in days})
+    return days
+
+
+def read_archive(archive: Folder) -> DataFrame:
+    """The archived rows; none before the first archiving."""
     return archive.read_parquet(ARCHIVED)

@@ -8,7 +8,7 @@ from datetime import datetime
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from iocflow.analytics.statistics import run_statistics
@@ -69,6 +69,26 @@ class BatchRun:
     deliveries: Sequence[Delivery]
 
 
+@dataclass(frozen=True)
+class Period:
+    """A scheduled run's share: the responses fetched after ``start`` and up to ``end``, in UTC.
+
+    Only the newest period's run replaces the latest table and what is derived from it.
+    """
+
+    start: datetime
+    end: datetime
+    is_newest: bool = True
+
+    def holds(self) -> Column:
+        """Whether a response was fetched in the period."""
+        start, end = (
+            F.lit(f"{time:%Y-%m-%d %H:%M:%S.%f}").cast("timestamp_ntz")
+            for time in (self.start, self.end)
+        )
+        return (F.col("fetched_at") > start) & (F.col("fetched_at") <= end)
+
+
 def run_batch(
     landing_dir: str,
     workspace: Workspace,
@@ -77,8 +97,11 @@ def run_batch(
     use_firewall: bool = True,
     strict: bool = False,
     canonical_types: bool = False,
+    period: Period | None = None,
 ) -> BatchRun:
-    """Treat all responses in ``landing_dir`` as one run, and enter it in the ledger.
+    """Treat the responses in ``landing_dir`` as one run, and enter it in the ledger.
+
+    With a ``period``, the run takes only that period's responses and is stamped with its end.
 
     A bad response costs only its own records and an unreadable feed only that feed. Scoring and
     the firewall update may fail too. Only an error in unifying or saving fails the run.
@@ -89,31 +112,37 @@ def run_batch(
     feeds = choose_feeds(sources)
     started = utc_now()
     summary = {"status": "failed", "sources_run": [feed.name for feed in feeds], "errors": []}
+    stamped_at, is_newest = (period.end, period.is_newest) if period else (started, True)
+    if period:
+        summary["run_key"] = stamped_at.isoformat()
     try:
-        deliveries = collect_feeds(workspace.spark, landing_dir, feeds)
+        deliveries = collect_feeds(workspace.spark, landing_dir, feeds, period)
         for delivery in deliveries:
             for message in delivery.complaints():
                 _note_error(summary, delivery.feed.name, message)
         records = unified_records(deliveries)
         if canonical_types:
             records = records.replace("ip_address", "ip", ["indicator_type"])
-        _save(records, workspace, started, summary)
-        if use_model and "files" in summary:
+        _save(records, workspace, stamped_at, is_newest, summary)
+        if use_model and is_newest and "files" in summary:
             _score(workspace, summary)
         if use_firewall and "ml" in summary:
             _block(workspace, strict, summary)
         summary["status"] = "success"
     except Exception as error:
-        _note_error(summary, "run", _first_line(error))
+        _note_error(summary, "run", first_line(error))
         raise
     finally:
-        workspace.ledger.record(_close(summary, started))
+        workspace.ledger.record(close_summary(summary, started))
     return BatchRun(summary, deliveries)
 
 
-def collect_feeds(spark: SparkSession, landing_dir: str, feeds: Sequence[Feed]) -> list[Delivery]:
+def collect_feeds(
+    spark: SparkSession, landing_dir: str, feeds: Sequence[Feed], period: Period | None = None
+) -> list[Delivery]:
     """Harvest the feeds side by side. Each is a Spark job of its own, so it also fails alone."""
-    return run_together(spark, [partial(_collect, spark, landing_dir, feed) for feed in feeds])
+    harvests = [partial(_collect, spark, landing_dir, feed, period) for feed in feeds]
+    return run_together(spark, harvests)
 
 
 def unified_records(deliveries: Sequence[Delivery]) -> DataFrame:
@@ -121,28 +150,33 @@ def unified_records(deliveries: Sequence[Delivery]) -> DataFrame:
     return stack(records_of(delivery.harvested) for delivery in deliveries)
 
 
-def _collect(spark: SparkSession, landing_dir: str, feed: Feed) -> Delivery:
+def _collect(spark: SparkSession, landing_dir: str, feed: Feed, period: Period | None) -> Delivery:
     try:
         responses = read_table(spark, landing_dir, feed.responses_table)
+        responses = responses.where(period.holds()) if period else responses
         harvested = materialize(harvest(feed, responses))
     except Exception as error:
         if not is_read_failure(error):
             raise
-        logger.error("feed %s failed: %s", feed.name, _first_line(error))
-        return Delivery(feed, empty_table(spark, HARVEST), error=_first_line(error))
+        logger.error("feed %s failed: %s", feed.name, first_line(error))
+        return Delivery(feed, empty_table(spark, HARVEST), error=first_line(error))
     failed = harvested.where(F.col("failure").isNotNull()).select("failure", "copies")
     return Delivery(feed, harvested, responses.count(), dict(failed.collect()))
 
 
 def _save(
-    records: DataFrame, workspace: Workspace, started: datetime, summary: dict[str, Any]
+    records: DataFrame,
+    workspace: Workspace,
+    time: datetime,
+    as_latest: bool,
+    summary: dict[str, Any],
 ) -> None:
-    stamped = records.withColumn("pipeline_timestamp", F.lit(started.isoformat()))
-    save = partial(workspace.store.save, stamped, started, arrange=worst_first)
+    stamped = records.withColumn("pipeline_timestamp", F.lit(time.isoformat()))
+    save = partial(workspace.store.save, stamped, time, arrange=worst_first, as_latest=as_latest)
     saved, stats = run_together(workspace.spark, [save, partial(run_statistics, records)])
     files = asdict(saved)
     if history_error := files.pop("history_error"):
-        _note_error(summary, "history", _first_line(history_error))
+        _note_error(summary, "history", first_line(history_error))
     if saved.total_saved:
         summary.update(stats=stats, files=files)
 
@@ -167,18 +201,20 @@ def _tolerated(stage: str, summary: dict[str, Any]) -> Iterator[None]:
         logger.warning("%s, so scoring and the firewall are skipped", error)
     except Exception as error:
         logger.exception("the %s stage failed; the run goes on", stage)
-        _note_error(summary, stage, _first_line(error))
+        _note_error(summary, stage, first_line(error))
 
 
 def _note_error(summary: dict[str, Any], source: str, message: str) -> None:
     summary["errors"].append({"source": source, "message": message})
 
 
-def _first_line(error: Exception | str) -> str:
+def first_line(error: Exception | str) -> str:
+    """As much of an error as a summary keeps."""
     return str(error).strip().partition("\n")[0] or repr(error)
 
 
-def _close(summary: dict[str, Any], started: datetime) -> dict[str, Any]:
+def close_summary(summary: dict[str, Any], started: datetime) -> dict[str, Any]:
+    """Give a run's summary its start, end and duration."""
     ended = utc_now()
     summary.update(
         run_start=started.replace(tzinfo=None).isoformat(),

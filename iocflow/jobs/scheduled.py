@@ -1,28 +1,39 @@
 """Catching up on scheduled collection runs, each of which stands on its own.
 
-All runs that have no summary yet are worked off together, with ``run_id`` as part of every key,
-so a backlog of a million runs takes as many Spark jobs as a single run does.
+The unit of work is a *turn*: one feed's responses in one run. A turn is open while more of its
+responses have landed than were worked off. All open turns are worked off together, with ``run_id``
+as part of every key, so a backlog of a million runs takes as many Spark jobs as a single run does.
 """
 
+import logging
+from collections import Counter
+from dataclasses import dataclass, field
+from datetime import datetime
 from functools import partial
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from iocflow.clock import stamp_of, utc_now
 from iocflow.feeds import FEEDS
 from iocflow.feeds.base import NOT_FOUND, Feed
-from iocflow.feeds.unify import harvest, records_of
+from iocflow.feeds.unify import HARVEST, harvest, records_of
 from iocflow.functions.numbers import or_zero
 from iocflow.functions.severity import mean_score, severe_counts
-from iocflow.operators.keyed import stack
+from iocflow.jobs.batch import close_summary, first_line
+from iocflow.operators.keyed import last_per_key, stack
 from iocflow.operators.skew import lookup_join
-from iocflow.schema import SOURCES, UNIFIED
+from iocflow.schema import RECORD_KEY, SOURCES, UNIFIED, ddl
 from iocflow.session import run_together
+from iocflow.sources.files import empty_table
+from iocflow.sources.ledger import KEPT_ENTRIES
 from iocflow.sources.scratch import materialize
-from iocflow.sources.tables import read_optional_table
+from iocflow.sources.tables import is_read_failure, read_optional_table
 from iocflow.workspace import Workspace
 
+logger = logging.getLogger(__name__)
+
 RUN_OUTCOME = {
     "run_id": "bigint",
     "started_at": "timestamp_ntz",
@@ -33,70 +44,119 @@ RUN_OUTCOME = {
     "high_count": "bigint",
     "avg_score": "double",
 }
+_TURN = {
+    "source": "string",
+    "responses": "bigint",
+    "failure": "string",
+    "fetched_at": "timestamp_ntz",
+}
+_STORED_OUTCOME = RUN_OUTCOME | {"turns": f"array<struct<{ddl(_TURN)}>>", "stamp": "string"}
+_FIGURES = ("total_records", "critical_count", "high_count")
+_TALLIED = ("source", "severity", "indicator_type", "threat_type")
 _SUMMARIES = "scheduled_runs"
+_LABEL = "_scheduled"
+
+
+@dataclass
+class CatchUpReport:
+    """How many ``runs`` were worked off, and why each of the ``unreadable`` feeds is."""
+
+    runs: int = 0
+    unreadable: dict[str, str] = field(default_factory=dict)
 
 
 def finished_runs(workspace: Workspace) -> DataFrame:
     """One summary per collection run that has been worked off."""
-    return workspace.table(_SUMMARIES).read_parquet(RUN_OUTCOME).select(*RUN_OUTCOME)
+    return _outcomes(workspace).select(*RUN_OUTCOME)
 
 
-def catch_up(landing_dir: str, workspace: Workspace) -> int:
-    """Store and summarise every landed run that isn't finished, and return how many there were.
+def catch_up(landing_dir: str, workspace: Workspace) -> CatchUpReport:
+    """Store, snapshot and summarise every run with an open turn, and enter it in the ledger.
 
-    A feed with a bad response in a run contributes nothing to that run. The summaries are written
-    last and mark the runs as finished, so after a stop the job only has to be started again.
+    A feed with a bad response in a run contributes nothing to that run. A late response opens its
+    turn again and adds what history lacks; if it is bad, what was stored before stays. A feed whose
+    table is unreadable stops no other, and its turns stay open. The summaries are written last and
+    close the turns, so after a stop the job only has to be started again.
     """
-    spark, store, now = workspace.spark, workspace.store, utc_now()
-    finished = finished_runs(workspace)
-    harvested = stack(
-        run_together(spark, [partial(_pending, landing_dir, finished, feed) for feed in FEEDS])
-    )
-    turns = materialize(_feed_turns(harvested))
-    first_run, last_run, runs = turns.agg(
+    spark, store, now, report = workspace.spark, workspace.store, utc_now(), CatchUpReport()
+    finished = _outcomes(workspace)
+    closed = finished.select("run_id", F.inline("turns"))
+    harvests = [partial(_harvest_open, landing_dir, closed, feed, report) for feed in FEEDS]
+    harvested = stack(run_together(spark, harvests))
+    turns = materialize(_all_turns(harvested, closed))
+    first_run, last_run, report.runs = turns.agg(
         F.min("run_id"), F.max("run_id"), F.count_distinct("run_id")
     ).first()
-    if not runs:
-        return 0
+    feed_errors = [{"source": name, "message": text} for name, text in report.unreadable.items()]
+    if not report.runs:
+        if feed_errors:
+            workspace.ledger.record(close_summary({"status": "failed", "errors": feed_errors}, now))
+        return report
+
+    def stored() -> DataFrame:
+        is_near = F.col("stamp").endswith(_LABEL) & F.col("run_id").between(first_run, last_run)
+        return store.history().where(is_near)
 
     sound_turns = turns.where(F.col("failure").isNull()).select("run_id", "source", "run_at")
     records = lookup_join(records_of(harvested, "run_id"), sound_turns, ["run_id", "source"])
-    records = records.withColumn("pipeline_timestamp", F.lit(now.isoformat()))
+    unstored = records.join(stored(), ["run_id", *RECORD_KEY], "anti")
+    stamped = unstored.withColumn("pipeline_timestamp", F.lit(now.isoformat()))
+    store.append_history(stamped, now, _LABEL)
+
+    # An attempt that stopped early may have left records in history under a stamp of its own.
+    records = stored()
+    stamps = [stamp for (stamp,) in records.select("stamp").distinct().collect()]
+    for stamp in stamps:
+        store.snapshot_history(stamp)
     summaries = materialize(_summaries(turns, records))
-
-    # An attempt that stopped early may have left some of these runs in history, each of them whole.
-    stored = store.history().where(F.col("run_id").between(first_run, last_run))
-    unstored = lookup_join(records, stored.select("run_id").distinct(), ["run_id"], "anti")
-    store.append_history(unstored, now)
-
     newest, newest_before = (_newest_with_records(each) for each in (summaries, finished))
-    if newest is not None and (newest_before is None or newest > newest_before):
+    if newest is not None and (newest_before is None or newest >= newest_before):
         store.replace_latest(records.where(F.col("run_id") == newest).select(*UNIFIED))
 
+    workspace.ledger.record(*_ledger_entries(summaries, records, feed_errors, now))
     (workspace.table(_SUMMARIES) / f"stamp={stamp_of(now)}").write_once(summaries.write.parquet)
-    return runs
+    return report
 
 
-def _pending(landing_dir: str, finished: DataFrame, feed: Feed) -> DataFrame:
-    responses = read_optional_table(finished.sparkSession, landing_dir, feed.responses_table)
-    # This bound costs a scan of the ids, and lets the reader skip the bodies of all older runs.
-    unfinished = responses.select("run_id").distinct().join(finished, "run_id", "anti")
-    recent = responses.where(F.col("run_id") >= unfinished.agg(F.min("run_id")).scalar())
-    pending = lookup_join(recent, finished.select("run_id"), ["run_id"], "anti")
-    return materialize(harvest(feed, pending, within=["run_id"]))
+def _outcomes(workspace: Workspace) -> DataFrame:
+    summaries = workspace.table(_SUMMARIES).read_parquet(_STORED_OUTCOME)
+    return last_per_key(summaries, ["run_id"], ["stamp"])
 
 
-def _feed_turns(harvested: DataFrame) -> DataFrame:
-    """One row per run and feed in it, with the reasons if it failed and the start of the run."""
-    reasons = F.sort_array(F.collect_set(F.nullif("failure", F.lit(NOT_FOUND))))
-    return (
-        harvested.groupBy("run_id", "source")
-        .agg(
-            F.nullif(F.array_join(reasons, ", "), F.lit("")).alias("failure"),
-            F.min("fetched_at").alias("fetched_at"),
+def _harvest_open(
+    landing_dir: str, closed: DataFrame, feed: Feed, report: CatchUpReport
+) -> DataFrame:
+    """The harvest of a feed's open turns, and a row for each with its number of ``responses``."""
+    spark = closed.sparkSession
+    try:
+        responses = read_optional_table(spark, landing_dir, feed.responses_table)
+        landed = responses.groupBy("run_id", F.lit(feed.name).alias("source")).agg(
+            F.count("*").alias("responses")
         )
-        .withColumn("run_at", F.min("fetched_at").over(Window.partitionBy("run_id")))
+        turns = materialize(landed.join(closed, landed.columns, "anti"))
+        # This bound lets the reader skip the bodies of all older runs.
+        recent = responses.where(F.col("run_id") >= turns.agg(F.min("run_id")).scalar())
+        pending = lookup_join(recent, turns.select("run_id"), ["run_id"], "semi")
+        return stack([materialize(harvest(feed, pending, within=["run_id"])), turns])
+    except Exception as error:
+        if not is_read_failure(error):
+            raise
+        report.unreadable[feed.name] = first_line(error)
+        logger.error("feed %s is unreadable: %s", feed.name, first_line(error))
+        return empty_table(spark, {"run_id": "bigint", "responses": "bigint"} | HARVEST)
+
+
+def _all_turns(harvested: DataFrame, closed: DataFrame) -> DataFrame:
+    """Every turn of the runs that have an open one, with why it failed and when its run started."""
+    reasons = F.sort_array(F.collect_set(F.nullif("failure", F.lit(NOT_FOUND))))
+    opened = harvested.groupBy("run_id", "source").agg(
+        F.max("responses").alias("responses"),
+        F.nullif(F.array_join(reasons, ", "), F.lit("")).alias("failure"),
+        F.min("fetched_at").alias("fetched_at"),
     )
+    beside = closed.join(opened, "run_id", "semi").join(opened, ["run_id", "source"], "anti")
+    run_at = F.min("fetched_at").over(Window.partitionBy("run_id"))
+    return opened.unionByName(beside).withColumn("run_at", run_at)
 
 
 def _summaries(turns: DataFrame, records: DataFrame) -> DataFrame:
@@ -110,15 +170,44 @@ def _summaries(turns: DataFrame, records: DataFrame) -> DataFrame:
         F.min("run_at").alias("started_at"),
         in_feed_order(F.col("source")).alias("sources_run"),
         in_feed_order(error).alias("errors"),
+        F.collect_list(F.struct(*_TURN)).alias("turns"),
     )
     figures = records.groupBy("run_id").agg(
         F.count("*").alias("total_records"),
         *severe_counts(),
         F.round(mean_score(), 2).alias("avg_score"),
     )
-    counts = {name: or_zero(name) for name in ("total_records", "critical_count", "high_count")}
-    return runs.join(figures, "run_id", "left").withColumns(counts).select(*RUN_OUTCOME)
+    return runs.join(figures, "run_id", "left").withColumns({n: or_zero(n) for n in _FIGURES})
 
 
 def _newest_with_records(summaries: DataFrame) -> int | None:
     return summaries.where(F.col("total_records") > 0).agg(F.max("run_id")).first()[0]
+
+
+def _ledger_entries(
+    summaries: DataFrame, records: DataFrame, feed_errors: list[dict[str, str]], started: datetime
+) -> list[dict[str, Any]]:
+    """The entries of the last runs, as many as the ledger keeps."""
+    last_runs = summaries.orderBy(F.desc("run_id")).take(KEPT_ENTRIES)[::-1]
+    # The feeds' own mappings bound the values of the tallied columns.
+    of_last_runs = records.where(F.col("run_id").isin([run.run_id for run in last_runs]))
+    groups = of_last_runs.groupBy("run_id", *_TALLIED).count().collect()
+
+    def tally(run: Row, column: str) -> list[dict[str, Any]]:
+        counts = Counter()
+        for group in groups:
+            if group.run_id == run.run_id:
+                counts[group[column]] += group["count"]
+        return [{"name": name, "records": count} for name, count in sorted(counts.items())]
+
+    def entry(run: Row) -> dict[str, Any]:
+        tallies = {f"by_{column}": tally(run, column) for column in _TALLIED}
+        return {
+            "run_key": f"run {run.run_id}",
+            "status": "success",
+            "sources_run": run.sources_run,
+            "errors": [error.asDict() for error in run.errors] + feed_errors,
+            "stats": {name: run[name] for name in (*_FIGURES, "avg_score")} | tallies,
+        }
+
+    return [close_summary(entry(run), started) for run in last_runs]

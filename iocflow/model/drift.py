@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from iocflow.model.features import FEATURE_NAMES, bins_of_cell, cell_of_record
+from iocflow.model.features import FEATURE_NAMES, FEATURES
 from iocflow.operators.keyed import stack
 
 # The customary readings of the population stability index.
@@ -13,22 +13,30 @@ _DRIFTED_FROM = 0.25
 # Added to every count, so that a bin seen on one side only doesn't make the index infinite.
 _SMOOTHING = 0.5
 
+# The bins of the features that aren't flags. Scores go by tenths with a bin of its own for zero, so
+# no bin straddles two severity bands; descriptions go by 20 characters.
+_BINS = {
+    "severity_score": "if({0} > 0, floor(least({0}, 10.1D) * 10 + 1e-9) + 1, 0)",
+    "desc_length": "floor({0} * 25 + 1e-9)",
+}
+
 
 def stability(trained_on: DataFrame, arriving: DataFrame) -> DataFrame:
     """Per feature, the population stability index between two tables of unified records.
 
-    The ``verdict`` is ``stable``, ``shifted`` or ``drifted``; the last calls for retraining. The
-    index is taken over the forest's own bins. Records are counted by cell first, so only the
-    distinct cells are unpacked into their 41 features. There are no rows if a table is empty.
+    The ``verdict`` is ``stable``, ``shifted`` or ``drifted``; the last calls for retraining.
+    Records are counted by their combination of bins first, so only the distinct combinations are
+    unpacked into 41 features. There are no rows if a table is empty.
     """
     sides = {"trained": trained_on, "arriving": arriving}
-    cells = stack(
-        records.groupBy(cell_of_record().alias("cell")).agg(F.count("*").alias(side))
+    binned = [F.expr(_BINS.get(name, "{0}").format(f"({sql})")) for name, sql in FEATURES.items()]
+    combinations = stack(
+        records.groupBy(F.array(*binned).alias("bins")).agg(F.count("*").alias(side))
         for side, records in sides.items()
     )
     bins = (
-        cells.fillna(0)
-        .select(*sides, F.posexplode(bins_of_cell("cell")).alias("place", "bin"))
+        combinations.fillna(0)
+        .select(*sides, F.posexplode("bins").alias("place", "bin"))
         .groupBy("place", "bin")
         .agg(*(F.sum(side).alias(side) for side in sides))
     )

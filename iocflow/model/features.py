@@ -1,11 +1,6 @@
-"""The classifier's 41 features, and their packed form.
+"""The classifier's 41 features."""
 
-A forest only ever sees binned values. Once binned, all features of a record fit one 64-bit number,
-its *cell*. Billions of records fall into comparatively few cells, so training and scoring count
-and look up cells instead of pushing every record through 200 trees.
-"""
-
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -47,14 +42,6 @@ FEATURES = {
 }
 FEATURE_NAMES = tuple(FEATURES)
 
-# The bits and the bin number of the features that aren't flags. Scores go by tenths with a bin of
-# its own for zero, so no bin straddles two severity bands; descriptions go by 20 characters.
-_BINS = {
-    "severity_score": (7, "if({0} > 0, floor(least({0}, 10.1D) * 10 + 1e-9) + 1, 0)"),
-    "desc_length": (5, "floor({0} * 25 + 1e-9)"),
-}
-MAX_BINS = 1 << max(bits for bits, _ in _BINS.values())
-
 
 def with_features(records: DataFrame, *extra: str) -> DataFrame:
     """The ``extra`` columns, all features and the ``label`` of each record. Nothing is null."""
@@ -62,29 +49,7 @@ def with_features(records: DataFrame, *extra: str) -> DataFrame:
     return records.select(*extra, *features, label_of().alias("label"))
 
 
-def cell_of_record(names: Sequence[str] = FEATURE_NAMES) -> Column:
-    """The bins of the named features of a unified record, packed into one bigint."""
-    parts = [f"shiftleft(bigint({sql}), {offset})" for sql, offset, _ in _layout(names)]
-    return F.expr(" | ".join(parts))
-
-
-def bins_of_cell(cell: str, names: Sequence[str] = FEATURE_NAMES) -> Column:
-    """The list of bin numbers that is packed in a column of cells."""
-    bins = [f"shiftright({cell}, {first}) & {(1 << bits) - 1}" for _, first, bits in _layout(names)]
-    return F.expr(f"array({', '.join(bins)})")
-
-
-def vector_of_cell(cell: str, names: Sequence[str] = FEATURE_NAMES) -> Column:
-    """The forest's input, unpacked from a column of cells."""
-    return array_to_vector(bins_of_cell(cell, names))
-
-
-def _layout(names: Sequence[str]) -> Iterator[tuple[str, int, int]]:
-    """For each feature the SQL of its bin number, its first bit in the cell, and its bits."""
-    offset = 0
-    for name in names:
-        bits, bin_number = _BINS.get(name, (1, "{0}"))
-        yield bin_number.format(f"({FEATURES[name]})"), offset, bits
-        offset += bits
-    if offset > 64:
-        raise ValueError(f"the features need {offset} bits, but a cell has 64")
+def feature_vector(names: Sequence[str] = FEATURE_NAMES) -> Column:
+    """The named features of a unified record, as the vector that the forest takes."""
+    values = ", ".join(f"double({FEATURES[name]})" for name in names)
+    return array_to_vector(F.expr(f"array({values})"))

@@ -1,23 +1,23 @@
-"""The class-weighted random forest: fitting it to counted cells, applying it, and keeping it."""
+"""The class-weighted random forest: fitting it, applying it, and keeping it."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from iocflow.model.features import FEATURE_NAMES, MAX_BINS, cell_of_record, vector_of_cell
-from iocflow.operators.skew import lookup_join
+from iocflow.model.features import FEATURE_NAMES, feature_vector
 from iocflow.schema import SEVERITIES
 from iocflow.sources.files import Folder, Versioned
-from iocflow.sources.scratch import materialize
 
 SEED = 42
+MAX_TRAINING_ROWS = 10_000_000
 
 _FOREST = {
     "numTrees": 200,
@@ -28,38 +28,14 @@ _FOREST = {
     # Spark closes a node when none of its drawn features can split it. Most features here are
     # rare flags, so drawing only the usual square root leaves the trees stunted.
     "featureSubsetStrategy": "onethird",
-    "maxBins": MAX_BINS,
+    "maxBins": 256,
     "cacheNodeIds": True,
     "checkpointInterval": 50,
 }
 
-# The rows of a cell are shared out among this many training examples. Rare cells thus keep one
-# example per row, and a common cell is hardly ever missing from a tree's bootstrap sample.
-_EXAMPLES_PER_CELL = 4
-
 
 class ModelNotFoundError(FileNotFoundError):
-    """No severity model has been trained yet."""
-
-
-class _Forest(RandomForestClassificationModel):
-    """Spark's model, except that it doesn't spend seconds on a Python handle for every tree.
-
-    PySpark evaluates all cached properties of a new model when it looks for its parameters.
-    """
-
-    trees = property(RandomForestClassificationModel.trees.func)
-
-    @classmethod
-    def load(cls, path: str) -> _Forest:
-        forest = cls(RandomForestClassificationModel.read()._jread.load(path))
-        forest._transfer_params_from_java()
-        return forest
-
-
-class _ForestClassifier(RandomForestClassifier):
-    def _create_model(self, java_model: object) -> _Forest:
-        return _Forest(java_model)
+    """There is no such severity model, or none has been trained yet."""
 
 
 def balanced_weights(tally: DataFrame) -> DataFrame:
@@ -84,37 +60,47 @@ class SeverityModel:
     features: Sequence[str]
 
     @classmethod
-    def fit(cls, tally: DataFrame, features: Sequence[str] = FEATURE_NAMES) -> SeverityModel:
-        """Fit to a stored table of ``cell``, ``label`` and ``rows``. Every row has its weight."""
-        weights = {row.label: row.weight for row in balanced_weights(tally).collect()}
-        class_weight = F.get(F.lit([weights.get(n, 0.0) for n in range(len(SEVERITIES))]), "label")
-        copies = F.least("rows", F.lit(_EXAMPLES_PER_CELL))
+    def fit(
+        cls,
+        examples: DataFrame,
+        features: Sequence[str] = FEATURE_NAMES,
+        max_training_rows: int = MAX_TRAINING_ROWS,
+    ) -> SeverityModel:
+        """Fit to a stored table of ``row_id``, ``label`` and ``features``, one example per row.
+
+        Of more than ``max_training_rows``, about that many are drawn by a seeded hash of their ids.
+        The labels share that number equally, and a rare label keeps all its rows.
+        """
+        counts = dict(examples.groupBy("label").count().collect())
+        drawn = _quotas(counts, max_training_rows)
+        total = sum(drawn.values())
+        draw = F.xxhash64(F.lit("training rows"), F.lit(SEED), "row_id") / 2.0**64 + 0.5
+        share = _by_label({label: drawn[label] / counts[label] for label in counts})
+        weight = _by_label({label: total / (len(drawn) * rows) for label, rows in drawn.items()})
         classes = {"ml_attr": {"type": "nominal", "vals": list(SEVERITIES)}}
         # Each partition adds a set of histograms to merge, so their number grows with the root of
-        # the cells. A fixed layout makes the fit repeatable, also when a lost one is made again.
-        partitions = math.isqrt(tally.count()) // 16 + 1
-        examples = (
-            tally.repartition(partitions, "cell")
-            .groupBy("cell", "label")
-            .agg(F.sum("rows").alias("rows"))
-            .sortWithinPartitions("cell", "label")
+        # the rows. A fixed layout makes the fit repeatable, also when a lost one is made again.
+        rows = (
+            examples.where(draw <= share)
+            .repartition(math.isqrt(total) // 28 + 1, "row_id")
+            .sortWithinPartitions("row_id")
             .select(
-                vector_of_cell("cell", features).alias("features"),
+                "features",
                 F.col("label").cast("double").alias("label", metadata=classes),
-                F.explode(
-                    F.array_repeat(class_weight * F.col("rows") / copies, copies.cast("int"))
-                ).alias("weight"),
+                weight.alias("weight"),
             )
         )
-        return cls(_ForestClassifier(weightCol="weight", **_FOREST).fit(examples), features)
+        return cls(RandomForestClassifier(weightCol="weight", **_FOREST).fit(rows), features)
 
-    @classmethod
-    def load_latest(cls, models: Folder) -> SeverityModel:
-        """The model that was saved last in the folder."""
-        version = Versioned(models / "latest").current()
-        if version is None:
+    @staticmethod
+    def load(models: Folder, version: str | None = None) -> SeverityModel:
+        """The model saved under the stamp or at the path ``version``; by default the latest."""
+        saved = models.resolve(version) if version else Versioned(models / "latest").current()
+        if saved is None:
             raise ModelNotFoundError(f"no trained model in {models.path}")
-        return cls(_Forest.load((version / "forest").path), version.read_note("features.json"))
+        if not (saved / "features.json").exists():
+            raise ModelNotFoundError(f"no model at {saved.path}")
+        return _read(saved)
 
     def save(self, models: Folder, stamp: str) -> Folder:
         """Save the model under the stamp, make it the latest one, and return where it lies."""
@@ -129,24 +115,35 @@ class SeverityModel:
         shares = self.forest.featureImportances.toArray().tolist()
         return sorted(zip(self.features, shares, strict=True), key=lambda pair: -pair[1])
 
-    def predict(self, records: DataFrame, scratch: Folder | None = None) -> DataFrame:
-        """Add ``predicted_label`` and its ``confidence`` to a stored table of unified records.
+    def predict(self, records: DataFrame) -> DataFrame:
+        """Add ``predicted_label`` and its ``confidence`` to unified records."""
+        examples = records.withColumn("features", feature_vector(self.features))
+        return self.vote(examples).drop("features")
 
-        The table's distinct cells go through the forest once and are then looked up.
-        """
-        rows = records.withColumn("cell", cell_of_record(self.features))
-        answers = materialize(self.predict_cells(rows.select("cell").distinct()), scratch)
-        return lookup_join(rows, answers, ["cell"], "left").drop("cell")
-
-    def predict_cells(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted_label`` and its ``confidence`` to rows that have a ``cell``."""
-        # Cells are tiny but costly, so tasks that are sized by bytes would leave cores idle.
-        spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-        votes = self.forest.transform(
-            spread.withColumn("features", vector_of_cell("cell", self.features))
-        )
-        return votes.select(
-            *rows.columns,
+    def vote(self, examples: DataFrame) -> DataFrame:
+        """Add ``predicted_label`` and its ``confidence`` to rows that have their ``features``."""
+        return self.forest.transform(examples).select(
+            *examples.columns,
             F.col("prediction").cast("int").alias("predicted_label"),
             F.round(F.array_max(vector_to_array(F.col("probability"))), 3).alias("confidence"),
         )
+
+
+# A saved version never changes, and a series of runs scores with the same one.
+@lru_cache(maxsize=1)
+def _read(saved: Folder) -> SeverityModel:
+    forest = RandomForestClassificationModel.load((saved / "forest").path)
+    return SeverityModel(forest, saved.read_note("features.json"))
+
+
+def _quotas(counts: dict[int, int], budget: int) -> dict[int, int]:
+    """Share a budget of rows out among labels; what a rare one can't use goes to the others."""
+    quotas = {}
+    for label in sorted(counts, key=lambda label: (counts[label], label)):
+        fair_share = (budget - sum(quotas.values())) // (len(counts) - len(quotas))
+        quotas[label] = min(counts[label], max(fair_share, 1))
+    return quotas
+
+
+def _by_label(values: dict[int, float]) -> Column:
+    return F.get(F.lit([values.get(label, 0.0) for label in range(len(SEVERITIES))]), "label")

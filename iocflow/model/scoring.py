@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from iocflow.functions.severity import severity_of_label
+from iocflow.functions.severity import is_severe, severity_of_label
 from iocflow.model import evaluation
 from iocflow.model.forest import SeverityModel
 from iocflow.schema import PREDICTION, SEVERE, SEVERITIES
@@ -20,11 +20,11 @@ logger = logging.getLogger(__name__)
 PREDICTED_SCORES = {"info": 0.5, "low": 3.0, "medium": 5.5, "high": 8.0, "critical": 9.5}
 
 
-def score(model: SeverityModel, records: DataFrame, scratch: Folder | None = None) -> DataFrame:
-    """A stored table of unified records with the four prediction columns appended."""
+def score(model: SeverityModel, records: DataFrame) -> DataFrame:
+    """Unified records with the four prediction columns appended, in one scan and no shuffle."""
     severity = severity_of_label("predicted_label")
     scores = F.lit([PREDICTED_SCORES[name] for name in SEVERITIES])
-    return model.predict(records, scratch).select(
+    return model.predict(records).select(
         *(name for name in records.columns if name not in PREDICTION),
         severity.alias("predicted_severity"),
         F.get(scores, "predicted_label").alias("predicted_score"),
@@ -33,8 +33,30 @@ def score(model: SeverityModel, records: DataFrame, scratch: Folder | None = Non
     )
 
 
-def score_table(data_path: str, models: Folder, out_path: str | None = None) -> dict[str, Any]:
-    """Score the table at ``data_path`` with the latest model and return a summary of the result.
+def compare_models(
+    records: DataFrame, old: SeverityModel | None, new: SeverityModel | None
+) -> DataFrame:
+    """Append each model's severity and confidence, and the ``block_change`` from old to new.
+
+    That is ``added``, ``lifted`` or ``none``. What needs an absent model is null.
+    """
+    for name, model in (("old", old), ("new", new)):
+        nothing = {"predicted_label": F.lit(None).cast("int"), "confidence": F.lit(None)}
+        predicted = model.predict(records) if model else records.withColumns(nothing)
+        records = predicted.select(
+            *records.columns,
+            severity_of_label("predicted_label").alias(f"{name}_severity"),
+            F.col("confidence").cast("double").alias(f"{name}_confidence"),
+        )
+    before, now = is_severe("old_severity"), is_severe("new_severity")
+    change = F.when(before == now, "none").when(before < now, "added").when(before > now, "lifted")
+    return records.withColumn("block_change", change)
+
+
+def score_table(
+    data_path: str, models: Folder, out_path: str | None = None, version: str | None = None
+) -> dict[str, Any]:
+    """Score the table at ``data_path`` with a model ``version``, by default the latest; summarise.
 
     The scored rows are written as Parquet to ``out_path`` if one is given; it must not exist yet.
     An empty table passes through; any other raises ``ModelNotFoundError`` if there is no model.
@@ -44,7 +66,7 @@ def score_table(data_path: str, models: Folder, out_path: str | None = None) ->
     if records.isEmpty():
         scored = empty_table(spark, dict(records.dtypes) | PREDICTION)
     else:
-        scored = score(SeverityModel.load_latest(models), records)
+        scored = score(SeverityModel.load(models, version), records)
     if out_path is not None:
         scored.write.parquet(out_path)
         scored = spark.read.schema(scored.schema).parquet(out_path)
@@ -53,7 +75,9 @@ def score_table(data_path: str, models: Folder, out_path: str | None = None) ->
     return summary
 
 
-def replace_scored(data_path: str, workspace: Workspace) -> dict[str, Any]:
+def replace_scored(
+    data_path: str, workspace: Workspace, version: str | None = None
+) -> dict[str, Any]:
     """Like ``score_table``, making the result the table that the firewall update reads."""
-    with workspace.scored.replacing() as version:
-        return score_table(data_path, workspace.models, version.path)
+    with workspace.scored.replacing() as draft:
+        return score_table(data_path, workspace.models, draft.path, version)

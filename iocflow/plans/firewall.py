@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from iocflow.analytics.logs import log_entries
 from iocflow.clock import utc_now
 from iocflow.firewall import apply, coverage, hazards, monitor, rendering, update
-from iocflow.firewall.blocklists import BlockList, block_figures, flagged
+from iocflow.firewall.blocklists import BlockList, block_figures, flagged, with_places
+from iocflow.schema import APPLICATION
 from iocflow.sources.files import Versioned
-from iocflow.sources.tables import read_optional_table, read_records, read_table, table_path
+from iocflow.sources.tables import read_optional_table, read_table, table_path
+from iocflow.sources.text_files import read_log
 from iocflow.workspace import Workspace
 
 
@@ -16,10 +19,40 @@ def firewall_rules_build(
 ) -> DataFrame:
     """Write all firewall files for the scored records; return the rules as read back."""
     files = Workspace.at(spark, out_dir).firewall
-    update.update_firewall(read_records(spark, table_path(data_dir, "scored_threats")), files)
+    update.update_from_table(table_path(data_dir, "scored_threats"), files)
     return update.read_rules(files).drop("generated_at")
 
 
+def firewall_rules_strict(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write firewall files that are safe to load; return the rules with their place on a list."""
+    files = Workspace.at(spark, out_dir).firewall
+    update.update_from_table(table_path(data_dir, "scored_threats"), files, strict=True)
+    return with_places(update.read_rules(files).drop("generated_at"))
+
+
+def firewall_rollout_dry_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write the rules, hand them to the applier by path, and list its targets with the state."""
+    workspace = Workspace.at(spark, out_dir)
+    update.update_from_table(table_path(data_dir, "scored_threats"), workspace.firewall)
+    rules_file = apply.RulesFile.at(workspace.firewall.folder)
+    apply.apply_rules(rules_file, workspace.apply_log)
+
+    line = log_entries(read_log(workspace.apply_log, last=1), APPLICATION).first()
+    logged = F.when(F.col("kind") == "ip", line and line.ips).otherwise(line and line.domains)
+    state = monitor.state_of_workspace(workspace).first()
+    counts = ("total_rules", "blocked_ips", "blocked_domains")
+    return rules_file.targets().select(
+        "*",
+        logged.cast("bigint").alias("logged"),
+        *(F.lit(state[name]).cast("bigint").alias(name) for name in counts),
+        F.lit(state.last_apply_status).alias("last_apply_status"),
+    )
+
+
 def block_report_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a firewall update would block. Nothing is written."""
     figures = block_figures(read_table(spark, data_dir, "scored_threats"))

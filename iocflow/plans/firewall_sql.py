@@ -28,6 +28,41 @@ SELECT indicator_value, indicator_type, source, threat_type, predicted_severity,
 FROM scored_threats WHERE block_recommended
 """
 
+FIREWALL_RULES_STRICT = f"""
+WITH shaped AS (
+    SELECT *, {stripped("indicator_value")} AS bare,
+           CASE WHEN {_shaped(_ADDRESS)} THEN 'ip' WHEN {_shaped(_DOMAIN)} THEN 'domain' END
+               AS listed_as,
+           if(listed_as = 'ip', string_split(bare, '.')::INT[], NULL) AS o
+    FROM ({FIREWALL_RULES_BUILD})
+), mended AS (
+    SELECT * EXCLUDE (bare, o)
+             REPLACE (CASE listed_as WHEN 'ip' THEN array_to_string(o, '.')
+                           WHEN 'domain' THEN lower(bare) ELSE bare END AS indicator_value)
+    FROM shaped
+    WHERE o IS NULL OR NOT (list_max(o) > 255 OR o[1] IN (0, 10, 127)
+        OR o[1:2] IN ([169, 254], [192, 168]) OR o[1] = 172 AND o[2] BETWEEN 16 AND 31)
+)
+SELECT *, if(listed_as IS NULL, NULL,
+             dense_rank() OVER (PARTITION BY listed_as ORDER BY indicator_value)) AS place
+FROM mended
+"""
+
+FIREWALL_ROLLOUT_DRY_RUN = f"""
+WITH flagged AS (FROM scored_threats WHERE block_recommended), targets AS (
+    SELECT CASE WHEN {_shaped(_ADDRESS)} THEN 'ip' WHEN {_shaped(_DOMAIN)} THEN 'domain' END
+               AS kind,
+           indicator_value AS target, count(*) AS rules
+    FROM flagged GROUP BY ALL HAVING kind IS NOT NULL
+)
+SELECT *, (sum(rules) OVER (PARTITION BY kind))::BIGINT AS logged,
+       (SELECT count(*) FROM flagged) AS total_rules,
+       (SELECT count(*) FROM targets WHERE kind = 'ip') AS blocked_ips,
+       (SELECT count(*) FROM targets WHERE kind = 'domain') AS blocked_domains,
+       'dry_run' AS last_apply_status
+FROM targets
+"""
+
 BLOCK_REPORT_DRY_RUN = f"""
 WITH flagged AS (FROM scored_threats WHERE block_recommended), figures AS (
     SELECT 'total_blocked' AS metric, '' AS label, count(*) AS amount FROM flagged
@@ -197,9 +232,13 @@ ALERT_TIME_TO_BLOCK = f"""
 WITH alerted AS (
     SELECT {stripped("indicator_value")} AS ip, min(alerted_at) AS alerted_at
     FROM ({ALERT_LOG_READ}) WHERE {_shaped(_ADDRESS)} AND alerted_at IS NOT NULL GROUP BY 1
-), listed AS (
+), lists AS (FROM rule_exports WHERE block_ips_text IS NOT NULL), listed AS (
     SELECT ip, min(written_at) AS listed_at
-    FROM (SELECT written_at, {stripped(_LINES)} AS ip FROM rule_exports) GROUP BY ip
+    FROM (SELECT export_id, written_at, {stripped(_LINES)} AS ip FROM lists) JOIN alerted USING (ip)
+    WHERE written_at > alerted_at
+       OR export_id = (SELECT export_id FROM lists WHERE written_at <= alerted_at
+                       ORDER BY written_at DESC, export_id DESC LIMIT 1)
+    GROUP BY ip
 )
 SELECT *, CASE WHEN listed_at IS NULL THEN 'never_listed'
                WHEN listed_at < alerted_at THEN 'listed_before' ELSE 'listed_after' END AS outcome,

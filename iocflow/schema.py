@@ -79,7 +79,9 @@ RUN_SUMMARY = {
     "firewall": """struct<
         status string, generated_at string, total_blocked bigint, ips_blocked bigint,
         domains_blocked bigint, by_severity map<string, bigint>, by_source map<string, bigint>,
-        output_dir string>""",
+        output_dir string, rules_left_out bigint, reason string>""",
+    # What names a scheduled run: its due time or its collection run.
+    "run_key": "string",
 }
 
 

@@ -23,12 +23,12 @@ SESSION_SETTINGS = {
 
 def build_session(app_name: str = "iocflow") -> SparkSession:
     """The running session, or a new one. Whatever ``spark-submit`` was told takes precedence."""
-    # SparkConf sees the submitted settings only once it is connected to the JVM.
-    SparkContext._ensure_initialized()
+    # This also connects to the JVM, without which SparkConf can't see the submitted settings.
+    SparkContext.setSystemProperty("spark.app.name", app_name)
     conf = SparkConf()
     for name, value in SESSION_SETTINGS.items():
         conf.setIfMissing(name, value)
-    return SparkSession.builder.config(conf=conf).appName(app_name).getOrCreate()
+    return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

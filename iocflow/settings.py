@@ -29,6 +29,10 @@ HOT_KEY_ROWS = Setting("spark.iocflow.join.hotKeyRows", 100_000)
 BATCH_BYTES = Setting("spark.iocflow.stream.maxBytesPerTrigger", 64 << 30)
 BATCH_MESSAGES = Setting("spark.iocflow.stream.maxOffsetsPerTrigger", 100_000_000)
 
+# How long a stream remembers the names of landed files. Lower it only if no file ever lands with a
+# modification time that is older than that, because such a file would be skipped.
+LANDED_FILE_DAYS = Setting("spark.iocflow.stream.landedFileDays", 36_500)
+
 # Spark's own setting, from which salts and slices take their number.
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 

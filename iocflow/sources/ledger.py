@@ -42,11 +42,25 @@ class Ledger:
 
     def append(self, entries: DataFrame) -> None:
         """Add numbered entries and drop all but the last ones."""
-        newest = self.read().unionByName(entries).orderBy(F.desc("entry_no")).limit(self._kept)
-        self.replace(newest.orderBy("entry_no"))
-
-    def record(self, summary: dict[str, Any]) -> None:
-        """Append one run's summary under the next entry number."""
-        (last,) = self.read().agg(F.max("entry_no")).first()
-        entry = {**summary, "entry_no": (last or 0) + 1}
-        self.append(small_table(self._spark, RUN_SUMMARY, [entry]))
+        self._keep_last(self.read().unionByName(entries))
+
+    def record(self, *summaries: dict[str, Any]) -> None:
+        """Append the summaries of runs under the next entry numbers.
+
+        A run that has a ``run_key`` replaces its earlier entry, so repeating it doubles nothing.
+        """
+        entries = self.read()
+        (last,) = entries.agg(F.max("entry_no")).first()
+        numbered = [
+            {**summary, "entry_no": no} for no, summary in enumerate(summaries, (last or 0) + 1)
+        ]
+        keys = [summary["run_key"] for summary in summaries if "run_key" in summary]
+        others = entries.where(~F.col("run_key").isin(keys).eqNullSafe(True))
+        self._keep_last(others.unionByName(small_table(self._spark, RUN_SUMMARY, numbered)))
+
+    def superseded(self) -> list[Folder]:
+        """The earlier states of the ledger."""
+        return self._versions.superseded()
+
+    def _keep_last(self, entries: DataFrame) -> None:
+        self.replace(entries.orderBy(F.desc("entry_no")).limit(self._kept).orderBy("entry_no"))

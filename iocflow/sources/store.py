@@ -4,7 +4,7 @@
 
     snapshots/parquet/stamp=<stamp>/    the rows of one save
     snapshots/json/stamp=<stamp>/       the same as JSON lines, for sharing
-    latest/                             points at the newest Parquet snapshot
+    latest/                             the rows of the newest save, as plain Parquet
     history/stamp=<stamp>/              all saves as one partitioned table
 
 A save that is repeated under its stamp only completes what is missing. A store takes one writer
@@ -12,11 +12,13 @@ at a time.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
 from iocflow.clock import stamp_of, utc_now
@@ -25,12 +27,16 @@ from iocflow.functions.numbers import finite
 from iocflow.operators.ordering import with_unique_ids
 from iocflow.schema import HISTORY, UNIFIED, Schema
 from iocflow.session import run_together
-from iocflow.sources.files import Folder, Versioned
+from iocflow.settings import unless_set
+from iocflow.sources.files import FixedTable, Folder
 
 logger = logging.getLogger(__name__)
 
 _STAMP = {"stamp": "string"}
 _LAST_ROW_ID = "_last_row_id.json"
+_MAX_SAVES_AT_ONCE = 100_000
+# Without this, a cached sort keeps all its shuffle partitions, however few rows they have.
+_COMPACT_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 @dataclass
@@ -58,11 +64,11 @@ class ThreatStore:
         self._parquet = folder / "snapshots" / "parquet"
         self._json = folder / "snapshots" / "json"
         self._history = folder / "history"
-        self._latest = Versioned(folder / "latest")
+        self._latest = FixedTable(folder / "latest")
 
     @property
     def latest_path(self) -> str:
-        """The fixed path of the latest table, as ``read_records`` takes it."""
+        """The fixed path of the latest table."""
         return self._latest.folder.path
 
     def save(
@@ -70,25 +76,28 @@ class ThreatStore:
         records: DataFrame,
         saved_at: datetime | None = None,
         label: str = "",
-        arrange: Callable[[DataFrame], DataFrame] = lambda records: records,
+        arrange: Callable[[DataFrame], DataFrame] | None = None,
+        as_latest: bool = True,
     ) -> SaveReport:
         """Snapshot the records, make them the latest table, and add them to history.
 
-        The stamp is the time of the save and the ``label``. ``arrange`` may sort the snapshots.
-        An empty batch writes nothing. The records are computed once, for the Parquet snapshot.
+        The stamp is the time of the save and the ``label``. ``arrange`` may sort them first.
+        An empty batch writes nothing. The records are computed, and sorted, once.
         """
         if records.isEmpty():
             return SaveReport()
         saved_at = saved_at or utc_now()
         stamp = stamp_of(saved_at) + label
         snapshot = self._parquet / f"stamp={stamp}"
-        snapshot.write_once(arrange(records).write.parquet)
-        saved = snapshot.read_parquet(dict(records.dtypes))
-        (self._json / snapshot.name).write_once(json_snapshot_writer(arrange(saved)).save)
-        self._latest.point_to(snapshot)
-        report = self._report(stamp, saved.count())
+        with _snapshotted(records, snapshot, arrange) as saved:
+            write_json = json_snapshot_writer(saved).save
+            copies = [partial((self._json / snapshot.name).write_once, write_json)]
+            if as_latest:
+                copies.append(partial(self.replace_latest, saved))
+            rows, *_ = run_together(records.sparkSession, [saved.count, *copies])
+        report = self._report(stamp, rows)
         try:
-            self.append_history(saved, saved_at, label)
+            self.append_history(snapshot.read_parquet(dict(records.dtypes)), saved_at, label)
         except Exception as error:
             logger.exception("save %s is missing from history", stamp)
             report.history_error = str(error)
@@ -100,7 +109,9 @@ class ThreatStore:
         The outcome is that of calling ``save`` for each stamp in turn, but every store is written
         in one pass over the rows instead of one pass per save.
         """
-        counts = sorted(history_rows.groupBy("stamp").count().collect())
+        counts = sorted(history_rows.groupBy("stamp").count().take(_MAX_SAVES_AT_ONCE + 1))
+        if len(counts) > _MAX_SAVES_AT_ONCE:
+            raise ValueError(f"more than {_MAX_SAVES_AT_ONCE} stamps; save them in several calls")
         names = [f"stamp={stamp}" for stamp, _ in counts]
         if not names:
             return []
@@ -118,7 +129,7 @@ class ThreatStore:
                 lambda: write(json_snapshot_writer(history_rows), self._json),
             ],
         )
-        self._latest.point_to(self._parquet / names[-1])
+        self.replace_latest(self._folder.spark.read.parquet((self._parquet / names[-1]).path))
         reports = [self._report(str(stamp), rows) for stamp, rows in counts]
         try:
             write(history_rows.write.format("parquet"), self._history)
@@ -146,24 +157,31 @@ class ThreatStore:
         if "row_id" not in records.columns:
             records = with_unique_ids(records, "row_id", last_row_id + 1)
         with self._history.staging() as staged:
-            records.withColumns(missing).select(*HISTORY).write.parquet(staged.path)
-            (highest,) = staged.read_parquet(HISTORY).agg(F.max("row_id")).first()
-            self._folder.write_note(_LAST_ROW_ID, max(highest or 0, last_row_id))
+            written = Observation()
+            rows = records.withColumns(missing).select(*HISTORY)
+            rows.observe(written, F.max("row_id").alias("row_id")).write.parquet(staged.path)
+            self._folder.write_note(_LAST_ROW_ID, max(written.get["row_id"] or 0, last_row_id))
             target.adopt(staged)
 
     def replace_latest(self, records: DataFrame) -> None:
         """Make the records the latest table without a snapshot."""
-        with self._latest.replacing() as version:
-            records.write.parquet(version.path)
+        with self._latest.replacing() as draft:
+            records.write.parquet(draft.path)
+
+    def snapshot_history(self, stamp: str) -> None:
+        """Give what was appended to history under a stamp the snapshots that it lacks."""
+        name = f"stamp={stamp}"
+        rows = (self._history / name).read_parquet(HISTORY)
+        (self._parquet / name).write_once(rows.write.parquet)
+        (self._json / name).write_once(json_snapshot_writer(rows).save)
 
     def latest(self, schema: Schema = UNIFIED) -> DataFrame:
         """The latest table; no rows before the first save."""
         return self._latest.read_parquet(schema)
 
-    def latest_stamp(self) -> str | None:
-        """The stamp of the save that the latest table holds."""
-        version = self._latest.current()
-        return version.name.removeprefix("stamp=") if version else None
+    def superseded(self) -> list[Folder]:
+        """The earlier latest tables."""
+        return self._latest.superseded()
 
     def history(self) -> DataFrame:
         """Every record ever saved, with the ``stamp`` of its save."""
@@ -181,3 +199,24 @@ class ThreatStore:
         logger.info("saved %d records as %s", rows, stamp)
         name = f"stamp={stamp}"
         return SaveReport(rows, stamp, (self._parquet / name).path, (self._json / name).path)
+
+
+@contextmanager
+def _snapshotted(
+    records: DataFrame, snapshot: Folder, arrange: Callable[[DataFrame], DataFrame] | None
+) -> Iterator[DataFrame]:
+    """Write the Parquet snapshot, and give its rows for further copies.
+
+    A scan takes files in any order, so sorted rows are kept in the cache instead of read back.
+    """
+    if arrange is None:
+        snapshot.write_once(records.write.parquet)
+        yield snapshot.read_parquet(dict(records.dtypes))
+        return
+    with unless_set(records.sparkSession, _COMPACT_CACHE):
+        in_order = arrange(records).persist()
+    try:
+        snapshot.write_once(in_order.write.parquet)
+        yield in_order
+    finally:
+        in_order.unpersist()

@@ -6,8 +6,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from iocflow.schema import HISTORY, LOG_LINE, RUN_SUMMARY, SCORED, UNIFIED, Schema, ddl
-from iocflow.settings import BATCH_BYTES
-from iocflow.sources.files import Folder, Versioned
+from iocflow.settings import BATCH_BYTES, LANDED_FILE_DAYS
+from iocflow.sources.files import FixedTable, Folder, Versioned
 
 # Spark's error conditions for missing and damaged input.
 _READ_FAILURES = ("PATH_NOT_FOUND", "FAILED_READ_FILE")
@@ -53,6 +53,11 @@ def table_path(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir, f"{name}.parquet")
 
 
+def literal_pattern(path: str) -> str:
+    """A glob pattern, as Spark's readers take, that matches just this path."""
+    return re.sub(r"([{}\[\]*?\\])", r"\\\1", str(path))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, read with its declared schema."""
     rows = spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
@@ -70,7 +75,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     A path that ends in ``.json`` is read as documents that each hold an array of unified records.
     """
-    folder = Folder(spark, path)
+    folder = FixedTable(Folder(spark, path)).settled()
     if not folder.exists():
         raise FileNotFoundError(f"no table at {path}")
     if folder.name.endswith(".json"):
@@ -86,21 +91,23 @@ def is_read_failure(error: Exception) -> bool:
 def stream_table(spark: SparkSession, data_dir: str, name: str, in_steps: bool = True) -> DataFrame:
     """An input table as a stream of its files, those there now and those that land later."""
     # A file stream takes a folder or a pattern, so a table in a single file is named by pattern.
-    rows = stream_files(Folder(spark, data_dir), f"{{{name}.parquet}}", TABLES[name], in_steps)
+    pattern, days = f"{{{name}.parquet}}", LANDED_FILE_DAYS.of(spark)
+    rows = stream_files(Folder(spark, data_dir), pattern, TABLES[name], days, in_steps)
     return _spread_for_parsing(rows, data_dir, name)
 
 
-def stream_files(folder: Folder, pattern: str, schema: Schema, in_steps: bool = True) -> DataFrame:
+def stream_files(
+    folder: Folder, pattern: str, schema: Schema, max_age_days: int, in_steps: bool = True
+) -> DataFrame:
     """The Parquet files that match a glob pattern in the folder, as a stream, oldest first.
 
-    A backlog is taken ``in_steps`` of a limited size, or else in a single batch.
+    A backlog is taken ``in_steps`` of a limited size, or else in a single batch. The stream forgets
+    the names of files that are ``max_age_days`` older than its newest, and skips such files.
     """
-    literal_path = re.sub(r"([{}\[\]*?\\])", r"\\\1", str(folder.path))
-    # By default Spark skips a new file that is a week older than the newest one it has seen.
-    reader = folder.spark.readStream.schema(ddl(schema)).option("maxFileAge", "36500d")
+    reader = folder.spark.readStream.schema(ddl(schema)).option("maxFileAge", f"{max_age_days}d")
     if in_steps:
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES.of(folder.spark))
-    return reader.parquet(posixpath.join(literal_path, pattern))
+    return reader.parquet(posixpath.join(literal_pattern(folder.path), pattern))
 
 
 def _spread_for_parsing(rows: DataFrame, data_dir: str, name: str) -> DataFrame:

@@ -14,6 +14,7 @@ from iocflow.operators.ordering import number_rows, top
 from iocflow.schema import LOG_LINE
 from iocflow.sources.files import Folder, empty_table
 from iocflow.sources.scratch import materialize
+from iocflow.sources.tables import literal_pattern
 
 LINES_PER_PART = 1_000_000
 
@@ -51,11 +52,12 @@ def read_log(log: Folder, last: int | None = None) -> DataFrame:
     """A log file or folder as ``line_no`` and ``line_text``; no rows if it is missing.
 
     Files are taken oldest first. With ``last``, only that many lines from the end are returned and
-    numbered, which takes one scan and no sort of the log.
+    numbered, and only the newest files are opened.
     """
     if not log.exists():
         return empty_table(log.spark, LOG_LINE)
-    lines = log.spark.read.text(log.path).select(
+    paths = _newest_files(log, last) if last else None
+    lines = log.spark.read.text(paths or log.path).select(
         F.unix_micros("_metadata.file_modification_time").alias("written"),
         "_metadata.file_name",
         "_metadata.file_block_start",
@@ -68,3 +70,15 @@ def read_log(log: Folder, last: int | None = None) -> DataFrame:
     tail = lines.orderBy(*map(F.desc, order)).limit(last)
     numbered = top(tail, last, *order)
     return numbered.select(F.col("place").cast("bigint").alias("line_no"), "line_text")
+
+
+def _newest_files(log: Folder, lines: int) -> list[str]:
+    """The paths of the newest files, enough of them to hold so many lines if the log does."""
+    files = log.spark.read.format("binaryFile").load(log.path)
+    newest_first = files.orderBy(F.desc("modificationTime"), F.desc("path")).select("path")
+    wanted = 1
+    while True:
+        paths = [literal_pattern(path) for (path,) in newest_first.take(wanted)]
+        if len(paths) < wanted or log.spark.read.text(paths).limit(lines).count() == lines:
+            return paths
+        wanted *= 4

@@ -5,7 +5,7 @@ columns: ``sent_at``, and a ``message_id`` that names its place on the topic.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -30,6 +30,9 @@ _STORED = {
     "payload": "string",
 }
 
+# No delivery takes this long from its first file to becoming visible, so none is ever skipped.
+_MAX_DAYS_TO_PUBLISH = 7
+
 
 class Topics(Protocol):
     """Where messages are published and consumed."""
@@ -46,12 +49,22 @@ class Topics(Protocol):
     def read(self, topics: Sequence[str]) -> DataFrame:
         """What the topics hold now, as a table."""
 
+    def mark(self, topics: Sequence[str]) -> Callable[[], None]:
+        """Note what the topics hold now. Call the result once all subscribers have taken that, so
+        that they needn't look at it again.
+        """
+
 
 class FolderTopics:
-    """One folder per topic and one folder in it per delivery. A replayed delivery is ignored."""
+    """One folder per topic and one folder in it per delivery. A replayed delivery is ignored.
+
+    Deliveries that all subscribers have taken move to ``consumed/``, so that a trigger lists the
+    backlog and not all that was ever published. They can still be read, but are no longer streamed.
+    """
 
     def __init__(self, folder: Folder):
         self._folder = folder
+        self._consumed = folder / "consumed"
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> dict[str, int]:
         delivery = delivery or uuid.uuid4().hex
@@ -61,17 +74,28 @@ class FolderTopics:
             written = staged.read_parquet(_STORED | {"to": "string"})
             counts = dict(written.groupBy("to").count().collect())
             for topic in counts:
-                (self._folder / topic / delivery).adopt(staged / f"to={topic}")
+                if not (self._consumed / topic / delivery).exists():
+                    (self._folder / topic / delivery).adopt(staged / f"to={topic}")
         return counts
 
     def subscribe(self, topics: Sequence[str]) -> DataFrame:
         deliveries = "{" + ",".join(topics) + "}/*"
-        return self._identified(stream_files(self._folder.create(), deliveries, _STORED))
+        files = stream_files(self._folder.create(), deliveries, _STORED, _MAX_DAYS_TO_PUBLISH)
+        return self._identified(files)
 
     def read(self, topics: Sequence[str]) -> DataFrame:
         reader = self._folder.spark.read.schema(ddl(_STORED)).option("recursiveFileLookup", "true")
-        paths = [(self._folder / topic).create().path for topic in topics]
-        return self._identified(reader.parquet(*paths))
+        folders = [place / topic for place in (self._folder, self._consumed) for topic in topics]
+        return self._identified(reader.parquet(*(folder.create().path for folder in folders)))
+
+    def mark(self, topics: Sequence[str]) -> Callable[[], None]:
+        marked = [(topic, each) for topic in topics for each in (self._folder / topic).children()]
+
+        def set_aside() -> None:
+            for topic, delivery in marked:
+                (self._consumed / topic / delivery.name).adopt(delivery)
+
+        return set_aside
 
     @staticmethod
     def _identified(messages: DataFrame) -> DataFrame:
@@ -102,6 +126,10 @@ class KafkaTopics:
     def read(self, topics: Sequence[str]) -> DataFrame:
         return self._load(self._spark.read, topics)
 
+    def mark(self, topics: Sequence[str]) -> Callable[[], None]:
+        # A subscriber's offset already spares it the past.
+        return lambda: None
+
     @staticmethod
     def to_kafka(messages: DataFrame) -> DataFrame:
         """Messages in the columns that the connector writes."""

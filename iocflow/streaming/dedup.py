@@ -1,10 +1,43 @@
-"""Letting each key through a stream once, for good."""
+"""Letting each key, or each message, through a stream once, however late its repeat comes."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from iocflow.sources.files import Folder
+from iocflow.sources.scratch import materialize
+
+Handler = Callable[[DataFrame, str], object]
+
+
+def once_per_message(handle: Handler, seen: Folder) -> Handler:
+    """A batch handler that passes on to ``handle`` only the messages that no earlier batch had.
+
+    Copies of a message share ``message_id`` and ``sent_at``. So the ids are kept in ``seen`` by day
+    of sending, and a batch looks only into the days that it touches. The stream itself has no
+    state. A replayed batch ignores the ids that it left itself, and so passes on the same rows.
+    """
+
+    def handle_new(batch: DataFrame, delivery: str) -> None:
+        day = F.to_date("sent_at").alias("day")
+        with seen.staging() as scratch:
+            messages = materialize(batch.dropDuplicates(["message_id"]), scratch)
+            ids = messages.select("message_id", F.lit(delivery).alias("delivery"), day)
+            ids.write.partitionBy("day").parquet((scratch / "ids").path)
+            days = (scratch / "ids").children()
+            if known := [(seen / each.name).path for each in days if (seen / each.name).exists()]:
+                reader = batch.sparkSession.read.schema(ids.drop("day").schema)
+                earlier = reader.option("recursiveFileLookup", "true").parquet(*known)
+                earlier = earlier.where(F.col("delivery") != delivery)
+                messages = messages.join(earlier, "message_id", "anti")
+            handle(messages, delivery)
+            for each in days:
+                (seen / each.name / delivery).adopt(each)
+
+    return handle_new
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

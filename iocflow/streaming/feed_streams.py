@@ -11,16 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from iocflow.clock import stamp_of, utc_now
 from iocflow.feeds import choose_feeds
 from iocflow.feeds.base import Feed
 from iocflow.feeds.messages import RAW_TOPICS
 from iocflow.operators.keyed import stack
 from iocflow.schema import ALERT
 from iocflow.sources.tables import stream_table
-from iocflow.sources.topics import NORMALIZED_TOPIC, Topics
+from iocflow.sources.topics import LIVE_FEED_TOPIC, NORMALIZED_TOPIC, Topics
 from iocflow.streaming import stages
 from iocflow.streaming.consumer import Consumer
-from iocflow.streaming.extras import extra_consumers
+from iocflow.streaming.extras import EXTRAS, extra_consumers
 from iocflow.streaming.flusher import FLUSH_SIZE, Flusher
 from iocflow.workspace import Workspace
 
@@ -30,13 +31,17 @@ logger = logging.getLogger(__name__)
 POLL_INTERVAL = timedelta(seconds=10)
 # How long a stop waits for a running batch. One that is cut off is replayed at the next start.
 STOP_GRACE = timedelta(minutes=5)
+# How often deliveries that every consumer has taken are set aside.
+TIDY_INTERVAL = timedelta(minutes=10)
+
+FEED_ERRORS = "feed_errors"
 
 
 class FeedStreams:
     """One query per feed, one each for normalizing, storing and alerting, and the ``extras``.
 
-    A feed that fails is noted in ``errors`` and doesn't stop the others. An error in one of the
-    shared stages is raised.
+    A feed that fails is noted in ``errors`` and in the workspace's logs, and doesn't stop the
+    others. An error in one of the shared stages is raised.
     """
 
     def __init__(
@@ -80,6 +85,7 @@ class FeedStreams:
                         self._failed(name, error)
         finally:
             self.stop()
+        self._topics.mark(self._fully_consumed())()
         self._flusher.flush_remainder()
 
     def start(
@@ -96,16 +102,31 @@ class FeedStreams:
         """Wait until the running queries have passed on everything that had landed."""
         for name, query in self._running.items():
             try:
-                # The first wait can be ended by a look at the input that began before the call.
-                query.processAllAvailable()
-                query.processAllAvailable()
+                _await_backlog(query)
             except StreamingQueryException as error:
                 self._failed(name, error)
 
+    def tidy(self) -> None:
+        """Wait until the consumers have taken what the topics hold now, and set that aside."""
+        set_aside = self._topics.mark(self._fully_consumed())
+        running = list(self._running.items())
+        consumers = [query for name, query in running if name not in self._feeds]
+        for query in consumers:
+            _await_backlog(query)
+        # A stop ends the wait too, with work left.
+        if consumers and all(query.isActive for query in consumers):
+            set_aside()
+
     def supervise(self, stop_request: threading.Event) -> None:
         """Watch the running queries until asked to stop. A failed feed tries again next turn."""
         retry_at: dict[str, float] = {}
+        tidying: threading.Timer | None = None
         while not stop_request.wait(timeout=1):
+            # It waits for busy consumers, so it must not hold up the watch.
+            if tidying is None or not tidying.is_alive():
+                tidying = threading.Timer(TIDY_INTERVAL.total_seconds(), self.tidy)
+                tidying.daemon = True
+                tidying.start()
             for name, query in list(self._running.items()):
                 if name not in retry_at and (error := query.exception()):
                     self._failed(name, error)
@@ -114,6 +135,8 @@ class FeedStreams:
                 del retry_at[name]
                 publisher = self._publishers(in_steps=False)[name]
                 self._running[name] = publisher.start(self._cadences[name])
+        if tidying is not None:
+            tidying.cancel()
 
     def stop(self, flush: bool = False) -> None:
         """Stop the queries between batches, sources first.
@@ -137,11 +160,21 @@ class FeedStreams:
 
         return {name: publisher_of(feed) for name, feed in self._feeds.items()}
 
+    def _fully_consumed(self) -> list[str]:
+        """The topics whose consumers all run in this job. A paused extra holds its own back."""
+        own = {name for step in self._shared_steps for name in step}
+        extras = {name for name in EXTRAS if self._workspace.position(name).exists()}
+        live_feed = [LIVE_FEED_TOPIC] if extras and extras <= own else []
+        return [*RAW_TOPICS, NORMALIZED_TOPIC, *live_feed]
+
     def _failed(self, name: str, error: StreamingQueryException) -> None:
         if name not in self._feeds:
             raise error
         self.errors[name] = str(error).partition("\n")[0]
         logger.error("feed %s failed: %s", name, self.errors[name])
+        now = utc_now()
+        note = {"source": name, "message": self.errors[name], "failed_at": now.isoformat()}
+        (self._workspace.logs / FEED_ERRORS).write_note(f"{stamp_of(now)}.json", note)
 
 
 def stored_and_alerted(workspace: Workspace) -> DataFrame:
@@ -159,5 +192,11 @@ def stored_and_alerted(workspace: Workspace) -> DataFrame:
     )
 
 
+def _await_backlog(query: StreamingQuery) -> None:
+    # The first wait can be ended by a look at the input that began before the call.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 def _is_busy(query: StreamingQuery) -> bool:
     return query.isActive and query.status["isTriggerActive"]

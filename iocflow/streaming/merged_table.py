@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from iocflow.schema import Schema, ddl
 from iocflow.sources.files import Folder, empty_table
 from iocflow.streaming.consumer import Consumer
+from iocflow.streaming.dedup import once_per_message
 
 _SCHEMA = "_schema.json"
 _CONTENTS = "_contents.json"
@@ -27,10 +28,24 @@ class MergedTable:
         self._merge = merge
         self._fan_in = fan_in
 
-    def fed_by(self, changes: DataFrame, position: Folder) -> Consumer:
-        """The consumer that merges a stream of rows into the table, which takes their columns."""
-        self._folder.write_note(_SCHEMA, dict(changes.dtypes))
-        return Consumer.calling(changes, self._apply, position)
+    def fed_by(self, changes: DataFrame, position: Folder, seen: Folder | None = None) -> Consumer:
+        """The consumer that merges a stream of rows into the table, which takes their columns.
+
+        With a folder for the ids ``seen``, the rows have a ``message_id`` and ``sent_at`` besides,
+        and each message counts once.
+        """
+        stored = changes.drop("message_id", "sent_at") if seen else changes
+        self._folder.write_note(_SCHEMA, dict(stored.dtypes))
+        handle = once_per_message(self._apply, seen) if seen else self._apply
+        return Consumer.calling(changes, handle, position)
+
+    def merged_away(self) -> list[Folder]:
+        """The parts that have gone into a larger one, and that nothing reads again."""
+        contents = self._contents()
+        in_use = {part for tier in contents["tiers"] for part in tier}
+        # A part of a later delivery than the last merged one is still on its way in.
+        last, parts = contents["delivery"] or "", self._folder.children()
+        return [part for part in parts if part.name < last and part.name not in in_use]
 
     def read(self) -> DataFrame:
         """The table as of the last batch that was merged."""
@@ -42,11 +57,10 @@ class MergedTable:
 
     def _apply(self, changes: DataFrame, delivery: str) -> None:
         """Merge one batch into the table, unless it is the replay of the last one."""
-        part = self._write(changes, delivery)
         contents = self._contents()
         if contents["delivery"] == delivery:
             return
-        tiers = contents["tiers"]
+        part, tiers = self._write(changes, delivery), contents["tiers"]
         for height, tier in enumerate(tiers, start=1):
             tier.append(part)
             if len(tier) < self._fan_in:
@@ -68,11 +82,7 @@ class MergedTable:
         return self._folder.read_note(_CONTENTS) or {"delivery": None, "tiers": []}
 
     def _write(self, rows: DataFrame, part: str) -> str:
-        # A replay writes its part again, though it may exist: a stateful stream only commits its
-        # state for the partitions that are really computed.
-        with self._folder.staging() as staged:
-            self._merge(rows).select(*self._schema).write.parquet(staged.path)
-            (self._folder / part).adopt(staged)
+        (self._folder / part).write_once(self._merge(rows).select(*self._schema).write.parquet)
         return part
 
     def _read(self, parts: Sequence[str]) -> DataFrame:

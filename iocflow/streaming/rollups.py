@@ -13,8 +13,8 @@ from iocflow.functions.severity import is_severe
 from iocflow.functions.times import floor_hours
 from iocflow.operators.keyed import last_per_key
 from iocflow.schema import RECORD, RECORD_KEY
+from iocflow.sources.files import Folder
 from iocflow.streaming.consumer import Consumer
-from iocflow.streaming.dedup import first_arrivals
 from iocflow.streaming.merged_table import MergedTable
 from iocflow.workspace import Workspace
 
@@ -28,10 +28,17 @@ class Rollup:
     name: str
     changes: Callable[[DataFrame], DataFrame]
     merge: Callable[[DataFrame], DataFrame]
+    counts_messages_once: bool = False
 
     def consumer(self, records: DataFrame, workspace: Workspace) -> Consumer:
         """Merges every batch of a stream of records into the table."""
-        return self._table(workspace).fed_by(self.changes(records), workspace.position(self.name))
+        seen = workspace.seen_messages(self.name) if self.counts_messages_once else None
+        position = workspace.position(self.name)
+        return self._table(workspace).fed_by(self.changes(records), position, seen)
+
+    def merged_away(self, workspace: Workspace) -> list[Folder]:
+        """The table's parts that nothing reads again."""
+        return self._table(workspace).merged_away()
 
     def read(self, workspace: Workspace) -> DataFrame:
         """The table as of the last batch. Its consumer must have been set up before."""
@@ -54,16 +61,16 @@ def merge_states(states: DataFrame) -> DataFrame:
 
 
 def volume_changes(records: DataFrame) -> DataFrame:
-    """What each message adds to the counts of its hour. One delivered twice adds once."""
-    counted = records.select(
+    """What each message adds to the counts of its hour."""
+    return records.select(
         "message_id",
+        "sent_at",
         floor_hours("sent_at").alias("hour_start"),
         "source",
         F.lit(1).cast("bigint").alias("records"),
         is_severe().cast("bigint").alias("alerts"),
         F.col("severity_score").alias("max_score"),
     )
-    return first_arrivals(counted, ["message_id"]).drop("message_id")
 
 
 def merge_volumes(volumes: DataFrame) -> DataFrame:
@@ -114,6 +121,6 @@ def merge_bursts(bursts: DataFrame) -> DataFrame:
 
 
 NEWEST_STATES = Rollup("newest_states", state_changes, merge_states)
-HOURLY_VOLUME = Rollup("hourly_volume", volume_changes, merge_volumes)
+HOURLY_VOLUME = Rollup("hourly_volume", volume_changes, merge_volumes, counts_messages_once=True)
 ALERT_BURSTS = Rollup("alert_bursts", burst_changes, merge_bursts)
 ROLLUPS = {rollup.name: rollup for rollup in (NEWEST_STATES, HOURLY_VOLUME, ALERT_BURSTS)}

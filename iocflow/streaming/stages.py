@@ -25,7 +25,6 @@ from iocflow.model.scoring import score
 from iocflow.operators.keyed import stack
 from iocflow.operators.skew import fits_broadcast
 from iocflow.schema import RECORD_KEY, UNIFIED, Schema, ddl
-from iocflow.sources.scratch import materialize
 from iocflow.sources.tables import read_optional_table
 from iocflow.sources.topics import (
     ALERT_TOPIC,
@@ -35,7 +34,7 @@ from iocflow.sources.topics import (
     Topics,
 )
 from iocflow.streaming.consumer import Consumer
-from iocflow.streaming.dedup import first_arrivals
+from iocflow.streaming.dedup import first_arrivals, once_per_message
 from iocflow.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -116,17 +115,18 @@ def alert_publisher(records: DataFrame, workspace: Workspace, topics: Topics) ->
 
 
 def live_scorer(records: DataFrame, workspace: Workspace) -> Consumer:
-    """Scores each ``message_id`` once, with the model that is the latest now."""
-    model = SeverityModel.load_latest(workspace.models)
+    """Scores each message once, with the model that is the latest now.
+
+    The records carry the ``message_id`` and ``sent_at`` of their messages.
+    """
+    model = SeverityModel.load(workspace.models)
     table = workspace.table(LIVE_SCORES)
 
     def append(batch: DataFrame, delivery: str) -> None:
-        with table.staging() as scratch:
-            scored = score(model, materialize(batch, scratch), scratch)
-            (table / f"delivery={delivery}").write_once(scored.write.parquet)
+        (table / f"delivery={delivery}").write_once(score(model, batch).write.parquet)
 
-    new_records = first_arrivals(records, ["message_id"])
-    return Consumer.calling(new_records, append, workspace.position(LIVE_SCORES))
+    append_new = once_per_message(append, workspace.seen_messages(LIVE_SCORES))
+    return Consumer.calling(records, append_new, workspace.position(LIVE_SCORES))
 
 
 def deduplicator(records: DataFrame, workspace: Workspace) -> Consumer:

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from iocflow.sources.files import Folder, Versioned
+from iocflow.sources.files import FixedTable, Folder, Versioned
 from iocflow.sources.ledger import Ledger
-from iocflow.sources.scratch import shared_folder
+from iocflow.sources.scratch import scratch_folder
 from iocflow.sources.store import ThreatStore
 from iocflow.sources.topics import FolderTopics
 
@@ -22,9 +21,9 @@ class Workspace:
 
     @classmethod
     def at(cls, spark: SparkSession, path: str | None = None) -> Workspace:
-        """The workspace at ``path``; without a path, a new one in the cluster's shared folder."""
+        """The workspace at ``path``; without a path, a new one that ends with the application."""
         if path is None:
-            return cls(shared_folder(spark) / f"iocflow-workspace-{uuid.uuid4().hex}")
+            return cls(scratch_folder(spark))
         return cls(Folder(spark, str(path)))
 
     @property
@@ -38,9 +37,9 @@ class Workspace:
         return ThreatStore(self.root / "threats")
 
     @property
-    def archive(self) -> Versioned:
+    def archive(self) -> Folder:
         """History by day, without replayed rows."""
-        return Versioned(self.root / "archive")
+        return self.root / "archive"
 
     @property
     def ledger(self) -> Ledger:
@@ -53,9 +52,9 @@ class Workspace:
         return self.root / "models"
 
     @property
-    def scored(self) -> Versioned:
+    def scored(self) -> FixedTable:
         """The latest table with the model's predictions."""
-        return Versioned(self.root / "scored")
+        return FixedTable(self.root / "scored")
 
     @property
     def firewall(self) -> Versioned:
@@ -67,15 +66,20 @@ class Workspace:
         """The tables behind the dashboard, which are replaced together."""
         return Versioned(self.root / "dashboard")
 
+    @property
+    def logs(self) -> Folder:
+        """The logs of the jobs."""
+        return self.root / "logs"
+
     @property
     def alert_log(self) -> Folder:
         """One JSON line per alert."""
-        return self.root / "logs" / "alerts"
+        return self.logs / "alerts"
 
     @property
     def apply_log(self) -> Folder:
         """One JSON line per planned application of firewall rules."""
-        return self.root / "logs" / "firewall_apply"
+        return self.logs / "firewall_apply"
 
     @property
     def topics(self) -> FolderTopics:
@@ -89,3 +93,7 @@ class Workspace:
     def position(self, consumer: str) -> Folder:
         """Where a streaming query keeps its position and state."""
         return self.root / "positions" / consumer
+
+    def seen_messages(self, consumer: str) -> Folder:
+        """Where a streaming query that takes each message once keeps their ids."""
+        return self.root / "seen_messages" / consumer

@@ -2,14 +2,15 @@
 
 import json
 import random
+import shutil
 from ipaddress import IPv4Address, collapse_addresses
 
 import pytest
 
 from iocflow.firewall import apply, coverage, hazards, monitor, rendering, update
 from iocflow.plans import firewall as queries
-from iocflow.sources.files import Versioned
-from tests.support import rows_of, text_of, threat
+from iocflow.sources.files import Folder, Versioned
+from tests.support import local_path, rows_of, text_of, threat
 
 
 def _flagged(*values):
@@ -43,7 +44,7 @@ def test_an_update_writes_every_file(scored, workspace):
     assert text_of(folder / rendering.IPSET_SCRIPT).startswith("#!/bin/bash\n")
     assert _entries(folder / rendering.IPSET_SCRIPT)[3] == "ipset add threat_blocklist 240.0.0.10"
     totals = {"generated_at": time, "total_rules": 6, "ips_blocked": 2, "domains_blocked": 2}
-    assert folder.read_note(update.RULES_HEADER) == totals
+    assert folder.read_note(update.RULES_HEADER) == totals | {"rules_folder": "firewall_rules"}
     assert rows_of(update.read_rules(workspace.firewall), "generated_at") == [(time,)] * 6
     written = folder.read_note(update.REPORT)
     assert (written["status"], written["by_severity"]) == ("success", {"high": 6})
@@ -76,6 +77,7 @@ def test_the_old_files_stay_unless_there_is_something_to_write(scored, workspace
     ]
     outcomes = [(report.status, report.total_blocked) for report in reports]
     assert outcomes == [("failed", 0), ("no_action", 0), ("dry_run", 6)]
+    assert reports[0].reason == "missing predictions"
     assert (workspace.firewall.current(), workspace.root.extent()) == before
 
 
@@ -90,6 +92,7 @@ def test_a_strict_update_mends_or_drops_each_hazard(tables, workspace):
     expected = {
         "240.0.0.256": "impossible_address",
         "172.31.255.255": "own_network",
+        "100.64.0.1": "own_network",
         " 010.0.0.1": "own_network",
         "x" * 64 + ".example": "name_too_long",
         "240.0.0.01": "leading_zeros",
@@ -99,9 +102,34 @@ def test_a_strict_update_mends_or_drops_each_hazard(tables, workspace):
     assert dict(rows_of(hazards.list_hazards(scored), "indicator_value", "hazard")) == expected
     report = update.update_firewall(scored, workspace.firewall, strict=True)
     folder = workspace.firewall.current()
-    assert _entries(folder / rendering.ADDRESS_LIST) == ["172.32.0.0", "240.0.0.1"]
-    assert _entries(folder / rendering.DOMAIN_LIST) == ["a.example"]
-    assert report.total_blocked == 5
+    assert _entries(folder / rendering.ADDRESS_LIST) == ["100.64.0.1", "172.32.0.0", "240.0.0.1"]
+    assert _entries(folder / rendering.DOMAIN_LIST) == ["a.example", "x" * 64 + ".example"]
+    assert (report.total_blocked, folder.read_note(update.REPORT)["rules_left_out"]) == (7, 3)
+    assert ("CVE-1",) in rows_of(update.read_rules(workspace.firewall), "indicator_value")
+
+    own = scored.where("indicator_value = '172.31.255.255'")
+    assert update.update_firewall(own, workspace.firewall, strict=True).status == "no_action"
+    assert workspace.firewall.current() == folder
+
+
+def test_the_applier_reaches_all_rules_from_a_path_or_refuses(scored, workspace, tmp_path):
+    def plan(file):
+        report = apply.apply_rules(apply.RulesFile.at(Folder(workspace.spark, str(file))), log)
+        return report.reason or (report.ips, report.domains)
+
+    log = workspace.apply_log
+    update.update_firewall(scored, workspace.firewall)
+    copy = shutil.copytree(local_path(workspace.firewall.current()), tmp_path / "handed over")
+    assert plan(copy / update.RULES_HEADER) == plan(copy) == (3, 2)
+    assert plan(shutil.copy(copy / update.RULES_HEADER, tmp_path)) == "rules incomplete"
+    whole = tmp_path / "whole.json"
+    assert plan(whole) == "rules file missing"
+    whole.write_text('{"rules": [{"indicator_value": "a.example"}]}')
+    assert plan(whole) == (0, 1)
+    # The cut-off document is made up for the test.
+    whole.write_text('{"rules": [')
+    assert plan(whole) == "rules file unreadable"
+    assert len(text_of(log).splitlines()) == 3
 
 
 def test_the_network_cover_is_the_smallest_one(tables):

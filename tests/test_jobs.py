@@ -6,23 +6,25 @@ The broken bodies and files are made up for the tests.
 import json
 import os
 import statistics
-from datetime import datetime, timedelta
+from datetime import date, datetime, time, timedelta
+from pathlib import Path
 
 import pytest
 
 from iocflow.analytics.dashboard import Filters, Search
+from iocflow.analytics.runs import latest_runs
 from iocflow.clock import utc_now
 from iocflow.feeds import PULSES, VERDICTS
 from iocflow.firewall import rendering
-from iocflow.jobs import quarantine, scheduled
-from iocflow.jobs.archive import archive_history
+from iocflow.jobs import nightly, quarantine, scheduled
+from iocflow.jobs.archive import archive_history, read_archive
 from iocflow.jobs.batch import run_batch
 from iocflow.jobs.current_state import CurrentState
 from iocflow.jobs.dashboard import refresh_dashboard
 from iocflow.jobs.landing import land_files
 from iocflow.plans import batch as queries
 from iocflow.plans.batch_sql import FEED_ETL_RUN
-from iocflow.schema import HISTORY, RECORD, RECORD_KEY
+from iocflow.schema import HISTORY, RECORD, RECORD_KEY, SCORED
 from iocflow.sources.files import Folder, Versioned, small_table
 from iocflow.sources.store import ThreatStore
 from iocflow.sources.tables import read_table
@@ -117,7 +119,7 @@ def test_history_and_the_firewall_may_fail(landing, trained_workspace):
 
 
 def test_a_scoring_error_skips_the_firewall(landing, trained_workspace):
-    obstruct(trained_workspace.scored.folder)
+    obstruct(trained_workspace.root / "_successors")
     summary = run_batch(landing.path, trained_workspace, ["abuseipdb"]).summary
     assert (summary["status"], _failed_stages(summary)) == ("success", ["abuseipdb", "model"])
     assert trained_workspace.firewall.current() is None
@@ -158,18 +160,84 @@ def test_catching_up_resumes_without_losing_or_doubling_a_run(tables, workspace,
         scheduled.catch_up(tables.path, workspace)
     land(3, "a")
     land(4, "c", http_status=503)
-    assert scheduled.catch_up(tables.path, workspace) == 3
+    assert scheduled.catch_up(tables.path, workspace).runs == 3
     land(1, "late")
-    assert scheduled.catch_up(tables.path, workspace) == 1
+    assert scheduled.catch_up(tables.path, workspace).runs == 1
 
     stored = rows_of(workspace.store.history(), "run_id", "indicator_value")
     assert stored == [(1, "late"), (2, "a"), (2, "b"), (3, "a")]
     assert len(set(column_of(workspace.store.history(), "row_id"))) == 4
+    for snapshots in (workspace.store.parquet_snapshots(), workspace.store.json_snapshots()):
+        assert snapshots.count() == 4
     assert column_of(workspace.store.latest(), "indicator_value") == ["a"]
     summaries = rows_of(scheduled.finished_runs(workspace), "run_id", "total_records", "errors")
     assert summaries == [(1, 1, []), (2, 2, []), (3, 1, []), (4, 0, [("abuseipdb", "http_error")])]
 
 
+def test_an_unreadable_feed_and_a_late_response_both_reach_their_run_later(tables, workspace):
+    tables.add("abuse_responses", [abuse_response([("a", 90), ("b", 10)])])
+    tables.add("cve_responses", [cve_response({"id": "CVE-1"})])
+    tables.damage("cve_responses")
+    report = scheduled.catch_up(tables.path, workspace)
+    assert (report.runs, list(report.unreadable)) == (1, ["nvd"])
+    entries = rows_of(workspace.ledger.read(), "stats.total_records", "errors.source")
+    assert entries == [(2, ["nvd"])]
+
+    Path(tables.path, "cve_responses.parquet", "damaged.parquet").unlink()
+    tables.add("abuse_responses", [abuse_response([("b", 100), ("c", 100)])])
+    assert scheduled.catch_up(tables.path, workspace) == scheduled.CatchUpReport(runs=1)
+    records = [("CVE-1", "info"), ("a", "critical"), ("b", "low"), ("c", "critical")]
+    for stored in (workspace.store.history(), workspace.store.latest()):
+        assert rows_of(stored, "indicator_value", "severity") == records
+    figures = rows_of(scheduled.finished_runs(workspace), "sources_run", "total_records", "errors")
+    assert figures == [(["abuseipdb", "nvd"], 4, [])]
+    assert column_of(workspace.ledger.read(), "stats.by_source") == [[("abuseipdb", 3), ("nvd", 1)]]
+    assert column_of(latest_runs(workspace.ledger.read()), "status") == ["success"]
+
+
+def test_a_failed_night_stops_no_later_one_and_is_made_up_once(
+    spark, tables, trained_workspace, monkeypatch
+):
+    workspace, replace_latest, attempts = trained_workspace, ThreatStore.replace_latest, []
+    on_time = abuse_response([("240.0.0.1", 100), ("240.0.0.2", 10)], fetched_at=NOON)
+    just_late = abuse_response([("240.0.0.2", 100)], fetched_at=NOON + timedelta(microseconds=1))
+    tables.add("abuse_responses", [on_time, just_late])
+    tables.damage("cve_responses")
+
+    def fail_at_first(store, records):
+        attempts.append(records)
+        if len(attempts) == 1:
+            raise OSError("stopped")
+        replace_latest(store, records)
+
+    monkeypatch.setattr(ThreatStore, "replace_latest", fail_at_first)
+    calls = [list(nightly.run_nights(tables.path, workspace, time(12)).values()) for _ in range(3)]
+    assert calls == [["failed", "success"], ["success"], []]
+    assert rows_of(nightly.audit_nights(workspace)) == [
+        (NOON, 2, 1, 0, 2, 2, 2, 0, None),
+        (NOON + timedelta(days=1), 1, 1, 0, 1, 1, 1, 1, 1),
+    ]
+    assert all("nvd" in sources for sources in column_of(workspace.ledger.read(), "errors.source"))
+    listed = text_of(workspace.firewall.current() / rendering.ADDRESS_LIST)
+    assert listed.endswith("\n\n240.0.0.2\n")
+
+
+def test_stages_hand_over_through_fixed_paths_and_say_why_they_fail(spark, tiny_dir, workspace):
+    steps = rows_of(queries.staged_handover_run(spark, tiny_dir, workspace.root.path))
+    scored = spark.read.parquet(workspace.scored.folder.path)
+    total = len(database(tiny_dir).sql(FEED_ETL_RUN).fetchall())
+    flagged = scored.where("block_recommended").count()
+    assert dict(scored.dtypes) == SCORED
+    assert steps == [
+        (1, "train", "failed", "data file missing", None, None, None),
+        (2, "collect", "success", None, total, None, None),
+        (3, "firewall", "failed", "missing predictions", None, None, None),
+        (4, "train", "success", None, total, pytest.approx(0.9, abs=0.1), None),
+        (5, "score", "success", None, total, None, flagged),
+        (6, "firewall", "success", None, None, None, flagged),
+    ]
+
+
 def test_a_merge_can_be_repeated_and_a_failed_one_changes_nothing(spark, workspace):
     state = CurrentState(workspace.table("state"))
     state.start_from(small_table(spark, RECORD, [threat("a", "low"), threat("b", "low", tags="x")]))
@@ -186,10 +254,17 @@ def test_a_merge_can_be_repeated_and_a_failed_one_changes_nothing(spark, workspa
 def test_the_archive_keeps_the_first_copy_of_each_row_under_its_day(tables, workspace):
     odd = threat(None, severity_score=float("nan"))
     history = tables.add("threats", [odd, threat("a", run_at=NOON + timedelta(days=1)), odd])
-    archived = archive_history(history, workspace.archive)
+    assert archive_history(history, workspace.archive) == [date(2025, 4, 1), date(2025, 4, 2)]
+    archived = read_archive(workspace.archive)
     assert_same_rows(archived.select(*HISTORY).collect(), history.where("row_id < 3").collect())
     assert rows_of(archived, "row_id", "copies") == [(1, 2), (2, 1)]
-    assert (workspace.archive.current() / "run_date=2025-04-02").exists()
+
+    second_day = {file for file in archived.inputFiles() if "run_date=2025-04-02" in file}
+    assert archive_history(history, workspace.archive) == []
+    assert archive_history(tables.add("threats", [odd]), workspace.archive) == [date(2025, 4, 1)]
+    rewritten = read_archive(workspace.archive)
+    assert rows_of(rewritten, "row_id", "copies") == [(1, 3), (2, 1)]
+    assert set(archived.inputFiles()) & set(rewritten.inputFiles()) == second_day != set()
 
 
 def test_the_quarantine_keeps_bodies_and_counts(landing, workspace):

@@ -6,6 +6,9 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from iocflow.model import drift, evaluation, features, training
@@ -14,7 +17,7 @@ from iocflow.model.scoring import PREDICTED_SCORES, score, score_table
 from iocflow.plans import model as queries
 from iocflow.schema import HISTORY, PREDICTION, SEVERE, SEVERITIES
 from iocflow.sources.tables import read_table, table_path
-from tests.support import NOON, assert_same_rows, column_of, rows_of, threat
+from tests.support import NOON, assert_same_rows, column_of, plan_of, rows_of, threat
 
 
 @pytest.fixture(scope="module")
@@ -31,14 +34,23 @@ def _trees_of(model):
     return model.forest.toDebugString.partition("\n")[2]
 
 
-def test_a_cell_holds_the_bins_of_all_features(spark, odd_dir):
-    records = read_table(spark, odd_dir, "threats").withColumn("cell", features.cell_of_record())
-    rows = features.with_features(records, "cell").withColumn("bins", features.bins_of_cell("cell"))
-    assert len(features.FEATURE_NAMES) == 41
-    for row in rows.collect():
-        score_of_row, *flags, length = (row[name] for name in features.FEATURE_NAMES)
-        tenths = round(min(score_of_row, 10.1) * 100) // 10 + 1 if score_of_row > 0 else 0
-        assert row.bins == [tenths, *flags, round(length * 500) // 20]
+def test_scores_a_few_hundredths_apart_are_told_apart(tables, workspace):
+    close = [threat("x", "low", severity_score=5.01), threat("x", "critical", severity_score=5.09)]
+    report = training.train_on(tables.add("threats", close * 50), workspace.models, 50, False)
+    assert report.test_accuracy == 1
+
+
+def test_every_row_is_an_example_up_to_a_bound_that_spares_rare_labels(tables):
+    records = tables.add("threats", [threat("x", "low")] * 2_000 + [threat("x", "high")] * 30)
+    examples = training.examples_of(records)
+
+    def fitted_rows(**bound):
+        rows = SeverityModel.fit(examples, **bound).forest.summary.predictions
+        return rows_of(rows.groupBy("label").agg(F.count("*"), F.sum("weight")).drop("label"))
+
+    assert fitted_rows() == [(30, pytest.approx(1_015)), (2_000, pytest.approx(1_015))]
+    rare, common = fitted_rows(max_training_rows=530)
+    assert (rare, common) == ((30, pytest.approx(265)), pytest.approx((500, 265), rel=0.15))
 
 
 def test_training_reports_held_out_accuracy_and_saves_the_model(spark, sample_dir, workspace):
@@ -53,39 +65,42 @@ def test_training_reports_held_out_accuracy_and_saves_the_model(spark, sample_di
     assert metrics["class_report"].keys() == {*SEVERITIES, "macro avg", "weighted avg"}
     assert len(metrics["top_features"]) == 10
     assert (workspace.models / metrics["trained_at"] / "forest").exists()
-    forest = SeverityModel.load_latest(workspace.models).forest
+    forest = SeverityModel.load(workspace.models).forest
     assert (forest.getNumTrees, forest.getMaxDepth(), forest.getSeed()) == (200, 15, 42)
 
 
 def test_training_needs_data_and_enough_of_it(tables, workspace):
     path = table_path(tables.path, "threats")
-    assert training.train(path, workspace.models).status == "failed"
+    report = training.train(path, workspace.models)
+    assert (report.status, report.reason) == ("failed", "data file missing")
     tables.add("threats", [threat("x")] * 49)
     report = training.train(path, workspace.models)
     assert (report.status, report.records_total, report.records_test) == ("skipped", 49, None)
+    assert report.reason == "insufficient data"
     assert not workspace.models.exists()
 
 
 def test_a_single_class_and_constant_features_can_be_fitted(tables, workspace):
     records = tables.add("threats", [threat("x", "low")] * 50)
-    report = training.train(table_path(tables.path, "threats"), workspace.models, 50, False)
+    report = training.train_on(records, workspace.models, 50, False)
     assert report.test_accuracy == 1
-    scored = score(SeverityModel.load_latest(workspace.models), records)
+    scored = score(SeverityModel.load(workspace.models), records)
     assert set(rows_of(scored, *PREDICTION)) == {("low", 3.0, 1.0, False)}
 
 
 def test_the_test_rows_have_no_part_in_the_fit(examples, hold_out):
-    scrambled = F.when(F.col("subset") == "test", F.col("row_id")).otherwise(F.col("cell"))
-    altered = training.with_subset(examples).withColumn("cell", scrambled).drop("subset")
+    noise = array_to_vector(F.array_repeat("row_id", len(features.FEATURE_NAMES)))
+    scrambled = F.when(F.col("subset") == "test", noise).otherwise(F.col("features"))
+    altered = training.with_subset(examples).withColumn("features", scrambled).drop("subset")
     assert _trees_of(training.HoldOut(altered.repartition(3)).model) == _trees_of(hold_out.model)
 
 
 def test_each_fold_is_predicted_by_a_forest_that_never_saw_it(spark, tiny_dir, monkeypatch):
     folds_fitted, fit = [], SeverityModel.fit
 
-    def note_and_fit(tally):
-        folds_fitted.append(set(column_of(tally, "fold")))
-        return fit(tally)
+    def note_and_fit(rows, **bound):
+        folds_fitted.append(set(column_of(rows, "fold")))
+        return fit(rows, **bound)
 
     monkeypatch.setattr(SeverityModel, "fit", note_and_fit)
     rows = queries.severity_model_cross_validate(spark, tiny_dir).collect()
@@ -103,17 +118,23 @@ def test_each_fold_is_predicted_by_a_forest_that_never_saw_it(spark, tiny_dir, m
     assert statistics.fmean(accuracies) >= 0.8
 
 
-def test_the_loaded_model_scores_odd_records_as_the_fitted_forest_does(
+def test_the_saved_forest_applied_to_the_feature_matrix_gives_the_scores(
     spark, odd_dir, hold_out, workspace
 ):
     records = read_table(spark, odd_dir, "threats")
-    vectors = records.withColumn("cell", features.cell_of_record()).withColumn(
-        "features", features.vector_of_cell("cell")
+    saved = hold_out.model.save(workspace.models, "first")
+    assembler = VectorAssembler(inputCols=saved.read_note("features.json"), outputCol="features")
+    vectors = assembler.transform(queries.feature_matrix(spark, odd_dir))
+    loaded = RandomForestClassificationModel.load((saved / "forest").path)
+    fitted, votes = (
+        rows_of(forest.transform(vectors), "row_id", "probability")
+        for forest in (hold_out.model.forest, loaded)
     )
-    votes = rows_of(hold_out.model.forest.transform(vectors), "row_id", "probability")
-    hold_out.model.save(workspace.models, "first")
-    scored = score(SeverityModel.load_latest(workspace.models), records)
+    assert fitted == votes
+    assert len(assembler.getInputCols()) == 41
+    scored = score(SeverityModel.load(workspace.models), records)
     assert scored.columns == [*HISTORY, *PREDICTION]
+    assert (plan_of(scored).count("FileScan"), plan_of(scored).count("Exchange")) == (1, 0)
     for (row_id, shares), found in zip(votes, rows_of(scored, "row_id", *PREDICTION), strict=True):
         severity = SEVERITIES[shares.toArray().argmax()]
         confidence = pytest.approx(max(shares), abs=0.00051)
@@ -138,6 +159,29 @@ def test_only_an_empty_table_is_scored_without_a_model(spark, tables, workspace)
         score_table(path, workspace.models)
 
 
+def test_an_earlier_version_stays_and_shows_what_retraining_changes(spark, tables, workspace):
+    def day(number, count, severities):
+        when = {"run_at": NOON + timedelta(days=number)}
+        scored = zip((1.0, 5.0, 9.0), severities.split())
+        return [threat(None, name, severity_score=score, **when) for score, name in scored] * count
+
+    early = day(0, 10, "low high critical") + day(1, 10, "low high critical")
+    tables.add("threats", early + day(2, 200, "high low critical"))
+    compared = queries.model_version_compare(spark, tables.path, workspace.root.path)
+    assert Counter(rows_of(compared, "old_severity", "new_severity", "block_change")) == {
+        ("low", "high", "added"): 220,
+        ("high", "low", "lifted"): 220,
+        ("critical", "critical", "none"): 220,
+    }
+    report = workspace.models.read_note("version_comparison.json")
+    assert (report["added"], report["lifted"]) == (220, 220)
+    path, old = table_path(tables.path, "threats"), workspace.models / report["old_version"]
+    assert old.read_note("metrics.json")["records_total"] == 60
+    assert score_table(path, workspace.models, version=old.path)["total"] == 660
+    with pytest.raises(ModelNotFoundError, match="20200101"):
+        score_table(path, workspace.models, version="20200101")
+
+
 def test_without_the_score_the_forest_still_beats_chance(spark, sample_dir, workspace):
     rows = queries.severity_model_without_score(spark, sample_dir, workspace.root.path).collect()
     tested = Counter(row.label for row in rows if row.subset == "test")

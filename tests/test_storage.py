@@ -1,14 +1,16 @@
 """Folders, the threat store, the ledger, text files and topics."""
 
 import json
+import os
 from datetime import datetime, timedelta, timezone
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from iocflow.schema import HISTORY, RUN_SUMMARY, UNIFIED
-from iocflow.sources.files import Folder, Versioned, small_table
+from iocflow.sources.files import FixedTable, Folder, Versioned, small_table
 from iocflow.sources.scratch import materialize, shared_folder
 from iocflow.sources.tables import read_records
 from iocflow.sources.text_files import read_log, write_text
@@ -53,6 +55,33 @@ def test_a_version_counts_only_once_it_is_complete(spark, workspace):
     assert (being_read.count(), read_records(spark, table.folder.path).count()) == (1, 3)
 
 
+@pytest.mark.parametrize(("renames", "rows_in_force"), [(0, 1), (1, 1), (2, 2)])
+def test_a_stop_during_a_swap_leaves_a_whole_table(
+    spark, workspace, monkeypatch, renames, rows_in_force
+):
+    table, adopt, done = FixedTable(workspace.table("numbers")), Folder.adopt, []
+
+    def replace(rows):
+        with table.replacing() as draft:
+            spark.range(rows).write.parquet(draft.path)
+
+    def adopt_or_stop(folder, staged):
+        if len(done) == renames:
+            raise OSError("stopped")
+        done.append(adopt(folder, staged))
+
+    replace(1)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Folder, "adopt", adopt_or_stop)
+        replace(2)
+    assert read_records(spark, table.folder.path).count() == rows_in_force
+    assert spark.read.parquet(table.folder.path).count() == rows_in_force
+    replace(3)
+    assert spark.read.parquet(table.folder.path).count() == 3
+    kept = [spark.read.parquet(old.path).count() for old in table.superseded()]
+    assert kept == ([1, 2] if renames else [1])
+
+
 def test_a_workspace_can_be_moved(spark, workspace, batch, tmp_path):
     workspace.store.save(batch("a"))
     moved = local_path(workspace.root).rename(tmp_path / "moved here")
@@ -84,7 +113,8 @@ def test_saves_add_snapshots_and_history_and_replace_the_latest_table(workspace,
     store.save(batch("b"), SECOND)
     assert (first.total_saved, first.run_timestamp) == (2, "20250401_000000_000000")
     assert '"first_seen":null' in text_of(Folder(workspace.spark, first.json_path))
-    assert column_of(store.latest(), "indicator_value") == ["b"]
+    assert column_of(workspace.spark.read.parquet(store.latest_path), "indicator_value") == ["b"]
+    assert pq.read_table(store.latest_path).column_names == list(UNIFIED)
     stored = [store.history(), store.parquet_snapshots(), store.json_snapshots()]
     assert [column_of(rows, "indicator_value") for rows in stored] == [["a", "b", "b"]] * 3
     ids_and_times = rows_of(store.history(), "row_id", "run_at")
@@ -156,11 +186,25 @@ def test_log_lines_are_numbered_across_splits_and_files(workspace, configure):
     assert rows_of(read_log(workspace.alert_log, last=12)) == list(enumerate(lines[-12:], start=1))
 
 
+def test_the_tail_of_a_log_opens_only_its_newest_files(workspace):
+    folder = local_path((workspace.logs / "odd name").create())
+    for no in range(40):
+        file = folder / f"{no * 7 % 40} [x].json"
+        file.write_text(f"{no}a\n{no}b\n")
+        os.utime(file, (no, no))
+    tail = read_log(Folder(workspace.spark, str(folder)), last=5)
+    assert rows_of(tail) == list(enumerate(["37b", "38a", "38b", "39a", "39b"], start=1))
+    assert len(tail.inputFiles()) == 4
+
+
 def test_folder_topics_ignore_a_replayed_delivery(spark, workspace):
     rows = [("one", "k", "{}"), ("one", None, "{}"), ("one.more", None, "[]")]
     messages = spark.createDataFrame(rows, "topic string, message_key string, payload string")
     for delivery in ("first", "first", "second"):
         assert workspace.topics.publish(messages, delivery) == {"one": 2, "one.more": 1}
+    workspace.topics.mark(["one"])()
+    workspace.topics.publish(messages, "second")
+    assert (workspace.root / "topics" / "one").children() == []
     received = workspace.topics.read(["one", "unused"])
     assert column_of(received, "message_key") == ["k", "k", None, None]
     assert len(set(column_of(received, "message_id"))) == 4

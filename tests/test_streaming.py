@@ -1,6 +1,7 @@
 """The streams across batches, stops and replays. Damaged input is made up for the tests."""
 
 import json
+import re
 import threading
 import time
 from collections import Counter
@@ -23,8 +24,9 @@ from iocflow.sources.store import ThreatStore
 from iocflow.sources.tables import read_table, stream_table
 from iocflow.sources.topics import ALERT_TOPIC, LIVE_FEED_TOPIC, NORMALIZED_TOPIC, REJECTED_TOPIC
 from iocflow.streaming import rollups, stages
+from iocflow.streaming.dedup import once_per_message
 from iocflow.streaming.extras import EXTRAS
-from iocflow.streaming.feed_streams import FeedStreams, stored_and_alerted
+from iocflow.streaming.feed_streams import FEED_ERRORS, FeedStreams, stored_and_alerted
 from iocflow.streaming.flusher import Flusher, flush_number
 from iocflow.streaming.merged_table import MergedTable
 from tests.support import (
@@ -36,6 +38,7 @@ from tests.support import (
     database,
     forget_last_commit,
     message,
+    plan_of,
     rows_of,
     text_of,
     threat,
@@ -100,15 +103,38 @@ def test_each_pair_passes_once_and_is_never_retracted(spark, odd_dir, tables, wo
 
 def test_live_scores_equal_batch_scores_after_a_crash(spark, odd_dir, tables, trained_workspace):
     for _ in _land_in_turn(odd_dir, tables, "raw_messages"):
-        records = messages.normalize(stream_table(spark, tables.path, "raw_messages"), "message_id")
+        arriving = stream_table(spark, tables.path, "raw_messages")
+        records = messages.normalize(arriving, "message_id", "sent_at")
         stages.live_scorer(records, trained_workspace).drain()
         forget_last_commit(trained_workspace.position(stages.LIVE_SCORES))
-    records = messages.normalize(read_table(spark, odd_dir, "raw_messages"), "message_id")
-    expected = score(SeverityModel.load_latest(trained_workspace.models), records.distinct())
+    arrived = read_table(spark, odd_dir, "raw_messages")
+    records = messages.normalize(arrived, "message_id", "sent_at")
+    expected = score(SeverityModel.load(trained_workspace.models), records.distinct())
     found = trained_workspace.table(stages.LIVE_SCORES).read_parquet(dict(expected.dtypes))
     assert_same_rows(found.select(*expected.columns).collect(), expected.collect())
 
 
+def test_a_copy_that_comes_days_late_is_looked_up_in_its_own_day_only(spark, workspace):
+    passed, days_read = [], []
+
+    def note(batch, _):
+        assert "Arrow" not in plan_of(batch)
+        passed.append(column_of(batch, "message_id"))
+        days_read.append(set(re.findall(r"day=([0-9-]+)", " ".join(batch.inputFiles()))))
+
+    def deliver(name, *ids):
+        sent = f"TIMESTAMP_NTZ '{NOON}' + make_dt_interval(message_id DIV 10) AS sent_at"
+        batch = spark.range(1).select(F.explode(F.lit(list(ids))).alias("message_id"))
+        once_per_message(note, workspace.seen_messages("test"))(batch.selectExpr("*", sent), name)
+
+    deliver("first", 1, 1, 2, 10, 20)
+    deliver("second", 90)
+    for _ in range(2):
+        deliver("replayed", 2, 3, 91)
+    assert passed == [[1, 2, 10, 20], [90], [3, 91], [3, 91]]
+    assert days_read == [set(), set(), *[{"2025-04-01", "2025-04-10"}] * 2]
+
+
 def test_a_model_from_history_scores_the_live_feed_well(spark, tiny_dir):
     found = queries.stream_live_scoring(spark, tiny_dir)
     accepted = messages.normalize(read_table(spark, tiny_dir, "raw_messages"), "message_id")
@@ -161,7 +187,9 @@ def test_a_merged_table_keeps_few_parts(spark, tables, workspace, configure):
     changes = stream_table(spark, tables.path, "threats").select("indicator_value", "run_id")
     table.fed_by(changes, workspace.position("sums")).drain()
     assert rows_of(table.read()) == [("0", 4), ("1", 3), ("all", 21)]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    in_use = {Path(file).parent.name for file in table.read().inputFiles()}
+    merged_away = {part.name for part in table.merged_away()}
+    assert (len(in_use), len(merged_away), in_use & merged_away) == (3, 8, set())
 
 
 @pytest.fixture
@@ -217,6 +245,14 @@ def test_the_stored_stream_is_the_input_unchanged(spark, odd_dir, configure):
     assert_same_rows(found.collect(), [(*row, 1, True) for row in given.collect()])
 
 
+def test_flushes_are_numbered_and_only_the_last_is_the_latest_table(spark, tables, configure):
+    configure(BATCH_BYTES.name, "1")
+    for _ in range(5):
+        tables.add("threats", [threat("x")] * 300)
+    flushes = Counter(rows_of(queries.stream_store(spark, tables.path), "flush_no", "in_latest"))
+    assert flushes == {(1, False): 600, (2, False): 600, (3, True): 300}
+
+
 def test_the_job_runs_all_extras_and_outlives_a_damaged_feed(tables, trained_workspace):
     workspace = trained_workspace
     tables.add("abuse_responses", [abuse_response([("a", 100), ("b", 10), ("a", 75)])])
@@ -226,6 +262,10 @@ def test_the_job_runs_all_extras_and_outlives_a_damaged_feed(tables, trained_wor
     streams.run_once()
 
     assert list(streams.errors) == ["nvd"]
+    (error,) = (workspace.logs / FEED_ERRORS).children()
+    assert (workspace.logs / FEED_ERRORS).read_note(error.name)["source"] == "nvd"
+    consumed = [*messages.RAW_TOPICS, NORMALIZED_TOPIC, LIVE_FEED_TOPIC]
+    assert not any((workspace.root / "topics" / topic).children() for topic in consumed)
     counts = rows_of(stored_and_alerted(workspace), "severity", "stored", "alerts")
     assert counts == [("critical", 1, 1), ("high", 1, 1), ("low", 1, 0)]
     assert column_of(workspace.topics.read([ALERT_TOPIC]), "message_key") == ["a", "a"]
@@ -258,6 +298,8 @@ def test_continuous_mode_retries_a_failed_feed_and_resumes_after_a_stop(spark, t
             _wait_for(lambda: "nvd" in streams.errors)
             file.write_bytes(content)
             _wait_for(lambda: workspace.topics.read([NORMALIZED_TOPIC]).count() == 2)
+            streams.tidy()
+            assert (workspace.root / "topics" / NORMALIZED_TOPIC).children() == []
         finally:
             stop_request.set()
             supervision.result()
