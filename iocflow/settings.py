@@ -1,4 +1,4 @@
-"""The tuning knobs. Each is a Spark setting, so ``--conf`` sets it. None changes a result."""
+"""The tuning knobs. Each is a Spark setting, so ``--conf`` sets it."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager

@@ -115,10 +115,8 @@ def assert_same_rows(found, expected):
 def database(data_dir):
     """A DuckDB connection with the folder's tables as views."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.read_parquet(str(path / "*" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
