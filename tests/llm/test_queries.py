@@ -8,7 +8,6 @@ from concurrent.futures import ThreadPoolExecutor
 from itertools import accumulate
 from pathlib import Path
 
-import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -18,7 +17,7 @@ from iocflow.llm import __main__ as command_line
 from iocflow.llm import queries, queries_sql
 from iocflow.llm.token_files import read_token_files
 from iocflow.llm.tokenizing import tokenizer_file
-from tests.support import assert_same_rows, column_of, plan_of
+from tests.support import assert_same_rows, column_of, database, plan_of
 
 COLUMNS = {
     queries.toxicity_scores: "doc_id bigint, held_out boolean, score double, predicted int",
@@ -110,10 +109,7 @@ def test_held_out_labels_are_never_learned_from(spark, sample_dir):
     ids=["benchmark", "embeddings"],
 )
 def test_a_query_gives_what_its_sql_states(answers, sample_dir, query, statement):
-    database = duckdb.connect()
-    for name in ("documents", "benchmark", "embeddings"):
-        database.read_parquet(str(Path(sample_dir, f"{name}.parquet"))).create_view(name)
-    assert_same_rows(answers[query][1], database.sql(statement).fetchall())
+    assert_same_rows(answers[query][1], database(sample_dir).sql(statement).fetchall())
 
 
 def test_copies_share_a_component_and_later_ones_lose_their_text(beside_documents):
