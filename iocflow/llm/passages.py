@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from iocflow.llm.batches import binary_array, map_text, small_batches
+from iocflow.llm.batches import binary_array, map_text, run_starts, small_batches, unroll
 from iocflow.llm.chaining import Anchor, align, chains
 from iocflow.llm.columns import whole_text
 from iocflow.llm.shipping import Batches, map_batches
@@ -100,14 +100,16 @@ class PassageSearch:
         for batch in small_batches(batches):
             words = Words(batch["text"].to_pylist(), all_but_space())
             hasher = SpanHasher(words.hashes)
+            chosen = [(self.min_words, _in_long_runs(words, self.min_words))]
             for length, window in self.seeds:
-                hashes = hasher.windows(length)
-                places = _minimizers(hashes, words.followed_by(length + window - 2), window)
+                firsts = words.followed_by(length + window - 2)
+                chosen.append((length, _minimizers(hasher.windows(length), firsts, window)))
+            for length, places in chosen:
                 owners = words.owners[places]
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"].take(owners),
-                        "seed": hashes[places].view(np.int64),
+                        "seed": hasher(places, places + length).view(np.int64),
                         "start": (places - words.bounds[owners]).astype(np.int32),
                         "length": np.full(len(places), length, np.int32),
                     }
@@ -225,3 +227,16 @@ def _minimizers(hashes: np.ndarray, firsts: np.ndarray, window: int) -> np.ndarr
     is_new[1:] = (np.diff(hashes[places]) != 0) | (np.diff(places // window) != 0)
     is_new[1:] |= np.diff(firsts) > 1
     return places[is_new]
+
+
+def _in_long_runs(words: Words, length: int) -> np.ndarray:
+    """The places from which stretches of ``length`` cover every long enough run of a single word.
+
+    The shorter seeds of such a run are all alike, and mostly occur first in a run that is too
+    short.
+    """
+    starts = run_starts(words.hashes, words.owners)
+    spare = np.diff(starts, append=len(words.hashes)) - length
+    starts, spare = starts[spare >= 0], spare[spare >= 0]
+    run, nth = unroll(-(-spare // length) + 1)
+    return starts[run] + np.minimum(nth * length, spare[run])

@@ -73,7 +73,7 @@ def planted():
 
     shortest = [words(no, 50, "de") for no in range(30)]
     long, too_short, echo = words("long", 400, "de"), words("short", 49, "de"), ["echo"] * 700
-    for passage in (*shortest, long, too_short, echo):
+    for passage in (*shortest, long, too_short, echo[:45], echo[:60]):
         plant(passage, is_cut=False)
     for passage in (*shortest, *[shortest[0]] * 40, echo, long[100:200] * 2):
         plant(passage)
