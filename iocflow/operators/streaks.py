@@ -21,11 +21,13 @@ def streaks(rows: DataFrame, keys: Sequence[str], time: str, row_id: str, value:
     Only the keys that a cut runs through need mending, and there is at most one per cut. That
     bounds both tables that are broadcast.
     """
-    rows = rows.select(*keys, time, row_id, value)
-    slices = Slices.of(rows, [*keys, time, row_id])
-    cut_keys = slices.table(rows.sparkSession).select(*keys)
+    # Keys may be kilobytes long, so the cuts name them by hash.
+    key_hash = F.xxhash64(*keys).alias("key_hash")
+    rows = rows.select(*keys, time, row_id, value, key_hash)
+    slices = Slices.of(rows, ["key_hash", time, row_id])
+    cut_keys = F.broadcast(slices.table(rows.sparkSession).select("key_hash"))
     pieces = materialize(_pieces(slices.assign(rows, "slice"), keys, time, row_id, value))
-    seams = _seams(pieces.join(F.broadcast(cut_keys), list(keys), "semi"), keys, value)
+    seams = _seams(pieces.select("*", key_hash).join(cut_keys, "key_hash", "semi"), keys, value)
     is_head, is_tail = F.col("piece_no") == 1, F.col("ended").isNull()
     return (
         pieces.join(F.broadcast(seams), [*keys, "slice"], "left")

@@ -157,6 +157,20 @@ def test_frequent_values_are_found_among_more_values_than_are_tracked(spark, con
     assert found["rare"] == pytest.approx(1_000, abs=132)
 
 
+def test_running_totals_cross_the_slices_of_a_busy_key(stored):
+    draw = random.Random(4)
+    keys = draw.choices(["busy", *"abc"], [20, 1, 1, 1], k=3_000)
+    rows = [(key, at, *[draw.choice([None, *range(-at, at)])] * 3) for at, key in enumerate(keys)]
+    expected, seen = [], defaultdict(list)
+    for key, at, value, *_ in rows:
+        before = seen[key]
+        expected.append((key, at, sum(before), *(end(before, default=None) for end in (min, max))))
+        before += [] if value is None else [value]
+    table = stored(rows, "key string, at int, total int, low int, high int")
+    found = ordering.with_earlier(table, "key", ["at"], ["total"], ["low"], ["high"])
+    assert_same_rows(found.collect(), expected)
+
+
 def _memberships():
     """A long chain, a group of many nodes, a node in many groups, and scattered small groups."""
     draw = random.Random(3)
