@@ -7,7 +7,7 @@
 3. *Align.* Each chain takes an excerpt of the source's word hashes to its document, where the two
    are aligned. Whatever is long and similar enough is cut out.
 
-Texts are shuffled once at most; everything else that moves is hashes.
+Texts are shuffled once, or twice if the sources' ids don't fit a broadcast. All else is hashes.
 """
 
 from dataclasses import dataclass
@@ -51,8 +51,8 @@ class PassageSearch:
     that need no edit. ``seeds`` are pairs of the words in a seed and the seeds of which one is
     kept. By default, two texts surely share a seed if they share 20 successive words, and mostly if
     they share several shorter runs. The longer seeds are for corpora so large that five words have
-    usually been said before. A passage is missed only if it shares no seed with an earlier copy, or
-    if each of its seeds occurs first in some document that lacks the passage.
+    usually been said before. A passage is missed if it shares no more than one short seed with an
+    earlier copy, or if its seeds occur first in documents that lack the passage.
     """
 
     min_words: int = 50
@@ -232,8 +232,7 @@ def _minimizers(hashes: np.ndarray, firsts: np.ndarray, window: int) -> np.ndarr
 def _in_long_runs(words: Words, length: int) -> np.ndarray:
     """The places from which stretches of ``length`` cover every long enough run of a single word.
 
-    The shorter seeds of such a run are all alike, and mostly occur first in a run that is too
-    short.
+    The other seeds of such a run are all alike, and mostly occur first in one that is too short.
     """
     starts = run_starts(words.hashes, words.owners)
     spare = np.diff(starts, append=len(words.hashes)) - length
