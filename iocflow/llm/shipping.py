@@ -16,10 +16,14 @@ from iocflow.sources.scratch import scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+# Spark's default lets a batch of documents grow to 64 MB, and a task holds several copies of it
+# outside the heap. A session that sets this itself keeps its value.
+_BATCH_BYTES, _DEFAULT_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
+
 
 def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """The table that ``compute`` makes of each partition's Arrow batches."""
-    _ship_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     return rows.mapInArrow(compute, schema)
 
 
@@ -31,10 +35,16 @@ def map_values(
     def of_batch(batch: pa.Array) -> pa.Array:
         return compute(batch)
 
-    _ship_library(SparkSession.active())
+    _prepare_workers(SparkSession.active())
     return F.arrow_udf(of_batch, result_type)(values)
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, _DEFAULT_BATCH_BYTES)
+    _ship_library(spark)
+
+
 @cache
 def _ship_library(spark: SparkSession) -> None:
     """Hand the library's source to all executors, also to those that replace lost ones."""

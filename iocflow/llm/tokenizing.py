@@ -37,8 +37,9 @@ _LOCAL_NORMALIZERS = (
 # Letters of ASCII and Latin-1 in UTF-8, which both patterns take as one match.
 _PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]+|\xc3[^\x97\xb7])++")
 
-_GENERATION_BYTES = 80 << 20
+_MEMO_BYTES = 56 << 20
 _BYTES_PER_ENTRY = 110
+_OVERFLOWS_UNTIL_RENEWAL = 16
 
 # The tokenizer that this Python worker used last, by the digest of its definition.
 _loaded: dict[str, "_Memo"] = {}
@@ -139,7 +140,8 @@ class _Family:
 class _Memo(dict):
     """The ids of each piece as 32-bit integers, looked up in the tokenizer when first asked for.
 
-    When it is full it starts anew, and only pieces that soon come again are carried over.
+    Common pieces come early, so once it is full it takes no more. After turning many away it starts
+    anew, in case the texts have changed.
     """
 
     def __init__(self, definition: str, family: _Family | None):
@@ -150,16 +152,16 @@ class _Memo(dict):
         self._merge = self._tokenizer.model.tokenize
         self._characters = byte_characters()
         self._family = family
-        self._earlier: dict[bytes, bytes] = {}
-        self._bytes = 0
+        self._bytes_offered = 0
 
     def __missing__(self, piece: bytes) -> bytes:
-        ids = self._earlier.get(piece) or array("i", self._encode(piece)).tobytes()
-        self._bytes += len(piece) + len(ids) + _BYTES_PER_ENTRY
-        if self._bytes > _GENERATION_BYTES:
-            self._earlier, self._bytes = dict(self), 0
+        ids = array("i", self._encode(piece)).tobytes()
+        self._bytes_offered += len(piece) + len(ids) + _BYTES_PER_ENTRY
+        if self._bytes_offered <= _MEMO_BYTES:
+            self[piece] = ids
+        elif self._bytes_offered > _OVERFLOWS_UNTIL_RENEWAL * _MEMO_BYTES:
             self.clear()
-        self[piece] = ids
+            self._bytes_offered = 0
         return ids
 
     def _encode(self, piece: bytes) -> list[int]:

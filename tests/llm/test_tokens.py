@@ -67,7 +67,7 @@ def _encoded(encoder, texts):
     ids=["drops space", "keeps space", "unknown cuts"],
 )
 def test_pieces_give_the_ids_of_whole_texts(spark, tricky_texts, monkeypatch, file, change):
-    monkeypatch.setattr("iocflow.llm.tokenizing._GENERATION_BYTES", 50_000)
+    monkeypatch.setattr("iocflow.llm.tokenizing._MEMO_BYTES", 50_000)
     definition = json.dumps(json.loads(tokenizer_file(file).read_bytes()) | change)
     encode = _by_library(definition)
     expected = [encode(text).ids for text in tricky_texts]
