@@ -71,10 +71,11 @@ def drop_near_duplicates(
     )
     prints = docs.select(identity.alias("doc_id"), fingerprint("text", shingle_words).alias("node"))
     groups = _components(prints, radius, band_rows)
+    # With a plain key, one shuffle of the texts serves both steps.
     key = spare_name()
-    kept = groups.where(F.col("node") == F.col("root")).select(F.col("component_id").alias(key))
-    rows = docs.withColumn(key, identity).dropDuplicates([key])
-    return rows.join(kept, rows[key] == kept[key], "semi").drop(key)
+    kept = groups.where(F.col("node") == F.col("root")).select(F.to_json("component_id").alias(key))
+    rows = docs.withColumn(key, F.to_json(identity)).dropDuplicates([key])
+    return rows.join(kept, key, "semi").drop(key)
 
 
 def pairs_within(

@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 
 from iocflow.llm import simhash
 from tests.llm.corpus import CLASHING_NAMES, awkward_rows, prose, words
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 def _fingerprint(text):
@@ -55,12 +55,15 @@ def test_components_match_a_comparison_of_all_pairs(table, rows, as_if_large):
     assert_same_rows([(row[0], row[1] % 2**64, row[2]) for row in found], expected)
 
 
-def test_exactly_the_first_row_of_each_component_stays(table, rows):
+def test_exactly_the_first_row_of_each_component_stays(table, rows, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     firsts = {}
     by_id = sorted(rows, key=lambda row: (row[0] is None, row[0]))
     for row, (_, group) in zip(by_id, _groups(by_id)):
         firsts.setdefault(group, (*row, *CLASHING_NAMES))
-    assert_same_rows(simhash.drop_near_duplicates(table(rows)).collect(), firsts.values())
+    kept = simhash.drop_near_duplicates(table(rows))
+    assert plan_of(kept).partition("FileScan")[0].count("Exchange") == 1
+    assert_same_rows(kept.collect(), firsts.values())
 
 
 @pytest.mark.parametrize("radius", [0, 1, 2, 3, 4, 7, 12, 31])
