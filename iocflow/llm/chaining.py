@@ -138,6 +138,21 @@ def align(
     return found
 
 
+def equal_stretches(
+    text: Sequence[int], source: Sequence[int], chain: Sequence[Anchor], min_words: int
+) -> list[Alignment]:
+    """The anchors that are passages in themselves, checked word by word.
+
+    ``align`` passes over an anchor that begins inside an earlier stretch, even if it ends beyond.
+    """
+    return [
+        Alignment(start, start + length, there, there + length, 0)
+        for start, there, length in chain
+        if min_words <= length <= len(text) - start
+        and text[start : start + length] == source[there : there + length]
+    ]
+
+
 class _Extension(NamedTuple):
     words: int
     source_words: int

@@ -3,11 +3,16 @@
 1. *Seed.* The minimizers of the word k-mers of all texts are joined. Each is matched with its first
    occurrence in the corpus, so a passage in a million documents gives a million matches, not their
    pairs.
-2. *Chain.* The matches between two documents are ordered into collinear chains with gap costs.
-3. *Align.* Each chain takes an excerpt of the source's word hashes to its document, where the two
+2. *Complete.* A seed may occur first in a text that lacks the passage around it. So each long seed
+   also stands for its *context*, the passage-sized windows that chose it, and that is matched with
+   its own first occurrence. Only where a seed has different contexts do the first occurrences of
+   those list their windows one by one. Thus no exact repeat is lost, and copies list nothing.
+3. *Chain.* The matches between two documents are ordered into collinear chains with gap costs.
+4. *Align.* Each chain takes an excerpt of the source's word hashes to its document, where the two
    are aligned. Whatever is long and similar enough is cut out.
 
-Texts are shuffled once, or twice if the sources' ids don't fit a broadcast. All else is hashes.
+All texts are shuffled once, and those that list windows once more. Picking these and the sources
+takes a further shuffle each if their ids don't fit a broadcast. All else is hashes.
 """
 
 from dataclasses import dataclass
@@ -20,10 +25,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from iocflow.llm.batches import binary_array, map_text, run_starts, small_batches, unroll
-from iocflow.llm.chaining import Anchor, align, chains
+from iocflow.llm.chaining import Anchor, align, chains, equal_stretches
 from iocflow.llm.columns import whole_text
 from iocflow.llm.shipping import Batches, map_batches
 from iocflow.llm.words import SpanHasher, Words, all_but_space
+from iocflow.operators.keyed import stack
 from iocflow.operators.skew import counted_join, lookup_join
 from iocflow.settings import unless_set
 from iocflow.sources.scratch import materialize
@@ -36,7 +42,8 @@ RESULT = """
     text string
 """
 
-_SEED = "doc_id bigint, seed bigint, start int, length int"
+_STRETCH = "doc_id bigint, hash bigint, start int, length int"
+_SEED = f"{_STRETCH}, context_hash bigint, context_start int, context_length int"
 _CHAIN = "doc_id bigint, source_id bigint, first int, last int, anchors array<int>"
 _HASH_BYTES = 4
 # Once a step's table is written, its shuffle files would only take up disk.
@@ -48,16 +55,21 @@ class PassageSearch:
     """A search for passages of at least ``min_words`` that are ``min_similarity`` alike.
 
     Words stand between white space and are compared in lower case. Similarity is the share of words
-    that need no edit. ``seeds`` are pairs of the words in a seed and the seeds of which one is
-    kept. By default, two texts surely share a seed if they share 20 successive words, and mostly if
-    they share several shorter runs. The longer seeds are for corpora so large that five words have
-    usually been said before. A passage is missed if it shares no more than one short seed with an
-    earlier copy, or if its seeds occur first in documents that lack the passage.
+    that need no edit. Any ``min_words`` successive words that an earlier document has are found.
+
+    The seeds decide which passages with edits are found too. Of ``seed_window`` successive seeds of
+    ``seed_words`` one is kept, so by default two texts surely share one if they share 20 successive
+    words, and mostly if they share several shorter runs. Seeds of ``long_seed_words`` stay rare
+    even where five words have usually been said before. A passage with an edit in every
+    ``min_words`` is missed if no earlier copy holds the first occurrence of a long seed of it, or
+    of two short ones.
     """
 
     min_words: int = 50
     min_similarity: float = 0.8
-    seeds: tuple[tuple[int, int], ...] = ((5, 16), (16, 35))
+    seed_words: int = 5
+    seed_window: int = 16
+    long_seed_words: int = 16
 
     def remove_repeats(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_words``, ``n_removed_words``, the ``passages`` that it repeats
@@ -82,56 +94,97 @@ class PassageSearch:
     def _matches(self, docs: DataFrame) -> DataFrame:
         """For each ``doc_id`` and earlier ``source_id``, their ``matches``, three numbers each."""
         texts = docs.where(F.col("doc_id").isNotNull()).withColumn("text", whole_text())
-        seeds = map_batches(texts, self._seed, _SEED)
-        firsts = materialize(
-            seeds.groupBy("seed")
-            .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("size"))
-            .where(F.col("size") > 1)
+        seeds = materialize(_with_first(map_batches(texts, self._seed, _SEED)))
+        contexts = seeds.where(F.col("context_length") > 0).select(
+            "doc_id",
+            F.col("hash").alias("seed"),
+            *(F.col(f"context_{name}").alias(name) for name in ("hash", "start", "length")),
         )
-        match = F.array("start", "first.start", "length")
+        contexts = materialize(_with_first(contexts, "left"))
+        is_repeat = (F.col("doc_id") > F.col("first.doc_id")).eqNullSafe(True)
+        novel = contexts.where(~is_repeat).selectExpr("doc_id", "seed AS hash", "start", "length")
+        windows = _with_first(self._windows_in(texts, _with_first(novel)))
+
+        source_id = F.col("first.doc_id").alias("source_id")
+        match = F.array("start", "first.start", "length").alias("match")
+        found = [
+            stretches.where(is_repeat).select("doc_id", source_id, match, "length")
+            for stretches in (seeds, contexts, windows)
+        ]
         return (
-            counted_join(seeds, firsts, "seed")
-            .where(F.col("doc_id") > F.col("first.doc_id"))
-            .groupBy("doc_id", F.col("first.doc_id").alias("source_id"))
-            .agg(F.flatten(F.collect_list(match)).alias("matches"))
+            stack(found)
+            .groupBy("doc_id", "source_id")
+            .agg(F.flatten(F.collect_list("match")).alias("matches"), F.sum("length").alias("sum"))
+            .where(F.col("sum") >= self._least_evidence)
+            .drop("sum")
         )
 
+    @property
+    def _least_evidence(self) -> int:
+        """The matched words that make a lead. One short seed on its own is what chance gives."""
+        return min(self.seed_words + 1, self.min_words)
+
     def _seed(self, batches: Batches) -> Batches:
+        long_words = min(self.long_seed_words, self.min_words)
+        kinds = (
+            (self.seed_words, self.seed_window, False),
+            (long_words, self.min_words - long_words + 1, True),
+        )
         for batch in small_batches(batches):
             words = Words(batch["text"].to_pylist(), all_but_space())
             hasher = SpanHasher(words.hashes)
-            chosen = [(self.min_words, _in_long_runs(words, self.min_words))]
-            for length, window in self.seeds:
-                firsts = words.followed_by(length + window - 2)
-                chosen.append((length, _minimizers(hasher.windows(length), firsts, window)))
-            for length, places in chosen:
-                owners = words.owners[places]
+            for length, window, has_context in kinds:
+                reach = length + window - 2
+                firsts = words.followed_by(reach)
+                places, choosers = _minimizers(hasher.windows(length), firsts, window)
+                seed = _stretches(words, hasher, places, length)
+                spans = np.diff(choosers, append=len(firsts)) + reach
+                context = _stretches(words, hasher, firsts[choosers], spans)
+                yield pa.record_batch(
+                    {"doc_id": batch["doc_id"].take(words.owners[places])}
+                    | seed
+                    | {f"context_{name}": values * has_context for name, values in context.items()}
+                )
+
+    def _windows_in(self, texts: DataFrame, contexts: DataFrame) -> DataFrame:
+        """Every stretch of ``min_words`` within the contexts."""
+
+        def windows(batches: Batches) -> Batches:
+            for batch in small_batches(batches):
+                words = Words(batch["text"].to_pylist(), all_but_space())
+                owners, _ = unroll(batch["contexts"].value_lengths().to_numpy())
+                starts, lengths = map(np.asarray, batch["contexts"].flatten().flatten())
+                context, nth = unroll(lengths - self.min_words + 1)
+                owners, starts = owners[context], starts[context] + nth
+                # Rows that share an id are handed each other's contexts.
+                fits = starts + self.min_words <= words.counts[owners]
+                places = (words.bounds[owners] + starts)[fits]
                 yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"].take(owners),
-                        "seed": hasher(places, places + length).view(np.int64),
-                        "start": (places - words.bounds[owners]).astype(np.int32),
-                        "length": np.full(len(places), length, np.int32),
-                    }
+                    {"doc_id": batch["doc_id"].take(owners[fits])}
+                    | _stretches(words, SpanHasher(words.hashes), places, self.min_words)
                 )
 
+        listed = F.collect_list(F.struct("start", "length")).alias("contexts")
+        wanted = materialize(contexts.groupBy("doc_id").agg(listed))
+        holders = lookup_join(texts, wanted.select("doc_id"), ["doc_id"], "semi")
+        return materialize(map_batches(holders.join(wanted, "doc_id"), windows, _STRETCH))
+
     def _chain(self, batches: Batches) -> Batches:
         """The chains of each pair of documents; each spans the source's ``first`` to ``last``."""
-        shortest_seed = min(length for length, _ in self.seeds)
         for batch in batches:
             pairs, found = [], []
             for pair, matches in enumerate(batch["matches"].to_numpy(zero_copy_only=False)):
-                for chain in chains(matches.reshape(-1, 3).tolist()):
-                    # One short seed on its own is what chance gives.
-                    if len(chain) > 1 or chain[0].length > shortest_seed:
+                for chain in chains(_thinned(matches.reshape(-1, 3).tolist(), self.min_words)):
+                    if sum(anchor.length for anchor in chain) >= self._least_evidence:
                         pairs.append(pair)
                         found.append(chain)
+            lasts = [max(there + length for _, there, length in chain) for chain in found]
             ids = batch.select(["doc_id", "source_id"]).take(pa.array(pairs, pa.int64()))
             yield pa.record_batch(
                 dict(zip(ids.column_names, ids.columns))
                 | {
                     "first": pa.array([chain[0].source_start for chain in found], pa.int32()),
-                    "last": pa.array([sum(chain[-1][1:]) for chain in found], pa.int32()),
+                    "last": pa.array(lasts, pa.int32()),
                     "anchors": pa.array(
                         [[number for anchor in chain for number in anchor] for chain in found],
                         pa.list_(pa.int32()),
@@ -185,11 +238,12 @@ class PassageSearch:
         for lead in sorted(leads, key=lambda lead: -len(lead["excerpt"])):
             triples = zip(*(lead["anchors"][field::3] for field in range(3)))
             chain = [Anchor(at, there - lead["first"], length) for at, there, length in triples]
-            first, last = chain[0].start, chain[-1].start + chain[-1].length
+            first, last = chain[0].start, max(at + length for at, _, length in chain)
             if is_removed[max(first - self.min_words, 0) : last + self.min_words].all():
                 continue
             source = memoryview(lead["excerpt"]).cast("I").tolist()
-            for match in align(words, source, chain, self.min_similarity):
+            aligned = align(words, source, chain, self.min_similarity)
+            for match in aligned + equal_stretches(words, source, chain, self.min_words):
                 stretch = slice(match.start, match.end)
                 if match.end - match.start >= self.min_words and not is_removed[stretch].all():
                     is_removed[stretch] = True
@@ -213,8 +267,34 @@ class PassageSearch:
         }
 
 
-def _minimizers(hashes: np.ndarray, firsts: np.ndarray, window: int) -> np.ndarray:
-    """The distinct places of the lowest hash among the ``window`` from each of ``firsts`` on."""
+def _with_first(stretches: DataFrame, how: str = "inner") -> DataFrame:
+    """Join stretches to the ``first`` occurrence of each ``hash`` that several documents have."""
+    firsts = stretches.groupBy("hash").agg(
+        F.min(F.struct("doc_id", "start")).alias("first"),
+        F.max("doc_id").alias("last_id"),
+        F.count("*").alias("size"),
+    )
+    shared = firsts.where(F.col("last_id") > F.col("first.doc_id")).drop("last_id")
+    return counted_join(stretches, materialize(shared), "hash", how).drop("size")
+
+
+def _stretches(
+    words: Words, hasher: SpanHasher, places: np.ndarray, lengths: np.ndarray | int
+) -> dict[str, np.ndarray]:
+    """The ``hash``, ``start`` in its text and ``length`` of so many words from each place on."""
+    return {
+        "hash": hasher(places, places + lengths).view(np.int64),
+        "start": (places - words.bounds[words.owners[places]]).astype(np.int32),
+        "length": np.full(len(places), lengths, np.int32),
+    }
+
+
+def _minimizers(
+    hashes: np.ndarray, firsts: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct places of the lowest hash among the ``window`` from each of ``firsts`` on, and
+    for each of them the index of the first of the successive ``firsts`` that chose it.
+    """
     lowest = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)
     covered = 1
     while covered < window:
@@ -226,16 +306,11 @@ def _minimizers(hashes: np.ndarray, firsts: np.ndarray, window: int) -> np.ndarr
     is_new = np.ones(len(places), bool)
     is_new[1:] = (np.diff(hashes[places]) != 0) | (np.diff(places // window) != 0)
     is_new[1:] |= np.diff(firsts) > 1
-    return places[is_new]
+    return places[is_new], np.flatnonzero(is_new)
 
 
-def _in_long_runs(words: Words, length: int) -> np.ndarray:
-    """The places from which stretches of ``length`` cover every long enough run of a single word.
-
-    The other seeds of such a run are all alike, and mostly occur first in one that is too short.
-    """
-    starts = run_starts(words.hashes, words.owners)
-    spare = np.diff(starts, append=len(words.hashes)) - length
-    starts, spare = starts[spare >= 0], spare[spare >= 0]
-    run, nth = unroll(-(-spare // length) + 1)
-    return starts[run] + np.minimum(nth * length, spare[run])
+def _thinned(matches: list[list[int]], window_words: int) -> list[list[int]]:
+    """The matches, with just enough of each run of successive windows to cover the same words."""
+    starts = {start for start, _, length in matches if length == window_words}
+    spare = {at for at in starts if at % window_words and at - 1 in starts and at + 1 in starts}
+    return [match for match in matches if match[2] != window_words or match[0] not in spare]

@@ -68,6 +68,8 @@ def planted():
 
     def plant(passage, is_cut=True):
         before, after = (prose(f"{side} {len(cases)}", draw.randrange(1, 80)) for side in "ab")
+        # Neighbours of its own, or two copies could share a further word by chance.
+        before, after = f"{before} <{len(cases)}", f"{len(cases)}> {after}"
         text = f"{before}\n{' '.join(passage)}  {after}"
         cases[len(cases)] = text, f"{before}\n{after}" if is_cut else text
 
@@ -104,5 +106,41 @@ def test_planted_passages_go_and_everything_else_stays(table, planted, as_if_lar
             assert (own == source[: len(own)]) == (passage.similarity == 1)
 
 
+def _patchwork(min_words):
+    """Texts that quote overlapping parts of a few passages, some of which repeat themselves.
+
+    The first quotes hold every seed but are one word too short, so no first occurrence helps.
+    """
+    draw = random.Random(min_words)
+    passages = [words("one", 260, "de"), words("other", 260, "ru")]
+    passages += [(words(period, period, "es") * 260)[:260] for period in (1, 2, 7, 20)]
+    quotes = [each[at : at + min_words - 1] for each in passages for at in range(0, 260, 3)]
+    for each in draw.choices(passages, k=90):
+        length = min_words + draw.choice([0, 0, 1, 5, 30, 120])
+        start = draw.randrange(len(each) - length)
+        quotes.append(each[start : start + length])
+    return [
+        [*(f"a{no}.{at}" for at in range(no % 40)), *quote, *[f"z{no}"] * (no % 3)]
+        for no, quote in enumerate(quotes)
+    ]
+
+
+@pytest.mark.parametrize("min_words", [12, 50])
+def test_every_window_that_an_earlier_text_has_is_cut(table, as_if_large, min_words):
+    texts, seen, expected = _patchwork(min_words), set(), []
+    for text in texts:
+        windows = [tuple(text[at : at + min_words]) for at in range(len(text) - min_words + 1)]
+        starts = [at for at, window in enumerate(windows) if window in seen]
+        repeated = {at + step for at in starts for step in range(min_words)}
+        expected.append([word for at, word in enumerate(text) if at not in repeated])
+        seen.update(windows)
+
+    search = PassageSearch(min_words, min_similarity=1.0)
+    found = sorted(search.remove_repeats(table(enumerate(map(" ".join, texts)))).collect())
+    assert [row.doc_id for row in found if row.text.split() != expected[row.doc_id]] == []
+    assert len(found) == len(texts)
+    assert sum(row.n_removed_words > 0 for row in found) > 50
+
+
 def test_an_empty_table_has_no_passages(table):
     assert rows_of(PassageSearch().remove_repeats(table([]))) == []
