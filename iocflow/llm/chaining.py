@@ -7,6 +7,8 @@ from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+
 # What a chain loses for every word that it skips, in either text; a matched word gains 1.
 GAP_COST = 0.02
 
@@ -153,6 +155,70 @@ def equal_stretches(
     ]
 
 
+def allowed_edits(words: np.ndarray | int, min_similarity: float) -> np.ndarray:
+    """The most edits that leave a stretch of so many words similar enough."""
+    return np.floor(words * (1 - min_similarity) + 1e-9)
+
+
+def passage_through(
+    text: Sequence[int],
+    source: Sequence[int],
+    anchor: Anchor,
+    min_words: int,
+    min_similarity: float,
+) -> Alignment | None:
+    """The best passage around an anchor's run of equal words that begins and ends with equal words.
+
+    ``align`` gives up where edits crowd. This tries all ends, for up to twice ``min_words``.
+    """
+    start, there, length = anchor
+    end, source_end = start + length, there + length
+    if end > len(text) or text[start:end] != source[there:source_end]:
+        return None
+    while start and there and text[start - 1] == source[there - 1]:
+        start, there = start - 1, there - 1
+    while end < len(text) and source_end < len(source) and text[end] == source[source_end]:
+        end, source_end = end + 1, source_end + 1
+    reach = int(2 * min_words / min_similarity)
+    most = int(allowed_edits(reach, min_similarity))
+    before = text[max(start - reach, 0) : start][::-1], source[max(there - reach, 0) : there][::-1]
+    back = _ends(*before, most)
+    ahead = _ends(text[end : end + reach], source[source_end : source_end + reach], most)
+    if back[-1, 0] + end - start + ahead[-1, 0] < min_words:
+        return None
+    own, theirs, edits = (back[:, None, field] + ahead[:, field] for field in range(3))
+    own, theirs = own + (end - start), theirs + (end - start)
+    fits = (own >= min_words) & (edits <= allowed_edits(np.maximum(own, theirs), min_similarity))
+    if not fits.any():
+        return None
+    best = np.unravel_index(np.where(fits, own + theirs - 4 * edits, -np.inf).argmax(), fits.shape)
+    first, source_first = ([start, there] - back[best[0], :2]).tolist()
+    last, source_last = ([end, source_end] + ahead[best[1], :2]).tolist()
+    return Alignment(first, last, source_first, source_last, int(edits[best]))
+
+
+def _ends(text: Sequence[int], source: Sequence[int], most_edits: int) -> np.ndarray:
+    """Sorted rows of words, source words and edit distance: of the empty beginnings of the two, and
+    of those that end where a run of equal words does and are at most so many edits apart.
+    """
+    if set(text[: most_edits + 1]).isdisjoint(source[: most_edits + 1]):
+        return np.zeros((1, 3), np.int64)
+    equal = np.array(text)[:, None] == np.array(source)
+    places = np.arange(len(source) + 1)
+    rows = [places]
+    for is_equal in equal:
+        row = rows[-1] + 1
+        np.minimum(row[1:], row[:-1] - is_equal, out=row[1:])
+        if row.min() > most_edits:
+            break
+        rows.append(np.minimum.accumulate(row - places) + places)
+    edits = np.array(rows)
+    is_end = np.pad(equal[: len(rows) - 1], (1, 0)) & (edits <= most_edits)
+    is_end[:-1, :-1] &= ~is_end[1:, 1:]
+    is_end[0, 0] = True
+    return np.column_stack([*np.nonzero(is_end), edits[is_end]])
+
+
 class _Extension(NamedTuple):
     words: int
     source_words: int

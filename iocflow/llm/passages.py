@@ -10,11 +10,15 @@
 3. *Chain.* The matches between two documents are ordered into collinear chains with gap costs.
 4. *Align.* Each chain takes an excerpt of the source's word hashes to its document, where the two
    are aligned. Whatever is long and similar enough is cut out.
+5. *Search the rest.* That settles copies cheaply, but not every passage with edits. So every k-mer
+   that is still uncut meets all its earlier contexts (see ``seeding``), and those matches are
+   chained and aligned too.
 
-All texts are shuffled once, and those that list windows once more. Picking these and the sources
-takes a further shuffle each if their ids don't fit a broadcast. All else is hashes.
+The texts are shuffled three times, and those that list windows once more. Picking these and the
+sources takes a further shuffle each if their ids don't fit a broadcast. All else is hashes.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,8 +29,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from iocflow.llm.batches import binary_array, map_text, run_starts, small_batches, unroll
-from iocflow.llm.chaining import Anchor, align, chains, equal_stretches
+from iocflow.llm.chaining import Alignment, Anchor, align, chains, equal_stretches, passage_through
 from iocflow.llm.columns import whole_text
+from iocflow.llm.seeding import DenseSeeds
 from iocflow.llm.shipping import Batches, map_batches
 from iocflow.llm.words import SpanHasher, Words, all_but_space
 from iocflow.operators.keyed import stack
@@ -44,7 +49,7 @@ RESULT = """
 
 _STRETCH = "doc_id bigint, hash bigint, start int, length int"
 _SEED = f"{_STRETCH}, context_hash bigint, context_start int, context_length int"
-_CHAIN = "doc_id bigint, source_id bigint, first int, last int, anchors array<int>"
+_CHAIN = "doc_id bigint, source_id bigint, first int, last int, chains array<array<int>>"
 _HASH_BYTES = 4
 # Once a step's table is written, its shuffle files would only take up disk.
 _TIDY_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -57,12 +62,12 @@ class PassageSearch:
     Words stand between white space and are compared in lower case. Similarity is the share of words
     that need no edit. Any ``min_words`` successive words that an earlier document has are found.
 
-    The seeds decide which passages with edits are found too. Of ``seed_window`` successive seeds of
-    ``seed_words`` one is kept, so by default two texts surely share one if they share 20 successive
-    words, and mostly if they share several shorter runs. Seeds of ``long_seed_words`` stay rare
-    even where five words have usually been said before. A passage with an edit in every
-    ``min_words`` is missed if no earlier copy holds the first occurrence of a long seed of it, or
-    of two short ones.
+    A passage with edits begins and ends with words that need none, so unrelated neighbours don't
+    pad a short one. It is found wherever its edits lie and whichever texts hold pieces of it. An
+    edge whose matches don't pay for its edits may stay if the rest is a passage without it.
+
+    ``seed_words``, ``seed_window`` and ``long_seed_words`` tune the first, sparse search. The seeds
+    of the second follow from ``min_words`` and ``min_similarity``.
     """
 
     min_words: int = 50
@@ -82,14 +87,28 @@ class PassageSearch:
         and repeats within a document are not looked for.
         """
         docs = docs.select(F.col("doc_id").cast("bigint"), "text")
+        known = F.array().cast(StructType.fromDDL(RESULT)["passages"].dataType)
         with unless_set(docs.sparkSession, _TIDY_SHUFFLES):
-            chained = materialize(map_batches(self._matches(docs), self._chain, _CHAIN))
-            leads = materialize(self._with_excerpts(docs, chained))
-        rows = docs.join(leads, "doc_id", "left").select(
-            "doc_id", "leads", F.isnull("text").alias("is_null"), whole_text().alias("text")
+            leads = self._leads(docs, self._matches(docs), self._least_evidence)
+            marked = self._follow(docs.withColumn("passages", known), leads, is_final=False)
+            marked = materialize(marked).select("doc_id", "passages", "text")
+            seeds = DenseSeeds(self.min_words, self.min_similarity)
+            matches = seeds.matches(marked.dropna(subset=["doc_id", "text"]))
+            leads = self._leads(docs, matches, seeds.length)
+        return self._follow(marked, leads, is_final=True)
+
+    def _leads(self, docs: DataFrame, matches: DataFrame, evidence: int) -> DataFrame:
+        """For each ``doc_id``, the ``leads`` that have at least so many matched words."""
+        chained = map_batches(matches, lambda batches: self._chain(batches, evidence), _CHAIN)
+        return materialize(self._with_excerpts(docs, materialize(chained)))
+
+    def _follow(self, docs: DataFrame, leads: DataFrame, is_final: bool) -> DataFrame:
+        """Add what the leads find to the rows' ``passages``. Only the final step cuts the texts."""
+        rows = docs.join(leads, "doc_id", "left").withColumns(
+            {"is_null": F.isnull("text"), "text": whole_text()}
         )
         schema = to_arrow_schema(StructType.fromDDL(RESULT))
-        return map_batches(rows, lambda batches: self._cut(batches, schema), RESULT)
+        return map_batches(rows, lambda batches: self._cut(batches, schema, is_final), RESULT)
 
     def _matches(self, docs: DataFrame) -> DataFrame:
         """For each ``doc_id`` and earlier ``source_id``, their ``matches``, three numbers each."""
@@ -121,7 +140,7 @@ class PassageSearch:
 
     @property
     def _least_evidence(self) -> int:
-        """The matched words that make a lead. One short seed on its own is what chance gives."""
+        """The matched words that make a sparse lead. A lone seed is left to the dense search."""
         return min(self.seed_words + 1, self.min_words)
 
     def _seed(self, batches: Batches) -> Batches:
@@ -169,26 +188,31 @@ class PassageSearch:
         holders = lookup_join(texts, wanted.select("doc_id"), ["doc_id"], "semi")
         return materialize(map_batches(holders.join(wanted, "doc_id"), windows, _STRETCH))
 
-    def _chain(self, batches: Batches) -> Batches:
-        """The chains of each pair of documents; each spans the source's ``first`` to ``last``."""
+    def _chain(self, batches: Batches, evidence: int) -> Batches:
+        """The chains of each pair of documents, bundled where they overlap in the source, which a
+        bundle spans from ``first`` to ``last``.
+        """
         for batch in batches:
-            pairs, found = [], []
+            pairs, firsts, lasts, bundles = [], [], [], []
             for pair, matches in enumerate(batch["matches"].to_numpy(zero_copy_only=False)):
-                for chain in chains(_thinned(matches.reshape(-1, 3).tolist(), self.min_words)):
-                    if sum(anchor.length for anchor in chain) >= self._least_evidence:
+                found = chains(_thinned(matches.reshape(-1, 3).tolist(), self.min_words))
+                for chain in sorted(found, key=lambda chain: chain[0].source_start):
+                    if sum(anchor.length for anchor in chain) < evidence:
+                        continue
+                    if not pairs or pairs[-1] != pair or lasts[-1] < chain[0].source_start:
                         pairs.append(pair)
-                        found.append(chain)
-            lasts = [max(there + length for _, there, length in chain) for chain in found]
+                        firsts.append(chain[0].source_start)
+                        lasts.append(0)
+                        bundles.append([])
+                    lasts[-1] = max(lasts[-1], *(there + length for _, there, length in chain))
+                    bundles[-1].append([number for anchor in chain for number in anchor])
             ids = batch.select(["doc_id", "source_id"]).take(pa.array(pairs, pa.int64()))
             yield pa.record_batch(
                 dict(zip(ids.column_names, ids.columns))
                 | {
-                    "first": pa.array([chain[0].source_start for chain in found], pa.int32()),
+                    "first": pa.array(firsts, pa.int32()),
                     "last": pa.array(lasts, pa.int32()),
-                    "anchors": pa.array(
-                        [[number for anchor in chain for number in anchor] for chain in found],
-                        pa.list_(pa.int32()),
-                    ),
+                    "chains": pa.array(bundles, pa.list_(pa.list_(pa.int32()))),
                 }
             )
 
@@ -205,45 +229,75 @@ class PassageSearch:
             .select("source_id", "size", map_text("text", word_hashes, "binary").alias("hashes"))
             .distinct()
         )
-        first = F.greatest(F.col("first") - 2 * self.min_words, F.lit(0))
-        count = F.col("last") + 2 * self.min_words - first
+        margin = int(3 * self.min_words / self.min_similarity)
+        first = F.greatest(F.col("first") - margin, F.lit(0))
+        count = F.col("last") + margin - first
         excerpt = F.substring("hashes", _HASH_BYTES * first + 1, _HASH_BYTES * count)
-        lead = F.struct("source_id", first.alias("first"), "anchors", excerpt.alias("excerpt"))
+        lead = F.struct("source_id", first.alias("first"), "chains", excerpt.alias("excerpt"))
         return (
             counted_join(chained, sources, "source_id")
             .groupBy("doc_id")
             .agg(F.sort_array(F.collect_list(lead)).alias("leads"))
         )
 
-    def _cut(self, batches: Batches, schema: pa.Schema) -> Batches:
+    def _cut(self, batches: Batches, schema: pa.Schema, is_final: bool) -> Batches:
         for batch in small_batches(batches):
-            rows = batch.to_pylist()
+            rows = batch.drop_columns("leads").to_pylist()
             words = Words([row["text"] for row in rows], all_but_space())
             hashes = words.hashes.astype(np.uint32)
-            for row, origin, first, end in zip(rows, words.origins, words.bounds, words.bounds[1:]):
-                row |= {"n_words": end - first, "n_removed_words": 0, "passages": []}
+            places = zip(words.origins, words.bounds, words.bounds[1:])
+            for row, leads, (origin, first, end) in zip(rows, batch["leads"], places):
+                row |= {"n_words": end - first, "n_removed_words": 0}
                 if row["is_null"]:
                     row["text"] = None
-                elif row["leads"]:
+                elif leads.is_valid or row["passages"]:
                     edges = words.starts[first:end] - origin, words.ends[first:end] - origin
-                    row |= self._cut_text(row["text"], hashes[first:end], *edges, row["leads"])
+                    with_leads = row | {"leads": leads.as_py() or []}
+                    row |= self._cut_text(with_leads, hashes[first:end], *edges, is_final)
             yield pa.RecordBatch.from_pylist(rows, schema)
 
+    def _alignments(
+        self,
+        words: list[int],
+        source: list[int],
+        chain: list[Anchor],
+        is_removed: np.ndarray,
+        is_final: bool,
+    ) -> Iterator[Alignment]:
+        """The stretches along a chain, and finally those through anchors that are still uncut."""
+
+        def through_anchors() -> Iterator[Alignment | None]:
+            for one in chain:
+                if not is_removed[one.start : one.start + one.length].all():
+                    yield passage_through(words, source, one, self.min_words, self.min_similarity)
+
+        # Most short chains of the dense search are near misses, which this settles sooner.
+        is_short = chain[-1].start - chain[0].start < self.min_words
+        if is_final and is_short and not any(through_anchors()):
+            return
+        yield from align(words, source, chain, self.min_similarity)
+        yield from equal_stretches(words, source, chain, self.min_words)
+        if is_final:
+            yield from filter(None, through_anchors())
+
     def _cut_text(
-        self, text: str, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, leads: list[dict]
+        self, row: dict, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, is_final: bool
     ) -> dict:
-        """The result for one text, given the hashes and edges of its words."""
-        words, is_removed, passages = hashes.tolist(), np.zeros(len(hashes), bool), []
-        # The longest leads go first, and spare most of the others the work.
-        for lead in sorted(leads, key=lambda lead: -len(lead["excerpt"])):
-            triples = zip(*(lead["anchors"][field::3] for field in range(3)))
+        """The result for one row, given the hashes and edges of its words."""
+        text, passages = row["text"], row["passages"]
+        words, is_removed = hashes.tolist(), np.zeros(len(hashes), bool)
+        for passage in passages:
+            is_removed[slice(*np.searchsorted(starts, [passage["start"], passage["end"]]))] = True
+        # The longest chains go first, and spare most of the others the work.
+        unbundled = [(lead, numbers) for lead in row["leads"] for numbers in lead["chains"]]
+        for lead, numbers in sorted(unbundled, key=lambda one: one[1][1] - sum(one[1][-2:])):
+            triples = zip(*(numbers[field::3] for field in range(3)))
             chain = [Anchor(at, there - lead["first"], length) for at, there, length in triples]
             first, last = chain[0].start, max(at + length for at, _, length in chain)
             if is_removed[max(first - self.min_words, 0) : last + self.min_words].all():
                 continue
             source = memoryview(lead["excerpt"]).cast("I").tolist()
-            aligned = align(words, source, chain, self.min_similarity)
-            for match in aligned + equal_stretches(words, source, chain, self.min_words):
+            for match in self._alignments(words, source, chain, is_removed, is_final):
                 stretch = slice(match.start, match.end)
                 if match.end - match.start >= self.min_words and not is_removed[stretch].all():
                     is_removed[stretch] = True
@@ -258,7 +312,7 @@ class PassageSearch:
                         }
                     )
         # A removed word takes the white space after it along.
-        changes = np.flatnonzero(np.diff(is_removed, prepend=False, append=False))
+        changes = np.flatnonzero(np.diff(is_removed & is_final, prepend=False, append=False))
         cuts = [0, *np.append(starts, len(text))[changes].tolist(), len(text)]
         return {
             "n_removed_words": int(is_removed.sum()),

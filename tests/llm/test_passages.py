@@ -142,5 +142,42 @@ def test_every_window_that_an_earlier_text_has_is_cut(table, as_if_large, min_wo
     assert sum(row.n_removed_words > 0 for row in found) > 50
 
 
+def _framed(passages):
+    """Rows in which each passage stands between words that no other text has."""
+    return [
+        (no, " ".join([*(f"a{no}.{at}" for at in range(no % 9)), *passage, *[f"z{no}"] * (no % 3)]))
+        for no, passage in enumerate(passages)
+    ]
+
+
+def _is_repeat(copy, passage):
+    return len(copy) >= 50 and 5 * _edit_distance(copy, passage) <= max(len(copy), len(passage))
+
+
+def test_every_edited_copy_that_brute_force_accepts_is_cut(table):
+    # The passages and their edits are made up for the test.
+    draw, texts = random.Random(1), []
+    for no in range(400):
+        passage = words(f"passage {no}", draw.randint(50, 100), "de")
+        inner, edits = range(1, len(passage) - 1), len(passage) // draw.choice([3, 5, 5, 7, 10])
+        places = draw.sample(inner, edits) if no % 2 else inner[2 :: len(inner) // edits][:edits]
+        copy = list(passage)
+        for at in sorted(places, reverse=True):
+            copy[at : at + 1] = draw.choice([["other"], [], [copy[at], "more"]][: 1 + no % 3])
+        texts += [passage, copy]
+
+    found = sorted(PassageSearch().remove_repeats(table(_framed(texts))).collect())
+    expected = [no for no in range(1, len(texts), 2) if _is_repeat(texts[no], texts[no - 1])]
+    assert len(expected) > 250
+    assert len([no for no in expected if found[no].n_removed_words >= 50]) == len(expected)
+    assert not any(row.passages for row in found[::2])
+    for row, (_, text) in zip(found, _framed(texts), strict=True):
+        for passage in row.passages:
+            own = text[passage.start : passage.end].split()
+            source = texts[passage.source_id][passage.source_word - passage.source_id % 9 :]
+            ends = [at + 1 for at, word in enumerate(source) if word == own[-1]]
+            assert any(_is_repeat(own, source[:end]) for end in ends)
+
+
 def test_an_empty_table_has_no_passages(table):
     assert rows_of(PassageSearch().remove_repeats(table([]))) == []
