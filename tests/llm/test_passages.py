@@ -179,5 +179,33 @@ def test_every_edited_copy_that_brute_force_accepts_is_cut(table):
             assert any(_is_repeat(own, source[:end]) for end in ends)
 
 
+@pytest.mark.parametrize("every", [8, 40])
+def test_an_edited_copy_meets_its_source_behind_texts_that_quote_pieces(table, as_if_large, every):
+    # The passage and its edits are made up for the test.
+    passage = words("quoted", 200, "de")
+    pieces = [passage[max(at, 0) : at + 30] for at in range(-25, 200)]
+    pieces += [passage[at : at + 49] for at in range(0, 200, 3)]
+    copy = [*passage[:5], *_edited(passage[5:-5], every, random.Random(every)), *passage[-5:]]
+    rows = _framed([*pieces, passage, passage, copy])
+    rows[-2] = rows[-2][0], rows[-3][1]
+    *quotes, source, _, last = sorted(PassageSearch().remove_repeats(table(rows)).collect())
+    assert last.n_removed_words == len(copy)
+    assert source.doc_id in [found.source_id for found in last.passages]
+    assert not any(row.passages for row in (*quotes, source))
+
+
+def test_a_source_is_found_among_thousands_that_share_its_only_seeds(table, as_if_large):
+    # The texts are made up for the test; beside the common line, every fourth word is changed.
+    line = words("line", 12, "es")
+    texts = [line + words(no, 40, "de") for no in range(2_500)]
+    sources = range(100, 2_500, 100)
+    for no in sources:
+        own = [word if at % 4 else f"x{no}" for at, word in enumerate(texts[no][12:])]
+        texts.append(line + own)
+    found = sorted(PassageSearch().remove_repeats(table(_framed(texts))).collect())
+    cut = [(passage.source_id, passage.words) for row in found for passage in row.passages]
+    assert cut == [(no, 52) for no in sources]
+
+
 def test_an_empty_table_has_no_passages(table):
     assert rows_of(PassageSearch().remove_repeats(table([]))) == []
