@@ -15,9 +15,9 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def prior_logit(targets: np.ndarray) -> float:
-    """The smoothed log odds of label 1; 0 if there are no targets."""
-    return float(np.log((targets.sum() + 0.5) / ((1 - targets).sum() + 0.5)))
+def prior_logit(targets: np.ndarray, shares: np.ndarray | int = 1) -> float:
+    """The smoothed log odds of label 1, each target counting by its share; 0 if there are none."""
+    return float(np.log(((shares * targets).sum() + 0.5) / ((shares * (1 - targets)).sum() + 0.5)))
 
 
 def descend(weights: Weights, gradients: Callable[[], Weights], steps: int, rate: float) -> None:

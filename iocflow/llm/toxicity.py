@@ -7,7 +7,7 @@
    terms. That picks up words which no voter knew, and it alone scores texts.
 
 Copies and near copies of a text form a *family* that counts once wherever terms are weighed, or one
-much-copied rant would make all of its words look toxic.
+much-copied rant would make all of its words look toxic. Its members share that weight equally.
 """
 
 from collections.abc import Sequence
@@ -25,7 +25,7 @@ from iocflow.llm.label_model import LabelModel
 from iocflow.llm.shipping import Batches, map_batches, map_values
 from iocflow.llm.voters import ENGLISH_VOTERS, Terms, Voter, mined_voters
 from iocflow.llm.words import SpanHasher, Words, letters_and_digits
-from iocflow.operators.skew import lookup_join
+from iocflow.operators.skew import counted_join, lookup_join
 from iocflow.sources.scratch import materialize
 
 # The label model holds a count for every pattern of votes that occurs.
@@ -37,6 +37,8 @@ _MIN_PRECISION, _MIN_EVIDENCE = 0.7, 8.0
 _POOLED, _WORDS_PER_TERM_WHEN_DENSE = 2, 100
 _POOLED_PENALTY, _TERM_PENALTY = 0.02, 1.0
 _STEPS = 400
+# Odd multipliers, each of which puts the hashes of phrases in another order.
+_ORDERS = (1, 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 
 @dataclass(frozen=True)
@@ -67,8 +69,8 @@ class ToxicityModel:
         """
         docs, labels = docs.select("doc_id", "text"), materialize(known_labels(labels))
         labelled = lookup_join(docs, labels, ["doc_id"])
-        families = labelled.select("doc_id", "label", _family().alias("family"))
-        mined = _toxic_terms(_with_texts(docs, _one_per_family(families)), max_terms)
+        families = materialize(labelled.select("doc_id", "label", _family().alias("family")))
+        mined = _toxic_terms(_with_texts(docs, _with_shares(families)), max_terms)
         voters = [*voters, *mined_voters(mined)]
         if len(voters) > MAX_VOTERS:
             raise ValueError(f"at most {MAX_VOTERS} voters, the mined ones included")
@@ -80,10 +82,10 @@ class ToxicityModel:
         def posterior(patterns: pa.Array) -> pa.Array:
             return pa.array(label_model.posterior(_votes(patterns, len(voters))))
 
-        candidates = materialize(_one_per_family(ballots))
+        candidates = materialize(_with_shares(ballots))
         sample = bounded_sample(candidates, "doc_id", max_training_rows, seed)
         soft_label = map_values("votes", posterior, "double").alias("label")
-        examples = _with_texts(docs, sample.select("doc_id", soft_label))
+        examples = _with_texts(docs, sample.select("doc_id", "share", soft_label))
         terms = _toxic_terms(examples, max_terms)
         return cls(terms, _regress(examples, terms), voters, label_model)
 
@@ -103,12 +105,20 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def _families(words: Words) -> np.ndarray:
-    """The lowest hash of any three successive words of each text, or of all if it has fewer."""
+    """A key of each text's lowest hashes of three successive words, or of all if it has fewer.
+
+    It takes the lowest in several orders, since a common phrase is easily the lowest in one.
+    """
     hasher, firsts = SpanHasher(words.hashes), words.bounds[:-1]
-    lowest = hasher(firsts, np.minimum(firsts + 3, words.bounds[1:]))
+    opening = hasher(firsts, np.minimum(firsts + 3, words.bounds[1:]))
     starts = words.followed_by(2)
-    np.minimum.at(lowest, words.owners[starts], hasher.windows(3)[starts])
-    return lowest.view(np.int64)
+    owners, phrases = words.owners[starts], hasher.windows(3)[starts]
+    keys = np.zeros(len(firsts), np.uint64)
+    for order in map(np.uint64, _ORDERS):
+        lowest = opening * order
+        np.minimum.at(lowest, owners, phrases * order)
+        keys = keys * order + lowest
+    return keys.view(np.int64)
 
 
 def _family() -> Column:
@@ -140,9 +150,13 @@ def _fit_label_model(ballots: DataFrame, labels: DataFrame, voters: int) -> Labe
     return LabelModel.fit(votes, tally["count"].to_numpy(), tally["label"].to_numpy())
 
 
-def _one_per_family(rows: DataFrame) -> DataFrame:
-    first = F.min(F.struct(*rows.drop("family").columns)).alias("first")
-    return rows.where(F.col("doc_id").isNotNull()).groupBy("family").agg(first).select("first.*")
+def _with_shares(rows: DataFrame) -> DataFrame:
+    """One row per ``doc_id``, with its ``share`` of its family's weight."""
+    first = F.min(F.struct(*rows.columns)).alias("first")
+    rows = rows.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(first).select("first.*")
+    sizes = materialize(rows.groupBy("family").agg(F.count("*").alias("size")))
+    shares = counted_join(rows, sizes, "family").withColumn("share", 1 / F.col("size"))
+    return shares.drop("family", "size")
 
 
 def _with_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -154,19 +168,20 @@ def _toxic_terms(examples: DataFrame, at_most: int) -> tuple[str, ...]:
 
     def count(batches: Batches) -> Batches:
         for batch in small_batches(batches, 2 * SLICE_BYTES):
-            terms, toxic = Terms(batch["text"]), batch["label"].to_numpy()
+            terms, shares = Terms(batch["text"]), batch["share"].to_numpy()
+            toxic = shares * batch["label"].to_numpy()
             # Every text has the empty term, so its row holds the totals.
             yield pa.record_batch(
                 {
                     "term": ["", *terms.spellings()],
                     "toxic": np.append(toxic.sum(), terms.totals(toxic)),
-                    "clean": np.append((1 - toxic).sum(), terms.totals(1 - toxic)),
+                    "clean": np.append((shares - toxic).sum(), terms.totals(shares - toxic)),
                 }
             )
 
     toxic, clean, is_total = F.col("toxic"), F.col("clean"), F.col("term") == ""
     precision = toxic / (toxic + clean)
-    texts = examples.select("text", "label")
+    texts = examples.select("text", "label", "share")
     counts = materialize(
         map_batches(texts, count, "term string, toxic double, clean double")
         .groupBy("term")
@@ -214,26 +229,30 @@ def _regress(examples: DataFrame, terms: tuple[str, ...]) -> Weights:
 
     cells = map_text("text", of_texts, "array<struct<feature int, value float>>").alias("cells")
     rows = (
-        examples.select("doc_id", "label", cells)
+        examples.select("doc_id", "label", "share", cells)
         .groupBy("doc_id")
-        .agg(F.max("label").alias("label"), F.max("cells").alias("cells"))
+        .agg(*(F.max(name).alias(name) for name in ("label", "share", "cells")))
         .toArrow()
         .sort_by("doc_id")
     )
     cells = rows["cells"].combine_chunks()
     feature, value = (field.to_numpy() for field in cells.flatten().flatten())
     features = cells.value_parent_indices().to_numpy(), feature, value
-    return _fit_weights(features, rows["label"].to_numpy(), _POOLED + len(terms))
+    targets, shares = rows["label"].to_numpy(), rows["share"].to_numpy()
+    return _fit_weights(features, targets, shares, _POOLED + len(terms))
 
 
-def _fit_weights(features: tuple[np.ndarray, ...], targets: np.ndarray, width: int) -> Weights:
+def _fit_weights(
+    features: tuple[np.ndarray, ...], targets: np.ndarray, shares: np.ndarray, width: int
+) -> Weights:
     text, feature, value = features
     # One more clean example makes texts clean until there is evidence.
-    weights = {"features": np.zeros(width), "bias": np.array([prior_logit(np.append(targets, 0))])}
+    bias = prior_logit(np.append(targets, 0), np.append(shares, 1))
+    weights = {"features": np.zeros(width), "bias": np.array([bias])}
     penalties = np.where(np.arange(width) < _POOLED, _POOLED_PENALTY, _TERM_PENALTY)
 
     def gradients() -> Weights:
-        errors = sigmoid(_logits(weights, len(targets), *features)) - targets
+        errors = shares * (sigmoid(_logits(weights, len(targets), *features)) - targets)
         by_feature = np.bincount(feature, errors[text] * value, width)
         return {"features": by_feature + penalties * weights["features"], "bias": errors.sum()}
 

@@ -74,6 +74,18 @@ def test_labels_teach_a_language_and_a_much_copied_rant_spoils_nothing(table, as
     assert drop_toxic(table(enumerate(unseen)), model).isEmpty()
 
 
+def test_different_texts_with_a_common_footer_all_teach_their_words(table, as_if_large):
+    footer, slang = prose("footer", 40), [f"{letter}ux{letter}" for letter in "bcdfghjklm"]
+    rows = [
+        (no, f"{prose(no, 30)} {slang[no // 10 % 10] if no % 10 == 0 else ''} {footer}")
+        for no in range(600)
+    ]
+    labels = table([(no, int(no % 10 == 0)) for no, _ in rows], LABEL)
+    model = ToxicityModel.fit(table(rows), labels)
+    (mined,) = (voter.lexicon for voter in model.voters if voter.name == "mined words")
+    assert set(slang) <= set(mined)
+
+
 def test_without_labels_the_classifier_learns_words_that_no_voter_knows(table):
     docs = table([(no, _text(no)) for no in range(0, 1_200, 2)])
     model = ToxicityModel.fit(docs, table([], LABEL))
