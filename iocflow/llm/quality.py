@@ -39,27 +39,26 @@ class QualityModel:
         docs: DataFrame,
         labels: DataFrame,
         max_training_rows: int = 8_000,
-        max_chunks_per_row: int = 16,
         steps: int = 800,
         seed: int = 0,
     ) -> "QualityModel":
         """Learn from the documents to which ``labels`` give a ``label`` of 0 or 1.
 
-        The network is fitted on a seeded sample of at most ``max_training_rows`` of them, each seen
-        through at most ``max_chunks_per_row`` chunks spread evenly over its whole text. If they
-        have only one label, or none, every text scores the smoothed share of label 1.
+        The network is fitted on a seeded sample of at most ``max_training_rows`` of them. Their
+        texts are collected whole, and each step draws from all of their chunks. If they have only
+        one label, or none, every text scores the smoothed share of label 1.
         """
         labelled = known_labels(labels).join(docs.select("doc_id").distinct(), "doc_id")
         sample = bounded_sample(materialize(labelled), "doc_id", max_training_rows, seed)
 
-        def spread_chunks(texts: pa.Array) -> pa.Array:
-            chunks, counts = cut_chunks(texts, max_chunks_per_row)
+        def all_chunks(texts: pa.Array) -> pa.Array:
+            chunks, counts = cut_chunks(texts)
             return binary_array(chunks.ravel(), bounds_of(counts) * CHUNK_BYTES)
 
         examples = (
             docs.select("doc_id", "text")
             .join(F.broadcast(sample), "doc_id")
-            .select("doc_id", "label", map_text("text", spread_chunks, "binary").alias("chunks"))
+            .select("doc_id", "label", map_text("text", all_chunks, "binary").alias("chunks"))
             .groupBy("doc_id", "label")
             .agg(F.min("chunks").alias("chunks"))
             .toArrow()
@@ -141,14 +140,13 @@ class QualityModel:
         descend(self.weights, of_next_batch, steps, rate=0.01)
 
 
-def cut_chunks(texts: pa.Array, at_most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+def cut_chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The chunks that cover the texts, as rows of bytes, and how many each text has."""
     data, bounds = flat_bytes(texts)
     stride = CHUNK_BYTES - OVERLAP_BYTES
-    covering = np.maximum(-((OVERLAP_BYTES - np.diff(bounds)) // stride), 1)
-    counts = covering if at_most is None else np.minimum(covering, at_most)
+    counts = np.maximum(-((OVERLAP_BYTES - np.diff(bounds)) // stride), 1)
     text, nth = unroll(counts)
-    starts = bounds[text] + (2 * nth + 1) * covering[text] // (2 * counts[text]) * stride
+    starts = bounds[text] + nth * stride
     chunks = sliding_window_view(np.pad(data, (0, CHUNK_BYTES)), CHUNK_BYTES)[starts]
     chunks[np.arange(CHUNK_BYTES) >= (bounds[text + 1] - starts)[:, None]] = _PADDING
     return chunks, counts

@@ -48,6 +48,19 @@ def test_the_fit_does_not_depend_on_the_layout(docs, labels, model):
     assert all((again.weights[name] == values).all() for name, values in model.weights.items())
 
 
+def test_the_fit_draws_from_every_chunk_of_a_long_text(table, monkeypatch):
+    texts, seen, gradients = [prose(0, 900).upper(), prose(1, 900)], set(), QualityModel.gradients
+
+    def watched(network, chunks, targets):
+        seen.update(map(bytes, chunks))
+        return gradients(network, chunks, targets)
+
+    monkeypatch.setattr(QualityModel, "gradients", watched)
+    QualityModel.fit(table(enumerate(texts)), table([(0, 0), (1, 1)], LABEL), steps=30)
+    assert seen == set(map(bytes, quality.cut_chunks(pa.array(texts))[0]))
+    assert len(seen) > 100
+
+
 def test_the_end_of_a_long_text_counts_as_much_as_its_start(model):
     good, bad = prose(0, 20_000), "### ".join(words(1, 60_000))
     alone, first, last = model.probabilities(pa.array([good, bad + good, good + bad]))
