@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from collections import defaultdict
 from dataclasses import replace
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from iocflow.model import training
 from iocflow.model.forest import SeverityModel
 from iocflow.model.growing import grow_forest
-from iocflow.model.trees import Bag, Recipe, Tree, cell_type
+from iocflow.model.trees import BINS, Bag, Recipe, Tree, cell_type
 from iocflow.settings import BROADCAST_BYTES
 from iocflow.sources.scratch import materialize
 from tests.support import rows_of, threat
@@ -88,3 +89,26 @@ def test_a_large_table_is_fitted_by_its_counts_and_saved(tables, workspace, monk
     # A tree whose root doesn't draw the score among its 14 features stays undecided.
     sure = pytest.approx(0.5 + 0.5 * 14 / 41, abs=0.04)
     assert rows_of(found) == [("critical", 4, sure, 50), ("low", 1, sure, 15_000)]
+
+
+def test_flags_are_counted_exactly_without_visiting_every_cell(monkeypatch):
+    draw, cells = np.random.default_rng(0), np.zeros(5_000, cell_type(20))
+    cells["bins"] = draw.integers(2, size=(8, 20))[draw.integers(8, size=len(cells))]
+    cells["bins"][:, 7] = draw.integers(BINS, size=len(cells))
+    cells["label"], cells["rows"] = draw.integers([[0], [1]], 3, size=(2, len(cells)))
+    tree, visits, count = Tree(0, ONE_TREE, 20, WEIGHTS), [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *args: visits.append(len(args[0])) or count(*args))
+    bag, nodes = Bag(tree, 0, cells), np.zeros(len(cells), int)
+    while len(tree.open):
+        expected = defaultdict(lambda: [0, 0, 0])
+        for place, node in enumerate(tree.open):
+            for bins, label, rows in cells[nodes == node].tolist():
+                for slot, own in enumerate(bins[tree.drawn[:, place]].tolist()):
+                    expected[(slot * len(tree.open) + place) * BINS + own][label] += rows
+        found = bag.histogram()
+        assert list(zip(found.keys.tolist(), found.rows.tolist())) == sorted(expected.items())
+        tree.split(found)
+        bins = cells["bins"][np.arange(len(cells)), tree.feature[nodes]]
+        nodes = tree.left[nodes] + (bins > tree.bin[nodes])
+    assert tree.depth == 4
+    assert sum(visits) < 3 * tree.depth * len(cells)
