@@ -16,6 +16,7 @@ from iocflow.model.forest import ModelNotFoundError, SeverityModel
 from iocflow.model.scoring import PREDICTED_SCORES, score, score_table
 from iocflow.plans import model as queries
 from iocflow.schema import HISTORY, PREDICTION, SEVERE, SEVERITIES
+from iocflow.settings import SINGLY_FITTED_ROWS
 from iocflow.sources.tables import read_table, table_path
 from tests.support import NOON, assert_same_rows, column_of, plan_of, rows_of, threat
 
@@ -244,3 +245,16 @@ def test_drift_names_just_the_features_that_moved(spark, tiny_dir):
     assert rows_of(found.where("stability_index > 0"), "feature", "verdict") == [
         ("desc_length", "drifted")
     ]
+
+
+def test_examples_are_stored_without_vectors_and_keep_every_feature(spark, odd_dir):
+    examples = training.examples_of(read_table(spark, odd_dir, "threats"))
+    assert "vector" not in dict(spark.read.parquet(*examples.inputFiles()).dtypes).values()
+    found = [(r.row_id, *r.features.toArray().tolist(), r.label) for r in examples.collect()]
+    assert sorted(found) == sorted(map(tuple, queries.feature_matrix(spark, odd_dir).collect()))
+
+
+def test_packed_examples_grow_the_forest_that_their_vectors_do(examples, configure):
+    configure(SINGLY_FITTED_ROWS.name, "0")
+    packed, plain = SeverityModel.fit(examples), SeverityModel.fit(examples.drop("packed"))
+    assert _trees_of(packed) == _trees_of(plain)
