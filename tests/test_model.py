@@ -258,3 +258,11 @@ def test_packed_examples_grow_the_forest_that_their_vectors_do(examples, configu
     configure(SINGLY_FITTED_ROWS.name, "0")
     packed, plain = SeverityModel.fit(examples), SeverityModel.fit(examples.drop("packed"))
     assert _trees_of(packed) == _trees_of(plain)
+
+
+def test_importances_are_those_of_spark_ml_without_its_model(hold_out, workspace, monkeypatch):
+    expected = dict(zip(features.FEATURE_NAMES, hold_out.model.forest.featureImportances.toArray()))
+    hold_out.model.save(workspace.models, "first")
+    monkeypatch.setattr(RandomForestClassificationModel, "load", None)
+    found = SeverityModel.load(workspace.models).importances()
+    assert dict(found) == pytest.approx(expected, abs=1e-14)
