@@ -21,3 +21,21 @@ def test_a_forest_saved_by_spark_ml_votes_alike_without_its_model(spark, workspa
     monkeypatch.setattr(RandomForestClassificationModel, "load", None)
     votes = rows.select("id", StoredForest(workspace.models).vote(values).alias("vote"))
     assert_same_rows(votes.select("id", "vote.*").collect(), expected.collect())
+
+
+def test_equal_rows_of_a_task_descend_the_trees_once(spark, workspace, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    values, label = F.expr("array(double(id % 7))"), F.expr("double(id % 7 > 2)").alias("label")
+    rows = spark.range(700, numPartitions=1)
+    trainer = RandomForestClassifier(numTrees=3, seed=1)
+    fitted = trainer.fit(rows.select(array_to_vector(values).alias("features"), label))
+    fitted.save(workspace.models.path)
+    descents = spark.sparkContext.accumulator(0)
+
+    def counted(features):
+        descents.add(len(features))
+        return features
+
+    votes = rows.select("id", StoredForest(workspace.models).vote(values, counted)["label"])
+    assert_same_rows(votes.collect(), [(no, int(no % 7 > 2)) for no in range(700)])
+    assert descents.value == 7
