@@ -266,3 +266,25 @@ def test_importances_are_those_of_spark_ml_without_its_model(hold_out, workspace
     monkeypatch.setattr(RandomForestClassificationModel, "load", None)
     found = SeverityModel.load(workspace.models).importances()
     assert dict(found) == pytest.approx(expected, abs=1e-14)
+
+
+@pytest.fixture
+def votes_cast(monkeypatch):
+    """The number of rows in each table that a model votes on."""
+    counts, vote = [], SeverityModel.vote
+
+    def count_and_vote(model, rows):
+        counts.append(rows.count())
+        return vote(model, rows)
+
+    monkeypatch.setattr(SeverityModel, "vote", count_and_vote)
+    return counts
+
+
+def test_a_class_report_votes_once_on_equal_rows_and_counts_them_all(tables, votes_cast):
+    rows = [threat("x", "low", country="US")] * 200 + [threat("x", "high", country="DE")] * 50
+    names = ["country_us", "desc_length", "country_de"]
+    examples = training.examples_of(tables.add("threats", rows), names)
+    report = training.HoldOut(examples, names).class_report()
+    assert (report["low"]["support"], report["high"]["support"]) == (40, 10)
+    assert (report["macro avg"]["accuracy"], votes_cast) == (1, [2])
