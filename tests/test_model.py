@@ -288,3 +288,9 @@ def test_a_class_report_votes_once_on_equal_rows_and_counts_them_all(tables, vot
     report = training.HoldOut(examples, names).class_report()
     assert (report["low"]["support"], report["high"]["support"]) == (40, 10)
     assert (report["macro avg"]["accuracy"], votes_cast) == (1, [2])
+
+
+def test_a_backtest_votes_once_on_the_equal_rows_of_a_day(tables, votes_cast):
+    days = [threat("x", "low", run_at=NOON + timedelta(days=number)) for number in (0, 7, 8)]
+    found = training.backtest(tables.add("threats", days * 100))
+    assert ([row[1:] for row in rows_of(found)], votes_cast) == ([(100, 1, 0, 0)] * 2, [2])
