@@ -2,9 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from iocflow.llm.chaining import GAP_COST, Anchor, align, chains
+from iocflow.llm import seeding
+from iocflow.llm.chaining import GAP_COST, Anchor, align, alignable, chains, passage_through
 from iocflow.llm.passages import PassageSearch
 from tests.llm.corpus import awkward_rows, prose, words
 from tests.support import assert_same_rows, rows_of
@@ -207,5 +209,43 @@ def test_a_source_is_found_among_thousands_that_share_its_only_seeds(table, as_i
     assert cut == [(no, 52) for no in sources]
 
 
+def test_seeds_without_a_partner_stay_out_of_the_joins(table, monkeypatch):
+    joined, join = [], seeding.counted_join
+    monkeypatch.setattr(
+        seeding, "counted_join", lambda rows, *by: joined.append(rows.count()) or join(rows, *by)
+    )
+    # The texts are made up for the test; the last is the first with every sixth word changed.
+    texts = [[f"w{no}.{at}" for at in range(100)] for no in range(300)]
+    texts.append([word if at % 6 != 5 else "other" for at, word in enumerate(texts[0])])
+    found = PassageSearch().remove_repeats(table(_framed(texts))).where("n_removed_words > 0")
+    assert rows_of(found, "doc_id", "n_removed_words") == [(300, 100)]
+    assert max(joined) < 300
+
+
+@pytest.mark.parametrize("similarity", [0.6, 0.8, 1.0])
+def test_screening_keeps_every_word_that_an_alignment_covers(similarity):
+    draw, covered = random.Random(similarity), 0
+    for _ in range(150):
+        text, source = (
+            [word for word in draw.choices(range(6), k=7) for _ in range(draw.choice([1, 2, 9, 14]))]
+            for _ in range(2)
+        )
+        kept = set(alignable(np.array(text), np.array(source), 12, similarity).tolist())
+        for at, there in np.argwhere(np.equal.outer(text, source))[::17].tolist():
+            anchor = Anchor(at, there, 1)
+            through = passage_through(text, source, anchor, 12, similarity)
+            for match in filter(None, [through, *align(text, source, [anchor], similarity)]):
+                if match.end - match.start >= 12:
+                    covered += 1
+                    assert kept.issuperset(range(match.start, match.end))
+    assert covered > 100
+
+
+@pytest.mark.parametrize(("own", "theirs", "words_kept"), [(49, 90, 0), (90, 39, 0), (50, 40, 50)])
+def test_runs_of_one_word_that_are_too_short_are_screened_out(own, theirs, words_kept):
+    text, source = np.repeat([1, 0, 2], [30, own, 30]), np.repeat([3, 0, 4], [30, theirs, 30])
+    assert len(alignable(text, source, 50, 0.8)) == words_kept
+
+
 def test_an_empty_table_has_no_passages(table):
     assert rows_of(PassageSearch().remove_repeats(table([]))) == []
