@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from datetime import timedelta
 
 import pytest
@@ -18,6 +19,7 @@ from tests.support import (
     column_of,
     cve_response,
     message,
+    plan_of,
     response,
     rows_of,
 )
@@ -261,3 +263,14 @@ def test_a_cve_counts_once_for_each_of_very_many_products(tables):
     cve = {"id": "CVE-1", "configurations": [{"nodes": [{"cpeMatch": matches}]}]}
     found = feed_reports.product_exposure(tables.add("cve_responses", [cve_response(cve)]))
     assert rows_of(found.groupBy("vendor", "cves").count()) == [("v", 1, 40_000)]
+
+
+@pytest.mark.parametrize("within", [[], ["run_id"]])
+def test_a_harvest_sorts_first_by_the_key_that_tells_records_apart(tables, within):
+    reports = abuse_response([("240.0.0.2", 100), ("240.0.0.1", 50), ("240.0.0.2", 10)])
+    harvested = unify.harvest(ABUSE, tables.add("abuse_responses", [reports]), within)
+    assert set(re.findall(r"Sort \[(\w+)#", plan_of(harvested))) == {"indicator_value"}
+    assert rows_of(harvested, "indicator_value", "severity_score", "copies") == [
+        ("240.0.0.1", 5.0, 1),
+        ("240.0.0.2", 10.0, 2),
+    ]
