@@ -114,6 +114,30 @@ def test_live_scores_equal_batch_scores_after_a_crash(spark, odd_dir, tables, tr
     assert_same_rows(found.select(*expected.columns).collect(), expected.collect())
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["1", "1000000"])
+def test_only_messages_with_copies_are_shuffled_whole(
+    spark, workspace, configure, monkeypatch, broadcast_bytes
+):
+    configure("spark.iocflow.join.broadcastBytes", broadcast_bytes)
+    ids = F.explode(F.lit([*range(100), 7, 7, 8, None, None])).alias("message_id")
+    batch = spark.range(1).select(ids, F.lit(NOON).alias("sent_at"))
+    batch = batch.withColumn("content", 2 * F.col("message_id"))
+    passed, compared, drop = [], [], type(batch).dropDuplicates
+
+    def counted(rows, keys):
+        compared.append(rows.count())
+        return drop(rows, keys)
+
+    def note(rows, _):
+        assert rows.columns == batch.columns
+        passed.extend(rows_of(rows, "message_id", "content"))
+
+    monkeypatch.setattr(type(batch), "dropDuplicates", counted)
+    once_per_message(note, workspace.seen_messages("test"))(batch, "first")
+    assert passed == [*((no, 2 * no) for no in range(100)), (None, None)]
+    assert compared == [7]
+
+
 def test_a_copy_that_comes_days_late_is_looked_up_in_its_own_day_only(spark, workspace):
     passed, days_read = [], []
 
