@@ -224,10 +224,10 @@ def test_seeds_without_a_partner_stay_out_of_the_joins(table, monkeypatch):
 
 @pytest.mark.parametrize("similarity", [0.6, 0.8, 1.0])
 def test_screening_keeps_every_word_that_an_alignment_covers(similarity):
-    draw, covered = random.Random(similarity), 0
+    draw, lengths, covered = random.Random(similarity), [1, 2, 9, 14], 0
     for _ in range(150):
         text, source = (
-            [word for word in draw.choices(range(6), k=7) for _ in range(draw.choice([1, 2, 9, 14]))]
+            [word for word in draw.choices(range(6), k=7) for _ in range(draw.choice(lengths))]
             for _ in range(2)
         )
         kept = set(alignable(np.array(text), np.array(source), 12, similarity).tolist())
