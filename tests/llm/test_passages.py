@@ -4,10 +4,13 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from iocflow.llm import seeding
 from iocflow.llm.chaining import GAP_COST, Anchor, align, alignable, chains, passage_through
 from iocflow.llm.passages import PassageSearch
+from iocflow.sources.scratch import scratch_folder
+from iocflow.workers import ship_library
 from tests.llm.corpus import awkward_rows, prose, words
 from tests.support import assert_same_rows, rows_of
 
@@ -247,5 +250,92 @@ def test_runs_of_one_word_that_are_too_short_are_screened_out(own, theirs, words
     assert len(alignable(text, source, 50, 0.8)) == words_kept
 
 
+def test_the_search_leaves_neither_its_seeds_nor_untouched_texts_on_disk(spark, table):
+    # The texts are made up for the test; the last is a copy of the first.
+    rows = [(no, prose(no % 400, 500, "de")) for no in range(401)]
+    # The library is shipped through the same folder, once per session.
+    ship_library(spark)
+    scratch = scratch_folder(spark).resolve("..")
+    _, before = scratch.extent()
+    found = PassageSearch().remove_repeats(table(rows)).where("n_removed_words > 0")
+    assert rows_of(found, "doc_id", "n_removed_words") == [(400, 500)]
+    _, after = scratch.extent()
+    assert 0 < after - before < sum(len(text) for _, text in rows) / 20
+
+
+def _dense_matches(table, texts, min_words, similarity):
+    """The text, source and two starts of each match that is no near miss."""
+    rows = table(enumerate(map(" ".join, texts))).select(
+        "doc_id",
+        "text",
+        F.array().cast("array<struct<start int, end int>>").alias("passages"),
+        F.lit(b"").alias("copied"),
+    )
+    within, total = scratch_folder(rows.sparkSession), sum(map(len, texts))
+    found = seeding.DenseSeeds(min_words, similarity).matches(rows, total, within)
+    return {
+        (doc_id, source_id, at, there)
+        for doc_id, source_id, numbers in found.collect()
+        for at, there, length in np.reshape(numbers, (-1, 3)).tolist()
+        if length > 0
+    }
+
+
+def _lines_and_runs(min_words, similarity):
+    """Texts made up for the test: prose around one line, runs of words, and edited copies."""
+    draw, line, texts = random.Random(min_words), words("line", min_words // 6, "es"), []
+    for no in range(120):
+        own, at = words(no, 2 * min_words, "de"), draw.randrange(2 * min_words)
+        texts.append(own[:at] + line + own[at:])
+    for _ in range(12):
+        lengths = draw.choices(range(1, min_words * 4 // 5), k=5)
+        runs = [[draw.choice("abcdef")] * length for length in lengths]
+        texts.append([word for run in runs for word in run])
+    for text in texts[::3]:
+        copy = list(text)
+        for _ in range(round(len(text) * (1 - similarity) * draw.uniform(0.9, 1.6))):
+            at = draw.randrange(len(copy))
+            copy[at : at + 1] = draw.choice([["other"], [], [copy[at], "more"]])
+        texts.append(copy)
+    draw.shuffle(texts)
+    return texts
+
+
+@pytest.mark.parametrize(("min_words", "similarity"), [(50, 0.8), (24, 0.7), (80, 0.9)])
+def test_every_seed_in_a_passage_is_matched_across_waves_and_tiles(
+    table, monkeypatch, min_words, similarity
+):
+    texts, seen, expected = _lines_and_runs(min_words, similarity), {}, set()
+    length = seeding.DenseSeeds(min_words, similarity).length
+    for no, text in enumerate(texts):
+        for at in range(len(text) - length + 1):
+            earlier = seen.setdefault(tuple(text[at : at + length]), [])
+            for other, there in earlier:
+                if other < no and not (at and there and text[at - 1] == texts[other][there - 1]):
+                    anchor = Anchor(at, there, length)
+                    if passage_through(text, texts[other], anchor, min_words, similarity):
+                        expected.add((no, other, at, there))
+            earlier.append((no, at))
+
+    waves, map_tiles = [], seeding.map_tiles
+    monkeypatch.setattr(seeding, "map_tiles", lambda *given: waves.append(1) or map_tiles(*given))
+    monkeypatch.setattr(seeding, "_WAVE_SEEDS", 1)
+    monkeypatch.setattr(seeding, "_BAND_SEEDS", 100)
+    assert expected - _dense_matches(table, texts, min_words, similarity) == set()
+    assert len(expected) > 100
+    assert len(waves) > 1
+
+
+def test_texts_that_share_only_a_run_or_a_line_and_a_table_are_not_matched(table):
+    # The texts are made up for the test.
+    cells = [[word for at in range(30) for word in ("|", f"c{no}.{at}")] for no in range(60)]
+    shared = [["echo"] * 32] * 60 + [words("line", 13, "es") + row for row in cells]
+    texts = [
+        [*(f"a{no}.{at}" for at in range(200)), *middle, *(f"z{no}.{at}" for at in range(200))]
+        for no, middle in enumerate(shared)
+    ]
+    assert _dense_matches(table, texts, 50, 0.8) == set()
+
+
 def test_an_empty_table_has_no_passages(table):
     assert rows_of(PassageSearch().remove_repeats(table([]))) == []
